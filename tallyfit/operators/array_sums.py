@@ -1,0 +1,67 @@
+"""Summing fixed-size NumPy arrays that tasks compute from their Arrow batches."""
+
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+# No task, and no collect, receives more partial sums than this many, or this many bytes of them.
+MAX_FAN_IN = 64
+MAX_FAN_IN_BYTES = 256 << 20
+
+Accumulate = Callable[[np.ndarray, pa.RecordBatch], None]
+
+
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """A non-empty Arrow column of equally long, null-free arrays as a matrix, without a copy."""
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def as_list_array(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow column of arrays."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def sum_arrays(
+    rows: DataFrame,
+    shape: tuple[int, ...],
+    accumulate: Accumulate,
+    partitions: int | None = None,
+) -> np.ndarray:
+    """Run ``accumulate(total, batch)`` over all rows and return the sum of every task's total.
+
+    Totals are added up in a tree of shuffles, so the load on any one process depends on ``shape``
+    alone. Callers that come back to the same rows may pass their number of ``partitions``.
+    """
+    partials = rows.mapInArrow(_totalling(shape, accumulate), "total binary")
+    partitions = partials.rdd.getNumPartitions() if partitions is None else partitions
+    fan_in = max(2, min(MAX_FAN_IN, MAX_FAN_IN_BYTES // (8 * math.prod(shape))))
+    while partitions > fan_in:
+        partitions = math.ceil(partitions / fan_in)
+        merge = _totalling(shape, _add_partials)
+        partials = partials.repartition(partitions).mapInArrow(merge, "total binary")
+    total = np.zeros(shape)
+    for batch in partials.toArrow().to_batches():
+        _add_partials(total, batch)
+    return total
+
+
+def _totalling(shape: tuple[int, ...], accumulate: Accumulate):
+    def total_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, has_rows = np.zeros(shape), False
+        for batch in batches:
+            if batch.num_rows:
+                accumulate(total, batch)
+                has_rows = True
+        if has_rows:
+            yield pa.record_batch([pa.array([total.tobytes()])], ["total"])
+
+    return total_of
+
+
+def _add_partials(total: np.ndarray, batch: pa.RecordBatch) -> None:
+    for partial in batch.column("total"):
+        total += np.frombuffer(partial.as_buffer()).reshape(total.shape)

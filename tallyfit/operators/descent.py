@@ -1,0 +1,388 @@
+"""Fixed-step gradient descent for linear models, over the whole table or cyclic mini-batches.
+
+A step depends on the one before, so the plain way costs a Spark job per step. Two shortcuts give
+the same steps in far fewer jobs, and several fits on one table share them:
+
+* Squared loss needs only each batch's cross products, which a single pass gathers.
+* For absolute loss, a pass evaluates many coming steps at once, at guessed weights. Following those
+  gradients gives better guesses, and a step counts once its guess proves to be the true weights.
+  The gradient changes only when a residual changes sign, so a few passes settle hundreds of steps.
+  This is Picard iteration; every pass settles at least one step, so it always ends.
+
+Where a single batch is enough work for the whole cluster, guessing would only add reads. The rows
+are then laid out by batch, and each step reads its own. Training rows never leave the executors.
+"""
+
+import bisect
+import functools
+import itertools
+import operator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyfit.operators.array_sums import sum_arrays
+from tallyfit.operators.batches import Batching
+from tallyfit.operators.caching import cached
+from tallyfit.operators.cross_products import (
+    CrossProducts,
+    by_segment,
+    cross_products,
+    matrices_fit,
+    segment_columns,
+    segment_cross_products,
+)
+from tallyfit.operators.ordering import SLICE, Ranking, with_slice
+from tallyfit.operators.training_rows import NoTrainingRows
+from tallyfit.session import task_slots
+from tallyfit.sources.storage import scratch_folder
+from tallyfit.sources.tables import write_table
+
+LOSSES = ("MSE", "MAE")
+PENALTIES = ("none", "l1", "l2")
+
+# Guessing pays while a pass over all rows costs less than the start-up of some dozens of jobs.
+MAX_LOOKAHEAD_CELLS_PER_SLOT = 100_000_000
+MAX_LOOKAHEAD_STEPS = 512
+# The most weights that one fit sends to the tasks in a pass.
+MAX_GUESSED_WEIGHTS = 1 << 18
+# A guess is right if it is off by no more than summing in another order would be.
+GUESS_TOLERANCE = 1e-14
+# Guessing is given up when this many passes have not settled two steps apiece.
+PATIENCE = 20
+
+Span = tuple[int, int]
+
+
+class BatchSums(NamedTuple):
+    """A batch's row count, and its loss and the loss's gradient summed over those rows."""
+
+    rows: int
+    loss: float
+    gradient: np.ndarray
+
+    @classmethod
+    def of_squared_loss(cls, totals: CrossProducts, weights: np.ndarray) -> "BatchSums":
+        """The sums of squared loss at ``weights``, from the batch's cross products."""
+        return cls(totals.n, totals.squared_error(weights), totals.gradient(weights))
+
+
+class StepRecord(NamedTuple):
+    """What a step saw before it moved the weights. Iterations count from 1."""
+
+    iteration: int
+    batch_no: int
+    batch_rows: int
+    loss: float
+    penalty: float
+    objective: float
+
+
+@dataclass
+class Descent:
+    """The settings and progress of one fit. Without ``batching``, every step takes all rows.
+
+    It minimises the mean loss plus the penalty, in which each weight counts ``penalty_weights``
+    times. It stops early once the gradient, summed over the batch, is shorter than ``tolerance``.
+    """
+
+    weights: np.ndarray
+    step_size: float
+    max_steps: int
+    loss: str = "MSE"
+    penalty: str = "none"
+    penalty_weights: float | np.ndarray = 1.0
+    batching: Batching | None = None
+    tolerance: float = 0.0
+    step: int = 0
+    converged: bool = False
+    history: list[StepRecord] = field(default_factory=list)
+
+    @property
+    def diverged(self) -> bool:
+        """Whether a weight has stopped being finite."""
+        return not np.isfinite(self.weights).all()
+
+    @property
+    def finished(self) -> bool:
+        """Whether there is no further step to take."""
+        return self.step >= self.max_steps or self.converged or self.diverged
+
+    def batch_no(self, step: int, rows: int) -> int:
+        """The batch that a step takes in a table of this many rows."""
+        return step % self.batching.batch_count(rows) if self.batching else 0
+
+    def direction(self, weights: np.ndarray, sums: BatchSums) -> np.ndarray:
+        """The gradient of the penalised mean loss, given the batch's sums at ``weights``."""
+        slope = {"none": 0.0, "l1": np.sign(weights), "l2": 2.0 * weights}[self.penalty]
+        return sums.gradient / sums.rows + self.penalty_weights * slope
+
+    def advance(self, batch_no: int, sums: BatchSums) -> None:
+        """Take one step, given the batch's sums at the current weights."""
+        size = {"none": 0.0, "l1": np.abs(self.weights), "l2": self.weights**2}[self.penalty]
+        loss, penalty = sums.loss / sums.rows, float(np.sum(self.penalty_weights * size))
+        self.history.append(
+            StepRecord(self.step + 1, batch_no, sums.rows, loss, penalty, loss + penalty)
+        )
+        direction = self.direction(self.weights, sums)
+        if sums.rows * np.linalg.norm(direction) < self.tolerance:
+            self.converged = True
+        else:
+            self.weights = self.weights - self.step_size * direction
+            self.step += 1
+
+
+def descend(rows: DataFrame, descents: Sequence[Descent]) -> int:
+    """Run every descent to its end on the same training rows, and return the number of rows.
+
+    A descent that diverges stops there, with ``diverged`` set, and does not hold up the others.
+    """
+    width = len(descents[0].weights)
+    with np.errstate(over="ignore", invalid="ignore"):
+        if matrices_fit(width) and all(d.loss == "MSE" and not d.batching for d in descents):
+            return _descend_on_totals(rows, width, descents)
+        segments = _Segments(rows, descents)
+        squared = [d for d in descents if d.loss == "MSE" and not d.finished]
+        if squared and matrices_fit(width, segments.count):
+            _descend_on_segment_totals(rows, width, segments, squared)
+        if unfinished := [descent for descent in descents if not descent.finished]:
+            _descend_by_passes(rows, width, segments, unfinished)
+    return segments.rows
+
+
+class _Segments:
+    """The key ranges between the batch borders of all descents; a batch is a span of them.
+
+    Only the keys are ranked, and only the keys at the borders of visited batches are collected.
+    The feature vectors are never sorted.
+    """
+
+    def __init__(self, rows: DataFrame, descents: Sequence[Descent]):
+        self.edges: list[int] = []
+        if not any(descent.batching for descent in descents):
+            self._place_borders(rows.count(), descents)
+            return
+        present = "coalesce(key, raise_error('the order column holds a null')) AS key"
+        with cached(rows.selectExpr(present)) as keys:
+            ranking = Ranking(keys, ["key"])
+            self._place_borders(ranking.count, descents)
+            found = ranking.rows_at(self._borders[1:-1])
+        self.edges = [found[rank].key for rank in self._borders[1:-1]]
+
+    def _place_borders(self, rows: int, descents: Sequence[Descent]) -> None:
+        if rows == 0:
+            raise NoTrainingRows()
+        self.rows = rows
+        borders = {0, rows}
+        for descent in descents:
+            if descent.batching:
+                one_cycle = descent.step + descent.batching.batch_count(rows)
+                for step in range(descent.step, min(descent.max_steps, one_cycle)):
+                    borders.update(self._ranks(descent, step))
+        self._borders = sorted(borders)
+        self.count = len(self._borders) - 1
+
+    def _ranks(self, descent: Descent, step: int) -> tuple[int, int]:
+        if not descent.batching:
+            return 0, self.rows
+        return descent.batching.ranks(descent.batch_no(step, self.rows), self.rows)
+
+    def span(self, descent: Descent, step: int) -> Span:
+        """The first segment of a step's batch, and the segment after its last."""
+        first, after = self._ranks(descent, step)
+        return bisect.bisect_left(self._borders, first), bisect.bisect_left(self._borders, after)
+
+    def visited(self, descents: Sequence[Descent]) -> Span:
+        """The span that covers every batch which the descents have still to take."""
+        return _covering(
+            [
+                self.span(descent, step)
+                for descent in descents
+                for step in range(descent.step, min(descent.max_steps, descent.step + self.count))
+            ]
+        )
+
+    def rows_in(self, span: Span) -> int:
+        """How many rows a span holds."""
+        return self._borders[span[1]] - self._borders[span[0]]
+
+    def restrict(self, rows: DataFrame, span: Span) -> DataFrame:
+        """The rows of a span, by a filter on the key that can reach the scan."""
+        first, after = span
+        if first > 0:
+            rows = rows.where(f"key >= {self.edges[first - 1]}L")
+        if after < self.count:
+            rows = rows.where(f"key < {self.edges[after - 1]}L")
+        return rows
+
+    def check(self, span: Span, rows_found: int) -> None:
+        """Raise if the keys did not cut the rows where their ranks said that they would."""
+        if rows_found != self.rows_in(span):
+            raise ValueError("batches are ambiguous: the order column must hold unique values")
+
+
+def _covering(spans: Sequence[Span]) -> Span:
+    return min(first for first, _ in spans), max(after for _, after in spans)
+
+
+def _descend_on_totals(rows: DataFrame, width: int, descents: Sequence[Descent]) -> int:
+    totals = cross_products(rows, width)
+    if totals.n == 0:
+        raise NoTrainingRows()
+    for descent in descents:
+        while not descent.finished:
+            descent.advance(0, BatchSums.of_squared_loss(totals, descent.weights))
+    return totals.n
+
+
+def _descend_on_segment_totals(
+    rows: DataFrame, width: int, segments: _Segments, descents: Sequence[Descent]
+) -> None:
+    visited = segments.restrict(rows, segments.visited(descents))
+    parts = segment_cross_products(visited, width, segments.edges)
+    for descent in descents:
+        while not descent.finished:
+            first, after = span = segments.span(descent, descent.step)
+            totals = functools.reduce(operator.add, parts[first:after])
+            segments.check(span, totals.n)
+            batch_no = descent.batch_no(descent.step, segments.rows)
+            descent.advance(batch_no, BatchSums.of_squared_loss(totals, descent.weights))
+
+
+class _Probe(NamedTuple):
+    """A request for the sums of one batch at some weights."""
+
+    span: Span
+    loss: str
+    weights: np.ndarray
+
+
+_Evaluate = Callable[[Sequence[_Probe]], list[BatchSums]]
+
+
+def _descend_by_passes(
+    rows: DataFrame, width: int, segments: _Segments, descents: Sequence[Descent]
+) -> None:
+    span = segments.visited(descents)
+    visited = segment_columns(segments.restrict(rows, span), segments.edges)
+    budget = MAX_LOOKAHEAD_CELLS_PER_SLOT * task_slots(rows.sparkSession)
+    is_large = segments.rows_in(span) * width > budget
+    reach = 1 if is_large else max(1, min(MAX_LOOKAHEAD_STEPS, MAX_GUESSED_WEIGHTS // width))
+    source = _from_batch_folders if is_large and segments.edges else _from_cache
+    # Under squared loss any error in a guess changes the gradient, so guesses do not settle.
+    active = [_Lookahead(d, segments, reach if d.loss == "MAE" else 1) for d in descents]
+    with source(visited, segments) as evaluate:
+        while active:
+            asked = [fit.probes() for fit in active]
+            answers = iter(evaluate(list(itertools.chain.from_iterable(asked))))
+            for fit, probes in zip(active, asked):
+                fit.settle(list(itertools.islice(answers, len(probes))))
+            active = [fit for fit in active if not fit.descent.finished]
+
+
+class _Lookahead:
+    """Guesses of the weights at a descent's coming steps. The first guess is always right."""
+
+    def __init__(self, descent: Descent, segments: _Segments, reach: int):
+        self.descent = descent
+        self._segments = segments
+        self._reach = reach
+        self._guesses = [descent.weights]
+        self._first_step = descent.step
+        self._passes = 0
+
+    def probes(self) -> list[_Probe]:
+        """What to evaluate in the next pass. Steps that come into reach repeat the last guess."""
+        descent, guesses = self.descent, self._guesses
+        steps = range(descent.step, min(descent.max_steps, descent.step + self._reach))
+        self._guesses = [guesses[min(i, len(guesses) - 1)] for i in range(len(steps))]
+        return [
+            _Probe(self._segments.span(descent, step), descent.loss, guess)
+            for step, guess in zip(steps, self._guesses)
+        ]
+
+    def settle(self, answers: Sequence[BatchSums]) -> None:
+        """Take the steps that were guessed right, and guess the others anew from the answers."""
+        descent, settled = self.descent, 0
+        for guess, sums in zip(self._guesses, answers):
+            allowed = GUESS_TOLERANCE * np.abs(descent.weights).max()
+            if descent.finished or not np.abs(guess - descent.weights).max() <= allowed:
+                break
+            self._segments.check(self._segments.span(descent, descent.step), sums.rows)
+            descent.advance(descent.batch_no(descent.step, self._segments.rows), sums)
+            settled += 1
+        self._guesses = [descent.weights]
+        for sums in answers[settled:]:
+            guess = self._guesses[-1]
+            self._guesses.append(guess - descent.step_size * descent.direction(guess, sums))
+        self._passes += 1
+        if self._passes >= PATIENCE and descent.step - self._first_step < 2 * self._passes:
+            self._reach = 1
+
+
+@contextmanager
+def _from_cache(rows: DataFrame, segments: _Segments) -> Iterator[_Evaluate]:
+    with cached(rows):
+        partitions = rows.rdd.getNumPartitions()
+
+        def evaluate(probes: Sequence[_Probe]) -> list[BatchSums]:
+            needed = segments.restrict(rows, _covering([probe.span for probe in probes]))
+            return _batch_sums(needed, segments.edges, probes, partitions)
+
+        yield evaluate
+
+
+@contextmanager
+def _from_batch_folders(rows: DataFrame, segments: _Segments) -> Iterator[_Evaluate]:
+    # Folders are cut at the edges as doubles. Huge keys may blur a cut, which only widens a read.
+    cuts = sorted({float(edge) for edge in segments.edges})
+
+    def folders(span: Span) -> range:
+        first, after = span
+        lowest = float(segments.edges[first - 1]) if first > 0 else -np.inf
+        highest = float(segments.edges[after - 1] - 1) if after < segments.count else np.inf
+        return range(bisect.bisect_right(cuts, lowest), bisect.bisect_right(cuts, highest) + 1)
+
+    with scratch_folder(rows.sparkSession, "batches") as path:
+        sliced = with_slice(rows, F.col("key"), cuts).withColumnRenamed(SLICE, "folder")
+        stored = write_table(sliced.hint("rebalance", "folder"), path, ["folder"])
+
+        def evaluate(probes: Sequence[_Probe]) -> list[BatchSums]:
+            needed = sorted({folder for probe in probes for folder in folders(probe.span)})
+            return _batch_sums(stored.where(F.col("folder").isin(needed)), segments.edges, probes)
+
+        yield evaluate
+
+
+def _batch_sums(
+    rows: DataFrame, edges: Sequence[int], probes: Sequence[_Probe], partitions: int | None = None
+) -> list[BatchSums]:
+    """Answer all probes in one pass; those on the same batch share two matrix products."""
+    alike = defaultdict(list)
+    for slot, probe in enumerate(probes):
+        alike[probe.span, probe.loss].append(slot)
+    extended_weights = np.array([np.append(probe.weights, -1.0) for probe in probes])
+
+    def accumulate(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        extended, starts = by_segment(batch, edges)
+        for ((first, after), loss), slots in alike.items():
+            block = extended[starts[first] : starts[after]]
+            residuals = extended_weights[slots] @ block.T
+            if loss == "MAE":
+                losses, slopes = np.abs(residuals), np.sign(residuals)
+            else:
+                losses, slopes = residuals**2, 2.0 * residuals
+            total[slots, 0] += len(block)
+            total[slots, 1] += losses.sum(axis=1)
+            total[slots, 2:] += (slopes @ block)[:, :-1]
+
+    shape = (len(probes), extended_weights.shape[1] + 1)
+    totals = sum_arrays(rows, shape, accumulate, partitions)
+    return [BatchSums(int(total[0]), float(total[1]), total[2:]) for total in totals]
