@@ -46,18 +46,12 @@ def is_usable_vector(column: str, width: int) -> Column:
     return F.expr(usable_vector_sql(quoted(column), width))
 
 
-def dot_sql(vector: str, weights: str | Sequence[float], width: int) -> str:
-    """SQL for the dot product of the first ``width`` elements, added up from left to right.
-
-    ``weights`` is either the numbers themselves or SQL for an array.
-    """
-    constant = not isinstance(weights, str)
-    if width > MAX_UNROLLED_WIDTH:
-        other = doubles_sql(weights) if constant else weights
-        products = f"zip_with(slice({vector}, 1, {width}), {other}, (_x, _w) -> _x * _w)"
-        return f"aggregate({products}, 0D, (_sum, _term) -> _sum + _term)"
-    factors = [double_sql(weights[i]) if constant else f"get({weights}, {i})" for i in range(width)]
-    terms = [f"get({vector}, {i}) * {factor}" for i, factor in enumerate(factors)]
+def dot_sql(vector: str, weights: Sequence[float]) -> str:
+    """SQL for the dot product of an array's leading elements, added up from left to right."""
+    if len(weights) > MAX_UNROLLED_WIDTH:
+        pairs = f"slice({vector}, 1, {len(weights)}), {doubles_sql(weights)}"
+        return f"aggregate(zip_with({pairs}, (_x, _w) -> _x * _w), 0D, (_sum, _t) -> _sum + _t)"
+    terms = [f"get({vector}, {i}) * {double_sql(weight)}" for i, weight in enumerate(weights)]
     return f"({' + '.join(terms) or '0D'})"
 
 

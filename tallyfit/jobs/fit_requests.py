@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfit.ml.linear_regressor import DivergedFit, LinearRegressor, fit_together
-from tallyfit.operators.descent import LOSSES, PENALTIES
+from tallyfit.operators.losses import LOSSES, PENALTIES
 from tallyfit.operators.paging import apply_by_page
 from tallyfit.operators.training_rows import NoTrainingRows
 from tallyfit.sources.tables import local_table, write_tables
@@ -21,7 +21,7 @@ REQUEST_DEFAULTS = {
     "max_iter": 300,
     "batch_count": 34,
 }
-NAMED_OPTIONS = {"loss": LOSSES, "reg": PENALTIES}
+NAMED_OPTIONS = {"loss": tuple(LOSSES), "reg": tuple(PENALTIES)}
 NUMERIC_OPTIONS = ("lr", "alph", "max_iter", "batch_count")
 
 _FITTED = "request_id bigint, pos int, solver string, weight double, failure string"

@@ -168,7 +168,7 @@ class LinearModel(Model, LinearParams):
 
     def _prediction_sql(self, vector: str) -> str:
         width = len(self.coefficients)
-        value = dot_sql(vector, self.coefficients, width)
+        value = dot_sql(vector, self.coefficients)
         if self.getFitIntercept():
             value += f" + {double_sql(self.intercept)}"
         features = f"slice({vector}, 1, {width})" if self.is_packed else vector

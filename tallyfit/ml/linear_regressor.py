@@ -13,7 +13,8 @@ from tallyfit.functions.columns import quoted
 from tallyfit.ml.linear_model import LinearModel, LinearParams
 from tallyfit.operators.batches import Batching
 from tallyfit.operators.cross_products import cross_products
-from tallyfit.operators.descent import LOSSES, PENALTIES, Descent, descend
+from tallyfit.operators.descent import Descent, descend
+from tallyfit.operators.losses import LOSSES, PENALTIES
 from tallyfit.operators.training_rows import (
     NoTrainingRows,
     as_double_array,

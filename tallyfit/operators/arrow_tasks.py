@@ -1,4 +1,8 @@
-"""Summing fixed-size NumPy arrays that tasks compute from their Arrow batches."""
+"""NumPy inside tasks: reading Arrow batches as matrices, mapping them, and summing over them.
+
+Every Python stage of the library reads all of its input before it writes any output. A worker that
+sends much while much is still queued for it can stall its socket for good.
+"""
 
 import math
 from collections.abc import Callable, Iterator
@@ -6,6 +10,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # No task, and no collect, receives more partial sums than this many, or this many bytes of them.
 MAX_FAN_IN = 64
@@ -25,6 +30,17 @@ def as_list_array(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def map_batches(
+    rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType
+) -> DataFrame:
+    """Convert every non-empty batch. A task holds its results until its input has ended."""
+
+    def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from [convert(batch) for batch in batches if batch.num_rows]
+
+    return rows.mapInArrow(convert_all, schema)
+
+
 def sum_arrays(
     rows: DataFrame,
     shape: tuple[int, ...],

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.operators.array_sums import as_matrix, sum_arrays
+from tallyfit.operators.arrow_tasks import as_matrix, sum_arrays
 
 # Up to this width the sums are ordinary SQL aggregates; wider rows go to BLAS in Arrow batches.
 MAX_SQL_WIDTH = 8

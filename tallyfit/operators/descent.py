@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.operators.array_sums import sum_arrays
+from tallyfit.operators.arrow_tasks import sum_arrays
 from tallyfit.operators.batches import Batching
 from tallyfit.operators.caching import cached
 from tallyfit.operators.cross_products import (
@@ -39,15 +39,13 @@ from tallyfit.operators.cross_products import (
     segment_columns,
     segment_cross_products,
 )
+from tallyfit.operators.losses import LOSSES, PENALTIES
 from tallyfit.operators.ordering import SLICE, Ranking, with_slice
 from tallyfit.operators.training_rows import NoTrainingRows
 from tallyfit.session import task_slots
 from tallyfit.sources.storage import scratch_folder
 from tallyfit.sources.tables import write_table
 
-LOSSES = ("MSE", "MAE")
-PENALTIES = ("none", "l1", "l2")
-
 # Guessing pays while a pass over all rows costs less than the start-up of some dozens of jobs.
 MAX_LOOKAHEAD_CELLS_PER_SLOT = 100_000_000
 MAX_LOOKAHEAD_STEPS = 512
@@ -121,12 +119,12 @@ class Descent:
 
     def direction(self, weights: np.ndarray, sums: BatchSums) -> np.ndarray:
         """The gradient of the penalised mean loss, given the batch's sums at ``weights``."""
-        slope = {"none": 0.0, "l1": np.sign(weights), "l2": 2.0 * weights}[self.penalty]
+        slope = PENALTIES[self.penalty].slope(weights)
         return sums.gradient / sums.rows + self.penalty_weights * slope
 
     def advance(self, batch_no: int, sums: BatchSums) -> None:
         """Take one step, given the batch's sums at the current weights."""
-        size = {"none": 0.0, "l1": np.abs(self.weights), "l2": self.weights**2}[self.penalty]
+        size = PENALTIES[self.penalty].value(self.weights)
         loss, penalty = sums.loss / sums.rows, float(np.sum(self.penalty_weights * size))
         self.history.append(
             StepRecord(self.step + 1, batch_no, sums.rows, loss, penalty, loss + penalty)
@@ -147,7 +145,7 @@ def descend(rows: DataFrame, descents: Sequence[Descent]) -> int:
     width = len(descents[0].weights)
     with np.errstate(over="ignore", invalid="ignore"):
         if matrices_fit(width) and all(d.loss == "MSE" and not d.batching for d in descents):
-            return _descend_on_totals(rows, width, descents)
+            return descend_on_totals(cross_products(rows, width), descents)
         segments = _Segments(rows, descents)
         squared = [d for d in descents if d.loss == "MSE" and not d.finished]
         if squared and matrices_fit(width, segments.count):
@@ -232,8 +230,8 @@ def _covering(spans: Sequence[Span]) -> Span:
     return min(first for first, _ in spans), max(after for _, after in spans)
 
 
-def _descend_on_totals(rows: DataFrame, width: int, descents: Sequence[Descent]) -> int:
-    totals = cross_products(rows, width)
+def descend_on_totals(totals: CrossProducts, descents: Sequence[Descent]) -> int:
+    """Like :func:`descend` for full-batch squared loss, from the rows' cross products alone."""
     if totals.n == 0:
         raise NoTrainingRows()
     for descent in descents:
@@ -375,13 +373,9 @@ def _batch_sums(
         for ((first, after), loss), slots in alike.items():
             block = extended[starts[first] : starts[after]]
             residuals = extended_weights[slots] @ block.T
-            if loss == "MAE":
-                losses, slopes = np.abs(residuals), np.sign(residuals)
-            else:
-                losses, slopes = residuals**2, 2.0 * residuals
             total[slots, 0] += len(block)
-            total[slots, 1] += losses.sum(axis=1)
-            total[slots, 2:] += (slopes @ block)[:, :-1]
+            total[slots, 1] += LOSSES[loss].value(residuals).sum(axis=1)
+            total[slots, 2:] += (LOSSES[loss].slope(residuals) @ block)[:, :-1]
 
     shape = (len(probes), extended_weights.shape[1] + 1)
     totals = sum_arrays(rows, shape, accumulate, partitions)

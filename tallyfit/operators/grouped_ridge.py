@@ -1,6 +1,6 @@
 """One small ridge model per key."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfit.operators.array_sums import as_list_array, as_matrix
+from tallyfit.operators.arrow_tasks import as_list_array, as_matrix, map_batches
 
 _FITTED = "weights array<double>, intercept double, mse double"
 
@@ -53,8 +53,5 @@ def fit_ridge_per_key(
             .append_column("mse", pa.array(mse))
         )
 
-    def solve_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return iter([solve(batch) for batch in batches if batch.num_rows])
-
     kept = [moments.schema[name] for name in (*keys, "n")]
-    return moments.mapInArrow(solve_all, StructType([*kept, *StructType.fromDDL(_FITTED)]))
+    return map_batches(moments, solve, StructType([*kept, *StructType.fromDDL(_FITTED)]))

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyfit.operators.array_sums import as_matrix, sum_arrays
+from tallyfit.operators.arrow_tasks import as_matrix, sum_arrays
 from tallyfit.operators.caching import cached
 from tallyfit.operators.cross_products import cross_products, solve_least_norm, whitening
 from tallyfit.operators.training_rows import NoTrainingRows

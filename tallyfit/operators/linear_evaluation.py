@@ -1,16 +1,20 @@
 """Judging a table of linear models against a table of training rows.
 
-Models are rows of ``model_id`` and ``weights``, without intercept. They enter the plan as
-constants, a page at a time, so one scan serves all models of a page and no row is shuffled.
+Models are rows of ``model_id`` and ``weights``, without intercept. They go to the tasks a page at a
+time, where one matrix product applies them all. One scan serves a page, and no vector is shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tallyfit.functions.columns import constant_rows
-from tallyfit.functions.vectors import MAX_UNROLLED_WIDTH, dot_sql, is_usable_vector
+from tallyfit.functions.vectors import is_usable_vector
+from tallyfit.operators.arrow_tasks import as_list_array, as_matrix, map_batches
+from tallyfit.operators.losses import LOSSES
 from tallyfit.operators.paging import apply_by_page
 
 
@@ -24,27 +28,48 @@ def newest_model(models: DataFrame, width: int) -> Row | None:
     return usable_models(models, width).orderBy(F.desc("model_id")).first()
 
 
+def _weight_matrix(page: list[Row], width: int) -> np.ndarray:
+    return np.array([model.weights for model in page]).reshape(len(page), width)
+
+
 def reduce_predictions(
-    rows: DataFrame, models: DataFrame, width: int, reduce: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    models: DataFrame,
+    width: int,
+    reduce: Callable[[DataFrame], DataFrame],
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply ``reduce``, which must keep models apart, to the rows with ``model_id, prediction``."""
+    """Apply ``reduce``, which must keep models apart, to rows of ``keep, model_id, prediction``."""
+    predicted = StructField("predictions", ArrayType(DoubleType()))
+    schema = StructType([*(rows.schema[name] for name in keep), predicted])
 
     def reduce_page(page: list[Row]) -> DataFrame:
-        constants = [{"model_id": model.model_id, "_weights": model.weights} for model in page]
-        each_model = constant_rows(constants, "model_id bigint, _weights array<double>")
-        prediction = F.expr(dot_sql("features", "_weights", width))
-        return reduce(rows.select("*", each_model).withColumn("prediction", prediction))
+        weights = _weight_matrix(page, width)
+
+        def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
+            # Unlike BLAS, einsum gives equal rows equal bits wherever they lie, so they tie.
+            predictions = np.einsum("rf,mf->rm", as_matrix(batch["features"]), weights)
+            return batch.append_column("predictions", as_list_array(predictions)).select(schema.names)
+
+        model_ids = f"array({', '.join(f'{model.model_id}L' for model in page)})::array<bigint>"
+        each_model = f"inline(arrays_zip({model_ids}, predictions)) AS (model_id, prediction)"
+        by_row = map_batches(rows.select("features", *keep), predict, schema)
+        return reduce(by_row.selectExpr(*keep, each_model))
 
     return apply_by_page(usable_models(models, width).select("model_id", "weights"), reduce_page)
 
 
 def _reduce_residuals(
-    rows: DataFrame, models: DataFrame, width: int, reduce: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    models: DataFrame,
+    width: int,
+    reduce: Callable[[DataFrame], DataFrame],
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     def with_residual(predicted: DataFrame) -> DataFrame:
         return reduce(predicted.selectExpr("*", "prediction - label AS residual"))
 
-    return reduce_predictions(rows, models, width, with_residual)
+    return reduce_predictions(rows, models, width, with_residual, ["label", *keep])
 
 
 def mean_errors(
@@ -59,7 +84,7 @@ def mean_errors(
             F.expr("avg(abs(residual)) AS mae"),
         )
 
-    return _reduce_residuals(rows, models, width, average)
+    return _reduce_residuals(rows, models, width, average, keys)
 
 
 def objectives(rows: DataFrame, models: DataFrame, width: int) -> DataFrame:
@@ -83,22 +108,30 @@ def objectives(rows: DataFrame, models: DataFrame, width: int) -> DataFrame:
 
 def gradients(rows: DataFrame, models: DataFrame, width: int, loss: str) -> DataFrame:
     """The gradient of the mean ``'MSE'`` or ``'MAE'`` loss, as ``model_id, pos, gradient``."""
-    slope = {"MSE": "2 * residual", "MAE": "signum(residual)"}[loss]
+    slope_of = LOSSES[loss].slope
+
+    def average_page(page: list[Row]) -> DataFrame:
+        weights = _weight_matrix(page, width)
+        model_ids = np.array([model.model_id for model in page], dtype=np.int64)
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            n, sums = np.zeros_like(model_ids), np.zeros_like(weights)
+            for batch in filter(len, batches):
+                features = as_matrix(batch["features"])
+                sums += slope_of(weights @ features.T - batch["label"].to_numpy()) @ features
+                n += len(features)
+            yield pa.record_batch([model_ids, n, as_list_array(sums)], ["model_id", "n", "sums"])
 
-    def average(residuals: DataFrame) -> DataFrame:
-        slopes = residuals.selectExpr("model_id", "features", f"{slope} AS slope")
-        if width > MAX_UNROLLED_WIDTH:
-            terms = slopes.selectExpr("model_id", "slope", "posexplode(features) AS (pos, x)")
-            return terms.groupBy("model_id", "pos").agg(F.expr("avg(slope * x) AS gradient"))
-        sums = ", ".join(f"sum(slope * get(features, {i}))" for i in range(width))
         return (
-            slopes.groupBy("model_id")
-            .agg(F.expr("count(*) AS n"), F.expr(f"array({sums}) AS sums"))
+            rows.select("features", "label")
+            .mapInArrow(add_up, "model_id bigint, n bigint, sums array<double>")
+            .where("n > 0")
             .selectExpr("model_id", "n", "posexplode(sums) AS (pos, total)")
-            .selectExpr("model_id", "pos", "total / n AS gradient")
+            .groupBy("model_id", "pos")
+            .agg(F.expr("sum(total) / sum(n) AS gradient"))
         )
 
-    return _reduce_residuals(rows, models, width, average)
+    return apply_by_page(usable_models(models, width).select("model_id", "weights"), average_page)
 
 
 def worst_rows(rows: DataFrame, models: DataFrame, width: int, key: str, places: int) -> DataFrame:
@@ -114,7 +147,7 @@ def worst_rows(rows: DataFrame, models: DataFrame, width: int, key: str, places:
         ranked = residuals.select("model_id", place, key, "prediction", "residual")
         return ranked.where(F.col("place") <= places)
 
-    return _reduce_residuals(rows, models, width, rank)
+    return _reduce_residuals(rows, models, width, rank, [key])
 
 
 def error_quantiles(

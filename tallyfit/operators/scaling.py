@@ -3,13 +3,16 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyfit.functions.vectors import MAX_UNROLLED_WIDTH, double_sql, doubles_sql
-from tallyfit.operators.moments import element_summaries
+from tallyfit.operators.arrow_tasks import as_matrix, sum_arrays
+from tallyfit.operators.cross_products import CrossProducts
 from tallyfit.operators.training_rows import NoTrainingRows
 
+# Sums are taken around the median of this many rows. Any point near the data would do.
+PIVOT_ROWS = 9
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -18,30 +21,34 @@ class Scaling:
     means: np.ndarray
     factors: np.ndarray
 
-    @classmethod
-    def of(cls, rows: DataFrame) -> "Scaling":
-        """Measure the features of training rows, with the population standard deviation."""
-        features = sorted(element_summaries(rows, F.col("features")).collect())
-        if not features:
-            raise NoTrainingRows()
-        # Rounding can leave a constant feature a tiny variance, so its range decides.
-        factors = [f.var_pop**-0.5 if f.lowest < f.highest and f.var_pop else 0.0 for f in features]
-        return cls(np.array([feature.mean for feature in features]), np.array(factors))
-
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Replace ``features`` by their standardised values."""
-        if len(self.means) > MAX_UNROLLED_WIDTH:
-            means, factors = doubles_sql(self.means), doubles_sql(self.factors)
-            scaled = f"transform(features, (x, i) -> (x - {means}[i]) * {factors}[i])"
-        else:
-            terms = (
-                f"(get(features, {i}) - {double_sql(mean)}) * {double_sql(factor)}"
-                for i, (mean, factor) in enumerate(zip(self.means, self.factors))
-            )
-            scaled = f"array({', '.join(terms)})"
-        return rows.withColumn("features", F.expr(scaled))
-
     def original_units(self, scaled_weights: np.ndarray) -> np.ndarray:
         """Weights for the raw features from those for the standardised; the intercept is last."""
         weights = scaled_weights[:-1] * self.factors
         return np.append(weights, scaled_weights[-1] - weights @ self.means)
+
+
+def standardized_cross_products(rows: DataFrame, width: int) -> tuple[CrossProducts, Scaling]:
+    """The cross products of the standardised features, a constant 1 and the label, in one pass.
+
+    The moments of every feature come from the same sums, over all training rows. They are taken
+    around a pivot: large values with a small spread lose no digits, and a constant is exactly 0.
+    """
+    head = rows.select("features").take(PIVOT_ROWS)
+    if not head:
+        raise NoTrainingRows()
+    pivot = np.median([row.features for row in head], axis=0)
+
+    def accumulate(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        offsets = as_matrix(batch["features"]) - pivot
+        extended = np.column_stack([offsets, np.ones(len(offsets)), batch["label"].to_numpy()])
+        total += extended.T @ extended
+
+    sums = sum_arrays(rows.select("features", "label"), (width + 2, width + 2), accumulate)
+    n = sums[width, width]
+    mean_offsets = sums[width, :width] / n
+    spreads = np.sqrt(np.maximum(np.diag(sums)[:width] / n - mean_offsets**2, 0.0))
+    factors = np.divide(1.0, spreads, out=np.zeros(width), where=spreads > 0)
+    standardize = np.diag(np.append(factors, [1.0, 1.0]))
+    standardize[:width, width] = -mean_offsets * factors
+    totals = CrossProducts(int(n), standardize @ sums @ standardize.T)
+    return totals, Scaling(pivot + mean_offsets, factors)

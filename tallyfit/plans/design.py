@@ -20,11 +20,11 @@ from tallyfit.ml.linear_regressor import LinearRegressor
 from tallyfit.operators import linear_evaluation
 from tallyfit.operators.batches import Batching, assign_batches
 from tallyfit.operators.cross_products import cross_products
-from tallyfit.operators.descent import Descent, descend
+from tallyfit.operators.descent import Descent, descend_on_totals
 from tallyfit.operators.least_deviations import fit_least_deviations
 from tallyfit.operators.moments import element_summaries, summarize
-from tallyfit.operators.scaling import Scaling
-from tallyfit.operators.training_rows import NoTrainingRows, usable_rows, width_report, with_bias
+from tallyfit.operators.scaling import standardized_cross_products
+from tallyfit.operators.training_rows import NoTrainingRows, usable_rows, width_report
 from tallyfit.plans.fitting import fitted_weights
 from tallyfit.sources.storage import scratch_folder
 from tallyfit.sources.tables import local_table, read_table, write_table
@@ -174,13 +174,12 @@ def converged_mae_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_descent_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """200 full-batch steps on standardised features; the weights in both units, intercept last."""
     schema = "pos int, scaled_weight double, weight double"
-    rows = _usable_rows(spark, data_dir)
     try:
-        scaling = Scaling.of(rows)
+        totals, scaling = standardized_cross_products(_usable_rows(spark, data_dir), WIDTH)
     except NoTrainingRows:
         return local_table(spark, schema)
     descent = Descent(np.zeros(WIDTH + 1), step_size=0.01, max_steps=200)
-    descend(with_bias(scaling.apply(rows)), [descent])
+    descend_on_totals(totals, [descent])
     weights = scaling.original_units(descent.weights)
     return local_table(spark, schema, zip(range(WIDTH + 1), descent.weights, weights))
 

@@ -57,9 +57,10 @@ def _listing_field(name: str) -> Column:
 
 def price_moments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall price count, mean and variance, by way of CSV files and stored shard summaries."""
-    folder = scratch_folder(spark, "price-moments").path
-    write_record_files(read_table(spark, data_dir, "listing_records"), f"{folder}/exports")
-    return summarize_csv_files(spark, f"{folder}/exports", PRICE_FIELD, f"{folder}/output")
+    output = scratch_folder(spark, "price-moments").path
+    with scratch_folder(spark, "exports") as exports:
+        write_record_files(read_table(spark, data_dir, "listing_records"), exports)
+        return summarize_csv_files(spark, exports, PRICE_FIELD, output)
 
 
 def price_shard_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
