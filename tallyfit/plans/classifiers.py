@@ -16,12 +16,17 @@ from tallyfit.jobs.classification import (
     train_and_score,
     train_classifiers,
 )
+from tallyfit.operators.cross_products import sparse_cross_products
 from tallyfit.operators.label_scoring import judge_label_models, score_labels
-from tallyfit.operators.text import DEFAULT_HASH_WIDTH, ID, TEXT, tokenize
+from tallyfit.operators.labels import rating
+from tallyfit.operators.text import DEFAULT_HASH_WIDTH, ID, TEXT, hash_terms, tokenize
 from tallyfit.plans.comments import TFIDF_WIDTH
 from tallyfit.sources.comment_files import write_comment_folder
 from tallyfit.sources.storage import scratch_folder
-from tallyfit.sources.tables import read_table
+from tallyfit.sources.tables import local_table, read_table
+
+RIDGE_LABEL = "hostile"
+RIDGE_WIDTH = 1000
 
 
 def _comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,3 +101,13 @@ def saved_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each supplied label model's confusion counts and ROC area on the comments rated for it."""
     models = read_table(spark, data_dir, "label_models")
     return judge_label_models(_comments(spark, data_dir), models)
+
+
+def wide_sparse_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ridge weights of the hostile rating on hashed term counts, for each bucket in use."""
+    rated = _comments(spark, data_dir).select(TEXT, rating(RIDGE_LABEL).alias("label"))
+    rows = hash_terms(tokenize(rated.where("label IS NOT NULL")), RIDGE_WIDTH, "features")
+    sums = sparse_cross_products(rows, RIDGE_WIDTH)
+    weights = sums.solve(ridge=1.0)
+    used = [(i, weights[i], sums.n) for i in range(RIDGE_WIDTH) if sums.totals[i, i] > 0]
+    return local_table(spark, "bucket int, weight double, n bigint", used)

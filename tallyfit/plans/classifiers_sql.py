@@ -44,7 +44,10 @@ CLASSIFIER_REPORT = f"""
            count(*) FILTER (label = 0 AND margin <= 0) AS tn,
            (sum(mid_rank) FILTER (label = 1) - (tp + fn) * (tp + fn + 1) / 2)
                / nullif((tp + fn) * (fp + tn), 0) AS auc
-    FROM ranked GROUP BY label_name
+    FROM models LEFT JOIN ranked USING (label_name)
+    WHERE label_name IN (SELECT column_name FROM (DESCRIBE SELECT * EXCLUDE (id, comment_text)
+                                                  FROM forum_comments))
+    GROUP BY label_name
 """
 
 FEED_FLAGS = f"""

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tallyfit.session import build_session
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,11 +24,26 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """The sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+def odd_dir(spark, tmp_path_factory) -> str:
+    """Small tables full of awkward rows."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """No data, but the models and requests of the odd tables."""
+    settings = ("linear_models", "fit_requests", "label_models", "word_vectors")
+    tables = {name: rows for name, rows in odd_tables().items() if name in settings}
+    return write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture(params=["sample", "odd"])
+def data_dir(request) -> str:
+    """The sample tables, then the odd ones."""
+    return request.getfixturevalue(f"{request.param}_dir")

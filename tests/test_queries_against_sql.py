@@ -86,5 +86,10 @@ each_query = pytest.mark.parametrize("query", QUERIES_WITH_SQL, ids=lambda query
 
 
 @each_query
-def test_on_sample_tables(spark, data_dir, query):
+def test_result_matches_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), QUERIES_WITH_SQL[query], data_dir)
+
+
+@each_query
+def test_result_matches_sql_without_data(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), QUERIES_WITH_SQL[query], empty_dir)
