@@ -89,7 +89,7 @@ def _fit_requests(spark: SparkSession, args: Namespace) -> DataFrame:
 def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Add a saved linear model's predictions to a Parquet table."""
     scored = LinearModel.load(args.model).transform(spark.read.parquet(args.input))
-    return write_table(scored, args.output)
+    return write_table(scored, f"{args.output}/predictions")
 
 
 def _sweep_widths(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -130,7 +130,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query on a folder of Parquet tables."""
-    return write_table(QUERIES[args.name](spark, args.input), args.output)
+    return write_table(QUERIES[args.name](spark, args.input), f"{args.output}/{args.name}")
 
 
 def _build_parser() -> argparse.ArgumentParser:

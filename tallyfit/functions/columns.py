@@ -1,8 +1,5 @@
 """General helpers for building expressions."""
 
-import json
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,8 +16,3 @@ def computed_once(value: Column) -> Column:
     repeats an expensive parse for every mention. A filter cannot pass a generator.
     """
     return F.explode(F.array(value))
-
-
-def constant_rows(rows: Iterable[Mapping], schema: str) -> Column:
-    """A generator that repeats each input row once for each of a few constant ``rows``."""
-    return F.inline(F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{schema}>>"))

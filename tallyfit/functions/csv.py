@@ -10,24 +10,24 @@ from pyspark.sql import functions as F
 
 # A doubled quote inside a quoted field reads as two adjacent quoted runs.
 FIELD = r'(?>(?:"[^"]*+")++|[^,]*+)'
+# A field again, capturing what lies within its quotes if it has any.
+FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+'
 RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n))++'
 
 
-def _unquote(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def unescape(content: Column) -> Column:
+    """A field's content with each doubled quote turned into one."""
+    return F.replace(content, F.lit('""'), F.lit('"'))
 
 
 def csv_field(record: Column, index: int) -> Column:
     """Field ``index`` (from 0), unquoted. Empty if the record is too short, null if it is null."""
     if index < 0:
         raise ValueError(f"field index must not be negative, got {index}")
-    content = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)'
-    matched = F.regexp_extract(record, rf"\A(?:{FIELD},){{{index}}}+{content}", 1)
+    matched = F.regexp_extract(record, rf"\A(?:{FIELD},){{{index}}}+{FIELD_CONTENT}", 1)
     padded = F.concat(record, F.lit("," * (index + 1)))
     plain = F.substring_index(F.substring_index(padded, ",", index + 1), ",", -1)
-    unescaped = F.replace(matched, F.lit('""'), F.lit('"'))
-    return F.when(record.contains('"'), unescaped).otherwise(plain)
+    return F.when(record.contains('"'), unescape(matched)).otherwise(plain)
 
 
 def has_csv_field(record: Column, index: int) -> Column:
@@ -35,11 +35,14 @@ def has_csv_field(record: Column, index: int) -> Column:
     return record.isNotNull() & record.rlike(rf"\A(?:{FIELD},){{{index}}}+")
 
 
-def csv_fields(record: Column) -> Column:
-    """All fields of a record, unquoted, as an array."""
-    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    unquoted = F.transform(matched, _unquote)
-    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+def csv_contents(record: Column) -> Column:
+    """All fields of a record as an array, without their enclosing quotes.
+
+    Apply :func:`unescape` to the elements that are wanted as text. Doing so for the whole array
+    would take a lambda, which drops the query out of generated code and more than doubles its time.
+    """
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"{FIELD_CONTENT},"), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def csv_records(text: Column) -> Column:

@@ -26,6 +26,7 @@ from tallyfit.operators.roc import exact_auc
 from tallyfit.operators.text import ID, TEXT, TOKENS, tokenize
 from tallyfit.session import run_concurrently
 from tallyfit.sources.comment_files import read_comment_folder, store_comments
+from tallyfit.sources.storage import scratch_folder
 from tallyfit.sources.tables import local_table, write_table
 
 SWEEP_WIDTHS = (500, 1000, 2000)
@@ -109,9 +110,9 @@ def _trained(corpus: _Corpus, featurizer: Estimator) -> Iterator[_Trained]:
     columns = [label.column for label in corpus.trainable]
     fitted = featurizer.fit(corpus.documents.where(is_train))
     featurized = fitted.transform(corpus.documents).select("split", "features", *columns)
-    with cached(featurized) as features:
-        # Fill the cache with every task, before the fits read it through fewer.
-        features.write.format("noop").mode("overwrite").save()
+    # Every iteration of every label ships the features' lineage, so it is cut by writing them down.
+    with scratch_folder(featurized.sparkSession, "features") as path:
+        features = write_table(featurized, path, ["split"])
         tasks = max(1, math.ceil(corpus.training_tokens / TOKENS_PER_TRAINING_TASK))
         training = features.where(is_train).coalesce(tasks)
         yield _Trained(fitted, MultiLabelLogistic(labelCols=columns).fit(training), features)
@@ -165,7 +166,9 @@ def evaluate_featurizers(
 
 
 def _load_comments(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
-    return store_comments(read_comment_folder(spark, input_folder), f"{output_folder}/comments")
+    # A task reads whole files. Evening them out now spares every training iteration a straggler.
+    records = read_comment_folder(spark, input_folder).hint("rebalance")
+    return store_comments(records, f"{output_folder}/comments")
 
 
 def sweep_hash_widths(
@@ -194,15 +197,18 @@ def evaluate_embeddings(
 
 
 def compare_featurizers(
-    comments: DataFrame, path: str, widths: Sequence[int] = SWEEP_WIDTHS, seed: int = DEFAULT_SEED
+    comments: DataFrame,
+    output_folder: str,
+    widths: Sequence[int] = SWEEP_WIDTHS,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Write the held-out areas of TF-IDF at several widths and of word vectors; mark the best."""
+    """Write the ``comparison`` of TF-IDF widths and word vectors, with each label's best marked."""
     featurizers = {"embedding": SkipGram(seed=seed)}
     featurizers.update({f"tfidf_{width}": tfidf_featurizer(width) for width in widths})
     highest = F.max("auc").over(Window.partitionBy("label_name"))
     is_best = F.coalesce(F.col("auc") == highest, F.lit(False))
     metrics = evaluate_featurizers(comments, featurizers)
-    return write_table(metrics.withColumn("is_best", is_best), path)
+    return write_table(metrics.withColumn("is_best", is_best), f"{output_folder}/comparison")
 
 
 def train_classifiers(comments: DataFrame, width: int) -> DataFrame:

@@ -64,12 +64,14 @@ def summarize_csv_files(
     return write_table(merge_summaries(lines), f"{output_folder}/moments")
 
 
-def extract_prices(records: DataFrame, path: str, field_index: int = PRICE_FIELD) -> DataFrame:
-    """Store the typed prices; every other record is quarantined with its status and raw text."""
+def extract_prices(
+    records: DataFrame, output_folder: str, field_index: int = PRICE_FIELD
+) -> DataFrame:
+    """Write the typed ``prices``; any other record is quarantined with its status and raw text."""
     is_valid = F.col("status") == VALID
     judged = with_number_status(records, field_index, "price")
     judged = judged.withColumn(RECORD, F.when(~is_valid, F.col(RECORD)))
-    return write_with_quarantine(judged, is_valid, path).drop(RECORD, "status")
+    return write_with_quarantine(judged, is_valid, f"{output_folder}/prices").drop(RECORD, "status")
 
 
 def merge_summary_lines(

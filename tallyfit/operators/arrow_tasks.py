@@ -30,6 +30,13 @@ def as_list_array(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def sparse_triples(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, index and value of each stored entry in a column of unwrapped sparse ML vectors."""
+    indices, values = vectors.field("indices"), vectors.field("values")
+    rows = np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy())
+    return rows, indices.flatten().to_numpy(), values.flatten().to_numpy()
+
+
 def map_batches(
     rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType
 ) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfit.operators.arrow_tasks import as_matrix, sum_arrays
+from tallyfit.operators.arrow_tasks import as_matrix, sparse_triples, sum_arrays
 
 # Up to this width the sums are ordinary SQL aggregates; wider rows go to BLAS in Arrow batches.
 MAX_SQL_WIDTH = 8
@@ -147,8 +147,7 @@ def sparse_cross_products(rows: DataFrame, width: int) -> CrossProducts:
         for extended in _dense_blocks(batch, width):
             _add_rows(total, extended)
 
-    parts = F.unwrap_udt("features")
-    sparse = rows.select(parts["indices"].alias("at"), parts["values"].alias("values"), "label")
+    sparse = rows.select(F.unwrap_udt("features").alias("features"), "label")
     return _unflatten(sum_arrays(sparse, (1 + (width + 1) ** 2,), accumulate), width)
 
 
@@ -157,7 +156,7 @@ def _dense_blocks(batch: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
     for start in range(0, batch.num_rows, block_rows):
         block = batch.slice(start, block_rows)
         extended = np.zeros((block.num_rows, width + 1))
-        owners = np.repeat(np.arange(block.num_rows), block["at"].value_lengths().to_numpy())
-        extended[owners, block["at"].flatten().to_numpy()] = block["values"].flatten().to_numpy()
+        owners, indices, values = sparse_triples(block["features"])
+        extended[owners, indices] = values
         extended[:, width] = block["label"].to_numpy()
         yield extended

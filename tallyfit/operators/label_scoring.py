@@ -4,28 +4,25 @@ A *label model* is a row of ``label_name``, ``intercept`` and ``coefficients``.
 coefficient per hash bucket, with any IDF weight already multiplied in.
 """
 
-import functools
-
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tallyfit.functions.columns import computed_once, constant_rows
 from tallyfit.functions.numbers import is_finite, sigmoid
-from tallyfit.functions.vectors import all_finite_sql, sparse_entries
+from tallyfit.functions.vectors import all_finite_sql
+from tallyfit.operators.arrow_tasks import as_list_array, map_batches, sparse_triples
 from tallyfit.operators.labels import label_columns, ratings_by_label
 from tallyfit.operators.paging import apply_by_page
 from tallyfit.operators.roc import exact_auc
-from tallyfit.operators.text import TEXT, hash_terms, tokenize
+from tallyfit.operators.text import TEXT, tokenize, with_term_counts
 from tallyfit.operators.vocabulary import shared_hash_widths
-from tallyfit.sources.tables import SCHEMAS, materialize
+from tallyfit.sources.tables import materialize
 
 # Margins that agree to this many decimals tie, whatever order their terms were added in.
 MARGIN_DECIMALS = 6
 
-_MARGIN = """aggregate(
-    _terms, intercept, (sum, term) -> sum + term.value * coefficients[term.bucket % width]
-)"""
-
 
 def usable_label_models(models: DataFrame) -> DataFrame:
     """The models that have coefficients, and no null or non-finite number."""
@@ -36,25 +33,32 @@ def usable_label_models(models: DataFrame) -> DataFrame:
 def score_labels(tokenized: DataFrame, models: DataFrame, *keep: str) -> DataFrame:
     """Per document and usable model: ``keep``, ``label_name, margin, probability, prediction``.
 
-    The models enter the plan as constants, a page at a time, so documents are not shuffled.
+    The models go to the tasks a page at a time, so documents are not shuffled.
     """
-
-    def score_group(hash_width: int, group: list[Row]) -> DataFrame:
-        constants = [{**model.asDict(), "width": len(model.coefficients)} for model in group]
-        return (
-            hash_terms(tokenized, hash_width, "_counts")
-            .select(*keep, sparse_entries("_counts").alias("_terms"))
-            .select("*", constant_rows(constants, f"{SCHEMAS['label_models']}, width int"))
-            .select(*keep, "label_name", computed_once(F.expr(_MARGIN)).alias("margin"))
-        )
+    scored = StructField("margins", ArrayType(DoubleType()))
+    schema = StructType([*(tokenized.schema[name] for name in keep), scored])
 
     def score_page(page: list[Row]) -> DataFrame:
-        groups = shared_hash_widths(len(model.coefficients) for model in page) or {1: []}
-        scored = (
-            score_group(multiple, [model for model in page if len(model.coefficients) in widths])
-            for multiple, widths in groups.items()
-        )
-        return functools.reduce(DataFrame.union, scored)
+        groups = shared_hash_widths(len(model.coefficients) for model in page)
+        counts_col = {width: f"counts_{key}" for key, widths in groups.items() for width in widths}
+        weights = [(model.intercept, np.array(model.coefficients)) for model in page]
+
+        def score(batch: pa.RecordBatch) -> pa.RecordBatch:
+            terms = {name: sparse_triples(batch[name]) for name in set(counts_col.values())}
+            margins = np.empty((batch.num_rows, len(weights)))
+            for i, (intercept, coefficients) in enumerate(weights):
+                owners, buckets, counts = terms[counts_col[len(coefficients)]]
+                products = counts * coefficients[buckets % len(coefficients)]
+                margins[:, i] = intercept + np.bincount(owners, products, batch.num_rows)
+            return batch.append_column("margins", as_list_array(margins)).select(schema.names)
+
+        hashed = tokenized
+        for width in groups:
+            hashed = with_term_counts(hashed, width, f"counts_{width}")
+        vectors = (F.unwrap_udt(name).alias(name) for name in set(counts_col.values()))
+        names = F.lit([model.label_name for model in page]).cast("array<string>")
+        each_model = F.inline(F.arrays_zip(names, "margins")).alias("label_name", "margin")
+        return map_batches(hashed.select(*keep, *vectors), score, schema).select(*keep, each_model)
 
     usable = usable_label_models(models).select("label_name", "intercept", "coefficients")
     return apply_by_page(usable, score_page).withColumns(

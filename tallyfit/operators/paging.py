@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 
 from tallyfit.sources.storage import scratch_folder
 
-PAGE_ROWS = 64
+PAGE_ROWS = 32
 
 
 def pages(table: DataFrame) -> Iterator[list[Row]]:

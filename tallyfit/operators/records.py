@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.functions.columns import computed_once
-from tallyfit.functions.csv import csv_field, csv_fields, has_csv_field
+from tallyfit.functions.csv import csv_contents, csv_field, has_csv_field
 from tallyfit.functions.numbers import parse_decimal
 
 RECORD = "raw_record"
@@ -38,12 +38,12 @@ def with_number_status(records: DataFrame, index: int, name: str) -> DataFrame:
 
 def numeric_fields(records: DataFrame) -> DataFrame:
     """One ``field_no, value`` row per field of every record; ``value`` is null if not a number."""
-    fields = records.select(F.posexplode(csv_fields(F.col(RECORD))).alias("field_no", "field"))
+    fields = records.select(F.posexplode(csv_contents(F.col(RECORD))).alias("field_no", "field"))
     return fields.select("field_no", computed_once(parse_decimal("field")).alias("value"))
 
 
 def number_vectors(records: DataFrame, indexes: Sequence[int], name: str) -> DataFrame:
     """The given fields of each record as one array of doubles, with null for a non-number."""
-    fields = records.select(computed_once(csv_fields(F.col(RECORD))).alias("fields"))
+    fields = records.select(computed_once(csv_contents(F.col(RECORD))).alias("fields"))
     numbers = F.array(*(parse_decimal(F.get("fields", index)) for index in indexes))
     return fields.select(computed_once(numbers).alias(name))

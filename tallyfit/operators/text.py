@@ -31,10 +31,10 @@ def token_rows(tokenized: DataFrame, *keep: str) -> DataFrame:
     return tokenized.select(*keep, tokens).where("token IS NOT NULL")
 
 
-def hash_terms(tokenized: DataFrame, width: int, output_col: str) -> DataFrame:
-    """Replace ``tokens`` by a sparse vector of their counts in ``width`` MurmurHash3 buckets."""
+def with_term_counts(tokenized: DataFrame, width: int, output_col: str) -> DataFrame:
+    """Add a sparse vector of the counts of the ``tokens`` in ``width`` MurmurHash3 buckets."""
     hashing = HashingTF(inputCol=TOKENS, outputCol=output_col, numFeatures=width)
-    return hashing.transform(tokenized).drop(TOKENS)
+    return hashing.transform(tokenized)
 
 
 def bucket_rows(documents: DataFrame, vector_col: str, *keep: str) -> DataFrame:
@@ -46,7 +46,7 @@ def document_frequencies(tokenized: DataFrame, width: int) -> DataFrame:
     """``doc_freq`` of each ``bucket`` in use, and of ``ALL_DOCUMENTS``. Such tables add up."""
     buckets = F.array_append(F.unwrap_udt("counts")["indices"], ALL_DOCUMENTS)
     return (
-        hash_terms(tokenized, width, "counts")
+        with_term_counts(tokenized, width, "counts")
         .select(F.explode(buckets).alias("bucket"))
         .groupBy("bucket")
         .agg(F.expr("count(*) AS doc_freq"))

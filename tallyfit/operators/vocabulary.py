@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tallyfit.functions.splits import TEST, TRAIN
 from tallyfit.operators.dictionary import known_tokens, map_with_dictionary
-from tallyfit.operators.text import TOKENS, hash_terms, token_rows
+from tallyfit.operators.text import TOKENS, token_rows, with_term_counts
 from tallyfit.sources.tables import local_table, materialize
 
 MAX_HASH_WIDTH = 2**31 - 1
@@ -41,7 +41,7 @@ def hash_collisions(tokenized: DataFrame, widths: Sequence[int]) -> DataFrame:
         tokenized.sparkSession, "num_features int, terms bigint", [(width, 0) for width in widths]
     )
     for multiple, group in shared_hash_widths(widths).items():
-        buckets = hash_terms(terms, multiple, "counts").select(
+        buckets = with_term_counts(terms, multiple, "counts").select(
             F.explode(F.unwrap_udt("counts")["indices"]).alias("bucket")
         )
         loads = loads.union(

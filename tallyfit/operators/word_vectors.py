@@ -37,7 +37,7 @@ NEGATIVES = 5
 # Consecutive tokens are trained as a run that shares its noise words, and several runs as one
 # update. That turns the work into matrix products (Ji et al., 2016).
 RUN_LENGTH = 32
-NOISE_PER_RUN = 8
+NOISE_PER_RUN = 32
 RUNS_PER_UPDATE = 16
 
 
@@ -65,8 +65,10 @@ def learn_word_vectors(tokenized: DataFrame, options: SkipGramOptions) -> DataFr
     def train(shard: pa.Table, dictionary: pa.Table) -> Iterator[pa.RecordBatch]:
         owners, entries = known_tokens(shard[TOKENS], dictionary)
         if len(entries):
-            used, corpus, seen = np.unique(entries, return_inverse=True, return_counts=True)
-            words = dictionary["word"].take(used).combine_chunks()
+            # Words are numbered as they appear, so the dictionary's order does not matter.
+            numbered = pa.array(entries).dictionary_encode()
+            corpus = numbered.indices.to_numpy().astype(np.intp)
+            words, seen = dictionary["word"].take(numbered.dictionary).chunk(0), np.bincount(corpus)
             vectors = _start_vectors(words.to_pylist(), options)
             _train_shard(vectors, corpus, owners, options)
             yield pa.record_batch([words, seen, as_list_array(vectors)], ["word", "seen", "vector"])
@@ -91,7 +93,7 @@ def _train_shard(
 ) -> None:
     """One pass over ``corpus``, the rows of ``vectors`` in text order; ``owners`` are documents."""
     random, window = np.random.default_rng([options.seed % 2**32, len(corpus)]), options.window
-    contexts = np.zeros_like(vectors)
+    contexts, start_centre = np.zeros_like(vectors), vectors.mean(axis=0)
     noise_shares = np.cumsum(np.bincount(corpus) ** 0.75)
     noise_shares /= noise_shares[-1]
     run_starts = random.permutation(np.arange(0, len(corpus), RUN_LENGTH))
@@ -119,28 +121,27 @@ def _train_shard(
         left, right = vectors[centres], contexts[targets]
         belief = 0.5 + 0.5 * np.tanh(0.5 * (left @ right.mT))
         error = -weight * belief
-        curvature = error * (belief - 1)
         error[..., :-NOISE_PER_RUN] += is_context
-        _nudge(vectors, centres, error, curvature, right, rate)
-        _nudge(contexts, targets, error.mT, curvature.mT, left, rate)
+        _nudge(vectors, centres, error, right, rate)
+        _nudge(contexts, targets, error.mT, left, rate)
+
+    # Noise words push all vectors the same way. That shared drift tells no word from another and
+    # would make every cosine nearly 1, so it is taken out (Mu and Viswanath, 2018).
+    vectors -= vectors.mean(axis=0) - start_centre
 
 
 def _nudge(
-    table: np.ndarray,
-    rows: np.ndarray,
-    error: np.ndarray,
-    curvature: np.ndarray,
-    partners: np.ndarray,
-    rate: float,
+    table: np.ndarray, rows: np.ndarray, error: np.ndarray, partners: np.ndarray, rate: float
 ) -> None:
     """Move ``table[rows]`` along their gradients.
 
     A frequent word takes many steps in one update, all from the same place, and would overshoot.
-    Damping each word's rate by its total curvature stands in for taking those steps in turn.
+    So a word's rate is held below one over a bound on the curvature of its loss.
     """
     _, word = np.unique(rows.ravel(), return_inverse=True)
-    stiffness = np.bincount(word, (curvature @ np.vecdot(partners, partners)[..., None]).ravel())
-    damped = (rate / (1 + rate * stiffness)).astype(np.float32)[word].reshape(*rows.shape, 1)
+    curvatures = np.abs(error) @ (1 + np.vecdot(partners, partners))[..., None]
+    rates = rate / np.maximum(1, rate * np.bincount(word, curvatures.ravel()))
+    damped = rates.astype(np.float32)[word].reshape(*rows.shape, 1)
     cells = rows[..., None] * table.shape[1] + np.arange(table.shape[1])
     np.add.at(table.reshape(-1), cells.ravel(), ((damped * error) @ partners).ravel())
 

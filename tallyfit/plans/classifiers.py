@@ -19,7 +19,7 @@ from tallyfit.jobs.classification import (
 from tallyfit.operators.cross_products import sparse_cross_products
 from tallyfit.operators.label_scoring import judge_label_models, score_labels
 from tallyfit.operators.labels import rating
-from tallyfit.operators.text import DEFAULT_HASH_WIDTH, ID, TEXT, hash_terms, tokenize
+from tallyfit.operators.text import DEFAULT_HASH_WIDTH, ID, TEXT, tokenize, with_term_counts
 from tallyfit.plans.comments import TFIDF_WIDTH
 from tallyfit.sources.comment_files import write_comment_folder
 from tallyfit.sources.storage import scratch_folder
@@ -106,7 +106,7 @@ def saved_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_sparse_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ridge weights of the hostile rating on hashed term counts, for each bucket in use."""
     rated = _comments(spark, data_dir).select(TEXT, rating(RIDGE_LABEL).alias("label"))
-    rows = hash_terms(tokenize(rated.where("label IS NOT NULL")), RIDGE_WIDTH, "features")
+    rows = with_term_counts(tokenize(rated.where("label IS NOT NULL")), RIDGE_WIDTH, "features")
     sums = sparse_cross_products(rows, RIDGE_WIDTH)
     weights = sums.solve(ridge=1.0)
     used = [(i, weights[i], sums.n) for i in range(RIDGE_WIDTH) if sums.totals[i, i] > 0]

@@ -19,10 +19,10 @@ from tallyfit.operators.text import (
     TEXT,
     bucket_rows,
     document_frequencies,
-    hash_terms,
     token_rows,
     tokenize,
     with_idf,
+    with_term_counts,
 )
 from tallyfit.operators.vocabulary import estimate_vocabulary, hash_collisions, vocabulary_coverage
 from tallyfit.operators.word_vectors import SkipGramOptions, embed_documents
@@ -95,7 +95,7 @@ def comment_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment's token count in each hash bucket that it uses, at the default width."""
-    counts = hash_terms(_tokenized(spark, data_dir), DEFAULT_HASH_WIDTH, "counts")
+    counts = with_term_counts(_tokenized(spark, data_dir), DEFAULT_HASH_WIDTH, "counts")
     return bucket_rows(counts, "counts", ID).selectExpr(ID, "bucket", "bigint(value) AS term_count")
 
 
@@ -107,7 +107,7 @@ def idf_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hashed term counts of all comments, weighted by the IDF of the training side alone."""
-    counts = hash_terms(_tokenized(spark, data_dir), TFIDF_WIDTH, "counts")
+    counts = with_term_counts(_tokenized(spark, data_dir), TFIDF_WIDTH, "counts")
     if _training_side(comment_split_by_id(spark, data_dir)).isEmpty():
         # Spark's IDF refuses an empty input, for which every weight is ln(1 / 1).
         entries = bucket_rows(counts, "counts", ID, "split").withColumn("value", F.lit(0.0))

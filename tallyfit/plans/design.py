@@ -121,6 +121,11 @@ def minibatch_l2_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted_weights(_regressor(penalty="l2"), _rows(spark, data_dir)).drop("n")
 
 
+def minibatch_mae_l2_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights after 300 mini-batch steps on absolute loss with an L2 penalty."""
+    return fitted_weights(_regressor(loss="MAE", penalty="l2"), _rows(spark, data_dir)).drop("n")
+
+
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored batch loss, penalty and objective before each step of :func:`minibatch_l2_fit`."""
     try:

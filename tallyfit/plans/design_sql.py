@@ -69,6 +69,7 @@ MINIBATCH_MSE_WEIGHTS = _descent("MSE", "none") + _WEIGHTS
 MINIBATCH_MAE_WEIGHTS = _descent("MAE", "none") + _WEIGHTS
 MINIBATCH_L1_WEIGHTS = _descent("MSE", "l1") + _WEIGHTS
 MINIBATCH_L2_WEIGHTS = _descent("MSE", "l2") + _WEIGHTS
+MINIBATCH_MAE_L2_WEIGHTS = _descent("MAE", "l2") + _WEIGHTS
 
 ROBUST_PREDICTIONS = f"""
     {_descent("MAE", "l1")},

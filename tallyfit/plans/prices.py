@@ -72,7 +72,7 @@ def price_shard_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moment_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's totals from its summary lines alone, and how many of its lines were unreadable."""
-    lines = read_table(spark, data_dir, "moment_lines")
+    lines = read_table(spark, data_dir, "moment_lines", spread=True)
     return merge_summary_lines(lines, scratch_folder(spark, "moment-merge").path, ["run_id"])
 
 
@@ -154,7 +154,8 @@ def running_price_moments(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_moments_with_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price moments of the ``fresh`` records, the ``archive`` of summary lines, and ``all``."""
     fresh = summarize(_priced_records(spark, data_dir), "price")
-    archive = merge_summaries(parse_summary_lines(read_table(spark, data_dir, "moment_lines")))
+    lines = read_table(spark, data_dir, "moment_lines", spread=True)
+    archive = merge_summaries(parse_summary_lines(lines))
     fresh = fresh.withColumn("origin", F.expr("explode(array('fresh', 'all'))"))
     archive = archive.withColumn("origin", F.expr("explode(array('archive', 'all'))"))
     return add_summaries(archive, fresh, ["origin"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyfit.functions.columns import computed_once, quoted
-from tallyfit.functions.csv import csv_fields, csv_records, first_csv_record
+from tallyfit.functions.csv import csv_contents, csv_records, first_csv_record, unescape
 from tallyfit.functions.numbers import is_integer_text, parse_decimal
 from tallyfit.operators.labels import label_columns
 from tallyfit.operators.text import ID, TEXT
@@ -90,9 +90,9 @@ def _cell_rows(files: DataFrame) -> DataFrame:
     text = F.col("csv_text")
     return (
         files.withColumn("header", computed_once(first_csv_record(text)))
-        .withColumn("header", computed_once(csv_fields(F.col("header"))))
+        .withColumn("header", computed_once(csv_contents(F.col("header"))))
         .select("file_id", "header", F.posexplode(csv_records(text)).alias("record_no", "record"))
-        .withColumn("cells", computed_once(csv_fields(F.col("record"))))
+        .withColumn("cells", computed_once(csv_contents(F.col("record"))))
     )
 
 
@@ -106,7 +106,7 @@ def read_comment_table(files: DataFrame, labels: Sequence[str]) -> DataFrame:
         f" raise_error('{_BAD_HEADER}, in file ' || file_id))"
     )
     cells = {
-        name: F.get("cells", F.array_position("header", name).cast("int") - 1)
+        name: unescape(F.get("cells", F.array_position("header", name).cast("int") - 1))
         for name in (ID, TEXT, *labels)
     }
     columns = _typed_columns(cells, F.expr("size(cells) <> size(header)"), F.col("record"))
@@ -138,4 +138,5 @@ def infer_column_types(files: DataFrame) -> DataFrame:
             F.expr("count_if(cell = '') AS empty_cells"),
             F.expr(f"column_name NOT IN ('{ID}', '{TEXT}') AS is_label"),
         )
+        .withColumn("column_name", unescape(F.col("column_name")))
     )

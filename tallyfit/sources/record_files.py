@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from tallyfit.session import session_options, task_slots
 
 SHARD = "shard_id"
+RECORDS_PER_FILE = 250_000
 
 
 def write_record_files(records: DataFrame, path: str, record_col: str = "raw_record") -> None:
     """Write records unchanged as CSV files, in one ``shard_id=...`` folder per shard.
 
-    Rebalancing gives a small shard one file and cuts a large one into many. That matters to the
+    A small shard gets one file, and a large one is cut into many by many tasks. That matters to the
     reader, because a file with line breaks inside its fields cannot be split between tasks.
     """
     by_shard = records.select(SHARD, record_col).hint("rebalance", SHARD)
-    by_shard.write.mode("overwrite").partitionBy(SHARD).text(path)
+    writer = by_shard.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE)
+    writer.option("partitionOverwriteMode", "static").partitionBy(SHARD).text(path)
 
 
 def read_field(spark: SparkSession, path: str, index: int, *, multi_line: bool = True) -> DataFrame:

@@ -41,6 +41,7 @@ SCHEMAS = {
 }
 
 ROW_GROUP_BYTES = 128 << 20
+MIN_SPREAD_BYTES = 512 << 10
 OUTCOME = "outcome"
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
@@ -55,13 +56,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     """Read one of the input tables.
 
     ``spread`` is for callers that spend far more on a row than a shuffle does. A table with too
-    few row groups to occupy the cluster is then dealt out evenly; a large one is left as it lies.
+    few row groups to occupy the cluster is then dealt out evenly, unless it is tiny.
     """
     path = table_path(data_dir, name)
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     table = reader.parquet(path)
-    if spread and size_in_bytes(spark, path) < task_slots(spark) * ROW_GROUP_BYTES:
-        return table.repartition(task_slots(spark))
+    slots = task_slots(spark)
+    if spread and MIN_SPREAD_BYTES < size_in_bytes(spark, path) < slots * ROW_GROUP_BYTES:
+        return table.repartition(slots)
     return table
 
 

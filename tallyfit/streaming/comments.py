@@ -9,13 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyfit.operators.caching import cached
 from tallyfit.operators.label_scoring import score_labels
 from tallyfit.operators.text import ID, TEXT, document_frequencies, tokenize
-from tallyfit.streaming.runtime import checkpointed, keep_table_current, output_path
+from tallyfit.streaming.runtime import checkpointed, drop_copies, keep_table_current, output_path
 
 FLAGS_SCHEMA = "id string, label_name string, margin double, probability double"
 
 
 def _distinct_tokenized(feed: DataFrame) -> DataFrame:
-    return tokenize(feed.select(ID, TEXT).dropDuplicates([ID]))
+    return tokenize(drop_copies(feed.select(ID, TEXT), ID))
 
 
 def flag_comments(feed: DataFrame, folder: str, models: DataFrame) -> DataStreamWriter:

@@ -5,10 +5,13 @@ A job's folder holds Spark's ``checkpoint`` and the job's ``output``.
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyfit.operators.arrow_tasks import map_batches
 from tallyfit.session import session_options, task_slots
 from tallyfit.sources.versions import SummaryTable, VersionedFolder
 
@@ -35,6 +38,20 @@ def read_inbox(spark: SparkSession, path: str, schema: StructType | str) -> Data
     )
 
 
+def drop_copies(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per non-null ``key``, however late or often its copies come.
+
+    Spark's streaming deduplication does nothing before its shuffle, so a row that is redelivered
+    in a flood would swamp one task. Each Arrow batch therefore sheds its own copies first.
+    """
+
+    def first_of_each(batch: pa.RecordBatch) -> pa.RecordBatch:
+        _, firsts = np.unique(batch[key].dictionary_encode().indices, return_index=True)
+        return batch.take(firsts)
+
+    return map_batches(stream, first_of_each, stream.schema).dropDuplicates([key])
+
+
 def output_path(folder: str) -> str:
     """Where the job that runs in ``folder`` keeps its result."""
     return f"{folder}/output"

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyfit.operators.roc import merge_sketches, sketch_scores, usable_scores, with_sketched_auc
-from tallyfit.streaming.runtime import keep_table_current
+from tallyfit.streaming.runtime import drop_copies, keep_table_current
 
 DAILY_KEYS = ("scorer", "label_name", "scored_day")
 
@@ -18,11 +18,10 @@ def track_daily_auc(scores: DataFrame, folder: str) -> DataStreamWriter:
     A day is stored as a fixed-size sketch per class, so a late score corrects it without the day's
     other scores being kept.
     """
-    distinct = (
+    dated = (
         usable_scores(scores.where("scored_at IS NOT NULL"))
         .withColumn("scored_day", F.to_date("scored_at"))
         .select("score_id", *DAILY_KEYS, "score", "truth")
-        .dropDuplicates(["score_id"])
     )
 
     def merge(stored: DataFrame, increments: DataFrame) -> DataFrame:
@@ -30,4 +29,4 @@ def track_daily_auc(scores: DataFrame, folder: str) -> DataStreamWriter:
         return with_sketched_auc(merge_sketches(sketches, DAILY_KEYS))
 
     sketch = functools.partial(sketch_scores, keys=DAILY_KEYS)
-    return keep_table_current(distinct, folder, sketch, merge)
+    return keep_table_current(drop_copies(dated, "score_id"), folder, sketch, merge)

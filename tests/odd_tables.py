@@ -27,7 +27,7 @@ MONDAY = datetime(2025, 3, 3)
 PRICES = [
     *("10", " 20.5\t", '"30"', '" 4e1\r\n"', "-5.", ".5", "+7", "0", "-0", "1E-2", "1e-999"),
     *("", '""', " ", "price", " price ", "Price", "nan", "inf", "-Infinity", "1e999", "$5"),
-    *('"1,000"', "5d", "5f", "0x5", "1_0", "٣", "1 2", ".", "e5", "5e", "5 ", '"""5"""'),
+    *('"1,000"', "5d", "5f", "0x5", "1_0", "٣", "1 2", ".", "e5", "5e", "5\xa0", '"""5"""'),
 ]
 TITLES = [
     *("plain", '"comma, here"', '"say ""hi"", then go"', '"two\nlines"', '"crlf\r\nline"'),
@@ -35,7 +35,7 @@ TITLES = [
     '"' + 'long, ""text"" ' * 3000 + '"',
 ]
 TEXTS = [
-    *(None, "", " ", "\t\r\n", "null", "NA", "A  b\tC,\n", " leading", "a\r\nb", "a b"),
+    *(None, "", " ", "\t\r\n", "null", "NA", "A  b\tC,\n", " leading", "a\r\nb", "a\xa0b"),
     *("ÉTÉ été ΛΙΒΑ Рукю", 'quote " and, comma', "back\\slash\\", "\x0bvertical\x0cfeed", "🙂 🙂"),
     "again and " * 400,
 ]
@@ -72,7 +72,7 @@ def _moment_lines(random: np.random.Generator) -> list[tuple]:
     lines += [(1, line) for line in ("12.0\t1e2\t4", " 1  10 0\r", "1e12\t7\t1\t", "-0\t1\t-0")]
     lines += [(1, line) for line in (None, "", "1\t2", "1\t2\t3\t4", "2\tnan\t1", "2\t1\tinf")]
     lines += [(1, line) for line in ("-1\t2\t3", "1.5\t2\t3", "1\t2\t-3", "1000000000001\t1\t1")]
-    lines += [(1, "1e300\t1\t1"), (1, "1 2\t3")]
+    lines += [(1, "1e300\t1\t1"), (1, "1\xa02\t3")]
     lines += [(4, f"{n}\t{2.5e8 + random.normal()}\t{random.random()}") for n in range(1, 90)]
     return _redelivered([(i, run, line) for i, (run, line) in enumerate(lines)])
 

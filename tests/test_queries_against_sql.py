@@ -41,6 +41,7 @@ QUERIES_WITH_SQL = {
     design.minibatch_mae_fit: design_sql.MINIBATCH_MAE_WEIGHTS,
     design.minibatch_l1_fit: design_sql.MINIBATCH_L1_WEIGHTS,
     design.minibatch_l2_fit: design_sql.MINIBATCH_L2_WEIGHTS,
+    design.minibatch_mae_l2_fit: design_sql.MINIBATCH_MAE_L2_WEIGHTS,
     design.training_history: design_sql.TRAINING_HISTORY,
     design.robust_fit_predict_job: design_sql.ROBUST_PREDICTIONS,
     design.resumed_descent_fit: design_sql.RESUMED_WEIGHTS,
