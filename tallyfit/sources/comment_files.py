@@ -15,16 +15,13 @@ from tallyfit.functions.csv import csv_contents, csv_records, first_csv_record,
 from tallyfit.functions.numbers import is_integer_text, parse_decimal
 from tallyfit.operators.labels import label_columns
 from tallyfit.operators.text import ID, TEXT
+from tallyfit.sources.record_files import RFC_4180
 from tallyfit.sources.tables import write_with_quarantine
 
 DEFECT = "defect"
 RAW_RECORD = "raw_record"
 _BAD_HEADER = f"a header lacks the column {ID} or {TEXT}"
 
-# Left to guess the line end, the reader would rewrite line breaks inside texts and stumble over
-# files that mix LF and CRLF. It is told LF, and the CR of a CRLF is taken off the last cell.
-_CSV_OPTIONS = {"multiLine": True, "escape": '"', "lineSep": "\n"}
-
 
 def _typed_columns(
     cells: dict[str, Column], is_ragged: Column, raw_record: Column
@@ -64,12 +61,12 @@ def read_comment_folder(spark: SparkSession, path: str) -> DataFrame:
 
     The job fails on a header that names the columns differently or in another order.
     """
-    names = spark.read.options(**_CSV_OPTIONS).csv(path, header=True).columns or [ID, TEXT]
+    names = spark.read.options(**RFC_4180).csv(path, header=True).columns or [ID, TEXT]
     header = [name.removesuffix("\r") for name in names]
     if not {ID, TEXT} <= set(header):
         raise ValueError(f"{_BAD_HEADER}: {header}")
     schema = StructType([StructField(name, StringType()) for name in (*header, "_ragged")])
-    records = spark.read.options(**_CSV_OPTIONS).csv(
+    records = spark.read.options(**RFC_4180).csv(
         path, schema=schema, columnNameOfCorruptRecord="_ragged"
     )
     cells = {name: F.col(quoted(name)) for name in header}

@@ -8,6 +8,12 @@ from tallyfit.session import session_options, task_slots
 SHARD = "shard_id"
 RECORDS_PER_FILE = 250_000
 
+# Spark's reader set to RFC 4180. Left to guess the line end, it takes the first that it meets, even
+# one inside quotes, and can then read a whole file as one record. It is told LF instead, which
+# leaves the CR of a CRLF at the end of an unquoted last field. Without the last option, a NUL
+# next to a quote would be taken for an escape.
+RFC_4180 = {"multiLine": True, "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def write_record_files(records: DataFrame, path: str, record_col: str = "raw_record") -> None:
     """Write records unchanged as CSV files, in one ``shard_id=...`` folder per shard.
@@ -33,6 +39,6 @@ def read_field(spark: SparkSession, path: str, index: int, *, multi_line: bool =
     # By default Spark lists each folder in a task of its own, which costs more than the listing.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
     with session_options(spark, listing):
-        records = spark.read.csv(path, schema=schema, escape='"', multiLine=multi_line)
+        records = spark.read.options(**RFC_4180).csv(path, schema=schema, multiLine=multi_line)
     shard = F.col(SHARD if SHARD in records.columns else "_metadata.file_path")
     return records.select(shard.cast("string").alias(SHARD), F.col(f"_c{index}").alias("field"))

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -17,6 +18,7 @@ from tallyfit.sources.comment_files import (
     store_comments,
     write_comment_folder,
 )
+from tallyfit.sources.record_files import read_field
 from tallyfit.sources.tables import local_table, read_table
 from tests import brute_force
 from tests.comparing import assert_rows
@@ -49,6 +51,25 @@ def test_written_records_read_back(spark, rows, quoting):
     assert_rows(parsed, [(row, row[0], "".join(row[3:4]), len(row) > 3) for row in rows])
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_files_read_back_whatever_line_breaks_their_fields_hold(spark, tmp_path, quoting):
+    draw = random.Random(quoting)
+    pieces = ["a", "b c", " ", ",", '"', '""', "\n", "\r", "\r\n", "\\", "#", "\0", "é", "x" * 120]
+    expected = []
+    for file_no in range(40):
+        texts = ["".join(draw.choices(pieces, k=draw.randrange(9))) for _ in range(50)]
+        rows = [(f"{file_no}-{i}", text, i % 2) for i, text in enumerate(texts)]
+        lines = [as_csv([row], quoting)[:-2] + draw.choice(["\n", "\r\n"]) for row in rows]
+        for folder, header in (("bare", ""), ("headed", "id,comment_text,spam\r\n")):
+            (tmp_path / folder).mkdir(exist_ok=True)
+            (tmp_path / folder / f"{file_no}.csv").write_text(header + "".join(lines), newline="")
+        expected += rows
+    fields = read_field(spark, f"{tmp_path}/bare", 1).select("field")
+    assert_rows(fields, [(text or None,) for _, text, _ in expected])
+    comments = read_comment_folder(spark, f"{tmp_path}/headed")
+    assert_rows(comments, [(*row, None, None) for row in expected])
+
+
 @few_examples
 @given(st.lists(st.text("0129.+-eE \t\nxd", max_size=6), min_size=200, max_size=300))
 def test_decimals_parse_like_python(spark, texts):
