@@ -14,6 +14,7 @@ from tallyfit.jobs import classification, fit_requests, prices, regression
 from tallyfit.ml.linear_model import LinearModel
 from tallyfit.ml.linear_regressor import CHOICES, LinearRegressor
 from tallyfit.session import build_session
+from tallyfit.sources.storage import scratch_scope
 from tallyfit.sources.tables import SCHEMAS, write_table
 from tallyfit.streaming import comments as comment_streams
 from tallyfit.streaming import points as point_streams
@@ -210,5 +211,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, query in QUERIES.items():
             print(f"{name:30} {inspect.getdoc(query).splitlines()[0]}")
-    elif (result := args.run(build_session(), args)) is not None:
-        result.show(truncate=False)
+        return
+    with scratch_scope():
+        if (result := args.run(build_session(), args)) is not None:
+            result.show(truncate=False)

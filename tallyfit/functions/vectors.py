@@ -14,7 +14,7 @@ from tallyfit.functions.columns import quoted
 
 # Up to this width a dot product is spelled out term by term, which keeps it in generated code.
 # Beyond it the generated method would be too large for the JVM to compile, and a loop is faster.
-MAX_UNROLLED_WIDTH = 64
+MAX_UNROLLED_WIDTH = 56
 
 
 def double_sql(value: float) -> str:
@@ -29,9 +29,10 @@ def doubles_sql(values: Iterable[float]) -> str:
 
 def all_finite_sql(vector: str) -> str:
     """SQL that is true if the array exists and has no null, NaN or infinite element, else false."""
-    # array_contains is null when it finds nothing but passed over a null element.
+    # array_contains is null when it finds nothing but passed over a null element. The constants are
+    # floats because a double would have an array of floats copied to a wider one first.
     return " AND ".join(
-        f"(array_contains({vector}, double('{value}')) <=> false)"
+        f"(array_contains({vector}, float('{value}')) <=> false)"
         for value in ("NaN", "Infinity", "-Infinity")
     )
 

@@ -24,7 +24,7 @@ from tallyfit.operators.label_scoring import score_labels
 from tallyfit.operators.labels import label_columns, rating
 from tallyfit.operators.roc import exact_auc
 from tallyfit.operators.text import ID, TEXT, TOKENS, tokenize
-from tallyfit.session import run_concurrently
+from tallyfit.session import run_concurrently, task_slots
 from tallyfit.sources.comment_files import read_comment_folder, store_comments
 from tallyfit.sources.storage import scratch_folder
 from tallyfit.sources.tables import local_table, write_table
@@ -32,6 +32,10 @@ from tallyfit.sources.tables import local_table, write_table
 SWEEP_WIDTHS = (500, 1000, 2000)
 # A logistic fit runs a job per iteration. Below this many tokens, a task is mostly overhead.
 TOKENS_PER_TRAINING_TASK = 1_000_000
+# Fits run side by side until they queue this many tasks per slot. Each caches its own copy of the
+# features, so on a corpus that keeps the cluster busy anyway they take turns.
+QUEUED_TASKS_PER_SLOT = 16
+MAX_CONCURRENT_FITS = 24
 
 METRICS_SCHEMA = (
     "variant string, label_name string, test_rows bigint, test_positives bigint, auc double"
@@ -76,6 +80,17 @@ class _Corpus:
         """The labels that have both classes among the training documents."""
         return [label for label in self.labels if 0 < label.train.positives < label.train.rows]
 
+    @property
+    def training_tasks(self) -> int:
+        """The number of tasks in one iteration of a fit, at most."""
+        return max(1, math.ceil(self.training_tokens / TOKENS_PER_TRAINING_TASK))
+
+    @property
+    def concurrent_fits(self) -> int:
+        """How many logistic fits may run at once."""
+        queue = QUEUED_TASKS_PER_SLOT * task_slots(self.documents.sparkSession)
+        return max(1, min(MAX_CONCURRENT_FITS, queue // self.training_tasks))
+
 
 class _Trained(NamedTuple):
     featurizer: Transformer
@@ -113,9 +128,9 @@ def _trained(corpus: _Corpus, featurizer: Estimator) -> Iterator[_Trained]:
     # Every iteration of every label ships the features' lineage, so it is cut by writing them down.
     with scratch_folder(featurized.sparkSession, "features") as path:
         features = write_table(featurized, path, ["split"])
-        tasks = max(1, math.ceil(corpus.training_tokens / TOKENS_PER_TRAINING_TASK))
-        training = features.where(is_train).coalesce(tasks)
-        yield _Trained(fitted, MultiLabelLogistic(labelCols=columns).fit(training), features)
+        training = features.where(is_train).coalesce(corpus.training_tasks)
+        logistic = MultiLabelLogistic(labelCols=columns, parallelism=corpus.concurrent_fits)
+        yield _Trained(fitted, logistic.fit(training), features)
 
 
 def _test_scores(corpus: _Corpus, variant: str, trained: _Trained) -> DataFrame:
@@ -137,7 +152,8 @@ def _test_areas(corpus: _Corpus, featurizers: Mapping[str, Estimator]) -> dict[t
             functools.partial(caches.enter_context, _trained(corpus, featurizer))
             for featurizer in featurizers.values()
         ]
-        trained = run_concurrently(corpus.documents.sparkSession, fits, threads=4)
+        at_once = max(1, corpus.concurrent_fits // len(corpus.trainable))
+        trained = run_concurrently(corpus.documents.sparkSession, fits, at_once)
         scores = [_test_scores(corpus, *variant) for variant in zip(featurizers, trained)]
         all_scores = caches.enter_context(cached(functools.reduce(DataFrame.union, scores)))
         areas = exact_auc(all_scores, ["variant", "label_name"]).collect()

@@ -24,7 +24,7 @@ class MultiLabelLogistic(Estimator, SavedAsParams, HasFeaturesCol, HasMaxIter, H
     single fit leaves the cluster idle between its iterations. Cache the features first.
     """
 
-    labelCols = param("labelCols", "label columns; 0 and 1 are ratings", TypeConverters.toListString)
+    labelCols = param("labelCols", "columns of 0/1 ratings", TypeConverters.toListString)
 
     def __init__(self, **settings):
         super().__init__()

@@ -1,4 +1,4 @@
-"""Word embeddings as pipeline stages. The vectors are a table, so the vocabulary may be any size."""
+"""Word embeddings as pipeline stages. The vectors are a table, so any vocabulary fits."""
 
 import math
 

@@ -18,8 +18,9 @@ from tallyfit.operators.arrow_tasks import as_matrix, sparse_triples, sum_arrays
 MAX_SQL_WIDTH = 8
 # The most memory that the matrices of one pass may take in a task; one matrix of width 5,700.
 MAX_MATRIX_BYTES = 256 << 20
-# With columns scaled to equal length, weaker directions than this are lost in rounding error.
-RANK_TOLERANCE = 1e-13
+# The relative error of a floating-point sum grows with its terms, up to about a task's rows.
+ERROR_PER_TERM = 5e-17
+FEWEST_TERMS, MOST_TERMS = 2_000, 1_000_000
 # Sparse rows are made dense this many cells at a time.
 DENSE_BLOCK_CELLS = 1 << 21
 
@@ -45,32 +46,28 @@ class CrossProducts:
 
     def solve(self, ridge: float | np.ndarray = 0.0) -> np.ndarray:
         """The shortest weights that minimise the squared error plus ``sum(ridge * weights**2)``."""
+        basis, null_space = self.whitening(ridge)
+        weights = basis @ (basis.T @ self.totals[:-1, -1])
+        free, _ = np.linalg.qr(null_space)
+        return weights - free @ (free.T @ weights)
+
+    def whitening(self, ridge: float | np.ndarray = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """A basis ``B`` with ``B.T @ G @ B = I`` for the features' sums ``G``, and its null space.
+
+        A direction is null if the error of the sums could account for it. That is judged after
+        scaling, so a feature is never dropped just for having small units.
+        """
+        if not np.isfinite(self.totals[:-1]).all():
+            raise OverflowError("the products of the features overflow; scale the features down")
         gram = self.totals[:-1, :-1].copy()
         gram[np.diag_indices_from(gram)] += ridge
-        return solve_least_norm(gram, self.totals[:-1, -1])
-
-
-def whitening(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Split a Gram matrix into a basis ``B`` with ``B.T @ gram @ B = I``, and its null space.
-
-    The rank is judged after scaling, so a feature is never dropped just for having small units.
-    """
-    if not np.isfinite(gram).all():
-        raise OverflowError("the products of the features overflow; scale the features down")
-    lengths = np.sqrt(np.diag(gram))
-    lengths[lengths == 0] = 1.0
-    strengths, directions = np.linalg.eigh(gram / np.outer(lengths, lengths))
-    directions /= lengths[:, None]
-    solid = strengths > RANK_TOLERANCE * strengths[-1]
-    return directions[:, solid] / np.sqrt(strengths[solid]), directions[:, ~solid]
-
-
-def solve_least_norm(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The shortest solution of the normal equations, which is unique for collinear features too."""
-    basis, null_space = whitening(gram)
-    weights = basis @ (basis.T @ target)
-    free, _ = np.linalg.qr(null_space)
-    return weights - free @ (free.T @ weights)
+        lengths = np.sqrt(np.diag(gram))
+        lengths[lengths == 0] = 1.0
+        strengths, directions = np.linalg.eigh(gram / np.outer(lengths, lengths))
+        directions /= lengths[:, None]
+        error = ERROR_PER_TERM * min(max(self.n, FEWEST_TERMS), MOST_TERMS)
+        solid = strengths > error * strengths[-1]
+        return directions[:, solid] / np.sqrt(strengths[solid]), directions[:, ~solid]
 
 
 def matrices_fit(width: int, matrices: int = 1) -> bool:

@@ -54,8 +54,8 @@ def _map_with_own_words(
     # The shards are written down, so that both readers agree on them even after a recomputation.
     sharded = materialize(documents.withColumn("_shard", F.spark_partition_id()), "shards")
     shards = 1 + (sharded.agg(F.max("_shard")).collect()[0][0] or 0)
-    words = sharded.select(F.col("_shard").alias("_for"), F.explode(TOKENS).alias("word")).distinct()
-    entries = words.join(dictionary.hint("merge"), "word")
+    words = sharded.select(F.col("_shard").alias("_for"), F.explode(TOKENS).alias("word"))
+    entries = words.distinct().join(dictionary.hint("merge"), "word")
     arrow_schema = to_arrow_schema(schema)
 
     def run(shard: pa.Table, own_words: pa.Table) -> pa.Table:

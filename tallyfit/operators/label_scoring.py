@@ -83,6 +83,7 @@ def judge_label_models(comments: DataFrame, models: DataFrame) -> DataFrame:
         F.expr(f"count_if(truth = {truth} AND prediction = {prediction}) AS {name}")
         for name, (truth, prediction) in cells.items()
     )
+    # One aggregation puts counts and areas together, and gives a model without comments its row.
     return (
         scores.unionByName(exact_auc(scores, ["label_name"]), allowMissingColumns=True)
         .unionByName(judged.select("label_name"), allowMissingColumns=True)

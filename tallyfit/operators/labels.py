@@ -26,7 +26,7 @@ def ratings_by_label(labels: Sequence[str]) -> Column:
 
 
 def rating_rows(comments: DataFrame, labels: Sequence[str], *keep: Column | str) -> DataFrame:
-    """One row per comment and label: the ``keep`` columns, ``label_name`` and its rating ``label``."""
+    """One row per comment and label: ``keep``, the ``label_name`` and its rating as ``label``."""
     return comments.select(*keep, F.explode(ratings_by_label(labels)).alias("label_name", "label"))
 
 

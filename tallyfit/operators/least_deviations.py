@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tallyfit.operators.arrow_tasks import as_matrix, sum_arrays
 from tallyfit.operators.caching import cached
-from tallyfit.operators.cross_products import cross_products, solve_least_norm, whitening
+from tallyfit.operators.cross_products import cross_products
 from tallyfit.operators.training_rows import NoTrainingRows
 
 # Each pass tries these blends of Newton's curvature (0) and that of reweighted least squares (1).
@@ -58,7 +58,7 @@ class _Trial:
     def successors(self, basis: np.ndarray) -> list[np.ndarray]:
         """The weights to try next, one for each blend."""
         curvatures = [(1 - b) * self.newton_curvature + b * self.safe_curvature for b in BLENDS]
-        return [self.weights - basis @ solve_least_norm(c, self.gradient) for c in curvatures]
+        return [self.weights - basis @ np.linalg.lstsq(c, self.gradient)[0] for c in curvatures]
 
 
 def fit_least_deviations(
@@ -73,7 +73,7 @@ def fit_least_deviations(
         totals = cross_products(training, width)
         if totals.n == 0:
             raise NoTrainingRows()
-        basis, _ = whitening(totals.totals[:-1, :-1])
+        basis, _ = totals.whitening()
         candidates = [totals.solve()]
         typical_error = np.sqrt(totals.squared_error(candidates[0]) / totals.n)
         smoothing = max(0.04 * typical_error, absolute_gap)

@@ -48,8 +48,8 @@ def reduce_predictions(
 
         def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
             # Unlike BLAS, einsum gives equal rows equal bits wherever they lie, so they tie.
-            predictions = np.einsum("rf,mf->rm", as_matrix(batch["features"]), weights)
-            return batch.append_column("predictions", as_list_array(predictions)).select(schema.names)
+            products = np.einsum("rf,mf->rm", as_matrix(batch["features"]), weights)
+            return batch.append_column("predictions", as_list_array(products)).select(schema.names)
 
         model_ids = f"array({', '.join(f'{model.model_id}L' for model in page)})::array<bigint>"
         each_model = f"inline(arrays_zip({model_ids}, predictions)) AS (model_id, prediction)"

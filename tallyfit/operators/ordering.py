@@ -23,8 +23,8 @@ _POSITION = "_position"
 
 
 def slice_count(spark: SparkSession) -> int:
-    """Several slices per shuffle partition, so that hashing spreads them evenly."""
-    return min(MAX_SLICES, 8 * max(shuffle_partitions(spark), task_slots(spark)))
+    """Several slices per task, so that hashing spreads them evenly."""
+    return min(MAX_SLICES, max(8 * task_slots(spark), 2 * shuffle_partitions(spark)))
 
 
 def _as_position(value: Column) -> Column:
@@ -81,7 +81,9 @@ class Ranking:
     def _number(self, sliced: DataFrame, name: str) -> DataFrame:
         start = F.expr(f"from_json('{self._starts}', 'array<bigint>')[{SLICE}]")
         place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*self._order))
-        return sliced.withColumn(name, start + place - 1).drop(SLICE)
+        # Keys compress so well that Spark, going by bytes, would sort millions of them in one task.
+        tasks = min(len(self._starts), shuffle_partitions(sliced.sparkSession))
+        return sliced.repartitionById(tasks, SLICE).withColumn(name, start + place - 1).drop(SLICE)
 
 
 def _is_among(column: str, numbers: Sequence[int]) -> str:

@@ -9,19 +9,18 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfit.functions.numbers import is_finite
 from tallyfit.functions.vectors import doubles_sql
 from tallyfit.operators.ordering import SLICE, balanced_cuts, running_totals, with_slice
 
-# A KLL sketch of this size holds this many scores exactly, and beyond that errs by about 0.1% in rank.
+# A KLL sketch holds this many scores exactly, and beyond that errs by about 0.1% in rank.
 SKETCH_SIZE = 2048
-# Reading a class at this many quantiles moves the area by at most half of one over it.
-BINS_PER_CLASS = 500
 
 _CLASSES = {"positive": 1, "negative": 0}
+_SKETCHES = [f"{name}_sketch" for name in _CLASSES]
 
 
 def usable_scores(rows: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def usable_scores(rows: DataFrame) -> DataFrame:
     return usable.withColumn("score", F.expr("score + 0D"))
 
 
-def _class_counts() -> list:
+def _class_counts() -> list[Column]:
     return [F.expr(f"count_if(truth = {truth}) AS {name}s") for name, truth in _CLASSES.items()]
 
 
@@ -48,8 +47,9 @@ def exact_auc(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     range, and at last between the slices, so no task sorts a whole group.
     """
 
-    def combine(parts: DataFrame, within: Sequence[str], order) -> DataFrame:
-        higher = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    def combine(parts: DataFrame, within: Sequence[str], order: Column | str) -> DataFrame:
+        downwards = Window.partitionBy(*within).orderBy(order)
+        higher = downwards.rowsBetween(Window.unboundedPreceding, -1)
         return (
             parts.withColumn("higher", F.sum("positives").over(higher))
             .groupBy(*within)
@@ -83,22 +83,22 @@ def roc_points(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def sketch_scores(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Per key, the exact class counts and a fixed-size, mergeable sketch of each class's scores."""
     sketches = (
-        F.expr(f"kll_sketch_agg_double(if(truth = {truth}, score, null), {SKETCH_SIZE}) {name}_sketch")
-        for name, truth in _CLASSES.items()
+        F.expr(f"kll_sketch_agg_double(if(truth = {truth}, score, null), {SKETCH_SIZE}) AS {name}")
+        for name, truth in zip(_SKETCHES, _CLASSES.values())
     )
     return usable_scores(rows).groupBy(*keys).agg(*_class_counts(), *sketches)
 
 
 def merge_sketches(sketched: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Merge rows of :func:`sketch_scores` per key, as if their scores had been sketched together."""
+    """Merge rows of :func:`sketch_scores` per key, as if they had been sketched together."""
     return sketched.groupBy(*keys).agg(
         *(F.expr(f"sum({name}s) AS {name}s") for name in _CLASSES),
-        *(F.expr(f"kll_merge_agg_double({n}_sketch, {SKETCH_SIZE}) AS {n}_sketch") for n in _CLASSES),
+        *(F.expr(f"kll_merge_agg_double({name}, {SKETCH_SIZE}) AS {name}") for name in _SKETCHES),
     )
 
 
-def with_sketched_auc(sketched: DataFrame) -> DataFrame:
-    """Add an ``auc`` that is within about 0.003 of the exact one, from the sketches alone.
+def with_sketched_auc(sketched: DataFrame, bins: int = 1000) -> DataFrame:
+    """Add an ``auc`` from the sketches alone; the binning moves it by at most ``2 / bins``.
 
     Each class is read as equally filled bins, so the resolution follows the scores wherever they
     crowd; bins of fixed width would lump a narrow scorer into one.
@@ -108,12 +108,12 @@ def with_sketched_auc(sketched: DataFrame) -> DataFrame:
     def area(positives: pd.Series, negatives: pd.Series) -> pd.Series:
         return pd.Series(map(_area_of_sorted, positives, negatives), dtype=float)
 
-    shares = doubles_sql((np.arange(BINS_PER_CLASS) + 0.5) / BINS_PER_CLASS)
-    bins = (
+    shares = doubles_sql((np.arange(bins // 2) + 0.5) / (bins // 2))
+    quantiles = (
         F.expr(f"if({name}s > 0, kll_sketch_get_quantile_double({name}_sketch, {shares}), null)")
         for name in _CLASSES
     )
-    return sketched.withColumn("auc", area(*bins))
+    return sketched.withColumn("auc", area(*quantiles))
 
 
 def _area_of_sorted(positives: np.ndarray | None, negatives: np.ndarray | None) -> float | None:

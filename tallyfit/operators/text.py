@@ -38,7 +38,7 @@ def with_term_counts(tokenized: DataFrame, width: int, output_col: str) -> DataF
 
 
 def bucket_rows(documents: DataFrame, vector_col: str, *keep: str) -> DataFrame:
-    """One row per stored entry of a sparse vector: the ``keep`` columns, ``bucket`` and ``value``."""
+    """One row per entry of a sparse vector: the ``keep`` columns, ``bucket`` and ``value``."""
     return documents.select(*keep, F.inline(sparse_entries(vector_col)))
 
 

@@ -34,7 +34,7 @@ def shared_hash_widths(widths: Iterable[int]) -> dict[int, list[int]]:
 
 
 def hash_collisions(tokenized: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Per width: the distinct terms, the buckets they use, those that share one, the fullest one."""
+    """Per width: the distinct terms, their buckets, those that share one, and the fullest."""
     terms = token_rows(tokenized).select("token").distinct().select(F.array("token").alias(TOKENS))
     # An empty bucket per width keeps that width in the report when there are no terms.
     loads = local_table(
@@ -69,7 +69,8 @@ def estimate_vocabulary(tokenized: DataFrame) -> DataFrame:
             F.expr(f"hll_sketch_agg(xxhash64(token), {SKETCH_BITS}) AS sketch"),
         )
     )
-    empty = local_table(tokenized.sparkSession, "split string, tokens bigint", [(TRAIN, 0), (TEST, 0)])
+    no_tokens = [(TRAIN, 0), (TEST, 0)]
+    empty = local_table(tokenized.sparkSession, "split string, tokens bigint", no_tokens)
     return (
         sketches.unionByName(empty, allowMissingColumns=True)
         .withColumn("split", F.expr("explode(array(split, 'all'))"))

@@ -8,20 +8,19 @@ depend on the word alone, and a word's vectors are averaged by how often each sh
 
 import hashlib
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, StructType
 
 from tallyfit.functions.columns import quoted
 from tallyfit.functions.vectors import is_usable_vector
-from tallyfit.operators.arrow_tasks import as_list_array
+from tallyfit.operators.arrow_tasks import as_list_array, as_matrix
 from tallyfit.operators.dictionary import known_tokens, map_with_dictionary
 from tallyfit.operators.text import TOKENS, token_rows
 from tallyfit.session import task_slots
@@ -30,6 +29,7 @@ from tallyfit.sources.tables import materialize
 # A smaller shard hardly moves its vectors from their start; a larger one strains a task's memory.
 MIN_SHARD_TOKENS = 125_000
 MAX_SHARD_TOKENS = 10_000_000
+MAX_WORDS_PER_TASK = 100_000
 # Start components are uniform between minus and plus this.
 START_RANGE = 0.05
 # Each context word is contrasted with this many noise words.
@@ -40,6 +40,13 @@ RUN_LENGTH = 32
 NOISE_PER_RUN = 32
 RUNS_PER_UPDATE = 16
 
+_LEARNED = (
+    StructType()
+    .add("word", "string")
+    .add("train_count", "long")
+    .add("embedding", ArrayType(FloatType()))
+)
+
 
 @dataclass(frozen=True)
 class SkipGramOptions:
@@ -56,11 +63,12 @@ def learn_word_vectors(tokenized: DataFrame, options: SkipGramOptions) -> DataFr
     """``word, train_count, embedding`` for every token that occurs ``min_count`` times or more."""
     counts = token_rows(tokenized).groupBy(F.col("token").alias("word")).count()
     vocabulary = materialize(counts.where(F.col("count") >= options.min_count), "vocabulary")
-    tokens = vocabulary.agg(F.sum("count")).collect()[0][0] or 0
+    words, tokens = vocabulary.selectExpr("count(*)", "coalesce(sum(count), 0)").collect()[0]
     busy_shards = min(task_slots(tokenized.sparkSession), tokens // MIN_SHARD_TOKENS)
     shards = max(1, busy_shards, math.ceil(tokens / MAX_SHARD_TOKENS))
+    sharded = tokenized.select(TOKENS).repartition(shards)
     # The sort makes a shard's result independent of the order in which its rows arrive.
-    documents = tokenized.select(TOKENS).repartition(shards).sortWithinPartitions(F.xxhash64(TOKENS))
+    documents = sharded.sortWithinPartitions(F.xxhash64(TOKENS))
 
     def train(shard: pa.Table, dictionary: pa.Table) -> Iterator[pa.RecordBatch]:
         owners, entries = known_tokens(shard[TOKENS], dictionary)
@@ -68,18 +76,29 @@ def learn_word_vectors(tokenized: DataFrame, options: SkipGramOptions) -> DataFr
             # Words are numbered as they appear, so the dictionary's order does not matter.
             numbered = pa.array(entries).dictionary_encode()
             corpus = numbered.indices.to_numpy().astype(np.intp)
-            words, seen = dictionary["word"].take(numbered.dictionary).chunk(0), np.bincount(corpus)
-            vectors = _start_vectors(words.to_pylist(), options)
+            used, seen = dictionary["word"].take(numbered.dictionary).chunk(0), np.bincount(corpus)
+            vectors = _start_vectors(used.to_pylist(), options)
             _train_shard(vectors, corpus, owners, options)
-            yield pa.record_batch([words, seen, as_list_array(vectors)], ["word", "seen", "vector"])
-
-    schema = StructType.fromDDL("word string, seen bigint, vector array<float>")
-    mean = Summarizer.mean(array_to_vector(F.col("vector")), F.col("seen"))
-    return (
-        map_with_dictionary(documents, vocabulary.select("word"), 0, train, schema)
-        .groupBy("word")
-        .agg(F.sum("seen").alias("train_count"), vector_to_array(mean, "float32").alias("embedding"))
-    )
+            yield pa.record_batch([used, seen, as_list_array(vectors)], _LEARNED.names)
+
+    by_shard = map_with_dictionary(documents, vocabulary.select("word"), 0, train, _LEARNED)
+    tasks = max(1, busy_shards, math.ceil(words / MAX_WORDS_PER_TASK))
+    return by_shard.repartition(tasks, "word").mapInArrow(_average_by_word, _LEARNED)
+
+
+def _average_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Average the shards' vectors by their counts, holding one running sum per word."""
+    counts, sums = defaultdict(int), defaultdict(float)
+    for batch in filter(len, batches):
+        seen = batch["train_count"].to_numpy()
+        weighted = as_matrix(batch["embedding"]) * seen[:, None]
+        for word, count, vector in zip(batch["word"].to_pylist(), seen.tolist(), weighted):
+            counts[word] += count
+            sums[word] += vector
+    if counts:
+        means = np.array([sums[word] / count for word, count in counts.items()], np.float32)
+        columns = [list(counts), list(counts.values()), as_list_array(means)]
+        yield pa.record_batch(columns, _LEARNED.names)
 
 
 def _start_vectors(words: Sequence[str], options: SkipGramOptions) -> np.ndarray:

@@ -85,7 +85,7 @@ def label_classifier_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_score_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of held-out and of new comments, by classifiers that were trained, saved and loaded."""
+    """Scores of held-out and new comments, by classifiers that were trained, saved and loaded."""
     feed = read_table(spark, data_dir, "comment_feed")
     output = scratch_folder(spark, "feed-scores").path
     return train_and_score(_comments(spark, data_dir), feed, TFIDF_WIDTH, output)

@@ -49,7 +49,7 @@ def _training_side(documents: DataFrame) -> DataFrame:
 
 
 def comment_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uploaded CSV files as a stored, typed table. Ragged or keyless records are quarantined."""
+    """The uploaded CSV files as a stored, typed table; unusable records are quarantined."""
     files = read_table(spark, data_dir, "comment_files", spread=True)
     records = read_comment_table(files, COMMENT_LABELS)
     return store_comments(records, scratch_folder(spark, "comments").path)

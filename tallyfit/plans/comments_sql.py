@@ -136,7 +136,8 @@ TRAINING_IDF = f"""
 
 TFIDF_WEIGHTS = f"""
     WITH {_FORUM},
-    counts AS (SELECT id, split, {bucket_sql(2000)} AS bucket, count(*) AS tf FROM hashed GROUP BY ALL)
+    counts AS (
+        SELECT id, split, {bucket_sql(2000)} AS bucket, count(*) AS tf FROM hashed GROUP BY ALL)
     SELECT id, bucket, split,
            tf * ln(((SELECT count(*) FROM comments WHERE split = 'train') + 1)
                    / (count(*) FILTER (split = 'train') OVER (PARTITION BY bucket) + 1)) AS tfidf
@@ -172,7 +173,8 @@ HASH_COLLISIONS = f"""
 VOCABULARY_COVERAGE = f"""
     WITH {_FORUM},
     judged AS (
-        SELECT id, token, count(*) FILTER (split = 'train') OVER (PARTITION BY token) >= 5 AS is_known
+        SELECT id, token,
+               count(*) FILTER (split = 'train') OVER (PARTITION BY token) >= 5 AS is_known
         FROM tokens)
     SELECT split, count(DISTINCT id) AS comment_count, count(token) AS tokens,
            count(*) FILTER (is_known) AS known_tokens,
@@ -183,8 +185,9 @@ VOCABULARY_COVERAGE = f"""
 
 FEED_IDF = f"""
     WITH {hashed_tokens_sql(DISTINCT_FEED)},
-    used AS (SELECT {bucket_sql(2000)} AS bucket, count(DISTINCT id) AS found FROM hashed GROUP BY ALL)
+    used AS (
+        SELECT {bucket_sql(2000)} AS bucket, count(DISTINCT id) AS found FROM hashed GROUP BY ALL)
     SELECT bucket, coalesce(found, 0) AS doc_freq, docs, ln((docs + 1) / (doc_freq + 1)) AS idf
-    FROM (SELECT unnest(range(2000))::INT AS bucket, docs FROM (SELECT count(*) AS docs FROM comments))
+    FROM (SELECT unnest(range(2000))::INT AS bucket, (SELECT count(*) FROM comments) AS docs)
     LEFT JOIN used USING (bucket)
 """

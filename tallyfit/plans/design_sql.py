@@ -122,7 +122,8 @@ BATCH_ASSIGNMENT = f"""
     WITH {_USABLE}
     SELECT row_id, row_no, row_no // 30 AS batch_no,
            (count(*) OVER (PARTITION BY row_no // 30))::INT AS batch_rows,
-           len(list_filter(range(300), lambda t: t % ((n + 29) // 30) = row_no // 30))::INT AS visits
+           len(list_filter(range(300), lambda t: t % ((n + 29) // 30) = row_no // 30))::INT
+               AS visits
     FROM ranked
 """
 

@@ -4,6 +4,8 @@ A point can be fitted if it has exactly those four elements, all finite, and sco
 three are finite. Repeated rows count each time.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,7 +67,11 @@ def learning_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         descend(with_bias(_training_rows(spark, data_dir)), descents)
     except NoTrainingRows:
         return local_table(spark, schema)
-    errors = [(d.step_size, step.iteration - 1, step.loss) for d in descents for step in d.history]
+    errors = [
+        (descent.step_size, done, descent.history[done].loss if done < descent.step else math.inf)
+        for descent in descents
+        for done in range(SWEEP_STEPS + 1)
+    ]
     return local_table(spark, schema, errors)
 
 
@@ -80,8 +86,8 @@ def per_source_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_fit_save_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's prediction by a pipeline that was fitted at rate 0.1, saved and loaded."""
-    output = scratch_folder(spark, "packed-fit").path
-    return fit_save_and_score(_points(spark, data_dir), "point_id", _regressor(stepSize=0.1), output)
+    regressor, output = _regressor(stepSize=0.1), scratch_folder(spark, "packed-fit").path
+    return fit_save_and_score(_points(spark, data_dir), "point_id", regressor, output)
 
 
 def score_with_intercept(spark: SparkSession, data_dir: str) -> DataFrame:

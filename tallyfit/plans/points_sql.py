@@ -16,7 +16,7 @@ _POINTS = f"""
 
 
 def _descent(rates: str, tolerance: float) -> str:
-    """CTEs that end in ``trail``, the weights after each full-batch step, and the last, ``fitted``."""
+    """CTEs that end in ``trail``, the weights after each full-batch step, and ``fitted``."""
     return f"""
     WITH RECURSIVE {_POINTS},
     trail(rate, step, w0, w1, w2, w3) AS (

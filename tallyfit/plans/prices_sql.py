@@ -26,7 +26,8 @@ _PRICED = f"""
         SELECT *, list_transform(fields, lambda f:
             regexp_replace(f, '^{_SPACE}+|{_SPACE}+$', '', 'g')) AS texts
         FROM split),
-    numbered AS (SELECT *, list_transform(texts, lambda t: {decimal_sql("t")}) AS numbers FROM trimmed),
+    numbered AS (
+        SELECT *, list_transform(texts, lambda t: {decimal_sql("t")}) AS numbers FROM trimmed),
     priced AS (SELECT *, numbers[10] AS price FROM numbered),
     distinct_prices AS (
         SELECT DISTINCT record_id, shard_id, exported_at, price FROM priced WHERE price IS NOT NULL)

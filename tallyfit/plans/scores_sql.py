@@ -1,4 +1,4 @@
-"""DuckDB SQL for the score log queries: an independent statement of their results, for the tests."""
+"""DuckDB SQL for the score log queries: an independent statement of their results, for tests."""
 
 _USABLE = "SELECT * FROM score_log WHERE isfinite(score) AND truth IN (0, 1)"
 
@@ -6,7 +6,8 @@ _USABLE = "SELECT * FROM score_log WHERE isfinite(score) AND truth IN (0, 1)"
 def _exact_auc(rows: str, keys: str) -> str:
     """The area from the positives' mid-ranks, as in the Mann-Whitney test."""
     return f"""
-    SELECT {keys}, count(*) FILTER (truth = 1) AS positives, count(*) FILTER (truth = 0) AS negatives,
+    SELECT {keys}, count(*) FILTER (truth = 1) AS positives,
+           count(*) FILTER (truth = 0) AS negatives,
            (sum(mid_rank) FILTER (truth = 1) - positives * (positives + 1) / 2)
                / nullif(positives * negatives, 0) AS auc
     FROM (
@@ -20,7 +21,8 @@ def _exact_auc(rows: str, keys: str) -> str:
 EXACT_AUC = _exact_auc(_USABLE, "scorer, label_name")
 
 EXACT_DAILY_AUC = _exact_auc(
-    f"SELECT DISTINCT *, scored_at::DATE AS scored_day FROM ({_USABLE}) WHERE scored_at IS NOT NULL",
+    f"SELECT DISTINCT *, scored_at::DATE AS scored_day FROM ({_USABLE})"
+    " WHERE scored_at IS NOT NULL",
     "scorer, label_name, scored_day",
 )
 

@@ -3,11 +3,14 @@
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_OPTION = "spark.checkpoint.dir"
 _RUN_FOLDER = f"tallyfit-{uuid.uuid4().hex}"
+_scopes: list[ExitStack] = []
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -97,16 +100,38 @@ def _local_scratch() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tallyfit-", ignore_cleanup_errors=True)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
-    """A new folder that every executor can reach and that outlives any of them.
-
-    It lies below the session's ``spark.checkpoint.dir``. Only a local session may leave that unset;
-    it then gets a temporary folder, which goes away when the process ends.
-    """
+def _run_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(CHECKPOINT_DIR_OPTION, None) or context.getCheckpointDir()
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR_OPTION} to a folder shared by the cluster")
         shared = f"file://{_local_scratch().name}"
-    return OwnFolder(spark, f"{shared.rstrip('/')}/{_RUN_FOLDER}", purpose)
+    return f"{shared.rstrip('/')}/{_RUN_FOLDER}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    """A new folder that every executor can reach and that outlives any of them.
+
+    It lies below the session's ``spark.checkpoint.dir``. Only a local session may leave that unset;
+    it then gets a temporary folder, which goes away when the process ends.
+    """
+    folder = OwnFolder(spark, _run_folder(spark), purpose)
+    if _scopes:
+        _scopes[-1].callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made by any thread during a ``with`` block, once it ends.
+
+    DataFrames are lazy, so an operator cannot know when its scratch table has been read for the
+    last time. An application can: it does its work and stores its results within such a block.
+    """
+    with ExitStack() as scope:
+        _scopes.append(scope)
+        try:
+            yield
+        finally:
+            _scopes.remove(scope)

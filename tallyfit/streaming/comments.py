@@ -26,7 +26,7 @@ def flag_comments(feed: DataFrame, folder: str, models: DataFrame) -> DataStream
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as comments:
-            # The seen ids are committed by reading the batch, which an empty model table would skip.
+            # Reading the batch commits its ids as seen; without models, scoring would skip that.
             comments.write.format("noop").mode("overwrite").save()
             flags = score_labels(comments, models, ID).where("prediction = 1").drop("prediction")
             flags.write.parquet(f"{output_path(folder)}/batch_id={batch_id}", mode="overwrite")

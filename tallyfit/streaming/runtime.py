@@ -64,7 +64,7 @@ def checkpointed(stream: DataFrame, folder: str) -> DataStreamWriter:
 
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a job, with ``STATE_DEFAULTS`` wherever the session has not chosen otherwise."""
-    unset = {name: value for name, value in STATE_DEFAULTS.items() if not spark.conf.get(name, None)}
+    unset = {key: value for key, value in STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
     with session_options(spark, unset):
         return writer.start()
 

@@ -186,6 +186,7 @@ def odd_tables() -> dict[str, list[tuple]]:
     vectors = [(word, random.normal(size=100).tolist()) for word in ("", "a", "w1", "été", "W2")]
     widths = {"hostile": 50, "crude": 46_351, "spam": 46_349, "off_topic": 1, "Mocking": 7}
     label_models = [(name, -0.4, random.normal(size=w).tolist()) for name, w in widths.items()]
+    label_models += [("menacing", nan, [1.0]), ("bare", 0.0, []), ("gappy", 0.0, [None])]
     return {
         "listing_records": _listing_records(random),
         "moment_lines": _moment_lines(random),
@@ -199,7 +200,7 @@ def odd_tables() -> dict[str, list[tuple]]:
         "comment_feed": _redelivered([(row[0], _time(random), row[1]) for row in feed]),
         "score_log": _score_log(random),
         "word_vectors": [*vectors, ("w3", [1.0] * 99), ("w4", [nan] * 100), ("b", [None] * 100)],
-        "label_models": [*label_models, ("menacing", nan, [1.0]), ("x", 0.0, []), ("y", 0.0, [None])],
+        "label_models": label_models,
         "documents": [(i, row[1]) for i, row in enumerate(documents)],
         "labels": [(i, row[2], row[3]) for i, row in enumerate(documents) if i % 8] + [(-1, 1, 1)],
     }

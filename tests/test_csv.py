@@ -90,7 +90,7 @@ def test_folder_and_table_give_the_same_comments(spark, data_dir, tmp_path):
     from_table = read_comment_table(files, COMMENT_LABELS).drop("file_id", "raw_record")
     from_folder = read_comment_folder(spark, f"{tmp_path}/files").drop("raw_record")
     assert_rows(from_folder.where("defect IS NULL"), from_table.where("defect IS NULL").collect())
-    assert_rows(from_folder.groupBy("defect").count(), from_table.groupBy("defect").count().collect())
+    assert_rows(from_folder.select("defect"), from_table.select("defect").collect())
 
 
 def test_skipped_records_are_quarantined_with_their_file(spark, tmp_path):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyfit.ml.linear_model import LinearModel
 from tallyfit.ml.linear_regressor import DivergedFit, LinearRegressor, fit_together
-from tallyfit.operators import arrow_tasks, cross_products, descent
+from tallyfit.operators import arrow_tasks, cross_products
+from tallyfit.operators.descent import passes
 from tallyfit.operators.least_deviations import fit_least_deviations
 from tallyfit.operators.training_rows import NoTrainingRows
 from tallyfit.sources.tables import SCHEMAS, local_table
@@ -41,7 +42,8 @@ def four_rows(spark):
 @pytest.fixture(scope="module")
 def noise_free(spark):
     """Gaussian features whose label ``y`` is exactly linear in them."""
-    draws = spark.range(0, 100_000, 1, 4).select(*(F.randn(i * 100).alias(f"x{i}") for i in range(3)))
+    features = [F.randn(i * 100).alias(f"x{i}") for i in range(3)]
+    draws = spark.range(0, 100_000, 1, 4).select(features)
     return draws.withColumn("y", F.expr("0.3D * x0 + 1.2D * x1 - 0.5D * x2 + 0.95D"))
 
 
@@ -78,6 +80,12 @@ def test_single_steps_and_closed_forms_by_hand(four_rows):
     assert models[1].history == [(1, 0, 4, 1.5, 2.0, 3.5)]
 
 
+def test_a_constant_feature_shares_the_intercept_however_many_rows_there_are(spark):
+    rows = spark.range(0, 500_000, 1, 1).selectExpr("array(0.1D, id % 7, 2 * (id % 7) + 101) AS v")
+    model = LinearRegressor(inputCol="v", solver="exact").fit(rows)
+    assert model.getWeights() == pytest.approx([10, 2, 100])
+
+
 def test_batches_cycle_and_the_last_may_be_short(four_rows):
     model = LinearRegressor.mini_batch(batchSize=3, maxIter=3).fit(four_rows)
     assert [step[:3] for step in model.history] == [(1, 0, 3), (2, 1, 1), (3, 0, 3)]
@@ -101,8 +109,8 @@ def test_the_exact_solver_falls_back_where_there_is_no_closed_form(loss, penalty
     [
         pytest.param([], 60, id="in few passes"),
         pytest.param([], 2, id="without reaching the last batch"),
-        pytest.param([(descent, "MAX_LOOKAHEAD_STEPS", 5)], 12, id="with a short lookahead"),
-        pytest.param([(descent, "MAX_LOOKAHEAD_CELLS_PER_SLOT", 0)], 6, id="as a large table"),
+        pytest.param([(passes, "MAX_LOOKAHEAD_STEPS", 5)], 12, id="with a short lookahead"),
+        pytest.param([(passes, "MAX_LOOKAHEAD_CELLS_PER_SLOT", 0)], 6, id="as a large table"),
         pytest.param([(cross_products, "MAX_MATRIX_BYTES", 0)], 6, id="as a wide table"),
         pytest.param([(arrow_tasks, "MAX_FAN_IN", 2)], 6, id="with many partitions"),
     ],
@@ -205,7 +213,8 @@ def test_narrow_and_wide_models_score_alike(spark, width):
 def test_registering_again_replaces_the_sql_function(spark):
     call = "SELECT estimate(array(1D, 2D, 99D)), estimate(array(1D)), estimate(null)"
     for intercept in (0.5, -1.0):
-        LinearModel.from_weights([2, 3], intercept, handleInvalid="skip").register(spark, "estimate")
+        model = LinearModel.from_weights([2, 3], intercept, handleInvalid="skip")
+        model.register(spark, "estimate")
         assert_rows(spark.sql(call), [(8 + intercept, None, None)])
     with pytest.raises(ValueError, match="identifier"):
         LinearModel.from_weights([1.0]).register(spark, "no spaces")

@@ -107,9 +107,9 @@ def test_bad_lines_are_quarantined_and_results_merge_again(spark, tmp_path):
 
 
 def test_a_load_that_fails_leaves_the_table_and_can_be_retried(spark, tmp_path):
-    table = SummaryTable(spark, str(tmp_path))
-    first = local_table(spark, f"shard_id int, {SUMMARY}", [(1, 1, 10.0, 0.0)])
-    second = local_table(spark, f"shard_id int, {SUMMARY}", [(1, 3, 30.0, 200 / 3), (2, 1, 5.0, 0.0)])
+    table, schema = SummaryTable(spark, str(tmp_path)), f"shard_id int, {SUMMARY}"
+    first = local_table(spark, schema, [(1, 1, 10.0, 0.0)])
+    second = local_table(spark, schema, [(1, 3, 30.0, 200 / 3), (2, 1, 5.0, 0.0)])
     failing = second.repartition(2).selectExpr("* EXCEPT (n)", "bigint(raise_error('stop')) AS n")
     assert apply_load(table, "first", first)
     with pytest.raises(Exception, match="stop"):

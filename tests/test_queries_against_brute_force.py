@@ -87,14 +87,16 @@ def test_fit_requests(spark, data_dir):
     defaults = (None, "MSE", "none", False, 0.001, 1.0, 300, 34)
     expected = []
     for request in table_rows(data_dir, "fit_requests"):
-        filled = [usual if given is None else given for given, usual in zip(request.values(), defaults)]
+        pairs = zip(request.values(), defaults)
+        filled = [usual if given is None else given for given, usual in pairs]
         key, loss, penalty, wants_exact, rate, strength, steps, batches = filled
         is_named = loss in ("MSE", "MAE") and penalty in ("none", "l1", "l2")
         if not (is_named and all(0 < number < math.inf for number in filled[4:])):
             expected.append((key, -1, "rejected", None))
             continue
         if wants_exact and loss == "MSE" and penalty != "l1":
-            solver, weights = "exact", brute_force.ridge(features, labels, strength * (penalty == "l2"))
+            solver = "exact"
+            weights = brute_force.ridge(features, labels, strength * (penalty == "l2"))
         else:
             options = {"loss": loss, "penalty": penalty, "rate": rate, "steps": steps}
             start, size = [math.log(2)] * 55, math.ceil(len(labels) / batches)
@@ -170,8 +172,8 @@ def test_approx_vocabulary_size(spark, data_dir):
     for row in table_rows(data_dir, "forum_comments"):
         for split in ("all", "test" if is_test(row["id"]) else "train"):
             words[split] += brute_force.tokens(row["comment_text"])
-    found = {row.split: row[1:] for row in comments.approx_vocabulary_size(spark, data_dir).collect()}
-    assert found == {
+    found = comments.approx_vocabulary_size(spark, data_dir).collect()
+    assert {row.split: row[1:] for row in found} == {
         split: (len(seen), pytest.approx(len(set(seen)), rel=0.03, abs=2))
         for split, seen in words.items()
     }

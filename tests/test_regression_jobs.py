@@ -33,7 +33,8 @@ def test_fit_and_predict_replaces_all_its_outputs(spark, rows, tmp_path):
     assert_rows(predictions, model.transform(rows).select("row_id", "prediction").collect())
     assert_rows(spark.read.parquet(f"{tmp_path}/weights"), model.weights_table(spark).collect())
     assert spark.read.parquet(f"{tmp_path}/history").count() == 4
-    assert dict(spark.read.parquet(f"{tmp_path}/quarantine").groupBy("reason").count().collect()) == {
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine")
+    assert dict(quarantine.groupBy("reason").count().collect()) == {
         "missing_vector": 1,
         "wrong_width": 4,
         "non_finite_element": 4,

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tallyfit.sources.storage import read_text, scratch_folder, write_text
+from tallyfit.sources.storage import exists, read_text, scratch_folder, scratch_scope, write_text
 from tallyfit.sources.versions import VersionedFolder
 
 
@@ -32,6 +32,16 @@ def test_a_local_session_falls_back_to_a_temporary_folder():
     assert scratch_folder(session_like("local[4]", {}), "work").path.startswith("file:///")
 
 
+def test_a_scope_removes_only_the_scratch_made_within_it(spark):
+    with scratch_folder(spark, "outer") as outer:
+        write_text(spark, f"{outer}/note", "stays")
+        with scratch_scope():
+            inner = scratch_folder(spark, "inner").path
+            write_text(spark, f"{inner}/note", "goes")
+        assert exists(spark, outer) and not exists(spark, inner)
+    assert not exists(spark, outer)
+
+
 def test_a_small_file_is_never_replaced(spark, tmp_path):
     write_text(spark, f"{tmp_path}/note", "é")
     with pytest.raises(FileExistsError):

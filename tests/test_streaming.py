@@ -25,7 +25,8 @@ class Deployment:
         self.catch_up()
 
     def catch_up(self):
-        writer = self.job(read_inbox(self.spark, self.inbox, self.schema), self.folder, *self.settings)
+        stream = read_inbox(self.spark, self.inbox, self.schema)
+        writer = self.job(stream, self.folder, *self.settings)
         start(self.spark, writer.trigger(availableNow=True)).awaitTermination()
 
     def crash_after_publishing(self, rows):
@@ -54,10 +55,10 @@ def test_late_rows_and_copies_across_a_crash_count_once(spark, tmp_path):
     hourly.deliver([record(1, 2020, 10), record(2, 2025, 7)])
     hourly.crash_after_publishing([record(1, 2020, 10), record(3, 2020, 20)])
     hourly.catch_up()
-    unchanged = (date(2025, 3, 3), 9, 1, 7.0, 0.0)
-    assert_rows(current_table(spark, hourly.folder), [(date(2020, 3, 3), 9, 2, 15.0, 25.0), unchanged])
+    early, unchanged = (date(2020, 3, 3), 9), (date(2025, 3, 3), 9, 1, 7.0, 0.0)
+    assert_rows(current_table(spark, hourly.folder), [(*early, 2, 15.0, 25.0), unchanged])
     hourly.deliver([record(3, 2020, 20), record(4, 2020, 30), record(5, 2020, 40)])
-    assert_rows(current_table(spark, hourly.folder), [(date(2020, 3, 3), 9, 4, 25.0, 125.0), unchanged])
+    assert_rows(current_table(spark, hourly.folder), [(*early, 4, 25.0, 125.0), unchanged])
 
 
 def test_least_squares_is_current_after_every_batch(spark, tmp_path):
@@ -76,7 +77,8 @@ def test_online_descent_takes_one_step_per_batch_across_a_crash(spark, tmp_path)
     adapting = Deployment(spark, tmp_path, "packed_points", points.adapt_online, initial, 0.25)
     adapting.crash_after_publishing([point(1.0, 8.0)])
     adapting.deliver([point(1.0, 8.0)])
-    assert_rows(points.logged_steps(spark, adapting.folder), [(1, 1, 64.0, [4.0]), (2, 1, 16.0, [6.0])])
+    steps = points.logged_steps(spark, adapting.folder)
+    assert_rows(steps, [(1, 1, 64.0, [4.0]), (2, 1, 16.0, [6.0])])
 
 
 def test_a_replay_delivers_every_row_once_in_several_batches_and_two_runs(spark, odd_dir, tmp_path):
@@ -84,7 +86,8 @@ def test_a_replay_delivers_every_row_once_in_several_batches_and_two_runs(spark,
 
     def gather(stream, folder):
         runs.append(batches := [])
-        return checkpointed(stream, folder).foreachBatch(lambda rows, _: batches.append(rows.collect()))
+        writer = checkpointed(stream, folder)
+        return writer.foreachBatch(lambda rows, _: batches.append(rows.collect()))
 
     replay(table, gather, str(tmp_path))
     assert list(map(len, runs)) == [2, 1]

@@ -14,7 +14,7 @@ from tallyfit.ml.skip_gram import SkipGram, WordVectorModel
 from tallyfit.operators import dictionary, word_vectors
 from tallyfit.operators.splits import with_exact_split
 from tallyfit.operators.text import bucket_rows, tokenize, with_term_counts
-from tallyfit.sources.tables import local_table, read_table
+from tallyfit.sources.tables import SCHEMAS, local_table, read_table
 from tests.comparing import assert_rows
 
 TOPICS = [[f"{topic}{i}" for i in range(12)] for topic in ("fruit", "metal", "river")]
@@ -61,21 +61,22 @@ def test_tfidf_by_hand(spark):
     weighted = tfidf_featurizer(1000).fit(documents).transform(documents)
     rare, common = math.log(2), math.log(4 / 3)
     expected = [(0, 286, 2 * rare), (1, 519, common), (2, 467, rare), (2, 519, common)]
-    assert_rows(bucket_rows(weighted, "features", "id"), expected + [(i, 17, 0.0) for i in range(3)])
+    everywhere = [(i, 17, 0.0) for i in range(3)]
+    assert_rows(bucket_rows(weighted, "features", "id"), expected + everywhere)
 
 
 def test_the_exact_split_depends_on_the_seed_and_not_the_layout(comments):
     def held_out(rows, seed):
-        return {row.id for row in with_exact_split(rows, "id", seed).collect() if row.split == "test"}
+        return set(with_exact_split(rows, "id", seed).where("split = 'test'").collect())
 
     shuffled = comments.orderBy(F.desc("comment_text")).repartition(7)
     assert held_out(comments, 1) == held_out(shuffled, 1) != held_out(comments, 2)
 
 
-@pytest.mark.parametrize(("rows", "share", "expected"), [(1, 0.25, 1), (5, 0.25, 2), (100, 0.07, 7)])
-def test_the_exact_split_counts_a_part_row_as_whole(spark, rows, share, expected):
+@pytest.mark.parametrize(("rows", "share", "tests"), [(1, 0.25, 1), (5, 0.25, 2), (100, 0.07, 7)])
+def test_the_exact_split_counts_a_part_row_as_whole(spark, rows, share, tests):
     split = with_exact_split(spark.range(rows), "id", test_share=share)
-    assert split.where("split = 'test'").count() == expected
+    assert split.where("split = 'test'").count() == tests
 
 
 @pytest.mark.parametrize("shard_tokens", [10**6, 25_000], ids=["one shard", "four shards"])
@@ -104,7 +105,7 @@ def test_a_vocabulary_too_large_to_broadcast_trains_the_same_vectors(topical, mo
 
 
 def test_a_saved_word_vector_model_averages_over_all_tokens(spark, tmp_path):
-    vectors = local_table(spark, "word string, embedding array<float>", [("a", [4, 0]), ("b", [0, 8])])
+    vectors = local_table(spark, SCHEMAS["word_vectors"], [("a", [4, 0]), ("b", [0, 8])])
     WordVectorModel(vectors, vectorSize=2).save(f"{tmp_path}/model")
     embedded = WordVectorModel.load(f"{tmp_path}/model").transform(
         tokenized(spark, ["a A b unknown", "unknown", " "])
@@ -114,7 +115,8 @@ def test_a_saved_word_vector_model_averages_over_all_tokens(spark, tmp_path):
 
 def test_a_saved_text_pipeline_predicts_each_label(comments, tmp_path):
     documents = tokenize(comments).where("hostile IN (0, 1) AND size(tokens) BETWEEN 8 AND 20")
-    stages = [*tfidf_featurizer(4096).getStages(), MultiLabelLogistic(labelCols=["hostile", "spam"])]
+    classifiers = MultiLabelLogistic(labelCols=["hostile", "spam"])
+    stages = [*tfidf_featurizer(4096).getStages(), classifiers]
     Pipeline(stages=stages).fit(documents).save(f"{tmp_path}/model")
     scored = PipelineModel.load(f"{tmp_path}/model").transform(documents)
     assert scored.where("hostile_prediction <> hostile").isEmpty()
