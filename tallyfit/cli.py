@@ -9,13 +9,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfit.catalog import QUERIES
-from tallyfit.functions.splits import DEFAULT_SEED
+from tallyfit.functions.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE
 from tallyfit.jobs import classification, fit_requests, prices, regression
 from tallyfit.ml.linear_model import LinearModel
 from tallyfit.ml.linear_regressor import CHOICES, LinearRegressor
+from tallyfit.operators.text import ID
 from tallyfit.session import build_session
 from tallyfit.sources.storage import scratch_scope
-from tallyfit.sources.tables import SCHEMAS, write_table
+from tallyfit.sources.tables import SCHEMAS, spread_out, write_table
+from tallyfit.sources.versions import VersionedFolder
 from tallyfit.streaming import comments as comment_streams
 from tallyfit.streaming import points as point_streams
 from tallyfit.streaming import prices as price_streams
@@ -64,9 +66,14 @@ def _csv_moments(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _merge_moments(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a folder of text files with one count, mean and variance per line."""
-    lines = spark.read.text(args.input)
-    named = lines.selectExpr("_metadata.file_path", "value AS summary_line")
-    return prices.merge_summary_lines(named, args.output)
+    line = r"substring_index(value, '\t', 3)" if args.with_shard else "value"
+    lines = spark.read.text(args.input).selectExpr("_metadata.file_path", f"{line} AS summary_line")
+    return prices.merge_summary_lines(lines, args.output)
+
+
+def _add_load(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a folder of CSV exports into stored shard summaries, unless it was before."""
+    return prices.load_csv_files(spark, args.input, args.field, args.load_id, args.output)
 
 
 def _fit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -81,6 +88,17 @@ def _fit_packed(spark: SparkSession, args: Namespace) -> DataFrame:
     return regression.fit_save_and_score(rows, args.key, args.regressor, args.output)
 
 
+def _fit_resumable(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Descend like fit, saving as it goes. Run again, it resumes with the saved settings."""
+    rows, states = spark.read.parquet(args.input), f"{args.output}/states"
+    if VersionedFolder(spark, states).latest():
+        model = regression.resume_fit(rows, states)
+    else:
+        model = regression.start_resumable_fit(rows, args.regressor, states, args.save_every)
+    model.write().overwrite().save(f"{args.output}/model")
+    return model.weights_table(spark)
+
+
 def _fit_requests(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit a Parquet table of key, features and label once for each row of a request table."""
     rows, requests = spark.read.parquet(args.input), spark.read.parquet(args.requests)
@@ -93,6 +111,12 @@ def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(scored, f"{args.output}/predictions")
 
 
+def _split(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Shuffle a Parquet table into a training set and a test set of exact size."""
+    rows = spark.read.parquet(args.input)
+    return classification.store_split(rows, args.key, args.output, args.seed, args.test_share)
+
+
 def _sweep_widths(spark: SparkSession, args: Namespace) -> DataFrame:
     """Held-out ROC area per label and TF-IDF width, from a folder of comment CSV files."""
     return classification.sweep_hash_widths(spark, args.input, args.widths, args.output)
@@ -105,13 +129,14 @@ def _evaluate_embeddings(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _compare_featurizers(spark: SparkSession, args: Namespace) -> DataFrame:
     """TF-IDF widths against word vectors, on a Parquet table of rated comments."""
-    comments = spark.read.parquet(args.input)
+    comments = spread_out(spark.read.parquet(args.input), args.input)
     return classification.compare_featurizers(comments, args.output, args.widths, args.seed)
 
 
 def _train_and_score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train and save classifiers on a Parquet table of rated comments, then score new ones."""
-    comments, feed = spark.read.parquet(args.input), spark.read.parquet(args.feed)
+    comments = spread_out(spark.read.parquet(args.input), args.input)
+    feed = spark.read.parquet(args.feed)
     return classification.train_and_score(comments, feed, args.width, args.output)
 
 
@@ -156,22 +181,30 @@ def _build_parser() -> argparse.ArgumentParser:
         added.set_defaults(preset=preset)
         return added
 
-    moments = command(_csv_moments)
-    moments.add_argument("--field", type=int, default=prices.PRICE_FIELD, help="index, from 0")
+    moments, load = command(_csv_moments), command(_add_load)
+    for added in (moments, load):
+        added.add_argument("--field", type=int, default=prices.PRICE_FIELD, help="index, from 0")
     moments.add_argument("--single-line", action="store_true", help="no field has a line break")
-    command(_merge_moments)
+    load.add_argument("--load-id", required=True, help="a name by which a retry is recognised")
+    merge = command(_merge_moments)
+    merge.add_argument("--with-shard", action="store_true", help="lines come from csv-moments")
 
     fit_command(_fit, "row_id", LinearRegressor.mini_batch)
     fit_command(_fit_packed, "point_id", LinearRegressor)
+    resumable = fit_command(_fit_resumable, "row_id", LinearRegressor.mini_batch)
+    resumable.add_argument("--save-every", type=int, default=100, help="steps between saves")
     requests = fit_command(_fit_requests, "row_id", LinearRegressor.mini_batch)
     requests.add_argument("--requests", required=True, help="Parquet table of requests")
     command(_predict).add_argument("--model", required=True, help="folder of a saved model")
 
+    split = command(_split)
+    split.add_argument("--key", default=ID, help="column that identifies a row")
+    split.add_argument("--test-share", type=float, default=DEFAULT_TEST_SHARE)
     sweep, embeddings = command(_sweep_widths), command(_evaluate_embeddings)
     comparison, training = command(_compare_featurizers), command(_train_and_score)
     for added in (sweep, comparison):
         added.add_argument("--widths", type=int, nargs="+", default=classification.SWEEP_WIDTHS)
-    for added in (embeddings, comparison):
+    for added in (split, embeddings, comparison):
         added.add_argument("--seed", type=int, default=DEFAULT_SEED)
     training.add_argument("--feed", required=True, help="Parquet table of new comments")
     training.add_argument("--width", type=int, default=max(classification.SWEEP_WIDTHS))
@@ -214,4 +247,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     with scratch_scope():
         if (result := args.run(build_session(), args)) is not None:
-            result.show(truncate=False)
+            result.show(truncate=40)

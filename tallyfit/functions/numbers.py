@@ -5,10 +5,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyfit.functions.columns import quoted
+
 # An ASCII decimal number such as 5, -5., .5 or +4e1.
 DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-# A whole number short enough to be sure of fitting 64 bits.
-INTEGER = r"[+-]?+[0-9]{1,18}+"
+# A whole number of this many digits is sure to fit 64 bits.
+MAX_DIGITS = 18
 
 
 def is_finite(value: Column | str) -> Column:
@@ -21,20 +23,26 @@ def finite_or_null(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def parse_decimal(text: Column | str, *, allow_padding: bool = True) -> Column:
-    """The finite decimal number that ``text`` spells, else null.
+def parse_decimal(column: str, *, allow_padding: bool = True) -> Column:
+    """The finite decimal number that the named text column spells, else null.
 
     A plain cast is too generous for dirty exports: it takes ``80d``, ``0x1p3`` and ``nan``, and a
-    single NaN would spoil a whole aggregate. ``text`` is evaluated only once.
+    single NaN would spoil a whole aggregate. The pattern is slow, so the two commonest cases avoid
+    it: words, which sort after all digits, and bare digits.
     """
-    padding = r"\s*+" if allow_padding else ""
-    number = F.regexp_substr(text, F.lit(rf"\A{padding}{DECIMAL}{padding}\z")).cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    text, padding = quoted(column), r"\s*+" if allow_padding else ""
+    number = rf"""CASE
+        WHEN {text} >= ':' OR {text} = '' THEN null
+        WHEN octet_length({text}) <= {MAX_DIGITS} AND trim(LEADING '0123456789' FROM {text}) = ''
+            THEN double(bigint({text}))
+        WHEN {text} RLIKE r'\A{padding}{DECIMAL}{padding}\z' THEN double({text})
+    END"""
+    return F.expr(f"nullif(nullif({number}, double('Infinity')), double('-Infinity'))")
 
 
 def is_integer_text(text: Column) -> Column:
-    """Whether ``text`` is exactly an optionally signed whole number of at most 18 digits."""
-    return text.rlike(rf"\A{INTEGER}\z")
+    """Whether ``text`` is exactly an optionally signed whole number that is sure to fit 64 bits."""
+    return text.rlike(rf"\A[+-]?+[0-9]{{1,{MAX_DIGITS}}}+\z")
 
 
 def sigmoid(margin: Column) -> Column:

@@ -16,13 +16,14 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfit.functions.splits import DEFAULT_SEED, TEST, TRAIN, split_by_key
+from tallyfit.functions.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE, TEST, TRAIN, split_by_key
 from tallyfit.ml.multilabel import MultiLabelLogistic, margin_of
 from tallyfit.ml.skip_gram import SkipGram
 from tallyfit.operators.caching import cached
 from tallyfit.operators.label_scoring import score_labels
 from tallyfit.operators.labels import label_columns, rating
 from tallyfit.operators.roc import exact_auc
+from tallyfit.operators.splits import with_exact_split
 from tallyfit.operators.text import ID, TEXT, TOKENS, tokenize
 from tallyfit.session import run_concurrently, task_slots
 from tallyfit.sources.comment_files import read_comment_folder, store_comments
@@ -181,6 +182,18 @@ def evaluate_featurizers(
     return local_table(documents.sparkSession, METRICS_SCHEMA, metrics)
 
 
+def store_split(
+    rows: DataFrame,
+    key: str,
+    output_folder: str,
+    seed: int = DEFAULT_SEED,
+    test_share: float = DEFAULT_TEST_SHARE,
+) -> DataFrame:
+    """Write a random split of exact size, with all columns, as the two partitions of ``sets``."""
+    assigned = with_exact_split(rows, key, seed, test_share)
+    return write_table(assigned, f"{output_folder}/sets", ["split"])
+
+
 def _load_comments(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     # A task reads whole files. Evening them out now spares every training iteration a straggler.
     records = read_comment_folder(spark, input_folder).hint("rebalance")

@@ -39,6 +39,10 @@ LISTING_FIELDS = (
 PRICE_FIELD = LISTING_FIELDS.index("price")
 
 
+def _with_value(fields: DataFrame) -> DataFrame:
+    return fields.withColumn("value", computed_once(parse_decimal("field")))
+
+
 def store_shard_summaries(rows: DataFrame, value: str, path: str) -> DataFrame:
     """Write one summary line per shard, in place of earlier lines, and return them as read back."""
     write_summary_lines(summarize(rows, value, [SHARD]), path, SHARD)
@@ -58,8 +62,7 @@ def summarize_csv_files(
     Writes a line per shard to ``shard_summaries`` and their merge to ``moments``. Each run replaces
     both as a whole, so running again after a stop cannot count a shard twice.
     """
-    fields = read_field(spark, input_folder, field_index, multi_line=multi_line)
-    values = fields.withColumn("value", computed_once(parse_decimal("field")))
+    values = _with_value(read_field(spark, input_folder, field_index, multi_line=multi_line))
     lines = store_shard_summaries(values, "value", f"{output_folder}/shard_summaries")
     return write_table(merge_summaries(lines), f"{output_folder}/moments")
 
@@ -108,3 +111,13 @@ def apply_load(
     merge = functools.partial(add_summaries, keys=keys, tallies=["loads"])
     table.upsert(increments, merge, applied_loads=[*applied, load_id])
     return True
+
+
+def load_csv_files(
+    spark: SparkSession, input_folder: str, field_index: int, load_id: str, output_folder: str
+) -> DataFrame:
+    """Merge a folder of CSV exports, once, into the shard ``summaries``; return that table."""
+    values = _with_value(read_field(spark, input_folder, field_index))
+    table = SummaryTable(spark, f"{output_folder}/summaries")
+    apply_load(table, load_id, summarize(values, "value", [SHARD]).where("n > 0"))
+    return table.read()

@@ -29,7 +29,8 @@ def fit_and_predict(
 
     Writes ``predictions``, the ``weights``, the ``history`` of the steps, the loadable ``model``
     and a ``quarantine`` of the unusable rows with their reasons, replacing those of an earlier run.
-    A row without sound features is predicted null; so is every row if none could be fitted.
+    A row without sound features is predicted null. If no row can be fitted, all predictions are
+    null and no model is saved.
     """
     spark, regressor = rows.sparkSession, _tolerant(regressor, rows)
     try:

@@ -28,8 +28,18 @@ def newest_model(models: DataFrame, width: int) -> Row | None:
     return usable_models(models, width).orderBy(F.desc("model_id")).first()
 
 
-def _weight_matrix(page: list[Row], width: int) -> np.ndarray:
-    return np.array([model.weights for model in page]).reshape(len(page), width)
+def _by_page(models: DataFrame, width: int, apply: Callable[[list[Row]], DataFrame]) -> DataFrame:
+    return apply_by_page(usable_models(models, width).select("model_id", "weights"), apply)
+
+
+def _as_arrays(page: list[Row], width: int) -> tuple[np.ndarray, np.ndarray]:
+    model_ids = np.array([model.model_id for model in page], dtype=np.int64)
+    return model_ids, np.array([model.weights for model in page]).reshape(len(page), width)
+
+
+def _predict(batch: pa.RecordBatch, weights: np.ndarray) -> np.ndarray:
+    # Unlike BLAS, einsum gives equal rows equal bits wherever they lie, so they tie.
+    return np.einsum("rf,mf->rm", as_matrix(batch["features"]), weights)
 
 
 def reduce_predictions(
@@ -44,19 +54,18 @@ def reduce_predictions(
     schema = StructType([*(rows.schema[name] for name in keep), predicted])
 
     def reduce_page(page: list[Row]) -> DataFrame:
-        weights = _weight_matrix(page, width)
+        model_ids, weights = _as_arrays(page, width)
 
         def predict(batch: pa.RecordBatch) -> pa.RecordBatch:
-            # Unlike BLAS, einsum gives equal rows equal bits wherever they lie, so they tie.
-            products = np.einsum("rf,mf->rm", as_matrix(batch["features"]), weights)
-            return batch.append_column("predictions", as_list_array(products)).select(schema.names)
+            predictions = as_list_array(_predict(batch, weights))
+            return batch.append_column("predictions", predictions).select(schema.names)
 
-        model_ids = f"array({', '.join(f'{model.model_id}L' for model in page)})::array<bigint>"
-        each_model = f"inline(arrays_zip({model_ids}, predictions)) AS (model_id, prediction)"
+        listed = f"array({', '.join(map(str, model_ids))})::array<bigint>"
+        each_model = f"inline(arrays_zip({listed}, predictions)) AS (model_id, prediction)"
         by_row = map_batches(rows.select("features", *keep), predict, schema)
         return reduce(by_row.selectExpr(*keep, each_model))
 
-    return apply_by_page(usable_models(models, width).select("model_id", "weights"), reduce_page)
+    return _by_page(models, width, reduce_page)
 
 
 def _reduce_residuals(
@@ -111,8 +120,7 @@ def gradients(rows: DataFrame, models: DataFrame, width: int, loss: str) -> Data
     slope_of = LOSSES[loss].slope
 
     def average_page(page: list[Row]) -> DataFrame:
-        weights = _weight_matrix(page, width)
-        model_ids = np.array([model.model_id for model in page], dtype=np.int64)
+        model_ids, weights = _as_arrays(page, width)
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n, sums = np.zeros_like(model_ids), np.zeros_like(weights)
@@ -131,23 +139,37 @@ def gradients(rows: DataFrame, models: DataFrame, width: int, loss: str) -> Data
             .agg(F.expr("sum(total) / sum(n) AS gradient"))
         )
 
-    return apply_by_page(usable_models(models, width).select("model_id", "weights"), average_page)
+    return _by_page(models, width, average_page)
 
 
 def worst_rows(rows: DataFrame, models: DataFrame, width: int, key: str, places: int) -> DataFrame:
     """Each model's ``places`` rows of largest absolute residual; ties go to the lower ``key``.
 
-    Spark applies a limit on a rank within every task before it shuffles, so only ``places`` rows
-    per model and task are exchanged.
+    Only a row that is among the worst of its own Arrow batch can be among the worst of all. Spark
+    then applies the limit within every task, so it shuffles ``places`` rows per model and task.
     """
-    order = Window.partitionBy("model_id").orderBy(F.abs("residual").desc(), key)
+    judged = StructType.fromDDL("model_id bigint, prediction double, residual double")
+    schema = StructType([rows.schema[key], *judged])
+    place = F.row_number().over(Window.partitionBy("model_id").orderBy(-F.abs("residual"), key))
 
-    def rank(residuals: DataFrame) -> DataFrame:
-        place = F.row_number().over(order).alias("place")
-        ranked = residuals.select("model_id", place, key, "prediction", "residual")
-        return ranked.where(F.col("place") <= places)
+    def rank_page(page: list[Row]) -> DataFrame:
+        model_ids, weights = _as_arrays(page, width)
+
+        def shortlist(batch: pa.RecordBatch) -> pa.RecordBatch:
+            predictions = _predict(batch, weights)
+            residuals = predictions - batch["label"].to_numpy()[:, None]
+            errors, last = np.abs(residuals), max(0, batch.num_rows - places)
+            row, model = np.nonzero(errors >= np.partition(errors, last, axis=0)[last])
+            picked = [model_ids[model], predictions[row, model], residuals[row, model]]
+            return pa.record_batch([batch[key].take(row), *picked], schema.names)
+
+        return (
+            map_batches(rows.select(key, "features", "label"), shortlist, schema)
+            .select("model_id", place.alias("place"), key, "prediction", "residual")
+            .where(F.col("place") <= places)
+        )
 
-    return _reduce_residuals(rows, models, width, rank, [key])
+    return _by_page(models, width, rank_page)
 
 
 def error_quantiles(

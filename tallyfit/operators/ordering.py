@@ -11,6 +11,7 @@ import itertools
 import math
 from collections.abc import Iterable, Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tallyfit.session import shuffle_partitions, task_slots
 
 SLICE = "_slice"
 MAX_SLICES = 20_000
+DRAWS_PER_SLICE = 100
 _POSITION = "_position"
 
 
@@ -33,11 +35,17 @@ def _as_position(value: Column) -> Column:
 
 
 def balanced_cuts(rows: DataFrame, position: Column, slices: int | None = None) -> list[float]:
-    """Values of a numeric ``position`` that cut the rows into slices of about equal size."""
+    """Values of a non-null number ``position`` that cut the rows into slices of about equal size.
+
+    As in Spark's own range partitioning they are read off a draw of fixed size. A quantile sketch
+    this fine would instead send megabytes from every input partition to one task.
+    """
     slices = slices or slice_count(rows.sparkSession)
-    shares = [cut / slices for cut in range(1, slices)]
-    positions = rows.select(_as_position(position).alias(_POSITION))
-    return sorted(set(positions.approxQuantile(_POSITION, shares, min(0.01, 0.25 / slices))))
+    share = min(1.0, DRAWS_PER_SLICE * slices / max(1, rows.count()))
+    draw = rows.select(_as_position(position)).sample(share, seed=0).toArrow()
+    values = np.sort(draw.column(0).to_numpy())
+    places = np.arange(1, slices) * len(values) // slices
+    return np.unique(values[places]).tolist() if len(values) else []
 
 
 def with_slice(rows: DataFrame, position: Column, cuts: Sequence[float]) -> DataFrame:

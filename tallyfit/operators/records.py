@@ -15,7 +15,8 @@ VALID = "valid"
 
 def with_number(records: DataFrame, index: int, name: str) -> DataFrame:
     """Add field ``index`` as the double column ``name``: null unless it is a finite number."""
-    return records.withColumn(name, computed_once(parse_decimal(csv_field(F.col(RECORD), index))))
+    fields = records.withColumn(name, csv_field(F.col(RECORD), index))
+    return fields.withColumn(name, computed_once(parse_decimal(name)))
 
 
 def with_number_status(records: DataFrame, index: int, name: str) -> DataFrame:
@@ -44,6 +45,6 @@ def numeric_fields(records: DataFrame) -> DataFrame:
 
 def number_vectors(records: DataFrame, indexes: Sequence[int], name: str) -> DataFrame:
     """The given fields of each record as one array of doubles, with null for a non-number."""
-    fields = records.select(computed_once(csv_contents(F.col(RECORD))).alias("fields"))
-    numbers = F.array(*(parse_decimal(F.get("fields", index)) for index in indexes))
-    return fields.select(computed_once(numbers).alias(name))
+    contents = records.select(computed_once(csv_contents(F.col(RECORD))).alias("contents"))
+    fields = contents.selectExpr(*(f"get(contents, {index}) AS field_{index}" for index in indexes))
+    return fields.select(computed_once(F.array(*map(parse_decimal, fields.columns))).alias(name))

@@ -23,7 +23,7 @@ from tallyfit.operators.text import DEFAULT_HASH_WIDTH, ID, TEXT, tokenize, with
 from tallyfit.plans.comments import TFIDF_WIDTH
 from tallyfit.sources.comment_files import write_comment_folder
 from tallyfit.sources.storage import scratch_folder
-from tallyfit.sources.tables import local_table, read_table
+from tallyfit.sources.tables import local_table, read_table, spread_out, table_path
 
 RIDGE_LABEL = "hostile"
 RIDGE_WIDTH = 1000
@@ -67,8 +67,8 @@ def tfidf_default_width_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_label_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same evaluation on long documents, whose labels are kept in a table of their own."""
-    documents = read_table(spark, data_dir, "documents", spread=True)
-    labelled = documents.join(read_table(spark, data_dir, "labels"), "doc_id")
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    labelled = spread_out(documents.join(labels, "doc_id"), table_path(data_dir, "documents"))
     featurizers = {"tfidf": tfidf_featurizer(TFIDF_WIDTH)}
     return evaluate_featurizers(labelled, featurizers, "doc_id", "text").drop("variant")
 

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.functions.splits import TRAIN, split_by_key
-from tallyfit.jobs.classification import SWEEP_WIDTHS
+from tallyfit.jobs.classification import SWEEP_WIDTHS, store_split
 from tallyfit.ml.skip_gram import SkipGram
 from tallyfit.operators.caching import cached
 from tallyfit.operators.labels import class_counts, label_columns, rating_rows
-from tallyfit.operators.splits import with_exact_split
 from tallyfit.operators.text import (
     DEFAULT_HASH_WIDTH,
     ID,
@@ -28,7 +27,7 @@ from tallyfit.operators.vocabulary import estimate_vocabulary, hash_collisions,
 from tallyfit.operators.word_vectors import SkipGramOptions, embed_documents
 from tallyfit.sources.comment_files import infer_column_types, read_comment_table, store_comments
 from tallyfit.sources.storage import scratch_folder
-from tallyfit.sources.tables import materialize, read_table, write_table
+from tallyfit.sources.tables import materialize, read_table
 
 # The labels of the typed comment table.
 COMMENT_LABELS = ("hostile", "crude", "mocking", "spam", "menacing", "escalated")
@@ -62,8 +61,7 @@ def comment_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded shuffle that holds out exactly a quarter; both sets are stored with all columns."""
-    assigned = with_exact_split(_comments(spark, data_dir), ID)
-    stored = write_table(assigned, scratch_folder(spark, "split").path, ["split"])
+    stored = store_split(_comments(spark, data_dir), ID, scratch_folder(spark, "split").path)
     return stored.select(ID, "split")
 
 

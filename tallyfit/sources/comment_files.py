@@ -119,7 +119,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     breadth = (
         F.when(cell.isNull() | (cell == ""), None)
         .when(is_integer_text(cell), 1)
-        .when(parse_decimal(cell, allow_padding=False).isNotNull(), 2)
+        .when(parse_decimal("cell", allow_padding=False).isNotNull(), 2)
         .otherwise(3)
     )
     return (

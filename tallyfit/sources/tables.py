@@ -53,18 +53,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read one of the input tables.
+    """Read one of the input tables. For ``spread``, see :func:`spread_out`."""
+    path = table_path(data_dir, name)
+    table = (spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read).parquet(path)
+    return spread_out(table, path) if spread else table
+
 
-    ``spread`` is for callers that spend far more on a row than a shuffle does. A table with too
-    few row groups to occupy the cluster is then dealt out evenly, unless it is tiny.
+def spread_out(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out rows evenly if their table at ``path`` has too few row groups to fill the cluster.
+
+    This is for callers that spend far more on a row than a shuffle does. Neither a large table nor
+    a tiny one is shuffled.
     """
-    path = table_path(data_dir, name)
-    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
-    table = reader.parquet(path)
-    slots = task_slots(spark)
-    if spread and MIN_SPREAD_BYTES < size_in_bytes(spark, path) < slots * ROW_GROUP_BYTES:
-        return table.repartition(slots)
-    return table
+    slots, size = task_slots(rows.sparkSession), size_in_bytes(rows.sparkSession, path)
+    return rows.repartition(slots) if MIN_SPREAD_BYTES < size < slots * ROW_GROUP_BYTES else rows
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyfit.operators.caching import cached
 from tallyfit.operators.label_scoring import score_labels
 from tallyfit.operators.text import ID, TEXT, document_frequencies, tokenize
-from tallyfit.streaming.runtime import checkpointed, drop_copies, keep_table_current, output_path
+from tallyfit.streaming.runtime import (
+    checkpointed,
+    drop_copies,
+    keep_table_current,
+    output_path,
+    read_through,
+)
 
 FLAGS_SCHEMA = "id string, label_name string, margin double, probability double"
 
@@ -26,8 +32,7 @@ def flag_comments(feed: DataFrame, folder: str, models: DataFrame) -> DataStream
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as comments:
-            # Reading the batch commits its ids as seen; without models, scoring would skip that.
-            comments.write.format("noop").mode("overwrite").save()
+            read_through(comments)
             flags = score_labels(comments, models, ID).where("prediction = 1").drop("prediction")
             flags.write.parquet(f"{output_path(folder)}/batch_id={batch_id}", mode="overwrite")
 

@@ -19,12 +19,14 @@ from tallyfit.sources.versions import SummaryTable, VersionedFolder
 BATCH_BYTES_PER_SLOT = 128 << 20
 
 # A copy must be recognised however late it comes, so no watermark ever clears the seen ids. RocksDB
-# keeps them off the heap, and uploads only each batch's changes.
+# keeps them off the heap, and uploads only each batch's changes. Counting them would cost a further
+# lookup per id.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -69,6 +71,11 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         return writer.start()
 
 
+def read_through(batch: DataFrame) -> None:
+    """Compute a whole batch. Spark commits the state upstream of a batch only when it is read."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def publish_each_batch(
     stream: DataFrame,
     folder: str,
@@ -77,15 +84,17 @@ def publish_each_batch(
 ) -> DataStreamWriter:
     """Call ``publish(batch, batch_id)``, which must note that ``batch_id``, once for each batch.
 
-    After a stop Spark offers its last batch again. If that one was already published, it is only
-    read through, so that any state upstream of it is committed.
+    After a stop Spark offers its last batch again. If that was already published, it is skipped.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > versions.note("batch_id", -1):
+        published = versions.note("batch_id", -1)
+        if batch_id > published:
             publish(batch, batch_id)
+        elif batch_id == published:
+            read_through(batch)
         else:
-            batch.write.format("noop").mode("overwrite").save()
+            raise RuntimeError(f"the checkpoint in {folder} is older than the output beside it")
 
     return checkpointed(stream, folder).foreachBatch(handle)
 

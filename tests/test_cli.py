@@ -3,6 +3,7 @@
 import pytest
 
 from tallyfit.cli import main, parse_arguments
+from tallyfit.ml.linear_model import LinearModel
 from tallyfit.sources.comment_files import write_comment_folder
 from tallyfit.sources.tables import read_table
 from tallyfit.streaming.comments import stored_flags
@@ -30,6 +31,29 @@ def test_moment_commands(run, tmp_path):
     assert_rows(merged("merged"), [(2, 2.0, 1.0, 1)])
 
 
+def test_shard_summaries_merge_later_or_load_by_load(run, tmp_path):
+    (export := tmp_path / "export.csv").write_text("1\n3\n")
+    run(f"csv-moments --input {export} --field 0")
+    merged = run(f"merge-moments --input {tmp_path}/csv-moments/shard_summaries --with-shard")
+    assert_rows(merged("merged"), [(2, 2.0, 1.0, 0)])
+    for load_id in ("monday", "tuesday", "monday"):
+        loaded = run(f"add-load --input {export} --field 0 --load-id {load_id}")
+    assert_rows(loaded("summaries/*/content").drop("shard_id"), [(1, 2, 2, 1), (2, 4, 2, 1)])
+
+
+def test_a_resumable_fit_keeps_the_settings_that_it_started_with(run, odd_dir, tmp_path):
+    fit = f"fit-resumable --input {odd_dir}/design_rows.parquet --num-features 55 --save-every 2"
+    run(f"{fit} --max-iter 3")
+    run(f"{fit} --max-iter 9")
+    assert LinearModel.load(f"{tmp_path}/fit-resumable/model").getOrDefault("stepsDone") == 3
+
+
+def test_a_split_stores_both_sets_whole(run, odd_dir):
+    stored = run(f"split --input {odd_dir}/forum_comments.parquet --test-share 0.1")
+    train, test = stored("sets/split=train"), stored("sets/split=test")
+    assert (train.count(), test.count(), len(test.columns)) == (144, 16, 8)
+
+
 def test_a_fitted_model_predicts_again(run, odd_dir, tmp_path):
     rows = f"--input {odd_dir}/design_rows.parquet"
     fitted = run(f"fit {rows} --num-features 55 --loss MAE --penalty l1 --max-iter 3")

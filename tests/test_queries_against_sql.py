@@ -1,5 +1,7 @@
 """Every query whose result SQL can state gives what DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tallyfit.plans import (
@@ -83,14 +85,28 @@ QUERIES_WITH_SQL = {
     streams.stream_idf: comments_sql.FEED_IDF,
 }
 
-each_query = pytest.mark.parametrize("query", QUERIES_WITH_SQL, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts all selected comparisons side by side, since a small query leaves most cores idle."""
+
+    def compare(query, data_dir):
+        session = spark.newSession()
+        assert_matches_sql(query(session, data_dir), QUERIES_WITH_SQL[query], data_dir)
 
-@each_query
-def test_result_matches_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), QUERIES_WITH_SQL[query], data_dir)
+    tests = [item for item in request.session.items if item.parent is request.node]
+    selected = [test.callspec.params for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(
+            compare, case["query"], request.getfixturevalue(f"{case['tables']}_dir")
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_result_matches_sql_without_data(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), QUERIES_WITH_SQL[query], empty_dir)
+@pytest.mark.parametrize("query", QUERIES_WITH_SQL, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_result_matches_sql(comparisons, tables, query):
+    comparisons[query, tables].result()

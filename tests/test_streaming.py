@@ -9,7 +9,7 @@ from tallyfit.sources.tables import SCHEMAS, local_table, read_table
 from tallyfit.sources.versions import VersionedFolder
 from tallyfit.streaming import points, prices
 from tallyfit.streaming.replay import replay
-from tallyfit.streaming.runtime import checkpointed, current_table, read_inbox, start
+from tallyfit.streaming.runtime import checkpointed, current_table, output_path, read_inbox, start
 from tests.comparing import assert_rows
 
 
@@ -81,6 +81,13 @@ def test_online_descent_takes_one_step_per_batch_across_a_crash(spark, tmp_path)
     assert_rows(steps, [(1, 1, 64.0, [4.0]), (2, 1, 16.0, [6.0])])
 
 
+def test_an_output_that_is_ahead_of_its_checkpoint_stops_the_job(spark, tmp_path):
+    fitting = Deployment(spark, tmp_path, "packed_points", points.track_least_squares, 1)
+    VersionedFolder(spark, output_path(fitting.folder)).publish(lambda path: None, batch_id=5)
+    with pytest.raises(Exception, match="older than the output"):
+        fitting.deliver([point(1.0, 4.0)])
+
+
 def test_a_replay_delivers_every_row_once_in_several_batches_and_two_runs(spark, odd_dir, tmp_path):
     table, runs = read_table(spark, odd_dir, "moment_lines"), []
 
