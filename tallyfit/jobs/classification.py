@@ -1,185 +1,25 @@
-"""Jobs that train text classifiers, one per label, and measure them on held-out documents.
+"""Jobs that split rated comments, compare featurizers on them, and train classifiers to keep."""
 
-A document's side of the split follows from its id, so every featurizer sees the same split. Neither
-features nor classifiers are ever fitted on a test document.
-"""
+from collections.abc import Sequence
 
-import functools
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
-from typing import NamedTuple
-
-from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyfit.functions.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE, TEST, TRAIN, split_by_key
-from tallyfit.ml.multilabel import MultiLabelLogistic, margin_of
+from tallyfit.functions.splits import DEFAULT_SEED, DEFAULT_TEST_SHARE, TEST, split_by_key
 from tallyfit.ml.skip_gram import SkipGram
-from tallyfit.operators.caching import cached
+from tallyfit.ml.text_classifiers import (
+    CLASSIFIERS_SCHEMA,
+    evaluate_featurizers,
+    tfidf_featurizer,
+    train_classifiers,
+)
 from tallyfit.operators.label_scoring import score_labels
-from tallyfit.operators.labels import label_columns, rating
-from tallyfit.operators.roc import exact_auc
 from tallyfit.operators.splits import with_exact_split
-from tallyfit.operators.text import ID, TEXT, TOKENS, tokenize
-from tallyfit.session import run_concurrently, task_slots
+from tallyfit.operators.text import ID, TEXT, tokenize
 from tallyfit.sources.comment_files import read_comment_folder, store_comments
-from tallyfit.sources.storage import scratch_folder
-from tallyfit.sources.tables import local_table, write_table
+from tallyfit.sources.tables import write_table
 
 SWEEP_WIDTHS = (500, 1000, 2000)
-# A logistic fit runs a job per iteration. Below this many tokens, a task is mostly overhead.
-TOKENS_PER_TRAINING_TASK = 1_000_000
-# Fits run side by side until they queue this many tasks per slot. Each caches its own copy of the
-# features, so on a corpus that keeps the cluster busy anyway they take turns.
-QUEUED_TASKS_PER_SLOT = 16
-MAX_CONCURRENT_FITS = 24
-
-METRICS_SCHEMA = (
-    "variant string, label_name string, test_rows bigint, test_positives bigint, auc double"
-)
-CLASSIFIERS_SCHEMA = (
-    "label_name string, train_rows bigint, train_positives bigint,"
-    " intercept double, coefficients array<double>, idf array<double>"
-)
-
-
-def tfidf_featurizer(width: int) -> Pipeline:
-    """Hashed term counts times their inverse document frequency."""
-    hashing = HashingTF(inputCol=TOKENS, outputCol="counts", numFeatures=width)
-    return Pipeline(stages=[hashing, IDF(inputCol="counts", outputCol="features")])
-
-
-class _Ratings(NamedTuple):
-    """How many documents on one side of the split are rated for a label, and rated 1."""
-
-    rows: int = 0
-    positives: int = 0
-
-
-@dataclass(frozen=True)
-class _Label:
-    name: str
-    column: str
-    train: _Ratings
-    test: _Ratings
-
-
-@dataclass(frozen=True)
-class _Corpus:
-    """Cached ``split``, ``tokens`` and ratings, with the counts that steer their training."""
-
-    documents: DataFrame
-    labels: list[_Label]
-    training_tokens: int
-
-    @property
-    def trainable(self) -> list[_Label]:
-        """The labels that have both classes among the training documents."""
-        return [label for label in self.labels if 0 < label.train.positives < label.train.rows]
-
-    @property
-    def training_tasks(self) -> int:
-        """The number of tasks in one iteration of a fit, at most."""
-        return max(1, math.ceil(self.training_tokens / TOKENS_PER_TRAINING_TASK))
-
-    @property
-    def concurrent_fits(self) -> int:
-        """How many logistic fits may run at once."""
-        queue = QUEUED_TASKS_PER_SLOT * task_slots(self.documents.sparkSession)
-        return max(1, min(MAX_CONCURRENT_FITS, queue // self.training_tasks))
-
-
-class _Trained(NamedTuple):
-    featurizer: Transformer
-    classifiers: PipelineModel
-    features: DataFrame
-
-
-@contextmanager
-def _prepared(documents: DataFrame, id_col: str, text_col: str) -> Iterator[_Corpus]:
-    # Labels get neutral column names, since theirs come from a file and might be anything.
-    names = label_columns(documents.columns, id_col, text_col)
-    columns = [f"label_{i}" for i in range(len(names))]
-    ratings = [rating(name).alias(column) for name, column in zip(names, columns)]
-    rated = documents.select(split_by_key(id_col).alias("split"), text_col, *ratings)
-    with cached(tokenize(rated, text_col)) as tokenized:
-        totals = tokenized.groupBy("split").agg(
-            F.expr(f"sum(size({TOKENS})) AS tokens"),
-            *(F.expr(f"array(count({c}), count_if({c} = 1)) AS {c}") for c in columns),
-        )
-        sides = {side.split: side.asDict() for side in totals.collect()}
-        train, test = sides.get(TRAIN, {}), sides.get(TEST, {})
-        labels = [
-            _Label(name, column, _Ratings(*train.get(column, ())), _Ratings(*test.get(column, ())))
-            for name, column in zip(names, columns)
-        ]
-        yield _Corpus(tokenized, labels, train.get("tokens", 0))
-
-
-@contextmanager
-def _trained(corpus: _Corpus, featurizer: Estimator) -> Iterator[_Trained]:
-    is_train = F.col("split") == TRAIN
-    columns = [label.column for label in corpus.trainable]
-    fitted = featurizer.fit(corpus.documents.where(is_train))
-    featurized = fitted.transform(corpus.documents).select("split", "features", *columns)
-    # Every iteration of every label ships the features' lineage, so it is cut by writing them down.
-    with scratch_folder(featurized.sparkSession, "features") as path:
-        features = write_table(featurized, path, ["split"])
-        training = features.where(is_train).coalesce(corpus.training_tasks)
-        logistic = MultiLabelLogistic(labelCols=columns, parallelism=corpus.concurrent_fits)
-        yield _Trained(fitted, logistic.fit(training), features)
-
-
-def _test_scores(corpus: _Corpus, variant: str, trained: _Trained) -> DataFrame:
-    scores = [
-        F.struct(
-            F.lit(label.name).alias("label_name"),
-            margin_of(label.column).alias("score"),
-            F.col(label.column).alias("truth"),
-        )
-        for label in corpus.trainable
-    ]
-    scored = trained.classifiers.transform(trained.features.where(F.col("split") == TEST))
-    return scored.select(F.lit(variant).alias("variant"), F.inline(F.array(*scores)))
-
-
-def _test_areas(corpus: _Corpus, featurizers: Mapping[str, Estimator]) -> dict[tuple, float | None]:
-    with ExitStack() as caches:
-        fits = [
-            functools.partial(caches.enter_context, _trained(corpus, featurizer))
-            for featurizer in featurizers.values()
-        ]
-        at_once = max(1, corpus.concurrent_fits // len(corpus.trainable))
-        trained = run_concurrently(corpus.documents.sparkSession, fits, at_once)
-        scores = [_test_scores(corpus, *variant) for variant in zip(featurizers, trained)]
-        all_scores = caches.enter_context(cached(functools.reduce(DataFrame.union, scores)))
-        areas = exact_auc(all_scores, ["variant", "label_name"]).collect()
-    return {(area.variant, area.label_name): area.auc for area in areas}
-
-
-def evaluate_featurizers(
-    documents: DataFrame,
-    featurizers: Mapping[str, Estimator],
-    id_col: str = ID,
-    text_col: str = TEXT,
-) -> DataFrame:
-    """The held-out ROC ``auc`` of each label under each named featurizer, with its test counts.
-
-    A featurizer is any estimator that turns ``tokens`` into ``features``. The texts are tokenized
-    once for all of them. The area is null for a label that lacks a class on either side.
-    """
-    with _prepared(documents, id_col, text_col) as corpus:
-        areas = _test_areas(corpus, featurizers) if corpus.trainable and featurizers else {}
-    metrics = [
-        (variant, label.name, *label.test, areas.get((variant, label.name)))
-        for variant in featurizers
-        for label in corpus.labels
-    ]
-    return local_table(documents.sparkSession, METRICS_SCHEMA, metrics)
 
 
 def store_split(
@@ -240,23 +80,6 @@ def compare_featurizers(
     return write_table(metrics.withColumn("is_best", is_best), f"{output_folder}/comparison")
 
 
-def train_classifiers(comments: DataFrame, width: int) -> DataFrame:
-    """A row of ``CLASSIFIERS_SCHEMA`` for each label that has both classes in training.
-
-    The coefficients apply to TF-IDF features; ``idf`` is what turns term counts into those.
-    """
-    rows = []
-    with _prepared(comments, ID, TEXT) as corpus:
-        if corpus.trainable:
-            with _trained(corpus, tfidf_featurizer(width)) as trained:
-                idf = trained.featurizer.stages[-1].idf.toArray()
-                rows = [
-                    (label.name, *label.train, model.intercept, model.coefficients.toArray(), idf)
-                    for label, model in zip(corpus.trainable, trained.classifiers.stages)
-                ]
-    return local_table(comments.sparkSession, CLASSIFIERS_SCHEMA, rows)
-
-
 def load_label_models(spark: SparkSession, path: str) -> DataFrame:
     """Saved classifiers as label models on raw term counts, for batch or stream scoring."""
     weighted = "zip_with(coefficients, idf, (coefficient, weight) -> coefficient * weight)"

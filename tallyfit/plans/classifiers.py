@@ -10,12 +10,10 @@ from tallyfit.jobs.classification import (
     SWEEP_WIDTHS,
     compare_featurizers,
     evaluate_embeddings,
-    evaluate_featurizers,
     sweep_hash_widths,
-    tfidf_featurizer,
     train_and_score,
-    train_classifiers,
 )
+from tallyfit.ml.text_classifiers import evaluate_featurizers, tfidf_featurizer, train_classifiers
 from tallyfit.operators.cross_products import sparse_cross_products
 from tallyfit.operators.label_scoring import judge_label_models, score_labels
 from tallyfit.operators.labels import rating

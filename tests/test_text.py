@@ -8,9 +8,9 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from tallyfit.functions.splits import split_by_key
-from tallyfit.jobs.classification import evaluate_featurizers, tfidf_featurizer, train_classifiers
 from tallyfit.ml.multilabel import MultiLabelLogistic
 from tallyfit.ml.skip_gram import SkipGram, WordVectorModel
+from tallyfit.ml.text_classifiers import evaluate_featurizers, tfidf_featurizer, train_classifiers
 from tallyfit.operators import dictionary, word_vectors
 from tallyfit.operators.splits import with_exact_split
 from tallyfit.operators.text import bucket_rows, tokenize, with_term_counts
