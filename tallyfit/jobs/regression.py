@@ -91,8 +91,8 @@ def start_resumable_fit(
     """
     if save_every < 1:
         raise ValueError(f"save_every must be positive, got {save_every}")
-    if regressor.effective_solver == "exact":
-        raise ValueError("the exact solver takes no steps, so there is nothing to resume")
+    if not regressor.descends:
+        raise ValueError("only descent can be resumed")
     VersionedFolder(rows.sparkSession, state_folder).publish(regressor.save, save_every=save_every)
     return resume_fit(rows, state_folder, stop_after)
 

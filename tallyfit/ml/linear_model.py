@@ -55,7 +55,7 @@ class LinearParams(
     penalty = param("penalty", "'none', 'l1' or 'l2'; never applied to the intercept", _TEXT)
     penaltyWeight = param("penaltyWeight", "penalty's weight beside the mean loss", _NUMBER)
     ridgeAlpha = param("ridgeAlpha", "exact solver's l2 weight beside the summed loss", _NUMBER)
-    solver = param("solver", "'exact', 'batch' or 'minibatch'", _TEXT)
+    solver = param("solver", "'exact', 'batch', 'minibatch', or 'newton' for plain MAE", _TEXT)
     batchSize = param("batchSize", "rows per mini-batch, at least", _WHOLE)
     maxBatches = param("maxBatches", "mini-batches per pass, at most; None for any number", _WHOLE)
     init = param("init", "start weights: 'zeros', 'uniform' or 'normal'", _TEXT)

@@ -14,6 +14,7 @@ from tallyfit.ml.linear_model import LinearModel, LinearParams
 from tallyfit.operators.batches import Batching
 from tallyfit.operators.cross_products import cross_products
 from tallyfit.operators.descent import Descent, descend
+from tallyfit.operators.least_deviations import fit_least_deviations
 from tallyfit.operators.losses import LOSSES, PENALTIES
 from tallyfit.operators.training_rows import (
     NoTrainingRows,
@@ -28,7 +29,7 @@ from tallyfit.operators.training_rows import (
 CHOICES = {
     "loss": LOSSES,
     "penalty": PENALTIES,
-    "solver": ("exact", "batch", "minibatch"),
+    "solver": ("exact", "batch", "minibatch", "newton"),
     "init": ("zeros", "uniform", "normal"),
     "handleInvalid": ("error", "skip"),
 }
@@ -86,6 +87,9 @@ class LinearRegressor(Estimator, LinearParams):
         for name in NOT_NEGATIVE:
             if not 0 <= (value := self.getOrDefault(name)) < math.inf:
                 raise ValueError(f"{name} must be finite and not negative, got {value}")
+        solver, loss, penalty = map(self.getOrDefault, ("solver", "loss", "penalty"))
+        if solver == "newton" and (loss, penalty) != ("MAE", "none"):
+            raise ValueError("solver 'newton' is for absolute loss without a penalty")
 
     @property
     def effective_solver(self) -> str:
@@ -95,6 +99,11 @@ class LinearRegressor(Estimator, LinearParams):
             return "minibatch" if setting("orderCol") else "batch"
         return solver
 
+    @property
+    def descends(self) -> bool:
+        """Whether the fit takes fixed steps from start weights."""
+        return self.effective_solver in ("batch", "minibatch")
+
     def feature_count(self, dataset: DataFrame) -> int:
         """``numFeatures``, or else the count that the input column's first vector suggests."""
         if declared := self.getOrDefault("numFeatures"):
@@ -204,16 +213,18 @@ def fit_together(
             raise ValueError(f"regressors must agree on {', '.join(ROW_SETTINGS)}")
     features = first.feature_count(dataset)
     rows, width = first.training_rows(dataset, features), features + first.getFitIntercept()
-    exact = [i for i, regressor in enumerate(regressors) if regressor.effective_solver == "exact"]
-    descents = {i: r.descent(width) for i, r in enumerate(regressors) if i not in exact}
+    descents = {i: r.descent(width) for i, r in enumerate(regressors) if r.descends}
 
     outcomes: dict[int, LinearModel | DivergedFit] = {}
-    if exact:
+    if exact := [i for i, r in enumerate(regressors) if r.effective_solver == "exact"]:
         totals = cross_products(rows, width)
         if totals.n == 0:
             raise NoTrainingRows()
         for i in exact:
             outcomes[i] = regressors[i].model(totals.solve(regressors[i].ridge(width)), totals.n)
+    if newton := [i for i, r in enumerate(regressors) if r.effective_solver == "newton"]:
+        fit = fit_least_deviations(rows, width)
+        outcomes.update({i: regressors[i].model(fit.weights, fit.rows) for i in newton})
     if descents:
         row_count = descend(rows, list(descents.values()))
         for i, descent in descents.items():

@@ -9,8 +9,9 @@ the same steps in far fewer jobs, and several fits on one table share them:
   The gradient changes only when a residual changes sign, so a few passes settle hundreds of steps.
   This is Picard iteration; every pass settles at least one step, so it always ends.
 
-Where a single batch is enough work for the whole cluster, guessing would only add reads. The rows
-are then laid out by batch, and each step reads its own. Training rows never leave the executors.
+Where a single batch is enough work for the whole cluster and comes up only a few times, guessing
+would add reads. The rows are then laid out by batch, and each step reads its own. Training rows
+never leave the executors.
 """
 
 from tallyfit.operators.descent.solver import descend, descend_on_totals

@@ -23,8 +23,10 @@ from tallyfit.session import task_slots
 from tallyfit.sources.storage import scratch_folder
 from tallyfit.sources.tables import write_table
 
-# Guessing pays while a pass over all rows costs less than the start-up of some dozens of jobs.
-MAX_LOOKAHEAD_CELLS_PER_SLOT = 100_000_000
+# With a batch of this size, starting a job for every step is a small part of the step's cost.
+LARGE_BATCH_CELLS_PER_SLOT = 20_000_000
+# About how many passes over all rows it takes for guesses to settle.
+TYPICAL_PASSES = 10
 MAX_LOOKAHEAD_STEPS = 512
 # The most weights that one fit sends to the tasks in a pass.
 MAX_GUESSED_WEIGHTS = 1 << 18
@@ -51,10 +53,10 @@ def descend_by_passes(
     """Run the descents to their ends; each pass over the rows serves all that are unfinished."""
     span = segments.visited(descents)
     visited = segment_columns(segments.restrict(rows, span), segments.edges)
-    budget = MAX_LOOKAHEAD_CELLS_PER_SLOT * task_slots(rows.sparkSession)
-    is_large = segments.rows_in(span) * width > budget
-    reach = 1 if is_large else max(1, min(MAX_LOOKAHEAD_STEPS, MAX_GUESSED_WEIGHTS // width))
-    source = _from_batch_folders if is_large and segments.edges else _from_cache
+    if _single_steps_are_cheaper(segments, descents, width, task_slots(rows.sparkSession)):
+        source, reach = _from_batch_folders, 1
+    else:
+        source, reach = _from_cache, max(1, min(MAX_LOOKAHEAD_STEPS, MAX_GUESSED_WEIGHTS // width))
     # Under squared loss any error in a guess changes the gradient, so guesses do not settle.
     active = [_Lookahead(d, segments, reach if d.loss == "MAE" else 1) for d in descents]
     with source(visited, segments) as evaluate:
@@ -66,6 +68,20 @@ def descend_by_passes(
             active = [fit for fit in active if not fit.descent.finished]
 
 
+def _single_steps_are_cheaper(
+    segments: Segments, descents: Sequence[Descent], width: int, slots: int
+) -> bool:
+    """Whether batches are large, and reading one per step reads less than guessing would."""
+
+    def holds_for(descent: Descent) -> bool:
+        batch_rows = segments.rows_in(segments.span(descent, descent.step))
+        passes = batch_rows * (descent.max_steps - descent.step) / segments.rows
+        is_large = batch_rows * width > LARGE_BATCH_CELLS_PER_SLOT * slots
+        return is_large and (passes < TYPICAL_PASSES or descent.loss != "MAE")
+
+    return bool(segments.edges) and all(map(holds_for, descents))
+
+
 class _Lookahead:
     """Guesses of the weights at a descent's coming steps. The first guess is always right."""
 

@@ -23,9 +23,7 @@ RAW_RECORD = "raw_record"
 _BAD_HEADER = f"a header lacks the column {ID} or {TEXT}"
 
 
-def _typed_columns(
-    cells: dict[str, Column], is_ragged: Column, raw_record: Column
-) -> list[Column]:
+def _typed_columns(cells: dict[str, Column], is_ragged: Column, raw_record: Column) -> list[Column]:
     """The id, the text (never null), each label as 0, 1 or null, and any defect with its record."""
     key = F.coalesce(cells[ID], F.lit(""))
     defect = F.when(is_ragged, "wrong_field_count").when(key == "", "empty_id")
@@ -48,12 +46,12 @@ def store_comments(records: DataFrame, path: str) -> DataFrame:
 
 
 def write_comment_folder(files: DataFrame, path: str) -> None:
-    """Lay out each ``csv_text`` unchanged in a folder that :func:`read_comment_folder` can read.
+    """Lay out each ``csv_text`` unchanged in a new folder that :func:`read_comment_folder` reads.
 
     A task writes its files one after another into a single file, so the number of files follows the
     amount of text and not the number of uploads, most of which are tiny.
     """
-    files.select("csv_text").where("csv_text <> ''").write.mode("overwrite").text(path)
+    files.select("csv_text").where("csv_text <> ''").write.text(path)
 
 
 def read_comment_folder(spark: SparkSession, path: str) -> DataFrame:
@@ -72,12 +70,13 @@ def read_comment_folder(spark: SparkSession, path: str) -> DataFrame:
     cells = {name: F.col(quoted(name)) for name in header}
     cells[header[-1]] = F.rtrim(cells[header[-1]], F.lit("\r"))
     row, ragged = F.array(*cells.values()), F.col("_ragged")
-    is_header = F.array_contains(row, ID) & F.array_contains(row, TEXT)
-    is_blank = ragged.isNotNull() & (F.btrim(ragged, F.lit("\r\n")) == "")
+    is_rated = F.arrays_overlap(row, F.lit(["0", "1"]))
+    is_header = F.array_contains(row, ID) & F.array_contains(row, TEXT) & ~is_rated
     is_record = (
-        F.when(row.eqNullSafe(F.lit(header)) & ragged.isNull(), False)
+        F.when(ragged.isNotNull(), F.btrim(ragged, F.lit("\r\n")) != "")
+        .when(row == F.lit(header), False)
         .when(is_header, F.raise_error(f"a header differs from {','.join(header)}"))
-        .otherwise(~is_blank)
+        .otherwise(True)
     )
     return records.where(is_record).select(*_typed_columns(cells, ragged.isNotNull(), ragged))
 

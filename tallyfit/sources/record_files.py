@@ -16,14 +16,13 @@ RFC_4180 = {"multiLine": True, "lineSep": "\n", "escape": '"', "charToEscapeQuot
 
 
 def write_record_files(records: DataFrame, path: str, record_col: str = "raw_record") -> None:
-    """Write records unchanged as CSV files, in one ``shard_id=...`` folder per shard.
+    """Write records unchanged as CSV files to a new ``path``, in a ``shard_id=`` folder each.
 
     A small shard gets one file, and a large one is cut into many by many tasks. That matters to the
     reader, because a file with line breaks inside its fields cannot be split between tasks.
     """
     by_shard = records.select(SHARD, record_col).hint("rebalance", SHARD)
-    writer = by_shard.write.mode("overwrite").option("maxRecordsPerFile", RECORDS_PER_FILE)
-    writer.option("partitionOverwriteMode", "static").partitionBy(SHARD).text(path)
+    by_shard.write.option("maxRecordsPerFile", RECORDS_PER_FILE).partitionBy(SHARD).text(path)
 
 
 def read_field(spark: SparkSession, path: str, index: int, *, multi_line: bool = True) -> DataFrame:

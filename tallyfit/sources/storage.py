@@ -33,9 +33,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything below a folder."""
+    """The size of a file, or of everything below a folder. The path may be a glob pattern."""
     file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    matches = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -149,6 +149,7 @@ def _csv_file(records: list, line_end: str = "\n", quoting: int = csv.QUOTE_MINI
 def _comment_files(random: np.random.Generator) -> list[tuple]:
     comments = _comments(random, "f")
     faulty = [(), ("short", "x", 1), (*comments[20], 1), ("", *comments[21][1:]), ("alone",)]
+    faulty += [("id", "comment_text"), ("id", "comment_text", 0, 1, 0, 0, 0, 0)]
     faulty += [("odd", "cells", "?", "0.5", "", " 1", "01", "1" * 19), comments[22]]
     files = [
         _csv_file(comments[:60] + faulty),

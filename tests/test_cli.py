@@ -77,7 +77,7 @@ def test_commands_on_comment_files(spark, run, odd_dir, tmp_path):
     write_comment_folder(read_table(spark, odd_dir, "comment_files"), f"{tmp_path}/files")
     sweep = run(f"sweep-widths --input {tmp_path}/files --widths 64")
     assert_rows(sweep("metrics").groupBy("num_features").count(), [(64, 6)])
-    assert sweep("comments").where("outcome = 'quarantined'").count() == 20
+    assert sweep("comments").where("outcome = 'quarantined'").count() == 25
 
 
 def test_trained_classifiers_flag_a_stream(spark, run, odd_dir, tmp_path):

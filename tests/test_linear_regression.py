@@ -110,7 +110,7 @@ def test_the_exact_solver_falls_back_where_there_is_no_closed_form(loss, penalty
         pytest.param([], 60, id="in few passes"),
         pytest.param([], 2, id="without reaching the last batch"),
         pytest.param([(passes, "MAX_LOOKAHEAD_STEPS", 5)], 12, id="with a short lookahead"),
-        pytest.param([(passes, "MAX_LOOKAHEAD_CELLS_PER_SLOT", 0)], 6, id="as a large table"),
+        pytest.param([(passes, "LARGE_BATCH_CELLS_PER_SLOT", 0)], 6, id="as a large table"),
         pytest.param([(cross_products, "MAX_MATRIX_BYTES", 0)], 6, id="as a wide table"),
         pytest.param([(arrow_tasks, "MAX_FAN_IN", 2)], 6, id="with many partitions"),
     ],
@@ -158,6 +158,15 @@ def test_least_deviations_reaches_its_bound(spark, case):
     assert fit.lower_bound <= best + 1e-9 and fit.mae <= 1.009 * best + 1e-6
 
 
+def test_the_newton_solver_ignores_an_outlier(spark):
+    points = [([x, 1000.0 if x == 7 else 2 * x + 1],) for x in map(float, range(200))]
+    rows = local_table(spark, "features array<double>", points)
+    model = LinearRegressor(loss="MAE", solver="newton").fit(rows)
+    assert model.getWeights() == pytest.approx([2, 1], abs=0.1)
+    with pytest.raises(ValueError, match="absolute loss"):
+        LinearRegressor(solver="newton")
+
+
 def test_divergence_fails_clearly(four_rows):
     with pytest.raises(DivergedFit, match="stopped being finite at step"):
         LinearRegressor(labelCol="label", stepSize=1e6).fit(four_rows)

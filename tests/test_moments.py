@@ -83,10 +83,10 @@ def test_a_rerun_of_the_file_job_counts_no_shard_twice(spark, tmp_path):
 def test_a_large_shard_is_laid_out_as_several_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(record_files, "RECORDS_PER_FILE", 40)
     records = spark.range(101).selectExpr("least(id, 1) AS shard_id", "'x,' || id AS raw_record")
-    record_files.write_record_files(records, str(tmp_path))
-    assert len(list(tmp_path.glob("shard_id=1/part-*"))) == 3
+    record_files.write_record_files(records, exports := f"{tmp_path}/exports")
+    assert len(list(tmp_path.glob("exports/shard_id=1/part-*"))) == 3
     expected = [(str(min(i, 1)), str(i)) for i in range(101)]
-    assert_rows(record_files.read_field(spark, str(tmp_path), 1), expected)
+    assert_rows(record_files.read_field(spark, exports, 1), expected)
 
 
 def test_every_record_is_either_a_price_or_quarantined(spark, odd_dir, tmp_path):
