@@ -11,8 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfit.ml.persistence import ParamsReader, ParamsWriter, SavedAsParams, param
+from tallyfit.operators.dictionary import Dictionary
 from tallyfit.operators.text import TOKENS
-from tallyfit.operators.word_vectors import SkipGramOptions, embed_documents, learn_word_vectors
+from tallyfit.operators.word_vectors import (
+    SkipGramOptions,
+    embed_documents,
+    learn_word_vectors,
+    vector_dictionary,
+)
 from tallyfit.sources.tables import materialize
 
 
@@ -43,12 +49,14 @@ class WordVectorModel(Model, SkipGramParams):
         super().__init__()
         self.setParams(**settings)
         self.vectors = vectors
+        self._dictionary: Dictionary | None = None
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         size, output = self.getOrDefault("vectorSize"), self.getOutputCol()
+        self._dictionary = self._dictionary or vector_dictionary(self.vectors, size)
         keep = [name for name in dataset.columns if name not in (self.getInputCol(), output)]
         tokenized = dataset.withColumnRenamed(self.getInputCol(), TOKENS)
-        embedded = embed_documents(tokenized, self.vectors, size, keep, output)
+        embedded = embed_documents(tokenized, self._dictionary, size, keep, output)
         vectors = embedded.withColumn(output, array_to_vector(F.col(output)))
         return vectors.withMetadata(output, {"ml_attr": {"num_attrs": size}})
 

@@ -4,11 +4,13 @@ Joining every token occurrence to the table would shuffle the whole corpus, and
 of the commonest word to one task. Here documents stay whole, and the table comes to them.
 """
 
+import functools
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,51 +25,57 @@ MAX_BROADCAST_BYTES = 128 << 20
 Kernel = Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]]
 
 
-def map_with_dictionary(
-    documents: DataFrame,
-    dictionary: DataFrame,
-    entry_bytes: int,
-    kernel: Kernel,
-    schema: StructType,
-) -> DataFrame:
-    """Call ``kernel(documents, dictionary)`` on every non-empty partition of the documents.
+class Dictionary:
+    """A stored table with a unique ``word``, and ``entry_bytes`` of other columns in each row.
 
-    ``dictionary`` is a stored table with a unique ``word`` and ``entry_bytes`` of other columns. A
-    small one is broadcast. Of a larger one, each partition is sent the words that it uses; a word
-    then travels once per partition, however often it occurs.
+    A small one is broadcast, once. Of a larger one, each partition of the documents is sent the
+    words that it uses; a word then travels once per partition, however often it occurs.
     """
-    size = F.expr(f"coalesce(sum(octet_length(word) + {entry_bytes + 8}L), 0)")
-    if dictionary.agg(size).collect()[0][0] > MAX_BROADCAST_BYTES:
-        return _map_with_own_words(documents, dictionary, kernel, schema)
-    shared = documents.sparkSession.sparkContext.broadcast(dictionary.toArrow().combine_chunks())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if partition := [batch for batch in batches if batch.num_rows]:
-            yield from kernel(pa.Table.from_batches(partition), shared.value)
-
-    return documents.mapInArrow(run, schema)
-
-
-def _map_with_own_words(
-    documents: DataFrame, dictionary: DataFrame, kernel: Kernel, schema: StructType
-) -> DataFrame:
-    # The shards are written down, so that both readers agree on them even after a recomputation.
-    sharded = materialize(documents.withColumn("_shard", F.spark_partition_id()), "shards")
-    shards = 1 + (sharded.agg(F.max("_shard")).collect()[0][0] or 0)
-    words = sharded.select(F.col("_shard").alias("_for"), F.explode(TOKENS).alias("word"))
-    entries = words.distinct().join(dictionary.hint("merge"), "word")
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(shard: pa.Table, own_words: pa.Table) -> pa.Table:
-        batches = kernel(shard.drop_columns("_shard"), own_words.combine_chunks())
-        return pa.Table.from_batches([batch.cast(arrow_schema) for batch in batches], arrow_schema)
-
-    return (
-        sharded.repartitionById(shards, "_shard")
-        .groupBy("_shard")
-        .cogroup(entries.repartitionById(shards, "_for").groupBy("_for"))
-        .applyInArrow(run, schema)
-    )
+
+    def __init__(self, entries: DataFrame, entry_bytes: int = 0):
+        self._entries = entries
+        self._entry_bytes = entry_bytes
+
+    @functools.cached_property
+    def _broadcast(self) -> Broadcast | None:
+        size = F.expr(f"coalesce(sum(octet_length(word) + {self._entry_bytes + 8}L), 0)")
+        if self._entries.agg(size).collect()[0][0] > MAX_BROADCAST_BYTES:
+            return None
+        context = self._entries.sparkSession.sparkContext
+        return context.broadcast(self._entries.toArrow().combine_chunks())
+
+    def map_documents(self, documents: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
+        """Call ``kernel(documents, entries)`` on every non-empty partition of the documents."""
+        shared = self._broadcast
+        if shared is None:
+            return self._map_with_own_words(documents, kernel, schema)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if partition := [batch for batch in batches if batch.num_rows]:
+                yield from kernel(pa.Table.from_batches(partition), shared.value)
+
+        return documents.mapInArrow(run, schema)
+
+    def _map_with_own_words(
+        self, documents: DataFrame, kernel: Kernel, schema: StructType
+    ) -> DataFrame:
+        # The shards are written down, so that both readers agree on them even if recomputed.
+        sharded = materialize(documents.withColumn("_shard", F.spark_partition_id()), "shards")
+        shards = 1 + (sharded.agg(F.max("_shard")).collect()[0][0] or 0)
+        words = sharded.select(F.col("_shard").alias("_for"), F.explode(TOKENS).alias("word"))
+        entries = words.distinct().join(self._entries.hint("merge"), "word")
+        output = to_arrow_schema(schema)
+
+        def run(shard: pa.Table, own_words: pa.Table) -> pa.Table:
+            batches = kernel(shard.drop_columns("_shard"), own_words.combine_chunks())
+            return pa.Table.from_batches([batch.cast(output) for batch in batches], output)
+
+        return (
+            sharded.repartitionById(shards, "_shard")
+            .groupBy("_shard")
+            .cogroup(entries.repartitionById(shards, "_for").groupBy("_for"))
+            .applyInArrow(run, schema)
+        )
 
 
 def known_tokens(tokens: pa.Array, dictionary: pa.Table) -> tuple[np.ndarray, np.ndarray]:

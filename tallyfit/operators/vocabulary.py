@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfit.functions.splits import TEST, TRAIN
-from tallyfit.operators.dictionary import known_tokens, map_with_dictionary
+from tallyfit.operators.dictionary import Dictionary, known_tokens
 from tallyfit.operators.text import TOKENS, token_rows, with_term_counts
 from tallyfit.sources.tables import local_table, materialize
 
@@ -100,9 +100,9 @@ def vocabulary_coverage(tokenized: DataFrame, min_count: int) -> DataFrame:
             yield pa.record_batch(columns, ["split", "length", "known"])
 
     schema = StructType.fromDDL("split string, length int, known bigint")
-    documents = tokenized.select("split", TOKENS)
     return (
-        map_with_dictionary(documents, vocabulary.select("word"), 0, count_known, schema)
+        Dictionary(vocabulary.select("word"))
+        .map_documents(tokenized.select("split", TOKENS), count_known, schema)
         .groupBy("split")
         .agg(
             F.expr("count(*) AS comment_count"),

@@ -21,17 +21,20 @@ from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, Str
 from tallyfit.functions.columns import quoted
 from tallyfit.functions.vectors import is_usable_vector
 from tallyfit.operators.arrow_tasks import as_list_array, as_matrix
-from tallyfit.operators.dictionary import known_tokens, map_with_dictionary
+from tallyfit.operators.dictionary import Dictionary, known_tokens
 from tallyfit.operators.text import TOKENS, token_rows
 from tallyfit.session import task_slots
 from tallyfit.sources.tables import materialize
 
 # A smaller shard hardly moves its vectors from their start; a larger one strains a task's memory.
-MIN_SHARD_TOKENS = 125_000
+MIN_SHARD_TOKENS = 60_000
 MAX_SHARD_TOKENS = 10_000_000
 MAX_WORDS_PER_TASK = 100_000
 # Start components are uniform between minus and plus this.
-START_RANGE = 0.05
+START_RANGE = 0.005
+# A word's context vector starts as this multiple of its start vector. From zero, as is usual, a
+# shard would spend its first hundreds of thousands of tokens on getting the two to grow at all.
+CONTEXT_START_FACTOR = 60
 # Each context word is contrasted with this many noise words.
 NEGATIVES = 5
 # Consecutive tokens are trained as a run that shares its noise words, and several runs as one
@@ -81,7 +84,7 @@ def learn_word_vectors(tokenized: DataFrame, options: SkipGramOptions) -> DataFr
             _train_shard(vectors, corpus, owners, options)
             yield pa.record_batch([used, seen, as_list_array(vectors)], _LEARNED.names)
 
-    by_shard = map_with_dictionary(documents, vocabulary.select("word"), 0, train, _LEARNED)
+    by_shard = Dictionary(vocabulary.select("word")).map_documents(documents, train, _LEARNED)
     tasks = max(1, busy_shards, math.ceil(words / MAX_WORDS_PER_TASK))
     return by_shard.repartition(tasks, "word").mapInArrow(_average_by_word, _LEARNED)
 
@@ -112,7 +115,7 @@ def _train_shard(
 ) -> None:
     """One pass over ``corpus``, the rows of ``vectors`` in text order; ``owners`` are documents."""
     random, window = np.random.default_rng([options.seed % 2**32, len(corpus)]), options.window
-    contexts, start_centre = np.zeros_like(vectors), vectors.mean(axis=0)
+    contexts, start_centre = CONTEXT_START_FACTOR * vectors, vectors.mean(axis=0)
     noise_shares = np.cumsum(np.bincount(corpus) ** 0.75)
     noise_shares /= noise_shares[-1]
     run_starts = random.permutation(np.arange(0, len(corpus), RUN_LENGTH))
@@ -144,9 +147,11 @@ def _train_shard(
         _nudge(vectors, centres, error, right, rate)
         _nudge(contexts, targets, error.mT, left, rate)
 
-    # Noise words push all vectors the same way. That shared drift tells no word from another and
-    # would make every cosine nearly 1, so it is taken out (Mu and Viswanath, 2018).
-    vectors -= vectors.mean(axis=0) - start_centre
+    # Noise words push all vectors the same way. That direction says only how frequent a word is and
+    # would make every cosine nearly 1, so it is projected out (Mu and Viswanath, 2018).
+    drift = (vectors.mean(axis=0) - start_centre).astype(float)
+    if drift.any():
+        vectors -= np.outer(vectors @ drift / (drift @ drift), drift)
 
 
 def _nudge(
@@ -165,13 +170,18 @@ def _nudge(
     np.add.at(table.reshape(-1), cells.ravel(), ((damped * error) @ partners).ravel())
 
 
+def vector_dictionary(vectors: DataFrame, size: int) -> Dictionary:
+    """The rows of a stored ``word, embedding`` table whose embedding is ``size`` finite numbers."""
+    usable = vectors.where(is_usable_vector("embedding", size))
+    return Dictionary(usable.select("word", "embedding"), entry_bytes=4 * size)
+
+
 def embed_documents(
-    tokenized: DataFrame, vectors: DataFrame, size: int, keep: Sequence[str], output_col: str
+    tokenized: DataFrame, vectors: Dictionary, size: int, keep: Sequence[str], output_col: str
 ) -> DataFrame:
     """The ``keep`` columns, and the mean vector of each document's tokens as an array.
 
-    ``vectors`` is a stored table of ``word`` and ``embedding``. A token without an embedding of
-    ``size`` finite numbers counts as zeros, and a document without tokens is all zeros.
+    A token without a vector counts as zeros, and a document without tokens is all zeros.
     """
 
     def embed(documents: pa.Table, dictionary: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -191,5 +201,4 @@ def embed_documents(
     output = StructField(output_col, ArrayType(DoubleType()))
     schema = StructType([*(tokenized.schema[name] for name in keep), output])
     documents = tokenized.selectExpr(*map(quoted, dict.fromkeys([*keep, TOKENS])))
-    usable = vectors.where(is_usable_vector("embedding", size)).select("word", "embedding")
-    return map_with_dictionary(documents, usable, 4 * size, embed, schema)
+    return vectors.map_documents(documents, embed, schema)

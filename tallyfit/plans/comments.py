@@ -24,7 +24,7 @@ from tallyfit.operators.text import (
     with_term_counts,
 )
 from tallyfit.operators.vocabulary import estimate_vocabulary, hash_collisions, vocabulary_coverage
-from tallyfit.operators.word_vectors import SkipGramOptions, embed_documents
+from tallyfit.operators.word_vectors import SkipGramOptions, embed_documents, vector_dictionary
 from tallyfit.sources.comment_files import infer_column_types, read_comment_table, store_comments
 from tallyfit.sources.storage import scratch_folder
 from tallyfit.sources.tables import materialize, read_table
@@ -117,7 +117,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment as the mean of the supplied vectors of its tokens, one row per component."""
-    vectors = read_table(spark, data_dir, "word_vectors")
+    vectors = vector_dictionary(read_table(spark, data_dir, "word_vectors"), SkipGramOptions.size)
     tokenized = _tokenized(spark, data_dir)
     embedded = embed_documents(tokenized, vectors, SkipGramOptions.size, [ID], "mean")
     return embedded.selectExpr(ID, "posexplode(mean) AS (pos, component)")

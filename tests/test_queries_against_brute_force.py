@@ -43,6 +43,11 @@ def uploaded_comments(data_dir):
     return [{**row, **{name: ratings.get(row[name]) for name in COMMENT_LABELS}} for row in records]
 
 
+def trainable_labels(data_dir):
+    training = [row for row in table_rows(data_dir, "forum_comments") if not is_test(row["id"])]
+    return {label for label in COMMENT_LABELS if {0, 1} <= {row[label] for row in training}}
+
+
 def assert_held_out_metrics(metrics, rated, labels=COMMENT_LABELS, key="id", least_auc=0.65):
     assert sorted(row.label_name for row in metrics) == sorted(labels)
     for row in metrics:
@@ -229,7 +234,7 @@ def test_label_classifier_fit(spark, data_dir):
     frequencies = (counts > 0).sum(axis=0)
     features = counts * np.log((len(training) + 1) / (frequencies + 1))
     fitted = classifiers.label_classifier_fit(spark, data_dir).toPandas().sort_values("bucket")
-    assert set(fitted.label_name) == set(COMMENT_LABELS) - {"escalated"}
+    assert set(fitted.label_name) == trainable_labels(data_dir)
     for label, model in fitted.groupby("label_name"):
         rated = np.array([row[label] in (0, 1) for row in training])
         truths = np.array([row[label] == 1 for row in training])[rated]
@@ -248,7 +253,7 @@ def test_train_and_score_feed(spark, data_dir):
     texts = {("test", row["id"]): row["comment_text"] for row in held_out}
     texts |= {("feed", r["id"]): r["comment_text"] for r in table_rows(data_dir, "comment_feed")}
     scored = classifiers.train_and_score_feed(spark, data_dir).collect()
-    expected_keys = [(*key, label) for key in texts for label in COMMENT_LABELS[:-1]]
+    expected_keys = [(*key, label) for label in trainable_labels(data_dir) for key in texts]
     assert sorted(row[:3] for row in scored) == sorted(expected_keys)
     by_text = {}
     for row in scored:

@@ -9,7 +9,14 @@ from tallyfit.sources.tables import SCHEMAS, local_table, read_table
 from tallyfit.sources.versions import VersionedFolder
 from tallyfit.streaming import points, prices
 from tallyfit.streaming.replay import replay
-from tallyfit.streaming.runtime import checkpointed, current_table, output_path, read_inbox, start
+from tallyfit.streaming.runtime import (
+    checkpointed,
+    current_table,
+    drop_copies,
+    output_path,
+    read_inbox,
+    start,
+)
 from tests.comparing import assert_rows
 
 
@@ -61,6 +68,16 @@ def test_late_rows_and_copies_across_a_crash_count_once(spark, tmp_path):
     assert_rows(current_table(spark, hourly.folder), [(*early, 4, 25.0, 125.0), unchanged])
 
 
+def test_a_flood_of_copies_is_shed_before_the_shuffle(spark, tmp_path):
+    spark.range(0, 30_000, 1, 2).selectExpr("least(id, 9) AS key").write.parquet(f"{tmp_path}/in")
+    distinct = drop_copies(read_inbox(spark, f"{tmp_path}/in", "key bigint"), "key")
+    writer = checkpointed(distinct, str(tmp_path)).format("noop").trigger(availableNow=True)
+    (query := start(spark, writer)).awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsUpdated == 10
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_least_squares_is_current_after_every_batch(spark, tmp_path):
     fitting = Deployment(spark, tmp_path, "packed_points", points.track_least_squares, 1)
     fitting.deliver([point(1.0, None)])

@@ -96,6 +96,12 @@ def test_one_phrase_over_and_over_does_not_blow_up(spark):
     assert all(0 < np.linalg.norm(row.embedding) < 20 for row in learned.collect())
 
 
+@pytest.mark.parametrize("text", ["alone", "echo echo echo"])
+def test_a_single_word_gets_a_usable_vector(spark, text):
+    (learned,) = SkipGram().fit(tokenized(spark, [text] * 5)).vectors.collect()
+    assert 0 < np.linalg.norm(learned.embedding) < 1
+
+
 def test_a_vocabulary_too_large_to_broadcast_trains_the_same_vectors(topical, monkeypatch):
     monkeypatch.setattr(word_vectors, "MAX_SHARD_TOKENS", 45_000)
     broadcast = sorted(SkipGram(vectorSize=4).fit(topical).vectors.collect())
