@@ -81,10 +81,14 @@ def compare_featurizers(
 
 
 def load_label_models(spark: SparkSession, path: str) -> DataFrame:
-    """Saved classifiers as label models on raw term counts, for batch or stream scoring."""
+    """Saved classifiers as label models on raw term counts, for batch or stream scoring.
+
+    A table without ``idf`` is taken to hold label models already.
+    """
     weighted = "zip_with(coefficients, idf, (coefficient, weight) -> coefficient * weight)"
     saved = spark.read.schema(CLASSIFIERS_SCHEMA).parquet(path)
-    return saved.selectExpr("label_name", "intercept", f"{weighted} AS coefficients")
+    on_counts = f"coalesce({weighted}, coefficients) AS coefficients"
+    return saved.selectExpr("label_name", "intercept", on_counts)
 
 
 def train_and_score(

@@ -15,8 +15,8 @@ def label_columns(columns: Sequence[str], id_col: str = ID, text_col: str = TEXT
 
 
 def rating(label: str) -> Column:
-    """A numeric label as 0 or 1. Any other value means unrated or withheld, and becomes null."""
-    return F.expr(f"CASE {quoted(label)} WHEN 0 THEN 0 WHEN 1 THEN 1 END")
+    """A label as 0 or 1. Any other value means unrated or withheld, and becomes null."""
+    return F.expr(f"CASE try_cast({quoted(label)} AS DOUBLE) WHEN 0 THEN 0 WHEN 1 THEN 1 END")
 
 
 def ratings_by_label(labels: Sequence[str]) -> Column:

@@ -8,10 +8,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from tallyfit.functions.splits import split_by_key
+from tallyfit.jobs.classification import load_label_models
 from tallyfit.ml.multilabel import MultiLabelLogistic
 from tallyfit.ml.skip_gram import SkipGram, WordVectorModel
 from tallyfit.ml.text_classifiers import evaluate_featurizers, tfidf_featurizer, train_classifiers
 from tallyfit.operators import dictionary, word_vectors
+from tallyfit.operators.labels import label_columns, rating_rows
 from tallyfit.operators.splits import with_exact_split
 from tallyfit.operators.text import bucket_rows, tokenize, with_term_counts
 from tallyfit.sources.tables import SCHEMAS, local_table, read_table
@@ -141,6 +143,17 @@ def test_held_out_comments_never_influence_a_fit(comments):
     assert train_classifiers(comments, 64).collect() == train_classifiers(altered, 64).collect()
 
 
+def test_labels_may_have_any_simple_type(spark):
+    rows = spark.sql("SELECT 'a' AS id, true AS flag, '0' AS word, '?' AS junk, 0.5 AS half")
+    expected = [("flag", 1), ("word", 0), ("junk", None), ("half", None)]
+    assert_rows(rating_rows(rows, label_columns(rows.columns)), expected)
+
+
+def test_supplied_label_models_load_unchanged(spark, sample_dir):
+    loaded = load_label_models(spark, f"{sample_dir}/label_models.parquet")
+    assert loaded.collect() == read_table(spark, sample_dir, "label_models").collect()
+
+
 def test_labels_may_have_any_name(comments):
     names = ["features", "split", "a.b `c`"]
     renamed = comments.select("id", "comment_text", *(F.col("spam").alias(name) for name in names))
