@@ -1,11 +1,10 @@
-"""NumPy inside tasks: reading Arrow batches as matrices, mapping them, and summing over them.
-
-Every Python stage of the library reads all of its input before it writes any output. A worker that
-sends much while much is still queued for it can stall its socket for good.
-"""
+"""NumPy inside tasks: reading Arrow batches as matrices, mapping them, and summing over them."""
 
 import math
-from collections.abc import Callable, Iterator
+import threading
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +14,8 @@ from pyspark.sql.types import StructType
 # No task, and no collect, receives more partial sums than this many, or this many bytes of them.
 MAX_FAN_IN = 64
 MAX_FAN_IN_BYTES = 256 << 20
+# How long a worker may take to send one result before its socket is taken to have stalled.
+STALL_SECONDS = 2.0
 
 Accumulate = Callable[[np.ndarray, pa.RecordBatch], None]
 
@@ -37,13 +38,49 @@ def sparse_triples(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.
     return rows, indices.flatten().to_numpy(), values.flatten().to_numpy()
 
 
+def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut items into consecutive ranges of at most ``limit`` in size; a larger item goes alone."""
+    ends, start = np.cumsum(sizes, dtype=np.int64), 0
+    while start < len(sizes):
+        reach = ends[start] - sizes[start] + limit
+        stop = max(start + 1, int(np.searchsorted(ends, reach, side="right")))
+        yield slice(start, stop)
+        start = stop
+
+
+def streamed[In, Out](inputs: Iterator[In], convert: Callable[[In], Iterable[Out]]) -> Iterator[Out]:
+    """Yield the results of each input of a Python worker before going on to the next input.
+
+    Some kernels stop acknowledging what a worker sends while its receive buffer is full, and the
+    task then hangs. Reading lifts that, so a send that takes long has one more input read ahead.
+    """
+    ahead: deque[In] = deque()
+
+    def read_ahead_until(sent: threading.Event) -> None:
+        while not sent.wait(STALL_SECONDS * (1 + len(ahead))):
+            if (item := next(inputs, None)) is None:
+                return
+            ahead.append(item)
+
+    while (item := ahead.popleft() if ahead else next(inputs, None)) is not None:
+        for result in convert(item):
+            sent = threading.Event()
+            with ThreadPoolExecutor(1) as pool:
+                watch = pool.submit(read_ahead_until, sent)
+                try:
+                    yield result
+                finally:
+                    sent.set()
+            watch.result()
+
+
 def map_batches(
     rows: DataFrame, convert: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType
 ) -> DataFrame:
-    """Convert every non-empty batch. A task holds its results until its input has ended."""
+    """Convert every non-empty batch, holding one at a time."""
 
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from [convert(batch) for batch in batches if batch.num_rows]
+        return streamed(batches, lambda batch: [convert(batch)] if batch.num_rows else [])
 
     return rows.mapInArrow(convert_all, schema)
 
