@@ -43,3 +43,8 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, tolerance: flo
     result = duckdb_over(data_dir).execute(sql)
     assert frame.columns == [column[0] for column in result.description]
     assert_rows(frame, result.fetchall(), tolerance)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()

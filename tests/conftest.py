@@ -24,10 +24,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _tables(scale: str) -> str:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(folder) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_sample_dir() -> str:
+    """Ten times as many rows, for judging what is learned from them."""
+    return _tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
