@@ -7,6 +7,7 @@ stitched at that boundary, and the pieces between stitches are encoded independe
 """
 
 import base64
+import unicodedata
 from collections.abc import Callable
 from pathlib import Path
 
@@ -28,6 +29,8 @@ CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 256
 # The end of a chunk may cut this many of its last pre-tokens short.
 UNSURE_PRE_TOKENS = 3
+# A boundary depends on this many characters before it: an ending such as 'll, and one more.
+LONGEST_CONTEXT = 4
 # The matcher of tiktoken overflows its stack on a million blanks, so longer pieces bypass it.
 MAX_MATCHED_CHARS = 500_000
 
@@ -138,14 +141,14 @@ def _boundary_finder(pattern: str, chunk_chars: int, overlap_chars: int) -> Call
     def boundaries(chunk: str) -> dict[str, list[int]]:
         def can_stitch(end: int) -> bool:
             # A piece that ended in a blank would be split differently once it stands alone. And
-            # the two matchers may disagree about characters that Unicode has assigned only lately.
-            before, after = chunk[end - 1], chunk[end]
-            return before != " " and before.isprintable() and (after.isprintable() or after < " ")
+            # the two matchers may disagree around characters that Unicode has assigned only lately.
+            around = map(unicodedata.category, chunk[max(0, end - LONGEST_CONTEXT) : end + 1])
+            return not chunk[end - 1].isspace() and "Cn" not in around
 
         ends = [match.end() for match in splitter.finditer(chunk)][:-UNSURE_PRE_TOKENS]
         return {
-            "head": [end for end in ends if end <= overlap_chars and can_stitch(end)],
-            "tail": [end - chunk_chars for end in ends if end > chunk_chars],
+            "head": [end for end in ends if end <= overlap_chars],
+            "tail": [end - chunk_chars for end in ends if end > chunk_chars and can_stitch(end)],
         }
 
     offsets = pa.list_(pa.int32())
