@@ -41,14 +41,16 @@ IDENTITY_TERMS = (
     ("citizens", "foreigners", "immigrants", "locals", "refugees"),
     ("autistic", "blind", "deaf", "disabled", "elderly", "young"),
 )
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (3, 4, 5, 6, 7)
+SEVERAL = "+"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The logit of a text is the intercept plus the weights of the features that it has.
 
-    A feature is a lower-case word, or the first letters of a word followed by ``*``.
+    A feature is a lower-case word, a stem such as ``idio*``, or ``idio*+`` for two or more different
+    words with that stem.
     """
 
     intercept: float
@@ -116,8 +118,8 @@ class ToxicityTrainer:
     ) -> ToxicityModel:
         """Learn from the documents whose id has the label 0 or 1 in ``labels``.
 
-        Equal texts count once, with the mean of their labels. Without toxic examples the model has
-        no weights and flags nothing.
+        Equal texts count once, with the mean of their labels. If nothing tells the two kinds apart,
+        as when one is missing, the model has no weights and flags nothing.
         """
         rated = labels.select(column(id_col), column(label_col).cast("double")).toDF("id", "label")
         rated = rated.where("id IS NOT NULL AND label IN (0, 1)")
@@ -126,7 +128,8 @@ class ToxicityTrainer:
         joined = texts.join(broadcast_if_small(drawn), "id")
         examples = materialize(joined.groupBy("text").agg(F.avg("label").alias("label")), "examples")
 
-        features = self._select_features(examples)
+        if not len(features := self._select_features(examples)):
+            return ToxicityModel(intercept=-1.0, weights={})
         schema = "text_hash bigint, label double, variants array<binary>"
         encoded = map_slices(examples, lambda: self._encoder(features), schema).toArrow()
         encoded = encoded.sort_by("text_hash")
@@ -190,7 +193,7 @@ def swap_identities(
     terms = pa.array([term for kind in kinds for term in kind], words.vocabulary.type)
     sizes = np.array([len(kind) for kind in kinds for _ in kind], np.int64)
     places = np.array([place for kind in kinds for place in range(len(kind))], np.int64)
-    matches = pc.index_in(words.vocabulary, terms).fill_null(-1).to_numpy()[words.codes]
+    matches = _places(words.vocabulary, terms)[words.codes]
     mentions = np.flatnonzero(matches >= 0)
     term, turn = matches[mentions], turns[words.owners()[mentions]]
     for copy in range(times if len(mentions) else 0):
@@ -209,34 +212,48 @@ def _feature_columns(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.greater_equal(lengths, length), stems, None)
 
 
-def _distinct_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort((rows[codes >= 0] << 32) + codes[codes >= 0])
-    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _tally(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a row and a code that is not negative, and whether each recurs."""
+    pairs, counts = np.unique((rows[codes >= 0] << 32) + codes[codes >= 0], return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts > 1
+
+
+def _places(names: pa.Array, among: pa.Array) -> np.ndarray:
+    return pc.index_in(names, among.cast(names.type)).fill_null(-1).to_numpy()
 
 
 def _present(words: Words, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each text with the index of each of ``features`` that it has."""
-    owners, features = words.owners(), features.cast(words.vocabulary.type)
-    found = [
-        _distinct_pairs(owners, pc.index_in(names, features).fill_null(-1).to_numpy()[words.codes])
-        for names in _feature_columns(words.vocabulary)
-    ]
-    rows, indices = zip(*found)
-    return np.concatenate(rows), np.concatenate(indices)
+    bases = pc.utf8_rtrim(features, SEVERAL).unique()
+    matches = np.array([_places(names, bases) for names in _feature_columns(words.vocabulary)])
+    is_relevant = (matches >= 0).any(axis=0)[words.codes]
+    owners, codes, _ = _tally(words.owners()[is_relevant], words.codes[is_relevant])
+    rows, found, recurs = _tally(np.tile(owners, len(matches)), matches[:, codes].ravel())
+    once, several = _places(bases, features), _places(_marked_several(bases), features)
+    indices = np.concatenate((once[found], several[found[recurs]]))
+    return np.concatenate((rows, rows[recurs]))[indices >= 0], indices[indices >= 0]
+
+
+def _marked_several(stems: pa.Array) -> pa.Array:
+    return pc.binary_join_element_wise(stems.cast(pa.string()), SEVERAL, "")
 
 
 def _count_features(batch: pa.RecordBatch) -> dict:
     """For each feature of a slice: how many texts have it, and the sum of their labels."""
-    words, labels = plain_words(batch["text"]), batch["label"].to_numpy()
-    owners, codes = _distinct_pairs(words.owners(), words.codes)
-    names, bad, n = [], [], []
+    words, labels, parts = plain_words(batch["text"]), batch["label"].to_numpy(), []
+    owners, codes, _ = _tally(words.owners(), words.codes)
+
+    def count(names: pa.Array, rows: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
+        bad, n = np.bincount(found, labels[rows], len(names)), np.bincount(found, None, len(names))
+        columns = {"feature": names.cast(pa.string()), "bad": bad.astype(float), "n": n}
+        return pa.record_batch(columns).filter(n > 0)
+
     for encoded in map(pc.dictionary_encode, _feature_columns(words.vocabulary)):
-        rows, found = _distinct_pairs(owners, encoded.indices.fill_null(-1).to_numpy()[codes])
-        names.append(encoded.dictionary)
-        bad.append(np.bincount(found, labels[rows], len(encoded.dictionary)).astype(float))
-        n.append(np.bincount(found, minlength=len(encoded.dictionary)))
-    return {"feature": pa.concat_arrays(names), "bad": np.concatenate(bad), "n": np.concatenate(n)}
+        rows, found, recurs = _tally(owners, encoded.indices.fill_null(-1).to_numpy()[codes])
+        parts.append(count(encoded.dictionary, rows, found))
+        parts.append(count(_marked_several(encoded.dictionary), rows[recurs], found[recurs]))
+    counts = pa.concat_batches(parts)
+    return dict(zip(counts.column_names, counts.columns))
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
