@@ -118,7 +118,7 @@ class _Best:
     def __init__(self, queries: _Block, shard: _Block, k: int):
         self._queries, self._shard, self._k = queries, shard, k
         self._pairs = np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0)
-        self.worst = np.full(len(queries.ids), -2.0)
+        self.worst = np.full(len(queries.ids), -np.inf)
 
     def offer(self, asking: np.ndarray, rows: np.ndarray) -> None:
         queries, shard = self._queries, self._shard
