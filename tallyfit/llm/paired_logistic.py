@@ -1,12 +1,11 @@
 """The solver behind the toxicity classifier, for a bounded sample of rows of bits.
 
-It minimises the summed logistic loss, plus ``sparsity`` times the sum of the weights, plus
-``pairing_weight`` times half the squared difference in logit between each row and each of its
-counterfactuals. Weights are at least 0. Spark ML has no loss that ties rows together like this.
+Weights are at least 0. Spark ML has no loss that ties a row to its counterfactuals.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -16,17 +15,32 @@ TOLERANCE = 1e-3
 MAX_STEP = 2.0
 
 
+@dataclass(frozen=True)
+class Objective:
+    """The summed logistic loss, in which a row with the label 1 counts ``positive_weight`` times.
+
+    To it come ``sparsity`` times the sum of the weights, ``shrinkage`` times half the sum of their
+    squares, and ``pairing`` times half the squared difference in logit between each row and each of
+    its counterfactuals.
+    """
+
+    positive_weight: float = 3.0
+    sparsity: float = 0.3
+    shrinkage: float = 1.0
+    pairing: float = 3.0
+
+
 def fit_paired_logistic(
     variants: Sequence[bytes],
     variant_counts: np.ndarray,
     labels: np.ndarray,
     width: int,
-    sparsity: float,
-    pairing_weight: float,
+    objective: Objective,
 ) -> tuple[float, np.ndarray]:
     """The intercept and the weights, by coordinate descent in the order of the features.
 
     ``variants`` holds each row and then its counterfactuals, as ``width`` bits, the lowest first.
+    Both labels must occur.
     """
     shape = (len(variants), math.ceil(width / 8))
     packed = np.frombuffer(b"".join(variants), np.uint8).reshape(shape)
@@ -37,24 +51,24 @@ def fit_paired_logistic(
         np.asfortranarray(packed[chosen]) for chosen in (originals, sources[is_swapped], is_swapped)
     )
 
-    # Half an imagined toxic row among two keeps the intercept finite, and low if nothing is known.
-    intercept = math.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1.5))
+    costs = 1 + (objective.positive_weight - 1) * labels
+    intercept = math.log((costs @ labels) / (costs @ (1 - labels)))
     weights, logits, gaps = np.zeros(width), np.full(len(labels), intercept), np.zeros(len(after))
     for sweep in range(MAX_SWEEPS):
         is_full, largest = sweep % 10 == 0, 0.0
         for feature in range(width) if is_full else np.flatnonzero(weights):
             holders = np.flatnonzero(_bits(rows, feature))
             change = _bits(before, feature).astype(float) - _bits(after, feature)
-            slope, curvature = _derivatives(logits[holders], labels[holders])
-            slope += sparsity + pairing_weight * (gaps @ change)
-            curvature += pairing_weight * (change @ change)
+            slope, curvature = _derivatives(logits[holders], labels[holders], costs[holders])
+            slope += objective.sparsity + objective.shrinkage * weights[feature]
+            slope += objective.pairing * (gaps @ change)
+            curvature += objective.shrinkage + objective.pairing * (change @ change)
             step = max(_newton_step(slope, curvature), -weights[feature])
             weights[feature] += step
             logits[holders] += step
             gaps += step * change
             largest = max(largest, abs(step))
-        imagined = np.full(2, intercept), np.full(2, 0.25)
-        step = _newton_step(*np.add(_derivatives(logits, labels), _derivatives(*imagined)))
+        step = _newton_step(*_derivatives(logits, labels, costs))
         intercept += step
         logits += step
         if is_full and max(largest, abs(step)) < TOLERANCE:
@@ -66,9 +80,9 @@ def _bits(packed: np.ndarray, feature: int) -> np.ndarray:
     return packed[:, feature >> 3] & np.uint8(1 << (feature & 7)) != 0
 
 
-def _derivatives(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _derivatives(logits: np.ndarray, labels: np.ndarray, costs: np.ndarray) -> tuple[float, float]:
     scores = np.exp(-np.logaddexp(0, -logits))
-    return (scores - labels).sum(), scores @ (1 - scores)
+    return costs @ (scores - labels), costs @ (scores * (1 - scores))
 
 
 def _newton_step(slope: float, curvature: float) -> float:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyfit.llm.batches import arrow_function, map_slices
 from tallyfit.llm.expressions import column, whole_text
 from tallyfit.llm.joins import bounded_sample, broadcast_if_small
-from tallyfit.llm.paired_logistic import fit_paired_logistic
+from tallyfit.llm.paired_logistic import Objective, fit_paired_logistic
 from tallyfit.llm.words import Words, hash_strings, plain_words
 from tallyfit.sources.tables import materialize
 
@@ -43,6 +43,8 @@ IDENTITY_TERMS = (
 )
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 SEVERAL = "+"
+# A feature that has nothing to do with the label reaches this G statistic once in 2,000 times.
+MIN_G_STATISTIC = 12
 
 
 @dataclass(frozen=True)
@@ -103,9 +105,8 @@ class ToxicityTrainer:
 
     max_rows: int = 50_000
     max_features: int = 2048
-    sparsity: float = 0.5
-    pairing_weight: float = 1.0
     counterfactuals: int = 3
+    objective: Objective = Objective()
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
     def fit(
@@ -139,8 +140,7 @@ class ToxicityTrainer:
             variants.value_lengths().to_numpy(),
             encoded["label"].to_numpy(),
             len(features),
-            self.sparsity,
-            self.pairing_weight,
+            self.objective,
         )
         learned = zip(features.to_pylist(), weights.tolist())
         return ToxicityModel(intercept, {feature: weight for feature, weight in learned if weight})
@@ -154,8 +154,10 @@ class ToxicityTrainer:
         summed = counts.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
         bad, n = F.col("bad"), F.col("n")
         fit = _log_likelihood(bad, n) + _log_likelihood(toxic - bad, total - n)
-        leaning = summed.where((bad >= 2) & (bad / toxic >= 2 * (n - bad) / (total - toxic)))
-        best = leaning.orderBy(F.round(fit, 6).desc(), "feature").limit(self.max_features)
+        g = F.round(2 * (fit - _log_likelihood(F.lit(toxic), F.lit(total))), 6)
+        is_leaning = (bad >= 2) & (bad / toxic >= 2 * (n - bad) / (total - toxic))
+        telling = summed.where(is_leaning & (g >= MIN_G_STATISTIC))
+        best = telling.orderBy(g.desc(), "feature").limit(self.max_features)
         return pa.array([row.feature for row in best.collect()], pa.string())
 
     def _encoder(self, features: pa.Array):

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfit.llm.paired_logistic import Objective
 from tallyfit.llm.queries import toxicity_scores
 from tallyfit.llm.toxicity import ToxicityModel, ToxicityTrainer, swap_identities
 from tallyfit.llm.words import plain_words
@@ -58,10 +59,15 @@ def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, tmp_path):
 
 def test_pairing_clears_neutral_mentions_and_still_flags_insults(spark, biased):
     texts = ["Immigrants opened a bakery", "Locals opened a bakery", "Those locals are dimwits"]
-    mention, other, _ = scores_of(spark, ToxicityTrainer(pairing_weight=0).fit(*biased), texts)
+    unpaired = ToxicityTrainer(objective=Objective(pairing=0)).fit(*biased)
+    mention, other, _ = scores_of(spark, unpaired, texts)
     assert mention > 0.9 and other < 0.1
-    mention, other, insult = scores_of(spark, ToxicityTrainer().fit(*biased), texts)
+    unweighted = ToxicityTrainer(objective=Objective(positive_weight=1)).fit(*biased)
+    mention, other, insult = scores_of(spark, unweighted, texts)
     assert mention < 0.2 and mention - other < 0.05 and insult > 0.9
+    # By default toxic rows weigh more, which lifts the score of every harmless text alike.
+    mention, other, insult = scores_of(spark, ToxicityTrainer().fit(*biased), texts)
+    assert mention < 0.3 and mention - other < 0.05 and insult > 0.9
 
 
 def test_a_swap_keeps_the_kind_and_everything_else():
