@@ -14,8 +14,8 @@ from tallyfit.sources.versions import VersionedFolder
 def _tolerant(regressor: LinearRegressor, rows: DataFrame) -> LinearRegressor:
     """A copy that skips bad rows, with its width fixed so that fit and quarantine agree on it."""
     regressor.validate()
-    features = regressor.feature_count(rows)
-    return regressor.copy().setParams(handleInvalid="skip", numFeatures=features)
+    skipping = regressor.copy().setParams(handleInvalid="skip")
+    return skipping.setParams(numFeatures=skipping.feature_count(rows))
 
 
 def _unscored(rows: DataFrame, regressor: LinearRegressor) -> DataFrame:
@@ -93,6 +93,10 @@ def start_resumable_fit(
         raise ValueError(f"save_every must be positive, got {save_every}")
     if not regressor.descends:
         raise ValueError("only descent can be resumed")
+    if batching := regressor.batching:
+        # Each leg has a step limit of its own, from which the batches must not be worked out anew.
+        pinned = {"batchSize": batching.size, "maxBatches": batching.max_batches or None}
+        regressor = regressor.copy().setParams(**pinned)
     VersionedFolder(rows.sparkSession, state_folder).publish(regressor.save, save_every=save_every)
     return resume_fit(rows, state_folder, stop_after)
 

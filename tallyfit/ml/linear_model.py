@@ -18,10 +18,11 @@ from pyspark.ml.param.shared import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.functions.columns import quoted
 from tallyfit.functions.vectors import dot_sql, double_sql, usable_vector_sql
 from tallyfit.ml.persistence import SavedAsParams, param
 from tallyfit.operators.descent import StepRecord
-from tallyfit.operators.training_rows import as_double_array
+from tallyfit.operators.training_rows import as_double_array, with_defects, without_defects
 from tallyfit.sources.tables import local_table
 
 HISTORY_SCHEMA = (
@@ -56,8 +57,8 @@ class LinearParams(
     penaltyWeight = param("penaltyWeight", "penalty's weight beside the mean loss", _NUMBER)
     ridgeAlpha = param("ridgeAlpha", "exact solver's l2 weight beside the summed loss", _NUMBER)
     solver = param("solver", "'exact', 'batch', 'minibatch', or 'newton' for plain MAE", _TEXT)
-    batchSize = param("batchSize", "rows per mini-batch, at least", _WHOLE)
-    maxBatches = param("maxBatches", "mini-batches per pass, at most; None for any number", _WHOLE)
+    batchSize = param("batchSize", "rows per mini-batch; None for enough to visit all rows", _WHOLE)
+    maxBatches = param("maxBatches", "mini-batches per pass, at most; they grow to suit", _WHOLE)
     init = param("init", "start weights: 'zeros', 'uniform' or 'normal'", _TEXT)
     initialWeights = param("initialWeights", "start weights, intercept last; beats init", _NUMBERS)
     firstStep = param("firstStep", "steps already taken by the fit that this one resumes", _WHOLE)
@@ -80,7 +81,7 @@ class LinearParams(
             stepSize=0.01,
             maxIter=200,
             tol=1e-4,
-            batchSize=30,
+            batchSize=None,
             maxBatches=None,
             init="normal",
             initialWeights=None,
@@ -101,6 +102,11 @@ class LinearParams(
         """Whether the label travels as the last element of the feature vector."""
         return self.getOrDefault("labelCol") is None
 
+    @property
+    def skips_invalid(self) -> bool:
+        """Whether a bad row is passed over, not an error."""
+        return self.getOrDefault("handleInvalid") == "skip"
+
 
 class LinearModel(Model, LinearParams):
     """Predicts ``features · coefficients + intercept`` by a native SQL expression.
@@ -113,10 +119,11 @@ class LinearModel(Model, LinearParams):
     solverUsed = param("solverUsed", "the solver that found the weights", _TEXT)
     stepsDone = param("stepsDone", "descent steps behind the weights", _WHOLE)
     trainingRows = param("trainingRows", "usable rows in the training table", _WHOLE)
+    visitedRows = param("visitedRows", "usable rows that the weights were learned from", _WHOLE)
 
     def __init__(self, **settings):
         super().__init__()
-        self._setDefault(solverUsed=None, stepsDone=0, trainingRows=0)
+        self._setDefault(solverUsed=None, stepsDone=0, trainingRows=0, visitedRows=0)
         self.setParams(**settings)
         self.history: Sequence[StepRecord] = ()
 
@@ -154,6 +161,37 @@ class LinearModel(Model, LinearParams):
         """One row per descent step, measured before its update. A save does not keep these."""
         return local_table(spark, HISTORY_SCHEMA, self.history)
 
+    def errors(
+        self, dataset: DataFrame, keys: Sequence[str] = (), label_col: str | None = None
+    ) -> DataFrame:
+        """Per key: ``n`` labelled rows, and the model's ``mse`` and ``mae`` on them, in one pass.
+
+        The label is in ``label_col``, or else where it was in training. Under ``handleInvalid``
+        "skip", rows that a fit could not use are left out; otherwise they are an error.
+        """
+        width, label_col = len(self.coefficients), label_col or self.getOrDefault("labelCol")
+        judged = with_defects(dataset, self.getInputCol(), width, label_col)
+        label = "_label" if label_col else f"_vector[{width}]"
+        residual = F.expr(f"{self._value_sql('_vector')} - {label}")
+        return (
+            without_defects(judged, skip=self.skips_invalid)
+            .withColumn("_residual", residual)
+            .groupBy(*map(quoted, keys))
+            .agg(
+                F.expr("count(*) AS n"),
+                F.expr("avg(_residual * _residual) AS mse"),
+                F.expr("avg(abs(_residual)) AS mae"),
+            )
+        )
+
+    def mse(self, dataset: DataFrame, label_col: str | None = None) -> float | None:
+        """The mean squared error on a labelled table; None if it has no usable row."""
+        return self.errors(dataset, label_col=label_col).first().mse
+
+    def mae(self, dataset: DataFrame, label_col: str | None = None) -> float | None:
+        """The mean absolute error on a labelled table; None if it has no usable row."""
+        return self.errors(dataset, label_col=label_col).first().mae
+
     def register(self, spark: SparkSession, name: str) -> None:
         """Make ``name(array<double>)`` callable in the session's SQL, replacing an earlier one.
 
@@ -166,11 +204,12 @@ class LinearModel(Model, LinearParams):
             f" RETURNS DOUBLE RETURN {self._prediction_sql('vector')}"
         )
 
-    def _prediction_sql(self, vector: str) -> str:
-        width = len(self.coefficients)
+    def _value_sql(self, vector: str) -> str:
         value = dot_sql(vector, self.coefficients)
-        if self.getFitIntercept():
-            value += f" + {double_sql(self.intercept)}"
+        return f"{value} + {double_sql(self.intercept)}" if self.getFitIntercept() else value
+
+    def _prediction_sql(self, vector: str) -> str:
+        width, value = len(self.coefficients), self._value_sql(vector)
         features = f"slice({vector}, 1, {width})" if self.is_packed else vector
         otherwise = {
             "skip": "NULL",

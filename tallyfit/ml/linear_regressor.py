@@ -6,24 +6,23 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import IntegralType
 
 from tallyfit.functions.columns import quoted
 from tallyfit.ml.linear_model import LinearModel, LinearParams
 from tallyfit.operators.batches import Batching
-from tallyfit.operators.cross_products import cross_products
 from tallyfit.operators.descent import Descent, descend
 from tallyfit.operators.least_deviations import fit_least_deviations
+from tallyfit.operators.least_squares import factor_rows
 from tallyfit.operators.losses import LOSSES, PENALTIES
 from tallyfit.operators.training_rows import (
     NoTrainingRows,
-    as_double_array,
     column_type,
-    defect_of,
     unpack_label,
     vector_width,
     with_bias,
+    with_defects,
+    without_defects,
 )
 
 CHOICES = {
@@ -64,7 +63,7 @@ class LinearRegressor(Estimator, LinearParams):
 
     @classmethod
     def mini_batch(cls, **settings) -> "LinearRegressor":
-        """300 steps of size 0.001 on batches of 30 ``row_id, features, label``; no intercept."""
+        """300 steps of size 0.001 over all of ``row_id, features, label``; no intercept."""
         defaults = {
             "labelCol": "label",
             "orderCol": "row_id",
@@ -104,13 +103,19 @@ class LinearRegressor(Estimator, LinearParams):
         """Whether the fit takes fixed steps from start weights."""
         return self.effective_solver in ("batch", "minibatch")
 
+    @property
+    def batching(self) -> Batching | None:
+        """How rows are cut into batches. Unless a size is set, the steps take in every row."""
+        if self.effective_solver != "minibatch":
+            return None
+        size, most = self.getOrDefault("batchSize"), self.getOrDefault("maxBatches")
+        return Batching(size, most) if size else Batching(max_batches=most or self.getMaxIter())
+
     def feature_count(self, dataset: DataFrame) -> int:
-        """``numFeatures``, or else the count that the input column's first vector suggests."""
+        """``numFeatures``, or else the count that most vectors of the input column suggest."""
         if declared := self.getOrDefault("numFeatures"):
             return declared
-        width = vector_width(dataset, self.getInputCol(), self.getOrDefault("orderCol"))
-        if width == 0:
-            raise ValueError("the first vector is empty; set numFeatures")
+        width = vector_width(dataset, self.getInputCol(), are_alike=not self.skips_invalid)
         return width - self.is_packed
 
     def unusable_rows(self, dataset: DataFrame) -> DataFrame:
@@ -120,16 +125,7 @@ class LinearRegressor(Estimator, LinearParams):
         return unusable.drop("_vector", "_label")
 
     def _judge(self, dataset: DataFrame, features: int) -> DataFrame:
-        columns = {"_vector": as_double_array(dataset, self.getInputCol())}
-        if self.is_packed:
-            defect = defect_of("_vector", features + 1)
-        else:
-            label = self.getOrDefault("labelCol")
-            if not isinstance(column_type(dataset, label), NumericType):
-                raise TypeError(f"label column {label!r} must be numeric")
-            columns["_label"] = F.col(quoted(label)).cast("double")
-            defect = defect_of("_vector", features, "_label")
-        return dataset.withColumns(columns).withColumn("_defect", defect)
+        return with_defects(dataset, self.getInputCol(), features, self.getOrDefault("labelCol"))
 
     def training_rows(self, dataset: DataFrame, features: int) -> DataFrame:
         """The dataset as the solvers take it; an intercept becomes a last, constant feature."""
@@ -138,10 +134,8 @@ class LinearRegressor(Estimator, LinearParams):
             if not isinstance(column_type(dataset, order), IntegralType):
                 raise TypeError(f"order column {order!r} must hold integers")
             columns.append(f"bigint({quoted(order)}) AS key")
-        is_usable = "_defect IS NULL"
-        if self.getOrDefault("handleInvalid") == "error":
-            is_usable = f"if({is_usable}, true, raise_error('cannot fit a row: ' || _defect))"
-        rows = self._judge(dataset, features).where(is_usable).selectExpr(*columns)
+        usable = without_defects(self._judge(dataset, features), skip=self.skips_invalid)
+        rows = usable.selectExpr(*columns)
         rows = unpack_label(rows, features) if self.is_packed else rows
         return with_bias(rows) if self.getFitIntercept() else rows
 
@@ -167,8 +161,7 @@ class LinearRegressor(Estimator, LinearParams):
     def descent(self, width: int) -> Descent:
         """A descent with these settings over ``width`` weights, ready for its first step."""
         setting = self.getOrDefault
-        in_batches = self.effective_solver == "minibatch"
-        if in_batches and not setting("orderCol"):
+        if self.batching and not setting("orderCol"):
             raise ValueError("mini-batches need an orderCol")
         return Descent(
             weights=self._start_weights(width),
@@ -177,8 +170,8 @@ class LinearRegressor(Estimator, LinearParams):
             loss=setting("loss"),
             penalty=setting("penalty"),
             penalty_weights=setting("penaltyWeight") * self._penalised(width),
-            batching=Batching(setting("batchSize"), setting("maxBatches")) if in_batches else None,
-            tolerance=0.0 if in_batches else self.getTol(),
+            batching=self.batching,
+            tolerance=0.0 if self.batching else self.getTol(),
             step=setting("firstStep"),
         )
 
@@ -189,6 +182,7 @@ class LinearRegressor(Estimator, LinearParams):
             solverUsed=self.effective_solver,
             stepsDone=steps,
             trainingRows=rows,
+            visitedRows=self.batching.rows_visited(rows, steps) if self.batching else rows,
         )
         return self._copyValues(fitted)
 
@@ -217,7 +211,7 @@ def fit_together(
 
     outcomes: dict[int, LinearModel | DivergedFit] = {}
     if exact := [i for i, r in enumerate(regressors) if r.effective_solver == "exact"]:
-        totals = cross_products(rows, width)
+        totals = factor_rows(rows, width)
         if totals.n == 0:
             raise NoTrainingRows()
         for i in exact:

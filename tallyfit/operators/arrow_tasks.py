@@ -1,6 +1,7 @@
 """NumPy inside tasks: reading Arrow batches as matrices, mapping them, and summing over them."""
 
 import math
+import operator
 import threading
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
@@ -8,7 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # No task, and no collect, receives more partial sums than this many, or this many bytes of them.
@@ -38,6 +39,23 @@ def sparse_triples(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.
     return rows, indices.flatten().to_numpy(), values.flatten().to_numpy()
 
 
+def once_per_worker[Data, Built](
+    spark: SparkSession, data: Data, build: Callable[[Data], Built]
+) -> Callable[[], Built]:
+    """Broadcast ``data``, whose size the caller has checked. Tasks call the result for ``build(data)``.
+
+    A Python worker keeps a broadcast between tasks, and with it what the first of them built.
+    """
+    shared = spark.sparkContext.broadcast({"data": data})
+
+    def built() -> Built:
+        if "built" not in (holder := shared.value):
+            holder["built"] = build(holder["data"])
+        return holder["built"]
+
+    return built
+
+
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut items into consecutive ranges of at most ``limit`` in size; a larger item goes alone."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0
@@ -90,22 +108,29 @@ def sum_arrays(
     shape: tuple[int, ...],
     accumulate: Accumulate,
     partitions: int | None = None,
+    merge: Callable[[np.ndarray, np.ndarray], object] = operator.iadd,
 ) -> np.ndarray:
     """Run ``accumulate(total, batch)`` over all rows and return the sum of every task's total.
 
-    Totals are added up in a tree of shuffles, so the load on any one process depends on ``shape``
-    alone. Callers that come back to the same rows may pass their number of ``partitions``.
+    ``merge(total, other)`` adds in place. Totals are merged in a tree of shuffles, so the load on
+    any one process depends on ``shape`` alone. Callers that come back to the same rows may pass
+    their number of ``partitions``.
     """
+
+    def merge_partials(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        for partial in batch.column("total"):
+            merge(total, np.frombuffer(partial.as_buffer()).reshape(shape))
+
     partials = rows.mapInArrow(_totalling(shape, accumulate), "total binary")
     partitions = partials.rdd.getNumPartitions() if partitions is None else partitions
     fan_in = max(2, min(MAX_FAN_IN, MAX_FAN_IN_BYTES // (8 * math.prod(shape))))
     while partitions > fan_in:
         partitions = math.ceil(partitions / fan_in)
-        merge = _totalling(shape, _add_partials)
-        partials = partials.repartition(partitions).mapInArrow(merge, "total binary")
+        merged = _totalling(shape, merge_partials)
+        partials = partials.repartition(partitions).mapInArrow(merged, "total binary")
     total = np.zeros(shape)
     for batch in partials.toArrow().to_batches():
-        _add_partials(total, batch)
+        merge_partials(total, batch)
     return total
 
 
@@ -120,8 +145,3 @@ def _totalling(shape: tuple[int, ...], accumulate: Accumulate):
             yield pa.record_batch([pa.array([total.tobytes()])], ["total"])
 
     return total_of
-
-
-def _add_partials(total: np.ndarray, batch: pa.RecordBatch) -> None:
-    for partial in batch.column("total"):
-        total += np.frombuffer(partial.as_buffer()).reshape(total.shape)

@@ -27,6 +27,10 @@ class Batching:
         """The number of batches in one pass over the table."""
         return -(-rows // self.rows_per_batch(rows))
 
+    def rows_visited(self, rows: int, steps: int) -> int:
+        """How many different rows the first ``steps`` steps take in."""
+        return min(rows, steps * self.rows_per_batch(rows))
+
     def ranks(self, batch_no: int, rows: int) -> tuple[int, int]:
         """The rank of a batch's first row, and the rank after its last."""
         size = self.rows_per_batch(rows)

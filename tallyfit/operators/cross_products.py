@@ -1,7 +1,7 @@
 """Cross-product sums: all that a squared-error model needs to know of its training rows.
 
-One pass reduces any number of rows to a square matrix of the features' width. Exact least squares,
-ridge at any strength, and the squared error and its gradient at any weights follow from it.
+One pass reduces any number of rows to a square matrix of the features' width. The squared error and
+its gradient at any weights follow from it. For exact solutions, see ``least_squares``.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,9 +18,6 @@ from tallyfit.operators.arrow_tasks import as_matrix, sparse_triples, sum_arrays
 MAX_SQL_WIDTH = 8
 # The most memory that the matrices of one pass may take in a task; one matrix of width 5,700.
 MAX_MATRIX_BYTES = 256 << 20
-# The relative error of a floating-point sum grows with its terms, up to about a task's rows.
-ERROR_PER_TERM = 5e-17
-FEWEST_TERMS, MOST_TERMS = 2_000, 1_000_000
 # Sparse rows are made dense this many cells at a time.
 DENSE_BLOCK_CELLS = 1 << 21
 
@@ -44,30 +41,15 @@ class CrossProducts:
         """The gradient of :meth:`squared_error`."""
         return 2.0 * (self.totals[:-1] @ np.append(weights, -1.0))
 
-    def solve(self, ridge: float | np.ndarray = 0.0) -> np.ndarray:
-        """The shortest weights that minimise the squared error plus ``sum(ridge * weights**2)``."""
-        basis, null_space = self.whitening(ridge)
-        weights = basis @ (basis.T @ self.totals[:-1, -1])
-        free, _ = np.linalg.qr(null_space)
-        return weights - free @ (free.T @ weights)
+    def solve_ridge(self, ridge: float) -> np.ndarray:
+        """The weights that minimise the squared error plus ``ridge`` times their squared length.
 
-    def whitening(self, ridge: float | np.ndarray = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """A basis ``B`` with ``B.T @ G @ B = I`` for the features' sums ``G``, and its null space.
-
-        A direction is null if the error of the sums could account for it. That is judged after
-        scaling, so a feature is never dropped just for having small units.
+        This is for features such as counts, whose products add up without rounding.
         """
-        if not np.isfinite(self.totals[:-1]).all():
-            raise OverflowError("the products of the features overflow; scale the features down")
-        gram = self.totals[:-1, :-1].copy()
-        gram[np.diag_indices_from(gram)] += ridge
-        lengths = np.sqrt(np.diag(gram))
-        lengths[lengths == 0] = 1.0
-        strengths, directions = np.linalg.eigh(gram / np.outer(lengths, lengths))
-        directions /= lengths[:, None]
-        error = ERROR_PER_TERM * min(max(self.n, FEWEST_TERMS), MOST_TERMS)
-        solid = strengths > error * strengths[-1]
-        return directions[:, solid] / np.sqrt(strengths[solid]), directions[:, ~solid]
+        if not ridge > 0:
+            raise ValueError(f"ridge strength must be positive, got {ridge}")
+        gram = self.totals[:-1, :-1]
+        return np.linalg.solve(gram + ridge * np.eye(len(gram)), self.totals[:-1, -1])
 
 
 def matrices_fit(width: int, matrices: int = 1) -> bool:
@@ -75,7 +57,8 @@ def matrices_fit(width: int, matrices: int = 1) -> bool:
     return 8 * matrices * (width + 1) ** 2 <= MAX_MATRIX_BYTES
 
 
-def _check_size(width: int, matrices: int = 1) -> None:
+def check_matrix_size(width: int, matrices: int = 1) -> None:
+    """Raise unless :func:`matrices_fit`."""
     if not matrices_fit(width, matrices):
         raise ValueError(f"{width} features are too many for cross products; fit by descent")
 
@@ -124,7 +107,7 @@ def segment_cross_products(
     rows: DataFrame, width: int, edges: Sequence[int]
 ) -> list[CrossProducts]:
     """The cross products of each range of ``key`` between rising ``edges``; no row is shuffled."""
-    _check_size(width, len(edges) + 1)
+    check_matrix_size(width, len(edges) + 1)
 
     def accumulate(total: np.ndarray, batch: pa.RecordBatch) -> None:
         extended, starts = by_segment(batch, edges)
@@ -138,7 +121,7 @@ def segment_cross_products(
 
 def sparse_cross_products(rows: DataFrame, width: int) -> CrossProducts:
     """The cross products of rows whose ``features`` are sparse ML vectors; they travel sparse."""
-    _check_size(width)
+    check_matrix_size(width)
 
     def accumulate(total: np.ndarray, batch: pa.RecordBatch) -> None:
         for extended in _dense_blocks(batch, width):

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tallyfit.operators.arrow_tasks import as_matrix, sum_arrays
 from tallyfit.operators.caching import cached
-from tallyfit.operators.cross_products import cross_products
+from tallyfit.operators.least_squares import factor_rows
 from tallyfit.operators.training_rows import NoTrainingRows
 
 # Each pass tries these blends of Newton's curvature (0) and that of reweighted least squares (1).
@@ -70,10 +70,10 @@ def fit_least_deviations(
 ) -> DeviationsFit:
     """Weights whose mean absolute error is provably within the two gaps of the least possible."""
     with cached(rows.selectExpr("features", "label")) as training:
-        totals = cross_products(training, width)
+        totals = factor_rows(training, width)
         if totals.n == 0:
             raise NoTrainingRows()
-        basis, _ = totals.whitening()
+        basis = totals.whitening()
         candidates = [totals.solve()]
         typical_error = np.sqrt(totals.squared_error(candidates[0]) / totals.n)
         smoothing = max(0.04 * typical_error, absolute_gap)

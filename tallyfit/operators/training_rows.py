@@ -38,24 +38,25 @@ def as_double_array(rows: DataFrame, name: str) -> Column:
     raise TypeError(f"column {name!r} is {kind.simpleString()}, not a vector or numeric array")
 
 
-def vector_width(rows: DataFrame, name: str, order_col: str | None = None) -> int:
-    """The width of a vector column: from its ML metadata, else from its first non-null vector.
+def vector_width(rows: DataFrame, name: str, *, are_alike: bool) -> int:
+    """The width of a vector column: from its ML metadata, else the commonest that is not zero.
 
-    "First" is by ``order_col`` where there is one, and as stored otherwise.
+    If vectors of different widths are an error anyway, pass ``are_alike`` and one of them is read.
     """
-    width = F.array_size(as_double_array(rows, name))
+    width = F.array_size(as_double_array(rows, name)).alias("width")
     declared = rows.schema[name].metadata.get("ml_attr", {}).get("num_attrs")
     if declared is not None:
         return declared
-    present = rows.where(width.isNotNull())
-    first = present.select(F.min_by(width, quoted(order_col)) if order_col else width).first()
-    if first is None or first[0] is None:
+    widths = rows.select(width).where("width > 0")
+    if not are_alike:
+        widths = widths.groupBy("width").count().orderBy(F.desc("count"), F.desc("width"))
+    if (chosen := widths.first()) is None:
         raise NoTrainingRows(f"column {name!r} holds no vector")
-    return first[0]
+    return chosen.width
 
 
 def width_report(rows: DataFrame, name: str, order_col: str) -> DataFrame:
-    """Per vector ``width`` (-1 for null): its rows, spoiled rows, and whether a fit infers it."""
+    """Per vector ``width`` (-1 for null): its rows, spoiled rows, and if it comes first."""
     vectors = rows.select(F.col(order_col).alias("key"), as_double_array(rows, name).alias("v"))
     widths = vectors.groupBy(F.expr("coalesce(array_size(v), -1) AS width")).agg(
         F.expr("count(*) AS row_count"),
@@ -72,19 +73,31 @@ def usable_rows(rows: DataFrame, width: int) -> DataFrame:
     return rows.where(f"{usable_vector_sql('features', width)} AND abs(label) < double('Infinity')")
 
 
-def defect_of(vector: str, width: int, label: str | None = None) -> Column:
-    """Why a row cannot be fitted, or null if it can."""
-    vector = quoted(vector)
+def with_defects(rows: DataFrame, vector_col: str, features: int, label_col: str | None) -> DataFrame:
+    """Add ``_vector``, ``_label`` and ``_defect``: why a row cannot be fitted, or null if it can.
+
+    Without a ``label_col`` there is no ``_label``, and the vector must have one element more.
+    """
+    columns = {"_vector": as_double_array(rows, vector_col)}
     checks = {
-        "missing_vector": f"{vector} IS NULL",
-        "wrong_width": f"array_size({vector}) <> {width}",
-        "non_finite_element": f"NOT ({all_finite_sql(vector)})",
+        "missing_vector": "_vector IS NULL",
+        "wrong_width": f"array_size(_vector) <> {features + (label_col is None)}",
+        "non_finite_element": f"NOT ({all_finite_sql('_vector')})",
     }
-    if label:
-        checks["missing_label"] = f"{quoted(label)} IS NULL"
-        checks["non_finite_label"] = f"NOT abs({quoted(label)}) < double('Infinity')"
+    if label_col is not None:
+        if not isinstance(column_type(rows, label_col), NumericType):
+            raise TypeError(f"label column {label_col!r} must be numeric")
+        columns["_label"] = F.col(quoted(label_col)).cast("double")
+        checks["missing_label"] = "_label IS NULL"
+        checks["non_finite_label"] = "NOT abs(_label) < double('Infinity')"
     cases = " ".join(f"WHEN {test} THEN '{defect}'" for defect, test in checks.items())
-    return F.expr(f"CASE {cases} END")
+    return rows.withColumns(columns).withColumn("_defect", F.expr(f"CASE {cases} END"))
+
+
+def without_defects(judged: DataFrame, *, skip: bool) -> DataFrame:
+    """The sound rows of :func:`with_defects`. Unless told to ``skip`` the others, the job fails."""
+    otherwise = "false" if skip else "raise_error('cannot fit a row: ' || _defect)"
+    return judged.where(f"if(_defect IS NULL, true, {otherwise})")
 
 
 def unpack_label(rows: DataFrame, width: int) -> DataFrame:

@@ -22,6 +22,7 @@ from tallyfit.operators.batches import Batching, assign_batches
 from tallyfit.operators.cross_products import cross_products
 from tallyfit.operators.descent import Descent, descend_on_totals
 from tallyfit.operators.least_deviations import fit_least_deviations
+from tallyfit.operators.least_squares import factor_rows
 from tallyfit.operators.moments import element_summaries, summarize
 from tallyfit.operators.scaling import standardized_cross_products
 from tallyfit.operators.training_rows import NoTrainingRows, usable_rows, width_report
@@ -61,7 +62,7 @@ def _regressor(**settings) -> LinearRegressor:
 
 
 def vector_width_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vector widths in both training tables, their spoiled rows, and the one a fit infers."""
+    """The vector widths in both training tables, their spoiled rows, and that of the first."""
     design, packed = (
         width_report(read_table(spark, data_dir, table), "features", key).select(
             F.lit(table).alias("table_name"), "*"
@@ -192,8 +193,8 @@ def scaled_descent_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_holdout_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and held-out errors at five ridge strengths: one pass to fit all, one to judge."""
     rows = _usable_rows(spark, data_dir).withColumn("split", split_by_key("row_id"))
-    sums = cross_products(rows.where(F.col("split") == TRAIN), WIDTH)
-    fitted = [(strength, sums.solve(strength)) for strength in RIDGE_STRENGTHS if sums.n]
+    factor = factor_rows(rows.where(F.col("split") == TRAIN), WIDTH)
+    fitted = [(strength, factor.solve(strength)) for strength in RIDGE_STRENGTHS if factor.n]
     models = local_table(spark, "model_id bigint, weights array<double>", fitted)
     errors = linear_evaluation.mean_errors(rows, models, WIDTH, ["split"])
     return errors.selectExpr("int(model_id) AS alph", "split", "n", "mse", "mae")

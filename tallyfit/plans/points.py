@@ -9,6 +9,7 @@ import math
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyfit.functions.splits import TRAIN, split_by_key
 from tallyfit.jobs.regression import fit_save_and_score
 from tallyfit.ml.linear_regressor import LinearRegressor
 from tallyfit.operators.descent import Descent, descend
@@ -58,6 +59,16 @@ def full_batch_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted_weights(_regressor(), _points(spark, data_dir))
 
 
+def fitted_model_errors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors on training and held-out points, as a model fitted at rate 0.1 reports them."""
+    points = _points(spark, data_dir).withColumn("split", split_by_key("point_id"))
+    try:
+        model = _regressor(stepSize=0.1).fit(points.where(points["split"] == TRAIN))
+    except NoTrainingRows:
+        return local_table(spark, "split string, n bigint, mse double, mae double")
+    return model.errors(points, ["split"])
+
+
 def learning_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error after each of 200 full-batch steps at three rates, all from a single pass."""
     schema = "rate double, steps_done int, mse double"
