@@ -50,36 +50,49 @@ _Evaluate = Callable[[Sequence[_Probe]], list[BatchSums]]
 def descend_by_passes(
     rows: DataFrame, width: int, segments: Segments, descents: Sequence[Descent]
 ) -> None:
-    """Run the descents to their ends; each pass over the rows serves all that are unfinished."""
-    span = segments.visited(descents)
-    visited = segment_columns(segments.restrict(rows, span), segments.edges)
-    if _single_steps_are_cheaper(segments, descents, width, task_slots(rows.sparkSession)):
-        source, reach = _from_batch_folders, 1
-    else:
-        source, reach = _from_cache, max(1, min(MAX_LOOKAHEAD_STEPS, MAX_GUESSED_WEIGHTS // width))
-    # Under squared loss any error in a guess changes the gradient, so guesses do not settle.
-    active = [_Lookahead(d, segments, reach if d.loss == "MAE" else 1) for d in descents]
+    """Run the descents to their ends. Each takes its own route, and those on one share its passes.
+
+    Guessing reads every row in each pass. A descent that does not guess, or gives it up, reads just
+    its batch in each step.
+    """
+    slots = task_slots(rows.sparkSession)
+    reach = max(1, min(MAX_LOOKAHEAD_STEPS, MAX_GUESSED_WEIGHTS // width))
+    guessing = [descent for descent in descents if _guessing_pays(segments, descent, width, slots)]
+    _take_steps(_from_cache, rows, segments, guessing, reach)
+    batched = [d for d in descents if not d.finished and _batch_rows(segments, d) < segments.rows]
+    _take_steps(_from_batch_folders, rows, segments, batched, 1)
+    _take_steps(_from_cache, rows, segments, [d for d in descents if not d.finished], 1)
+
+
+def _take_steps(
+    source: Callable, rows: DataFrame, segments: Segments, descents: Sequence[Descent], reach: int
+) -> None:
+    if not descents:
+        return
+    visited = segment_columns(segments.restrict(rows, segments.visited(descents)), segments.edges)
+    active = [_Lookahead(descent, segments, reach) for descent in descents]
     with source(visited, segments) as evaluate:
         while active:
             asked = [fit.probes() for fit in active]
             answers = iter(evaluate(list(itertools.chain.from_iterable(asked))))
             for fit, probes in zip(active, asked):
                 fit.settle(list(itertools.islice(answers, len(probes))))
-            active = [fit for fit in active if not fit.descent.finished]
+            active = [fit for fit in active if not (fit.descent.finished or fit.has_given_up)]
+
 
+def _batch_rows(segments: Segments, descent: Descent) -> int:
+    return segments.rows_in(segments.span(descent, descent.step))
 
-def _single_steps_are_cheaper(
-    segments: Segments, descents: Sequence[Descent], width: int, slots: int
-) -> bool:
-    """Whether batches are large, and reading one per step reads less than guessing would."""
 
-    def holds_for(descent: Descent) -> bool:
-        batch_rows = segments.rows_in(segments.span(descent, descent.step))
-        passes = batch_rows * (descent.max_steps - descent.step) / segments.rows
-        is_large = batch_rows * width > LARGE_BATCH_CELLS_PER_SLOT * slots
-        return is_large and (passes < TYPICAL_PASSES or descent.loss != "MAE")
+def _guessing_pays(segments: Segments, descent: Descent, width: int, slots: int) -> bool:
+    """Whether batches are small, or reading one per step would read more than guessing does.
 
-    return bool(segments.edges) and all(map(holds_for, descents))
+    Under squared loss any error in a guess changes the gradient, so guesses never settle.
+    """
+    batch_rows = _batch_rows(segments, descent)
+    passes = batch_rows * (descent.max_steps - descent.step) / segments.rows
+    is_small = batch_rows * width <= LARGE_BATCH_CELLS_PER_SLOT * slots
+    return descent.loss == "MAE" and (is_small or passes >= TYPICAL_PASSES)
 
 
 class _Lookahead:
@@ -93,6 +106,12 @@ class _Lookahead:
         self._first_step = descent.step
         self._passes = 0
 
+    @property
+    def has_given_up(self) -> bool:
+        """Whether guessing has settled too few steps to be worth reading all rows for."""
+        is_slow = self.descent.step - self._first_step < 2 * self._passes
+        return self._reach > 1 and self._passes >= PATIENCE and is_slow
+
     def probes(self) -> list[_Probe]:
         """What to evaluate in the next pass. Steps that come into reach repeat the last guess."""
         descent, guesses = self.descent, self._guesses
@@ -118,8 +137,6 @@ class _Lookahead:
             guess = self._guesses[-1]
             self._guesses.append(guess - descent.step_size * descent.direction(guess, sums))
         self._passes += 1
-        if self._passes >= PATIENCE and descent.step - self._first_step < 2 * self._passes:
-            self._reach = 1
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import re
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from tallyfit.jobs.regression import fit_and_predict, start_resumable_fit
 from tallyfit.ml.linear_model import LinearModel
 from tallyfit.ml.linear_regressor import DivergedFit, LinearRegressor, fit_together
 from tallyfit.operators import arrow_tasks, cross_products
@@ -17,7 +19,7 @@ from tallyfit.operators.least_deviations import fit_least_deviations
 from tallyfit.operators.training_rows import NoTrainingRows
 from tallyfit.sources.tables import SCHEMAS, local_table
 from tests import brute_force
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 
 PLANTED = [0.3, 1.2, -0.5, 0.95]
 LOSSES_AND_PENALTIES = list(itertools.product(["MSE", "MAE"], ["none", "l1", "l2"]))
@@ -120,7 +122,7 @@ def test_every_route_takes_the_steps_of_plain_descent(spark, monkeypatch, limits
         monkeypatch.setattr(*limit)
     features, labels = random_problem()
     rows = design_table(spark, features, labels, [2**62 + 100 * i for i in range(95)])
-    shared = {"stepSize": 0.05, "maxIter": steps, "initialWeights": [0.5] * 12}
+    shared = {"stepSize": 0.05, "maxIter": steps, "batchSize": 30, "initialWeights": [0.5] * 12}
     regressors = [
         LinearRegressor.mini_batch(loss=loss, penalty=penalty, **shared)
         for loss, penalty in LOSSES_AND_PENALTIES
@@ -132,15 +134,71 @@ def test_every_route_takes_the_steps_of_plain_descent(spark, monkeypatch, limits
         assert model.getWeights() == pytest.approx(expected, abs=1e-12)
 
 
-def test_descent_is_exact_where_guesses_never_settle(spark):
+@pytest.fixture
+def rows_read(monkeypatch):
+    """For each pass of a descent: whether it scans the folder of a batch, or all rows."""
+    batch_sums, scans = passes._batch_sums, []
+
+    def recording(rows, *arguments):
+        is_pruned = re.search(r"PartitionFilters: \[[^]]*folder", physical_plan(rows))
+        scans.append("batch" if is_pruned else "all")
+        return batch_sums(rows, *arguments)
+
+    monkeypatch.setattr(passes, "_batch_sums", recording)
+    return scans
+
+
+def test_descent_is_exact_where_guesses_never_settle(spark, rows_read):
     noise = np.random.default_rng(5).uniform(-5000, 5000, (1000, 56))
     settings = {"loss": "MAE", "penalty": "l1"}
-    regressor = LinearRegressor.mini_batch(maxIter=30, initialWeights=[0.5] * 55, **settings)
-    model = regressor.fit(design_table(spark, noise[:, :55], noise[:, 55]))
+    regressor = LinearRegressor.mini_batch(maxIter=80, initialWeights=[0.5] * 55, **settings)
+    model = regressor.fit(design_table(spark, noise[:, :55], noise[:, 55]).coalesce(2))
     expected = brute_force.descend(
-        noise[:, :55], noise[:, 55], [0.5] * 55, rate=0.001, steps=30, batch_size=30, **settings
+        noise[:, :55], noise[:, 55], [0.5] * 55, rate=0.001, steps=80, batch_size=30, **settings
     )
     assert model.getWeights() == pytest.approx(expected, abs=1e-9)
+    assert set(rows_read[: passes.PATIENCE]) == {"all"}
+    assert set(rows_read[passes.PATIENCE :]) == {"batch"}
+
+
+def test_a_long_fit_does_not_change_the_route_of_a_short_one(spark, monkeypatch, rows_read):
+    monkeypatch.setattr(passes, "LARGE_BATCH_CELLS_PER_SLOT", 0)
+    regressors = [LinearRegressor.mini_batch(loss="MAE", batchSize=30, maxIter=n) for n in (3, 60)]
+    fit_together(design_table(spark, *random_problem()), regressors)
+    assert rows_read.count("batch") == 3 and 0 < rows_read.count("all") < 20
+
+
+def test_by_default_the_steps_take_in_every_row(spark):
+    columns = "id AS row_id", "array(1D) AS features", "if(id < 9000, 0D, 1e6) AS label"
+    rows = spark.range(50_000).selectExpr(*columns)
+    regressors = [LinearRegressor.mini_batch(init="zeros", batchSize=size) for size in (None, 30)]
+    growing, fixed = fit_together(rows, regressors)
+    assert growing.getWeights()[0] > 1e5 and growing.getOrDefault("visitedRows") == 50_000
+    assert fixed.getWeights() == [0] and fixed.getOrDefault("visitedRows") == 9000
+
+
+def test_a_resumed_fit_keeps_the_batches_that_the_whole_fit_would_take(spark, tmp_path):
+    rows = design_table(spark, *random_problem(rows=500, width=2))
+    regressor = LinearRegressor.mini_batch(maxIter=5)
+    resumed = start_resumable_fit(rows, regressor, str(tmp_path), save_every=3)
+    assert resumed.getWeights() == pytest.approx(regressor.fit(rows).getWeights(), abs=1e-12)
+
+
+def test_one_short_first_row_does_not_decide_the_width(spark, tmp_path):
+    features = "if(id = 0, array(1D), array(1D, id % 7)) AS features"
+    rows = spark.range(5000).selectExpr("id AS row_id", features, "1D AS label")
+    scored = fit_and_predict(rows, "row_id", LinearRegressor.mini_batch(), str(tmp_path))
+    assert scored.where("prediction IS NULL").collect() == [(0, None)]
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == 1
+
+
+def test_a_model_reports_its_errors_with_or_without_an_intercept(four_rows):
+    plain = LinearModel.from_weights([1, 1], labelCol="label")
+    assert (plain.mse(four_rows), plain.mae(four_rows)) == (1.5, 1.0)
+    shifted = LinearModel.from_weights([1, 1], 1.0, handleInvalid="skip")
+    packed = four_rows.selectExpr("row_id % 2 AS side", "concat(features, array(label)) AS features")
+    assert_rows(shifted.errors(packed, ["side"]), [(0, 2, 0.5, 0.5), (1, 2, 0.5, 0.5)])
+    assert shifted.mse(four_rows, "label") == 0.5 and shifted.mae(four_rows) is None
 
 
 @pytest.mark.parametrize("case", ["exact fit", "wild labels", "wild features", "more columns"])
