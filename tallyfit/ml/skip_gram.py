@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyfit.ml.persistence import ParamsReader, ParamsWriter, SavedAsParams, param
 from tallyfit.operators.dictionary import Dictionary
-from tallyfit.operators.text import TOKENS
+from tallyfit.operators.text import ID, TOKENS
 from tallyfit.operators.word_vectors import (
     SkipGramOptions,
     embed_documents,
@@ -28,6 +28,12 @@ class SkipGramParams(SavedAsParams, HasInputCol, HasOutputCol, HasSeed, HasStepS
     vectorSize = param("vectorSize", "components per word", TypeConverters.toInt)
     windowSize = param("windowSize", "context words on each side, at most", TypeConverters.toInt)
     minCount = param("minCount", "occurrences that earn a word a vector", TypeConverters.toInt)
+    numShards = param(
+        "numShards", "tasks that train side by side; raise it with the corpus", TypeConverters.toInt
+    )
+    numPhases = param(
+        "numPhases", "times that the shards pool what they learned, at least", TypeConverters.toInt
+    )
 
     def __init__(self):
         super().__init__()
@@ -37,6 +43,8 @@ class SkipGramParams(SavedAsParams, HasInputCol, HasOutputCol, HasSeed, HasStepS
             vectorSize=SkipGramOptions.size,
             windowSize=SkipGramOptions.window,
             minCount=SkipGramOptions.min_count,
+            numShards=SkipGramOptions.shards,
+            numPhases=SkipGramOptions.phases,
             stepSize=SkipGramOptions.rate,
             seed=SkipGramOptions.seed,
         )
@@ -82,14 +90,18 @@ class _ModelReader(ParamsReader):
 
 
 class SkipGram(Estimator, SkipGramParams):
-    """Learns a :class:`WordVectorModel` in one pass over a column of tokens."""
+    """Learns a :class:`WordVectorModel` in one pass over a column of tokens.
+
+    The same rows and settings give the same vectors on any cluster. If there is a column ``id``, it
+    serves to deal the copies of a text over different shards.
+    """
 
     def __init__(self, **settings):
         super().__init__()
         self.setParams(**settings)
 
     def _fit(self, dataset: DataFrame) -> WordVectorModel:
-        for name in ("vectorSize", "windowSize", "minCount", "stepSize"):
+        for name in ("vectorSize", "windowSize", "minCount", "numShards", "numPhases", "stepSize"):
             if not 0 < (value := self.getOrDefault(name)) < math.inf:
                 raise ValueError(f"{name} must be positive and finite, got {value}")
         options = SkipGramOptions(
@@ -98,7 +110,10 @@ class SkipGram(Estimator, SkipGramParams):
             min_count=self.getOrDefault("minCount"),
             rate=self.getStepSize(),
             seed=self.getSeed(),
+            shards=self.getOrDefault("numShards"),
+            phases=self.getOrDefault("numPhases"),
         )
-        tokenized = dataset.select(F.col(self.getInputCol()).alias(TOKENS))
+        ids = [ID] if ID in dataset.columns else []
+        tokenized = dataset.select(F.col(self.getInputCol()).alias(TOKENS), *ids)
         vectors = materialize(learn_word_vectors(tokenized, options), "word-vectors")
         return self._copyValues(WordVectorModel(vectors))

@@ -67,7 +67,7 @@ class _Label:
 
 @dataclass(frozen=True)
 class _Corpus:
-    """Cached ``split``, ``tokens`` and ratings, with the counts that steer their training."""
+    """Cached ``id, split, tokens`` and ratings, with the counts that steer their training."""
 
     documents: DataFrame
     labels: list[_Label]
@@ -102,7 +102,8 @@ def _prepared(documents: DataFrame, id_col: str, text_col: str) -> Iterator[_Cor
     names = label_columns(documents.columns, id_col, text_col)
     columns = [f"label_{i}" for i in range(len(names))]
     ratings = [rating(name).alias(column) for name, column in zip(names, columns)]
-    rated = documents.select(split_by_key(id_col).alias("split"), text_col, *ratings)
+    keys = F.xxhash64(id_col).alias(ID), split_by_key(id_col).alias("split")
+    rated = documents.select(*keys, text_col, *ratings)
     with cached(tokenize(rated, text_col)) as tokenized:
         totals = tokenized.groupBy("split").agg(
             F.expr(f"sum(size({TOKENS})) AS tokens"),

@@ -1,87 +1,116 @@
 """Running a NumPy kernel over tokenized documents together with a table about their words.
 
-Joining every token occurrence to the table would shuffle the whole corpus, and send all occurrences
-of the commonest word to one task. Here documents stay whole, and the table comes to them.
+Joining every token occurrence to the table would send all occurrences of the commonest word to one
+task. Here documents stay whole, and the table comes to them. A worker holds the documents of one
+bounded chunk at a time, however large its partition is.
 """
 
 import functools
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyfit.operators.arrow_tasks import bounded_ranges, once_per_worker, streamed
 from tallyfit.operators.text import TOKENS
 from tallyfit.sources.tables import materialize
 
-# Every Python worker holds its own copy of a broadcast dictionary.
+CHUNK = "_chunk"
+CHUNK_TOKENS = 1_000_000
+MAX_CHUNK_TASKS = 100_000
+# Every Python worker holds its own copy of a broadcast dictionary, and this much to find each word.
 MAX_BROADCAST_BYTES = 128 << 20
+INDEX_BYTES_PER_WORD = 120
 
-Kernel = Callable[[pa.Table, pa.Table], Iterable[pa.RecordBatch]]
+
+class WordIndex:
+    """Dictionary entries within a worker, found by their word."""
+
+    def __init__(self, entries: pa.Table):
+        self.entries = as_batch(entries)
+        self._rows = {word: row for row, word in enumerate(self.entries["word"].to_pylist())}
+
+    def known_tokens(self, tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """For each occurrence of a dictionary word, in order: its document and its entry."""
+        encoded = tokens.flatten().dictionary_encode(null_encoding="encode")
+        words = encoded.dictionary.to_numpy(zero_copy_only=False)
+        rows = np.array([self._rows.get(word, -1) for word in words], np.intp)
+        entries, lengths = rows[encoded.indices.to_numpy()], token_counts(tokens)
+        return np.repeat(np.arange(len(tokens)), lengths)[entries >= 0], entries[entries >= 0]
+
+
+Kernel = Callable[[pa.RecordBatch, WordIndex], pa.RecordBatch]
 
 
 class Dictionary:
     """A stored table with a unique ``word``, and ``entry_bytes`` of other columns in each row.
 
-    A small one is broadcast, once. Of a larger one, each partition of the documents is sent the
-    words that it uses; a word then travels once per partition, however often it occurs.
+    A small one is broadcast once and indexed once in each worker. Of a larger one, each chunk of
+    documents is sent the words that it uses; a word then travels once per chunk, however often it
+    occurs. A caller that knows the result of :func:`fits_broadcast` may pass it as ``is_small``.
     """
 
-    def __init__(self, entries: DataFrame, entry_bytes: int = 0):
+    def __init__(self, entries: DataFrame, entry_bytes: int = 0, is_small: bool | None = None):
         self._entries = entries
-        self._entry_bytes = entry_bytes
+        self._is_small = fits_broadcast(entries, entry_bytes) if is_small is None else is_small
 
     @functools.cached_property
-    def _broadcast(self) -> Broadcast | None:
-        size = F.expr(f"coalesce(sum(octet_length(word) + {self._entry_bytes + 8}L), 0)")
-        if self._entries.agg(size).collect()[0][0] > MAX_BROADCAST_BYTES:
-            return None
-        context = self._entries.sparkSession.sparkContext
-        return context.broadcast(self._entries.toArrow().combine_chunks())
+    def _shared_index(self) -> Callable[[], WordIndex]:
+        return once_per_worker(self._entries.sparkSession, self._entries.toArrow(), WordIndex)
 
     def map_documents(self, documents: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
-        """Call ``kernel(documents, entries)`` on every non-empty partition of the documents."""
-        shared = self._broadcast
-        if shared is None:
-            return self._map_with_own_words(documents, kernel, schema)
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if partition := [batch for batch in batches if batch.num_rows]:
-                yield from kernel(pa.Table.from_batches(partition), shared.value)
+        """Call ``kernel(documents, index)`` on all documents, about ``CHUNK_TOKENS`` at a time."""
+        if not self._is_small:
+            # The rows are numbered on disk, so that both readers agree on them even if recomputed.
+            numbered = documents.withColumn(CHUNK, F.monotonically_increasing_id())
+            stored = materialize(numbered, "chunks")
+            tokens = stored.agg(F.sum(F.array_size(TOKENS) + 1)).first()[0]
+            chunks = math.ceil((tokens or 1) / CHUNK_TOKENS)
+            chunked = stored.withColumn(CHUNK, F.pmod(F.xxhash64(CHUNK), chunks).cast("int"))
+            return self.map_chunks(chunked, chunks, kernel, schema)
+        index = self._shared_index
+
+        def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for part in bounded_ranges(token_counts(batch[TOKENS]), CHUNK_TOKENS):
+                yield kernel(batch[part], index())
+
+        return documents.mapInArrow(lambda batches: streamed(batches, run), schema)
+
+    def map_chunks(
+        self, documents: DataFrame, chunks: int, kernel: Kernel, schema: StructType
+    ) -> DataFrame:
+        """Call the kernel once on the documents of each ``CHUNK``, an int below ``chunks``."""
+        output, tasks = to_arrow_schema(schema), min(chunks, MAX_CHUNK_TASKS)
+        grouped = documents.repartitionById(tasks, CHUNK).groupBy(CHUNK)
 
-        return documents.mapInArrow(run, schema)
+        def run(chunk: pa.Table, index: WordIndex) -> pa.Table:
+            return pa.Table.from_batches([kernel(as_batch(chunk), index).cast(output)])
 
-    def _map_with_own_words(
-        self, documents: DataFrame, kernel: Kernel, schema: StructType
-    ) -> DataFrame:
-        # The shards are written down, so that both readers agree on them even if recomputed.
-        sharded = materialize(documents.withColumn("_shard", F.spark_partition_id()), "shards")
-        shards = 1 + (sharded.agg(F.max("_shard")).collect()[0][0] or 0)
-        words = sharded.select(F.col("_shard").alias("_for"), F.explode(TOKENS).alias("word"))
+        if self._is_small:
+            shared = self._shared_index
+            return grouped.applyInArrow(lambda chunk: run(chunk, shared()), schema)
+        words = documents.select(F.col(CHUNK).alias("_for"), F.explode(TOKENS).alias("word"))
         entries = words.distinct().join(self._entries.hint("merge"), "word")
-        output = to_arrow_schema(schema)
-
-        def run(shard: pa.Table, own_words: pa.Table) -> pa.Table:
-            batches = kernel(shard.drop_columns("_shard"), own_words.combine_chunks())
-            return pa.Table.from_batches([batch.cast(output) for batch in batches], output)
-
-        return (
-            sharded.repartitionById(shards, "_shard")
-            .groupBy("_shard")
-            .cogroup(entries.repartitionById(shards, "_for").groupBy("_for"))
-            .applyInArrow(run, schema)
-        )
-
-
-def known_tokens(tokens: pa.Array, dictionary: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """For each occurrence of a dictionary word, in order: its document and its dictionary row."""
-    entries = pc.index_in(pc.list_flatten(tokens), value_set=dictionary["word"])
-    entries = entries.fill_null(-1).to_numpy()
-    lengths = pc.list_value_length(tokens).fill_null(0).to_numpy()
-    is_known = entries >= 0
-    return np.repeat(np.arange(len(tokens)), lengths)[is_known], entries[is_known]
+        paired = grouped.cogroup(entries.repartitionById(tasks, "_for").groupBy("_for"))
+        return paired.applyInArrow(lambda chunk, own: run(chunk, WordIndex(own)), schema)
+
+
+def fits_broadcast(entries: DataFrame, entry_bytes: int) -> bool:
+    """Whether a dictionary of these words is small enough for every worker to hold."""
+    size = F.expr(f"sum(2L * octet_length(word) + {entry_bytes + INDEX_BYTES_PER_WORD})")
+    return (entries.agg(size).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def token_counts(tokens: pa.ListArray) -> np.ndarray:
+    """The number of tokens in each document; none in a null one."""
+    return tokens.value_lengths().fill_null(0).to_numpy()
+
+
+def as_batch(table: pa.Table) -> pa.RecordBatch:
+    """A table as one contiguous batch, even if it is empty."""
+    return pa.record_batch([column.combine_chunks() for column in table], table.column_names)

@@ -1,7 +1,7 @@
 """Reports on the distinct terms of a corpus, to choose a hash width or judge an embedding."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyfit.functions.splits import TEST, TRAIN
-from tallyfit.operators.dictionary import Dictionary, known_tokens
+from tallyfit.operators.dictionary import Dictionary, WordIndex
 from tallyfit.operators.text import TOKENS, token_rows, with_term_counts
 from tallyfit.sources.tables import local_table, materialize
 
@@ -92,12 +92,11 @@ def vocabulary_coverage(tokenized: DataFrame, min_count: int) -> DataFrame:
     vocabulary = materialize(counts.where(F.col(TRAIN) >= min_count), "vocabulary")
     in_train, in_test = vocabulary.selectExpr("count(*)", f"count_if({TEST} > 0)").collect()[0]
 
-    def count_known(documents: pa.Table, words: pa.Table) -> Iterator[pa.RecordBatch]:
-        for batch in documents.to_batches():
-            owners, _ = known_tokens(batch[TOKENS], words)
-            known = np.bincount(owners, minlength=batch.num_rows)
-            columns = [batch["split"], batch[TOKENS].value_lengths(), pa.array(known)]
-            yield pa.record_batch(columns, ["split", "length", "known"])
+    def count_known(documents: pa.RecordBatch, index: WordIndex) -> pa.RecordBatch:
+        owners, _ = index.known_tokens(documents[TOKENS])
+        known = np.bincount(owners, minlength=documents.num_rows)
+        columns = [documents["split"], documents[TOKENS].value_lengths(), pa.array(known)]
+        return pa.record_batch(columns, ["split", "length", "known"])
 
     schema = StructType.fromDDL("split string, length int, known bigint")
     return (

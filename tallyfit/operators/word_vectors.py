@@ -1,35 +1,36 @@
 """Learning word vectors by skip-gram, and embedding documents as the mean of theirs.
 
 Spark ML's ``Word2Vec`` gathers the vocabulary and every vector in one process and broadcasts them,
-and by default trains in one task. Here both stay tables. The corpus is cut into shards of bounded
-size; each task trains its shard by negative sampling (Mikolov et al., 2013) from start vectors that
-depend on the word alone, and a word's vectors are averaged by how often each shard saw it.
+and by default trains in one task. Here both stay tables. A hash deals the documents into phases, and
+those of a phase into shards. The shards train side by side by negative sampling (Mikolov et al.,
+2013), their moves are summed for each word, and the next phase starts from the result. The vectors
+depend on the documents and the options, and not on the cluster or on partitioning.
 """
 
+import functools
 import hashlib
 import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, StructType
 
 from tallyfit.functions.columns import quoted
 from tallyfit.functions.vectors import is_usable_vector
-from tallyfit.operators.arrow_tasks import as_list_array, as_matrix
-from tallyfit.operators.dictionary import Dictionary, known_tokens
+from tallyfit.operators.arrow_tasks import as_list_array, as_matrix, map_batches, sum_arrays
+from tallyfit.operators.dictionary import CHUNK, Dictionary, WordIndex, fits_broadcast, token_counts
 from tallyfit.operators.text import TOKENS, token_rows
-from tallyfit.session import task_slots
-from tallyfit.sources.tables import materialize
+from tallyfit.sources.storage import scratch_folder
+from tallyfit.sources.tables import materialize, write_table
 
-# A smaller shard hardly moves its vectors from their start; a larger one strains a task's memory.
-MIN_SHARD_TOKENS = 60_000
+# The pass gets as many more phases as it takes to keep a shard's part of one below this size.
 MAX_SHARD_TOKENS = 10_000_000
-MAX_WORDS_PER_TASK = 100_000
+# After this many occurrences a word has made most of the move that its neighbours call for.
+SETTLING_OCCURRENCES = 100
 # Start components are uniform between minus and plus this.
 START_RANGE = 0.005
 # A word's context vector starts as this multiple of its start vector. From zero, as is usual, a
@@ -43,12 +44,10 @@ RUN_LENGTH = 32
 NOISE_PER_RUN = 32
 RUNS_PER_UPDATE = 16
 
-_LEARNED = (
-    StructType()
-    .add("word", "string")
-    .add("train_count", "long")
-    .add("embedding", ArrayType(FloatType()))
-)
+_COUNTED = StructType().add("word", "string").add("train_count", "long")
+# A word's move is how far its vector, and then its context vector, has come.
+_MOVED = StructType([*_COUNTED, StructField("move", ArrayType(FloatType()))])
+_LEARNED = StructType([*_COUNTED, StructField("embedding", ArrayType(FloatType()))])
 
 
 @dataclass(frozen=True)
@@ -60,48 +59,110 @@ class SkipGramOptions:
     min_count: int = 5
     rate: float = 0.025
     seed: int = 42
+    shards: int = 8
+    phases: int = 3
 
 
 def learn_word_vectors(tokenized: DataFrame, options: SkipGramOptions) -> DataFrame:
-    """``word, train_count, embedding`` for every token that occurs ``min_count`` times or more."""
+    """``word, train_count, embedding`` for every token that occurs ``min_count`` times or more.
+
+    Documents are dealt out by all their columns, so an id spreads the copies of a frequent text.
+    """
+    spark = tokenized.sparkSession
     counts = token_rows(tokenized).groupBy(F.col("token").alias("word")).count()
-    vocabulary = materialize(counts.where(F.col("count") >= options.min_count), "vocabulary")
-    words, tokens = vocabulary.selectExpr("count(*)", "coalesce(sum(count), 0)").collect()[0]
-    busy_shards = min(task_slots(tokenized.sparkSession), tokens // MIN_SHARD_TOKENS)
-    shards = max(1, busy_shards, math.ceil(tokens / MAX_SHARD_TOKENS))
-    sharded = tokenized.select(TOKENS).repartition(shards)
-    # The sort makes a shard's result independent of the order in which its rows arrive.
-    documents = sharded.sortWithinPartitions(F.xxhash64(TOKENS))
-
-    def train(shard: pa.Table, dictionary: pa.Table) -> Iterator[pa.RecordBatch]:
-        owners, entries = known_tokens(shard[TOKENS], dictionary)
-        if len(entries):
-            # Words are numbered as they appear, so the dictionary's order does not matter.
-            numbered = pa.array(entries).dictionary_encode()
-            corpus = numbered.indices.to_numpy().astype(np.intp)
-            used, seen = dictionary["word"].take(numbered.dictionary).chunk(0), np.bincount(corpus)
-            vectors = _start_vectors(used.to_pylist(), options)
-            _train_shard(vectors, corpus, owners, options)
-            yield pa.record_batch([used, seen, as_list_array(vectors)], _LEARNED.names)
-
-    by_shard = Dictionary(vocabulary.select("word")).map_documents(documents, train, _LEARNED)
-    tasks = max(1, busy_shards, math.ceil(words / MAX_WORDS_PER_TASK))
-    return by_shard.repartition(tasks, "word").mapInArrow(_average_by_word, _LEARNED)
-
-
-def _average_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Average the shards' vectors by their counts, holding one running sum per word."""
-    counts, sums = defaultdict(int), defaultdict(float)
-    for batch in filter(len, batches):
-        seen = batch["train_count"].to_numpy()
-        weighted = as_matrix(batch["embedding"]) * seen[:, None]
-        for word, count, vector in zip(batch["word"].to_pylist(), seen.tolist(), weighted):
-            counts[word] += count
-            sums[word] += vector
-    if counts:
-        means = np.array([sums[word] / count for word, count in counts.items()], np.float32)
-        columns = [list(counts), list(counts.values()), as_list_array(means)]
-        yield pa.record_batch(columns, _LEARNED.names)
+    frequent = counts.where(F.col("count") >= options.min_count).toDF(*_COUNTED.names)
+    vocabulary = materialize(frequent, "vocabulary")
+    tokens = vocabulary.agg(F.sum("train_count")).first()[0] or 0
+    phases = max(options.phases, math.ceil(tokens / (options.shards * MAX_SHARD_TOKENS)))
+    is_small = fits_broadcast(vocabulary, entry_bytes=8 * options.size)
+    state = vocabulary.withColumn("move", F.expr(f"array_repeat(0F, {2 * options.size})"))
+
+    with scratch_folder(spark, "phases") as path:
+        dealt = write_table(_deal(tokenized, phases, options), path, ["phase"])
+        folder = None
+        for phase in range(phases):
+            train = functools.partial(_shard_moves, options, (phase / phases, (phase + 1) / phases))
+            moves = Dictionary(state, is_small=is_small).map_chunks(
+                dealt.where(F.col("phase") == phase), options.shards, train, _MOVED
+            )
+            outdated, folder = folder, scratch_folder(spark, "word-moves")
+            state = write_table(apply_moves(state, moves, 2 * options.size), folder.path)
+            if outdated:
+                outdated.remove()
+    return _final_vectors(state, options)
+
+
+def _deal(tokenized: DataFrame, phases: int, options: SkipGramOptions) -> DataFrame:
+    draw = F.xxhash64(F.lit(options.seed).cast("long"), *map(quoted, tokenized.columns))
+    return tokenized.select(TOKENS, draw.alias("draw")).selectExpr(
+        "*",
+        f"int(pmod(draw, {phases})) AS phase",
+        f"int(pmod(xxhash64(draw), {options.shards})) AS {CHUNK}",
+    )
+
+
+def _shard_moves(
+    options: SkipGramOptions, progress: tuple[float, float], shard: pa.RecordBatch, index: WordIndex
+) -> pa.RecordBatch:
+    """Train on a shard. For each of its words: how often it occurred, and how far it has moved."""
+    # Sorting, and numbering words as they appear, leaves no trace of the order in which rows came.
+    owners, entries = index.known_tokens(shard.sort_by("draw")[TOKENS])
+    numbered = pa.array(entries).dictionary_encode()
+    corpus, used = numbered.indices.to_numpy().astype(np.intp), index.entries.take(numbered.dictionary)
+    start = _start_vectors(used["word"].to_pylist(), options)
+    before = np.hstack([start, CONTEXT_START_FACTOR * start])
+    before += used["move"].flatten().to_numpy().reshape(before.shape)
+    tables = [table.copy() for table in np.hsplit(before, 2)]
+    if len(corpus):
+        _train_shard(*tables, corpus, owners, progress, options)
+    moves = as_list_array(np.hstack(tables) - before)
+    return pa.record_batch([used["word"], np.bincount(corpus), moves], _MOVED.names)
+
+
+def apply_moves(state: DataFrame, moves: DataFrame, width: int) -> DataFrame:
+    """Add the shards' moves to each word's, combining them within each task before the shuffle.
+
+    The moves of a rare word are separate lessons and add up. Those of a frequent word all lead to
+    the same place and must be averaged. Scaling the sum by how far one shard would have come with
+    all the occurrences, over how far the shards came in total, does both.
+    """
+
+    def settled(occurrences: Column) -> Column:
+        return -F.expm1(-occurrences / SETTLING_OCCURRENCES)
+
+    sums = ", ".join(f"sum(move[{i}])" for i in range(width))
+    totals = moves.groupBy("word").agg(
+        (settled(F.sum("train_count")) / F.sum(settled(F.col("train_count")))).alias("scale"),
+        F.expr(f"array({sums}) AS total"),
+    )
+    moved = "zip_with(move, total, (earlier, added) -> float(earlier + scale * added))"
+    return state.join(totals, "word", "left").selectExpr(
+        "word", "train_count", f"if(total IS NULL, move, {moved}) AS move"
+    )
+
+
+def _final_vectors(state: DataFrame, options: SkipGramOptions) -> DataFrame:
+    """Each word's start vector plus its move, without the direction that all moves share.
+
+    Noise words push all vectors the same way. That direction says only how frequent a word is and
+    would make every cosine nearly 1, so it is projected out (Mu and Viswanath, 2018).
+    """
+
+    def moves_of(batch: pa.RecordBatch) -> np.ndarray:
+        return as_matrix(batch["move"])[:, : options.size].astype(float)
+
+    def accumulate(total: np.ndarray, batch: pa.RecordBatch) -> None:
+        total += moves_of(batch).sum(axis=0)
+
+    drift = sum_arrays(state.select("move"), (options.size,), accumulate)
+    drift /= np.linalg.norm(drift) or 1.0
+
+    def finish(batch: pa.RecordBatch) -> pa.RecordBatch:
+        vectors = _start_vectors(batch["word"].to_pylist(), options) + moves_of(batch)
+        embeddings = as_list_array((vectors - np.outer(vectors @ drift, drift)).astype(np.float32))
+        return pa.record_batch([batch["word"], batch["train_count"], embeddings], _LEARNED.names)
+
+    return map_batches(state, finish, _LEARNED)
 
 
 def _start_vectors(words: Sequence[str], options: SkipGramOptions) -> np.ndarray:
@@ -111,11 +172,18 @@ def _start_vectors(words: Sequence[str], options: SkipGramOptions) -> np.ndarray
 
 
 def _train_shard(
-    vectors: np.ndarray, corpus: np.ndarray, owners: np.ndarray, options: SkipGramOptions
+    vectors: np.ndarray,
+    contexts: np.ndarray,
+    corpus: np.ndarray,
+    owners: np.ndarray,
+    progress: tuple[float, float],
+    options: SkipGramOptions,
 ) -> None:
-    """One pass over ``corpus``, the rows of ``vectors`` in text order; ``owners`` are documents."""
+    """Go through ``corpus``, rows of the two tables in text order; ``owners`` are their documents.
+
+    ``progress`` is the share of the whole pass that is done before this shard, and after it.
+    """
     random, window = np.random.default_rng([options.seed % 2**32, len(corpus)]), options.window
-    contexts, start_centre = CONTEXT_START_FACTOR * vectors, vectors.mean(axis=0)
     noise_shares = np.cumsum(np.bincount(corpus) ** 0.75)
     noise_shares /= noise_shares[-1]
     run_starts = random.permutation(np.arange(0, len(corpus), RUN_LENGTH))
@@ -123,7 +191,7 @@ def _train_shard(
     distance = np.abs(surroundings[run, None] - surroundings)
 
     for first in range(0, len(run_starts), RUNS_PER_UPDATE):
-        rate = options.rate * (1 - first / len(run_starts))
+        rate = options.rate * (1 - float(np.interp(first, (0, len(run_starts)), progress)))
         wanted = run_starts[first : first + RUNS_PER_UPDATE, None] + surroundings
         places = wanted.clip(0, len(corpus) - 1)
         in_corpus = places == wanted
@@ -147,12 +215,6 @@ def _train_shard(
         _nudge(vectors, centres, error, right, rate)
         _nudge(contexts, targets, error.mT, left, rate)
 
-    # Noise words push all vectors the same way. That direction says only how frequent a word is and
-    # would make every cosine nearly 1, so it is projected out (Mu and Viswanath, 2018).
-    drift = (vectors.mean(axis=0) - start_centre).astype(float)
-    if drift.any():
-        vectors -= np.outer(vectors @ drift / (drift @ drift), drift)
-
 
 def _nudge(
     table: np.ndarray, rows: np.ndarray, error: np.ndarray, partners: np.ndarray, rate: float
@@ -184,19 +246,18 @@ def embed_documents(
     A token without a vector counts as zeros, and a document without tokens is all zeros.
     """
 
-    def embed(documents: pa.Table, dictionary: pa.Table) -> Iterator[pa.RecordBatch]:
-        flat = dictionary["embedding"].combine_chunks().flatten().to_numpy()
-        components = np.ascontiguousarray(flat.reshape(-1, size).T)
-        for batch in documents.to_batches():
-            owners, entries = known_tokens(batch[TOKENS], dictionary)
-            entries = entries.astype(np.intp)
-            covered, starts = np.unique(owners, return_index=True)
-            sums = np.zeros((batch.num_rows, size))
-            for i, component in enumerate(components):
-                sums[covered, i] = np.add.reduceat(component[entries].astype(float), starts)
-            lengths = batch[TOKENS].value_lengths().fill_null(0).to_numpy()
-            means = as_list_array(sums / np.maximum(lengths, 1)[:, None])
-            yield pa.record_batch([*(batch[name] for name in keep), means], [*keep, output_col])
+    def embed(documents: pa.RecordBatch, index: WordIndex) -> pa.RecordBatch:
+        owners, entries = index.known_tokens(documents[TOKENS])
+        table = index.entries["embedding"].flatten().to_numpy().reshape(-1, size)
+        numbered = pa.array(entries).dictionary_encode()
+        components = np.ascontiguousarray(table[numbered.dictionary.to_numpy()].T, float)
+        words = numbered.indices.to_numpy().astype(np.intp)
+        covered, starts = np.unique(owners, return_index=True)
+        sums = np.zeros((documents.num_rows, size))
+        for i, component in enumerate(components):
+            sums[covered, i] = np.add.reduceat(component[words], starts)
+        means = as_list_array(sums / np.maximum(token_counts(documents[TOKENS]), 1)[:, None])
+        return pa.record_batch([*(documents[name] for name in keep), means], [*keep, output_col])
 
     output = StructField(output_col, ArrayType(DoubleType()))
     schema = StructType([*(tokenized.schema[name] for name in keep), output])

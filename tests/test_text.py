@@ -1,11 +1,14 @@
 """Tokens, term weights, splits, word vectors and classifiers."""
 
 import math
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyfit.functions.splits import split_by_key
 from tallyfit.jobs.classification import load_label_models
@@ -16,8 +19,9 @@ from tallyfit.operators import dictionary, word_vectors
 from tallyfit.operators.labels import label_columns, rating_rows
 from tallyfit.operators.splits import with_exact_split
 from tallyfit.operators.text import bucket_rows, tokenize, with_term_counts
+from tallyfit.session import session_options
 from tallyfit.sources.tables import SCHEMAS, local_table, read_table
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, physical_plan
 
 TOPICS = [[f"{topic}{i}" for i in range(12)] for topic in ("fruit", "metal", "river")]
 
@@ -81,10 +85,9 @@ def test_the_exact_split_counts_a_part_row_as_whole(spark, rows, share, tests):
     assert split.where("split = 'test'").count() == tests
 
 
-@pytest.mark.parametrize("shard_tokens", [10**6, 25_000], ids=["one shard", "four shards"])
-def test_words_used_alike_lie_close(topical, monkeypatch, shard_tokens):
-    monkeypatch.setattr(word_vectors, "MAX_SHARD_TOKENS", shard_tokens)
-    learned = sorted(SkipGram(vectorSize=20).fit(topical).vectors.collect())
+@pytest.mark.parametrize("shards", [1, 4, 8])
+def test_words_used_alike_lie_close(topical, shards):
+    learned = sorted(SkipGram(vectorSize=20, numShards=shards).fit(topical).vectors.collect())
     vectors = np.array([row.embedding for row in learned])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     same_topic = np.kron(np.eye(3), np.ones((12, 12))).astype(bool)
@@ -105,13 +108,49 @@ def test_a_single_word_gets_a_usable_vector(spark, text):
 
 
 def test_a_vocabulary_too_large_to_broadcast_trains_the_same_vectors(topical, monkeypatch):
-    monkeypatch.setattr(word_vectors, "MAX_SHARD_TOKENS", 45_000)
+    monkeypatch.setattr(word_vectors, "MAX_SHARD_TOKENS", 3000)
     broadcast = sorted(SkipGram(vectorSize=4).fit(topical).vectors.collect())
     monkeypatch.setattr(dictionary, "MAX_BROADCAST_BYTES", 0)
     joined = sorted(SkipGram(vectorSize=4).fit(topical).vectors.collect())
     assert joined == [(*row[:2], pytest.approx(row.embedding, abs=1e-6)) for row in broadcast]
 
 
+def test_word_vectors_do_not_depend_on_the_cluster(spark, topical, monkeypatch):
+    spread = sorted(SkipGram(vectorSize=4).fit(topical.repartition(8)).vectors.collect())
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    with session_options(spark, {"spark.sql.shuffle.partitions": "1"}):
+        alone = sorted(SkipGram(vectorSize=4).fit(topical.coalesce(1)).vectors.collect())
+    assert alone == [(*row[:2], pytest.approx(row.embedding, abs=1e-6)) for row in spread]
+
+
+def test_moves_are_combined_in_the_jvm_before_the_shuffle(spark):
+    schema = "word string, train_count bigint, move array<float>"
+    state = local_table(spark, schema, [(word, 9, [1.0]) for word in ("rare", "frequent", "unseen")])
+    moves = local_table(spark, schema, [("rare", 1, [2.0]), ("frequent", 10**6, [2.0])] * 3)
+    merged = word_vectors.apply_moves(state, moves, 1)
+    assert re.search(r"Exchange hashpartitioning\(word.*\n.*partial_sum", physical_plan(merged))
+    assert "Arrow" not in physical_plan(merged)
+    expected = [("rare", 7.0), ("frequent", 3.0), ("unseen", 1.0)]
+    assert_rows(merged.selectExpr("word", "move[0]"), expected, tolerance=0.05)
+
+
+@pytest.mark.parametrize("is_small", [True, False], ids=["broadcast", "joined"])
+def test_a_large_partition_is_worked_off_in_chunks(spark, monkeypatch, is_small):
+    monkeypatch.setattr(dictionary, "CHUNK_TOKENS", 100_000)
+    documents = spark.range(0, 150_000, 1, 1).selectExpr("array_repeat(md5(string(id % 2)), 25) tokens")
+    words = spark.range(1).selectExpr("md5(string(id)) AS word")
+
+    def echo(chunk, index):
+        owners, _ = index.known_tokens(chunk["tokens"])
+        counts = np.bincount(owners, minlength=len(chunk)), np.full(len(chunk), 25 * len(chunk))
+        return pa.record_batch([chunk["tokens"], *counts], ["tokens", "known", "held"])
+
+    schema = StructType.fromDDL("tokens array<string>, known bigint, held bigint")
+    echoed = dictionary.Dictionary(words, is_small=is_small).map_documents(documents, echo, schema)
+    rows, known, held = echoed.selectExpr("count(*)", "sum(known)", "max(held)").first()
+    assert (rows, known) == (150_000, 75_000 * 25) and held < 110_000
+
+
 def test_a_saved_word_vector_model_averages_over_all_tokens(spark, tmp_path):
     vectors = local_table(spark, SCHEMAS["word_vectors"], [("a", [4, 0]), ("b", [0, 8])])
     WordVectorModel(vectors, vectorSize=2).save(f"{tmp_path}/model")
