@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -104,16 +104,18 @@ def keep_table_current(
     folder: str,
     aggregate: Callable[[DataFrame], DataFrame],
     merge: Callable[[DataFrame, DataFrame], DataFrame],
+    part: Column | None = None,
 ) -> DataStreamWriter:
     """Upsert ``aggregate(batch)`` into the job's table with ``merge(stored, increments)``.
 
     The aggregates live in the table, not in Spark's state, so a row corrects its own group however
-    late it is, and earlier rows are never read again.
+    late it is, and earlier rows are never read again. A batch rewrites only the values of ``part``
+    that it touches.
     """
     table = SummaryTable(stream.sparkSession, output_path(folder))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(aggregate(batch), merge, batch_id=batch_id)
+        table.upsert(aggregate(batch), merge, part, batch_id=batch_id)
 
     return publish_each_batch(stream, folder, table, upsert)
 

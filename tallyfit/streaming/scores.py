@@ -29,4 +29,5 @@ def track_daily_auc(scores: DataFrame, folder: str) -> DataStreamWriter:
         return with_sketched_auc(merge_sketches(sketches, DAILY_KEYS))
 
     sketch = functools.partial(sketch_scores, keys=DAILY_KEYS)
-    return keep_table_current(drop_copies(dated, "score_id"), folder, sketch, merge)
+    distinct = drop_copies(dated, "score_id")
+    return keep_table_current(distinct, folder, sketch, merge, F.col("scored_day"))

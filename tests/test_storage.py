@@ -3,9 +3,10 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfit.sources.storage import exists, read_text, scratch_folder, scratch_scope, write_text
-from tallyfit.sources.versions import VersionedFolder
+from tallyfit.sources.versions import SummaryTable, VersionedFolder
 
 
 def session_like(master, options):
@@ -70,3 +71,13 @@ def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
     for text in "abcd":
         publish_text(spark, versions, text)
     assert sorted(int(folder.name[1:13]) for folder in tmp_path.iterdir()) == [1, 4, 5]
+    assert versions.expired() == [str(min(tmp_path.iterdir()))]
+
+
+def test_an_old_version_stays_while_it_holds_a_current_part(spark, tmp_path):
+    table = SummaryTable(spark, str(tmp_path), keep=1)
+    for first, after in ((0, 2), (1, 2), (1, 1), (1, 2)):
+        table.upsert(spark.range(first, after), lambda old, new: old.union(new), F.col("id"))
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 1, 1]
+    assert sorted(int(folder.name[1:13]) for folder in tmp_path.iterdir()) == [1, 4]
+    assert table.expired() == []

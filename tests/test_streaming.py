@@ -68,6 +68,16 @@ def test_late_rows_and_copies_across_a_crash_count_once(spark, tmp_path):
     assert_rows(current_table(spark, hourly.folder), [(*early, 4, 25.0, 125.0), unchanged])
 
 
+def test_a_batch_leaves_the_files_of_other_days_alone(spark, tmp_path):
+    hourly = Deployment(spark, tmp_path, "listing_records", prices.track_hourly_prices)
+    hourly.deliver([record(1, 2020, 10), record(2, 2021, 7), record(3, 2022, 7)])
+    before = set(current_table(spark, hourly.folder).inputFiles())
+    hourly.deliver([record(4, 2020, 20)])
+    changed = before ^ set(current_table(spark, hourly.folder).inputFiles())
+    assert len(before) == 3 and ["=2020-03-03/" in path for path in changed] == [True, True]
+    assert len(list(tmp_path.glob("job/output/**/*.parquet"))) == 4
+
+
 def test_a_flood_of_copies_is_shed_before_the_shuffle(spark, tmp_path):
     spark.range(0, 30_000, 1, 2).selectExpr("least(id, 9) AS key").write.parquet(f"{tmp_path}/in")
     distinct = drop_copies(read_inbox(spark, f"{tmp_path}/in", "key bigint"), "key")
