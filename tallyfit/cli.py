@@ -15,6 +15,7 @@ from tallyfit.ml.linear_model import LinearModel
 from tallyfit.ml.linear_regressor import CHOICES, LinearRegressor
 from tallyfit.operators.text import ID
 from tallyfit.session import build_session
+from tallyfit.sources.record_files import DEFAULT_MAX_FIELDS
 from tallyfit.sources.storage import scratch_scope
 from tallyfit.sources.tables import SCHEMAS, spread_out, write_table
 from tallyfit.sources.versions import VersionedFolder
@@ -59,9 +60,8 @@ STREAMS = {
 
 def _csv_moments(spark: SparkSession, args: Namespace) -> DataFrame:
     """Count, mean and variance of one field over a folder of CSV exports."""
-    return prices.summarize_csv_files(
-        spark, args.input, args.field, args.output, multi_line=not args.single_line
-    )
+    layout = {"multi_line": not args.single_line, "max_fields": args.max_fields}
+    return prices.summarize_csv_files(spark, args.input, args.field, args.output, **layout)
 
 
 def _merge_moments(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -73,7 +73,9 @@ def _merge_moments(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _add_load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a folder of CSV exports into stored shard summaries, unless it was before."""
-    return prices.load_csv_files(spark, args.input, args.field, args.load_id, args.output)
+    return prices.load_csv_files(
+        spark, args.input, args.field, args.load_id, args.output, args.max_fields
+    )
 
 
 def _fit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -111,20 +113,35 @@ def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(scored, f"{args.output}/predictions")
 
 
+def _errors(spark: SparkSession, args: Namespace) -> DataFrame:
+    """A saved linear model's mean squared and mean absolute error on a labelled Parquet table."""
+    errors = LinearModel.load(args.model).errors(spark.read.parquet(args.input), args.by)
+    return write_table(errors, f"{args.output}/errors")
+
+
 def _split(spark: SparkSession, args: Namespace) -> DataFrame:
     """Shuffle a Parquet table into a training set and a test set of exact size."""
     rows = spark.read.parquet(args.input)
     return classification.store_split(rows, args.key, args.output, args.seed, args.test_share)
 
 
+def _load_comments(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store a folder of comment CSV files as one table, with types inferred from all records."""
+    return classification.load_typed_comments(spark, args.input, args.output, args.max_fields)
+
+
 def _sweep_widths(spark: SparkSession, args: Namespace) -> DataFrame:
     """Held-out ROC area per label and TF-IDF width, from a folder of comment CSV files."""
-    return classification.sweep_hash_widths(spark, args.input, args.widths, args.output)
+    return classification.sweep_hash_widths(
+        spark, args.input, args.widths, args.output, args.max_fields
+    )
 
 
 def _evaluate_embeddings(spark: SparkSession, args: Namespace) -> DataFrame:
     """Held-out ROC area per label on learned word vectors, from a folder of comment CSV files."""
-    return classification.evaluate_embeddings(spark, args.input, args.seed, args.output)
+    return classification.evaluate_embeddings(
+        spark, args.input, args.seed, args.output, args.max_fields
+    )
 
 
 def _compare_featurizers(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -195,13 +212,19 @@ def _build_parser() -> argparse.ArgumentParser:
     resumable.add_argument("--save-every", type=int, default=100, help="steps between saves")
     requests = fit_command(_fit_requests, "row_id", LinearRegressor.mini_batch)
     requests.add_argument("--requests", required=True, help="Parquet table of requests")
-    command(_predict).add_argument("--model", required=True, help="folder of a saved model")
+    predict, errors = command(_predict), command(_errors)
+    for added in (predict, errors):
+        added.add_argument("--model", required=True, help="folder of a saved model")
+    errors.add_argument("--by", nargs="+", default=[], help="columns to group the rows by")
 
     split = command(_split)
     split.add_argument("--key", default=ID, help="column that identifies a row")
     split.add_argument("--test-share", type=float, default=DEFAULT_TEST_SHARE)
     sweep, embeddings = command(_sweep_widths), command(_evaluate_embeddings)
     comparison, training = command(_compare_featurizers), command(_train_and_score)
+    for added in (moments, load, command(_load_comments), sweep, embeddings):
+        widest = "fields in the widest record; a wider one fails the job"
+        added.add_argument("--max-fields", type=int, default=DEFAULT_MAX_FIELDS, help=widest)
     for added in (sweep, comparison):
         added.add_argument("--widths", type=int, nargs="+", default=classification.SWEEP_WIDTHS)
     for added in (split, embeddings, comparison):

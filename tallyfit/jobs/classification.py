@@ -16,7 +16,8 @@ from tallyfit.ml.text_classifiers import (
 from tallyfit.operators.label_scoring import score_labels
 from tallyfit.operators.splits import with_exact_split
 from tallyfit.operators.text import ID, TEXT, tokenize
-from tallyfit.sources.comment_files import read_comment_folder, store_comments
+from tallyfit.sources.comment_files import read_comment_folder, read_typed_folder, store_comments
+from tallyfit.sources.record_files import DEFAULT_MAX_FIELDS
 from tallyfit.sources.tables import write_table
 
 SWEEP_WIDTHS = (500, 1000, 2000)
@@ -34,34 +35,56 @@ def store_split(
     return write_table(assigned, f"{output_folder}/sets", ["split"])
 
 
-def _load_comments(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+def load_typed_comments(
+    spark: SparkSession, input_folder: str, output_folder: str, max_fields: int = DEFAULT_MAX_FIELDS
+) -> DataFrame:
+    """Store a folder of comment CSV files as the table ``typed``, replacing an earlier one.
+
+    The columns come from the header, and their types from all the records.
+    """
+    return write_table(read_typed_folder(spark, input_folder, max_fields), f"{output_folder}/typed")
+
+
+def _load_comments(
+    spark: SparkSession, input_folder: str, output_folder: str, max_fields: int
+) -> DataFrame:
     # A task reads whole files. Evening them out now spares every training iteration a straggler.
-    records = read_comment_folder(spark, input_folder).hint("rebalance")
+    records = read_comment_folder(spark, input_folder, max_fields).hint("rebalance")
     return store_comments(records, f"{output_folder}/comments")
 
 
 def sweep_hash_widths(
-    spark: SparkSession, input_folder: str, widths: Sequence[int], output_folder: str
+    spark: SparkSession,
+    input_folder: str,
+    widths: Sequence[int],
+    output_folder: str,
+    max_fields: int = DEFAULT_MAX_FIELDS,
 ) -> DataFrame:
     """From a folder of comment CSV files to each label's held-out area at each TF-IDF width.
 
     Writes the typed and the quarantined ``comments``, and the ``metrics``, replacing earlier ones.
     """
     featurizers = {str(width): tfidf_featurizer(width) for width in widths}
-    metrics = evaluate_featurizers(_load_comments(spark, input_folder, output_folder), featurizers)
+    comments = _load_comments(spark, input_folder, output_folder, max_fields)
+    metrics = evaluate_featurizers(comments, featurizers)
     by_width = metrics.selectExpr("int(variant) AS num_features", "* EXCEPT (variant)")
     return write_table(by_width.hint("rebalance"), f"{output_folder}/metrics")
 
 
 def evaluate_embeddings(
-    spark: SparkSession, input_folder: str, seed: int, output_folder: str
+    spark: SparkSession,
+    input_folder: str,
+    seed: int,
+    output_folder: str,
+    max_fields: int = DEFAULT_MAX_FIELDS,
 ) -> DataFrame:
     """From a folder of comment CSV files to each label's held-out area on learned word vectors.
 
     Writes the typed and the quarantined ``comments``, and the ``metrics``, replacing earlier ones.
     """
     featurizers = {"embedding": SkipGram(seed=seed)}
-    metrics = evaluate_featurizers(_load_comments(spark, input_folder, output_folder), featurizers)
+    comments = _load_comments(spark, input_folder, output_folder, max_fields)
+    metrics = evaluate_featurizers(comments, featurizers)
     return write_table(metrics.drop("variant").hint("rebalance"), f"{output_folder}/metrics")
 
 

@@ -6,18 +6,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfit.functions.columns import computed_once
+from tallyfit.functions.columns import computed_once, quoted
 from tallyfit.functions.numbers import parse_decimal
-from tallyfit.operators.moments import add_summaries, merge_summaries, summarize
+from tallyfit.operators.caching import cached
+from tallyfit.operators.moments import SUMMARY_COLUMNS, add_summaries, merge_summaries, summarize
 from tallyfit.operators.records import RECORD, VALID, with_number_status
-from tallyfit.sources.record_files import SHARD, read_field
+from tallyfit.sources.record_files import DEFAULT_MAX_FIELDS, SHARD, read_field
 from tallyfit.sources.summary_lines import (
     parse_summary_lines,
     read_summary_lines,
     write_summary_lines,
 )
 from tallyfit.sources.tables import write_table, write_tables, write_with_quarantine
-from tallyfit.sources.versions import SummaryTable
+from tallyfit.sources.versions import SummaryTable, key_bucket
 
 # The fields of a listing export, in order.
 LISTING_FIELDS = (
@@ -56,13 +57,15 @@ def summarize_csv_files(
     output_folder: str,
     *,
     multi_line: bool = True,
+    max_fields: int = DEFAULT_MAX_FIELDS,
 ) -> DataFrame:
     """Count, mean and population variance of one field over a folder of CSV exports.
 
     Writes a line per shard to ``shard_summaries`` and their merge to ``moments``. Each run replaces
     both as a whole, so running again after a stop cannot count a shard twice.
     """
-    values = _with_value(read_field(spark, input_folder, field_index, multi_line=multi_line))
+    layout = {"multi_line": multi_line, "max_fields": max_fields}
+    values = _with_value(read_field(spark, input_folder, field_index, **layout))
     lines = store_shard_summaries(values, "value", f"{output_folder}/shard_summaries")
     return write_table(merge_summaries(lines), f"{output_folder}/moments")
 
@@ -85,14 +88,18 @@ def merge_summary_lines(
     Writes those lines, with all their columns, to ``quarantine``, and the result to ``merged``. The
     result keeps its counts, so it can be merged again.
     """
-    parsed = parse_summary_lines(lines)
-    counted = parsed.withColumn("bad_lines", F.expr("bigint(n IS NULL)"))
-    merged = merge_summaries(counted, keys, ["bad_lines"])
-    written = write_tables(
-        output_folder,
-        merged=merged.select(*keys, "n", "mean", "var_pop", "bad_lines"),
-        quarantine=parsed.where("n IS NULL").select(*lines.columns),
-    )
+    is_bad = F.col("n").isNull()
+    original = F.when(is_bad, F.struct(*map(quoted, lines.columns))).alias("_original")
+    judged = parse_summary_lines(lines).select(*keys, *SUMMARY_COLUMNS, original)
+    # The lines are read and parsed once. What is kept of a good one is its three numbers.
+    with cached(judged) as parsed:
+        counted = parsed.withColumn("bad_lines", is_bad.cast("bigint"))
+        merged = merge_summaries(counted, keys, ["bad_lines"])
+        written = write_tables(
+            output_folder,
+            merged=merged.select(*keys, *SUMMARY_COLUMNS, "bad_lines"),
+            quarantine=parsed.where(is_bad).select("_original.*"),
+        )
     return written["merged"]
 
 
@@ -109,15 +116,20 @@ def apply_load(
         return False
     increments = summaries.withColumn("loads", F.expr("1L"))
     merge = functools.partial(add_summaries, keys=keys, tallies=["loads"])
-    table.upsert(increments, merge, applied_loads=[*applied, load_id])
+    table.upsert(increments, merge, key_bucket(*keys), applied_loads=[*applied, load_id])
     return True
 
 
 def load_csv_files(
-    spark: SparkSession, input_folder: str, field_index: int, load_id: str, output_folder: str
+    spark: SparkSession,
+    input_folder: str,
+    field_index: int,
+    load_id: str,
+    output_folder: str,
+    max_fields: int = DEFAULT_MAX_FIELDS,
 ) -> DataFrame:
     """Merge a folder of CSV exports, once, into the shard ``summaries``; return that table."""
-    values = _with_value(read_field(spark, input_folder, field_index))
+    values = _with_value(read_field(spark, input_folder, field_index, max_fields=max_fields))
     table = SummaryTable(spark, f"{output_folder}/summaries")
     apply_load(table, load_id, summarize(values, "value", [SHARD]).where("n > 0"))
     return table.read()

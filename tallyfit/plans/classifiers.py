@@ -32,24 +32,25 @@ def _comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @contextmanager
-def _comment_folder(spark: SparkSession, data_dir: str) -> Iterator[str]:
+def _comment_folder(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, int]]:
+    """The uploaded files as a folder, and a number of fields that no record of them exceeds."""
+    files = read_table(spark, data_dir, "comment_files", spread=True)
     with scratch_folder(spark, "comment-files") as path:
-        write_comment_folder(read_table(spark, data_dir, "comment_files", spread=True), path)
-        yield path
+        yield path, write_comment_folder(files, path)
 
 
 def tfidf_width_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw CSV files to each label's held-out ROC area at three TF-IDF hash widths."""
     output = scratch_folder(spark, "width-sweep").path
-    with _comment_folder(spark, data_dir) as files:
-        return sweep_hash_widths(spark, files, SWEEP_WIDTHS, output)
+    with _comment_folder(spark, data_dir) as (files, max_fields):
+        return sweep_hash_widths(spark, files, SWEEP_WIDTHS, output, max_fields)
 
 
 def word_embedding_auc_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw CSV files to each label's held-out ROC area on learned word vectors."""
     output = scratch_folder(spark, "embedding-auc").path
-    with _comment_folder(spark, data_dir) as files:
-        return evaluate_embeddings(spark, files, DEFAULT_SEED, output)
+    with _comment_folder(spark, data_dir) as (files, max_fields):
+        return evaluate_embeddings(spark, files, DEFAULT_SEED, output, max_fields)
 
 
 def featurizer_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +107,6 @@ def wide_sparse_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = _comments(spark, data_dir).select(TEXT, rating(RIDGE_LABEL).alias("label"))
     rows = with_term_counts(tokenize(rated.where("label IS NOT NULL")), RIDGE_WIDTH, "features")
     sums = sparse_cross_products(rows, RIDGE_WIDTH)
-    weights = sums.solve(ridge=1.0)
+    weights = sums.solve_ridge(1.0)
     used = [(i, weights[i], sums.n) for i in range(RIDGE_WIDTH) if sums.totals[i, i] > 0]
     return local_table(spark, "bucket int, weight double, n bigint", used)

@@ -4,11 +4,12 @@ Unless a query says otherwise, a comment's side of the train/test split follows
 """
 
 from pyspark.ml.feature import IDF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.functions.columns import quoted
 from tallyfit.functions.splits import TRAIN, split_by_key
-from tallyfit.jobs.classification import SWEEP_WIDTHS, store_split
+from tallyfit.jobs.classification import SWEEP_WIDTHS, load_typed_comments, store_split
 from tallyfit.ml.skip_gram import SkipGram
 from tallyfit.operators.caching import cached
 from tallyfit.operators.labels import class_counts, label_columns, rating_rows
@@ -25,7 +26,13 @@ from tallyfit.operators.text import (
 )
 from tallyfit.operators.vocabulary import estimate_vocabulary, hash_collisions, vocabulary_coverage
 from tallyfit.operators.word_vectors import SkipGramOptions, embed_documents, vector_dictionary
-from tallyfit.sources.comment_files import infer_column_types, read_comment_table, store_comments
+from tallyfit.sources.comment_files import (
+    CELL_TYPES,
+    infer_column_types,
+    read_comment_table,
+    store_comments,
+    write_comment_folder,
+)
 from tallyfit.sources.storage import scratch_folder
 from tallyfit.sources.tables import materialize, read_table
 
@@ -59,6 +66,25 @@ def comment_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(read_table(spark, data_dir, "comment_files", spread=True))
 
 
+def comment_folder_typed_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded files, loaded from a folder with inferred types: a row for each stored cell.
+
+    A cell's value stands in the column that is named after its type.
+    """
+    files = read_table(spark, data_dir, "comment_files", spread=True)
+    with scratch_folder(spark, "comment-files") as folder:
+        max_fields = write_comment_folder(files, folder, packed=False)
+        typed = load_typed_comments(spark, folder, scratch_folder(spark, "load").path, max_fields)
+
+    def cell(name: str, kind: str) -> Column:
+        values = (F.col(quoted(name)) if t == kind else F.lit(None).cast(t) for t in CELL_TYPES)
+        named = (value.alias(f"{t}_value") for t, value in zip(CELL_TYPES, values))
+        return F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("inferred_type"), *named)
+
+    cells = [cell(name, kind) for name, kind in typed.dtypes if name != ID]
+    return typed.select(ID, F.inline(F.array(*cells)))
+
+
 def comment_random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded shuffle that holds out exactly a quarter; both sets are stored with all columns."""
     stored = store_split(_comments(spark, data_dir), ID, scratch_folder(spark, "split").path)

@@ -17,7 +17,7 @@ from tallyfit.jobs.prices import (
     store_shard_summaries,
     summarize_csv_files,
 )
-from tallyfit.operators.cross_products import cross_products
+from tallyfit.operators.least_squares import factor_rows
 from tallyfit.operators.moments import (
     SUMMARY_COLUMNS,
     add_summaries,
@@ -59,8 +59,8 @@ def price_moments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall price count, mean and variance, by way of CSV files and stored shard summaries."""
     output = scratch_folder(spark, "price-moments").path
     with scratch_folder(spark, "exports") as exports:
-        write_record_files(read_table(spark, data_dir, "listing_records"), exports)
-        return summarize_csv_files(spark, exports, PRICE_FIELD, output)
+        widest = write_record_files(read_table(spark, data_dir, "listing_records"), exports)
+        return summarize_csv_files(spark, exports, PRICE_FIELD, output, max_fields=widest)
 
 
 def price_shard_summaries_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +167,7 @@ def listing_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     indexes = [LISTING_FIELDS.index(name) for name in (*PRICE_PREDICTORS, "price")]
     records = read_table(spark, data_dir, "listing_records", spread=True)
     rows = usable_packed_rows(number_vectors(records, indexes, "features"), width)
-    totals = cross_products(with_bias(rows), width + 1)
+    totals = factor_rows(with_bias(rows), width + 1)
     terms = zip((*PRICE_PREDICTORS, "intercept"), totals.solve()) if totals.n else ()
     fitted = [(term, weight, totals.n) for term, weight in terms]
     return local_table(spark, "term string, weight double, n bigint", fitted)

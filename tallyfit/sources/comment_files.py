@@ -5,6 +5,7 @@ a ``defect``, which is null unless the record has the wrong number of fields or
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,13 @@ from tallyfit.functions.csv import csv_contents, csv_records, first_csv_record,
 from tallyfit.functions.numbers import is_integer_text, parse_decimal
 from tallyfit.operators.labels import label_columns
 from tallyfit.operators.text import ID, TEXT
-from tallyfit.sources.record_files import RFC_4180
-from tallyfit.sources.tables import write_with_quarantine
+from tallyfit.sources.record_files import DEFAULT_MAX_FIELDS, RFC_4180, write_csv_text
+from tallyfit.sources.tables import materialize, write_with_quarantine
 
 DEFECT = "defect"
 RAW_RECORD = "raw_record"
+# The types that a column may be given, from the narrowest.
+CELL_TYPES = ("bigint", "double", "string")
 _BAD_HEADER = f"a header lacks the column {ID} or {TEXT}"
 
 
@@ -45,40 +48,101 @@ def store_comments(records: DataFrame, path: str) -> DataFrame:
     return write_with_quarantine(records, F.col(DEFECT).isNull(), path).drop(DEFECT, RAW_RECORD)
 
 
-def write_comment_folder(files: DataFrame, path: str) -> None:
-    """Lay out each ``csv_text`` unchanged in a new folder that :func:`read_comment_folder` reads.
+def write_comment_folder(files: DataFrame, path: str, *, packed: bool = True) -> int:
+    """Lay out each ``csv_text`` unchanged in a new folder, and return a ``max_fields`` for it.
 
-    A task writes its files one after another into a single file, so the number of files follows the
-    amount of text and not the number of uploads, most of which are tiny.
+    If ``packed``, a task writes its files one after another into a single file, so the number of
+    files follows the amount of text and not the number of uploads, most of which are tiny.
     """
-    files.select("csv_text").where("csv_text <> ''").write.text(path)
+    texts = files.select("csv_text").where("csv_text <> ''")
+    return write_csv_text(texts, "csv_text", path, rows_per_file=0 if packed else 1)
 
 
-def read_comment_folder(spark: SparkSession, path: str) -> DataFrame:
-    """The records of CSV files that share one header, which may be repeated within a file.
+class _FolderRecords(NamedTuple):
+    """The records of a folder, its headers included, and expressions over them."""
 
-    The job fails on a header that names the columns differently or in another order.
-    """
-    names = spark.read.options(**RFC_4180).csv(path, header=True).columns or [ID, TEXT]
+    rows: DataFrame
+    cells: dict[str, Column]
+    ragged_text: Column
+    is_header: Column
+
+
+def _read_folder(spark: SparkSession, path: str, max_fields: int) -> _FolderRecords:
+    options = {**RFC_4180, "maxColumns": max_fields}
+    names = spark.read.options(**options).csv(path, header=True).columns or [ID, TEXT]
     header = [name.removesuffix("\r") for name in names]
     if not {ID, TEXT} <= set(header):
         raise ValueError(f"{_BAD_HEADER}: {header}")
     schema = StructType([StructField(name, StringType()) for name in (*header, "_ragged")])
-    records = spark.read.options(**RFC_4180).csv(
+    records = spark.read.options(**options).csv(
         path, schema=schema, columnNameOfCorruptRecord="_ragged"
     )
     cells = {name: F.col(quoted(name)) for name in header}
     cells[header[-1]] = F.rtrim(cells[header[-1]], F.lit("\r"))
     row, ragged = F.array(*cells.values()), F.col("_ragged")
     is_rated = F.arrays_overlap(row, F.lit(["0", "1"]))
-    is_header = F.array_contains(row, ID) & F.array_contains(row, TEXT) & ~is_rated
-    is_record = (
-        F.when(ragged.isNotNull(), F.btrim(ragged, F.lit("\r\n")) != "")
-        .when(row == F.lit(header), False)
-        .when(is_header, F.raise_error(f"a header differs from {','.join(header)}"))
-        .otherwise(True)
+    names_columns = F.array_contains(row, ID) & F.array_contains(row, TEXT) & ~is_rated
+    is_header = (
+        F.when(ragged.isNotNull(), False)
+        .when(row == F.lit(header), True)
+        .when(names_columns, F.raise_error(f"a header differs from {','.join(header)}"))
+        .otherwise(False)
+    )
+    return _FolderRecords(records, cells, ragged, is_header)
+
+
+def read_comment_folder(
+    spark: SparkSession, path: str, max_fields: int = DEFAULT_MAX_FIELDS
+) -> DataFrame:
+    """The records of CSV files that share one header, which may be repeated within a file.
+
+    The job fails on a header that names the columns differently or in another order, and on a
+    record of more than ``max_fields`` fields.
+    """
+    rows, cells, ragged, is_header = _read_folder(spark, path, max_fields)
+    is_blank = F.btrim(ragged, F.lit("\r\n")).eqNullSafe("")
+    return rows.where(~is_blank & ~is_header).select(_typed_columns(cells, ragged.isNotNull(), ragged))
+
+
+def read_typed_folder(
+    spark: SparkSession, path: str, max_fields: int = DEFAULT_MAX_FIELDS
+) -> DataFrame:
+    """CSV files that each start with the same header, every column in the narrowest type for it.
+
+    The id and the text stay strings, as does a column without any value. All records decide, except
+    that those with the wrong number of fields are skipped. An empty cell is null in a column of
+    numbers. The files are parsed once, into a scratch table of strings.
+    """
+    rows, cells, ragged, is_header = _read_folder(spark, path, max_fields)
+    places = {name: f"cell_{place}" for place, name in enumerate(cells)}
+    texts = [F.coalesce(cells[name], F.lit("")).alias(place) for name, place in places.items()]
+    header_of = F.when(is_header, F.col("_metadata.file_path")).alias("header_of")
+    parsed = materialize(rows.where(ragged.isNull()).select(*texts, header_of), "cells")
+    # A record may read just like the header. Of all such lines in a file, one is no record.
+    lookalikes = parsed.where("header_of IS NOT NULL").groupBy(parsed.columns).count()
+    surplus = lookalikes.withColumn("copy", F.expr("explode(array_repeat(0, int(count - 1)))"))
+    records = parsed.where("header_of IS NULL").union(surplus.select(parsed.columns))
+
+    def type_of(name: str) -> Column:
+        return F.lit("string") if name in (ID, TEXT) else _narrowest_type(places[name])
+
+    def typed(name: str, kind: str) -> Column:
+        cell = F.col(places[name])
+        return (cell if kind == "string" else F.nullif(cell, F.lit("")).cast(kind)).alias(name)
+
+    return records.select(*map(typed, places, records.agg(*map(type_of, places)).first()))
+
+
+def _narrowest_type(cell_col: str) -> Column:
+    """An aggregate: the first of ``CELL_TYPES`` that holds every non-empty cell of a column."""
+    cell = F.col(cell_col)
+    breadth = (
+        F.when(cell.isNull() | (cell == ""), None)
+        .when(is_integer_text(cell), 0)
+        .when(parse_decimal(cell_col, allow_padding=False).isNotNull(), 1)
+        .otherwise(2)
     )
-    return records.where(is_record).select(*_typed_columns(cells, ragged.isNotNull(), ragged))
+    return F.lit(list(CELL_TYPES))[F.coalesce(F.max(breadth), F.lit(2))]
 
 
 def _cell_rows(files: DataFrame) -> DataFrame:
@@ -114,22 +178,14 @@ def infer_column_types(files: DataFrame) -> DataFrame:
 
     Every record with the right number of fields is looked at, because one odd cell decides.
     """
-    cell = F.col("cell")
-    breadth = (
-        F.when(cell.isNull() | (cell == ""), None)
-        .when(is_integer_text(cell), 1)
-        .when(parse_decimal("cell", allow_padding=False).isNotNull(), 2)
-        .otherwise(3)
-    )
     return (
         _cell_rows(files)
         .where("size(cells) = size(header)")
         .selectExpr("record_no", "inline(arrays_zip(header, cells)) AS (column_name, cell)")
         .selectExpr("column_name", "if(record_no > 0, cell, null) AS cell")
-        .withColumn("breadth", breadth)
         .groupBy("column_name")
         .agg(
-            F.expr("elt(coalesce(max(breadth), 3), 'bigint', 'double', 'string') AS inferred_type"),
+            _narrowest_type("cell").alias("inferred_type"),
             F.expr("count_if(cell <> '') AS filled_cells"),
             F.expr("count_if(cell = '') AS empty_cells"),
             F.expr(f"column_name NOT IN ('{ID}', '{TEXT}') AS is_label"),

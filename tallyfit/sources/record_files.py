@@ -1,12 +1,14 @@
 """Headerless CSV exports, whose fields are known only by position."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.session import session_options, task_slots
 
 SHARD = "shard_id"
 RECORDS_PER_FILE = 250_000
+# Spark's reader sets aside room for this many fields, and fails on a record that has more.
+DEFAULT_MAX_FIELDS = 20_480
 
 # Spark's reader set to RFC 4180. Left to guess the line end, it takes the first that it meets, even
 # one inside quotes, and can then read a whole file as one record. It is told LF instead, which
@@ -15,22 +17,42 @@ RECORDS_PER_FILE = 250_000
 RFC_4180 = {"multiLine": True, "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def write_record_files(records: DataFrame, path: str, record_col: str = "raw_record") -> None:
-    """Write records unchanged as CSV files to a new ``path``, in a ``shard_id=`` folder each.
+def write_csv_text(rows: DataFrame, text_col: str, path: str, rows_per_file: int = 0) -> int:
+    """Write CSV text unchanged to a new ``path``, in a folder for each value of any other column.
+
+    Returns a ``max_fields`` with which it can be read, as measured by the same pass.
+    """
+    commas = F.octet_length(text_col) - F.octet_length(F.replace(text_col, F.lit(",")))
+    widest = Observation()
+    observed = rows.observe(widest, F.greatest(F.max(commas) + 2, F.lit(DEFAULT_MAX_FIELDS)).alias("n"))
+    folders = [name for name in rows.columns if name != text_col]
+    observed.write.option("maxRecordsPerFile", rows_per_file).partitionBy(folders).text(path)
+    return widest.get["n"]
+
+
+def write_record_files(records: DataFrame, path: str, record_col: str = "raw_record") -> int:
+    """Write records as CSV files in a ``shard_id=`` folder each; return a ``max_fields`` for them.
 
     A small shard gets one file, and a large one is cut into many by many tasks. That matters to the
     reader, because a file with line breaks inside its fields cannot be split between tasks.
     """
     by_shard = records.select(SHARD, record_col).hint("rebalance", SHARD)
-    by_shard.write.option("maxRecordsPerFile", RECORDS_PER_FILE).partitionBy(SHARD).text(path)
+    return write_csv_text(by_shard, record_col, path, RECORDS_PER_FILE)
 
 
-def read_field(spark: SparkSession, path: str, index: int, *, multi_line: bool = True) -> DataFrame:
+def read_field(
+    spark: SparkSession,
+    path: str,
+    index: int,
+    *,
+    multi_line: bool = True,
+    max_fields: int = DEFAULT_MAX_FIELDS,
+) -> DataFrame:
     """Field ``index`` (from 0) of every record below ``path``, as ``shard_id, field`` strings.
 
-    Records may be ragged; the field is null where it is empty or missing. The shard is named by the
-    ``shard_id=...`` folder or, without such folders, by the file. Turn ``multi_line`` off when no
-    field holds a line break, and large files are read in parallel.
+    Records may be ragged, up to ``max_fields``; the field is null where it is empty or missing. The
+    shard is named by the ``shard_id=...`` folder or, without such folders, by the file. Turn
+    ``multi_line`` off when no field holds a line break, and large files are read in parallel.
     """
     if index < 0:
         raise ValueError(f"field index must not be negative, got {index}")
@@ -38,6 +60,7 @@ def read_field(spark: SparkSession, path: str, index: int, *, multi_line: bool =
     # By default Spark lists each folder in a task of its own, which costs more than the listing.
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_slots(spark))}
     with session_options(spark, listing):
-        records = spark.read.options(**RFC_4180).csv(path, schema=schema, multiLine=multi_line)
+        reader = spark.read.options(**RFC_4180, maxColumns=max(max_fields, index + 1))
+        records = reader.csv(path, schema=schema, multiLine=multi_line)
     shard = F.col(SHARD if SHARD in records.columns else "_metadata.file_path")
     return records.select(shard.cast("string").alias(SHARD), F.col(f"_c{index}").alias("field"))

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 
 from tallyfit.functions.csv import csv_contents, csv_field, csv_records, has_csv_field, unescape
 from tallyfit.functions.numbers import parse_decimal
-from tallyfit.plans.comments import COMMENT_LABELS
+from tallyfit.jobs.classification import load_typed_comments
+from tallyfit.plans.classifiers import tfidf_width_sweep_job, word_embedding_auc_job
+from tallyfit.plans.comments import COMMENT_LABELS, comment_folder_typed_load_job
+from tallyfit.plans.prices import price_moments_job
 from tallyfit.sources.comment_files import (
     read_comment_folder,
     read_comment_table,
@@ -22,6 +26,7 @@ from tallyfit.sources.record_files import read_field
 from tallyfit.sources.tables import local_table, read_table
 from tests import brute_force
 from tests.comparing import assert_rows
+from tests.odd_tables import write_tables
 
 few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
 cells = st.text('ab1 ,"\n\r\\é#', max_size=6)
@@ -119,3 +124,59 @@ def test_files_with_reordered_columns_fail(spark, tmp_path):
     (tmp_path / "two.csv").write_text("id,comment_text,crude,spam\n2,hello,1,0\n")
     with pytest.raises(Exception, match="header differs"):
         read_comment_folder(spark, str(tmp_path)).collect()
+
+
+def test_a_record_of_any_width_is_counted_or_quarantined(spark, tmp_path):
+    wide = ",".join(["7"] * 21_000)
+    records = [(1, 1, None, wide), (2, 1, None, "," * 9 + "9")]
+    files = [(1, f"id,comment_text,spam\n{wide}\na,fine,0\n")]
+    data_dir = write_tables(tmp_path, {"listing_records": records, "comment_files": files})
+    assert_rows(price_moments_job(spark, data_dir), [(2, 8.0, 1.0)])
+    for job in (tfidf_width_sweep_job, word_embedding_auc_job):
+        assert {row.label_name for row in job(spark, data_dir).collect()} == {"spam"}
+    assert comment_folder_typed_load_job(spark, data_dir).count() == 2
+    max_fields = write_comment_folder(read_table(spark, data_dir, "comment_files"), f"{tmp_path}/csv")
+    judged = read_comment_folder(spark, f"{tmp_path}/csv", max_fields)
+    assert {row.id: row.defect for row in judged.collect()} == {"7": "wrong_field_count", "a": None}
+
+
+def typed_cells(data_dir):
+    """The cells of all files in the types of their columns, by Python's own reader."""
+    records = []
+    for file in brute_force.table_rows(data_dir, "comment_files"):
+        header, *rows = brute_force.csv_rows(file["csv_text"]) or [None]
+        records += [dict(zip(header, row)) for row in rows if len(row) == len(header)]
+    for name in records[0].keys() - {"id"}:
+        filled = [record[name] for record in records if record[name] and name != "comment_text"]
+        kind = "string"
+        if filled and all(c == c.strip() and brute_force.number(c) is not None for c in filled):
+            kind = "bigint" if all(re.fullmatch("[+-]?[0-9]{1,18}", c) for c in filled) else "double"
+        for record in records:
+            cell = record[name]
+            whole = int(cell) if cell and kind == "bigint" else None
+            real = float(cell) if cell and kind == "double" else None
+            yield record["id"], name, kind, whole, real, cell if kind == "string" else None
+
+
+def test_a_folder_is_loaded_with_inferred_types(spark, data_dir):
+    assert_rows(comment_folder_typed_load_job(spark, data_dir), typed_cells(data_dir))
+
+
+@pytest.mark.parametrize("echo", [False, True], ids=["plain", "a record repeats the header"])
+def test_one_cell_in_any_file_decides_a_type(spark, tmp_path, echo):
+    header = "id,comment_text,whole,real,huge,padded,unused,a.b"
+    files = [
+        f'{header}\r\n1,2,+5,5,1,1,,1\r\n\r\n,"x\r\n\\""",-0,-5.,{"9" * 19}, 1,"",\r\nragged,x,x',
+        f"{header}\n2,null,,+4e1,1,NA,,.5\n,,,,,,,\n3, y ,x,x,x,x,x,x,x\n" + header * echo,
+        header,
+    ]
+    data_dir = write_tables(tmp_path, {"comment_files": list(enumerate(files))})
+    assert_rows(comment_folder_typed_load_job(spark, data_dir), typed_cells(data_dir))
+
+
+def test_loading_again_replaces_the_typed_table(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for cell, kind in (("1", "bigint"), ("?", "string")):
+        (tmp_path / "in" / "a.csv").write_text(f"id,comment_text,spam\na,b,{cell}\n")
+        stored = load_typed_comments(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+        assert (stored.count(), stored.dtypes[2]) == (1, ("spam", kind))

@@ -9,6 +9,7 @@ import pytest
 from tallyfit.plans import classifiers, comments, design, prices, scores, streams
 from tallyfit.plans.comments import COMMENT_LABELS
 from tallyfit.plans.comments_sql import bucket_sql, hashed_tokens_sql
+from tallyfit.plans.points import fitted_model_errors_job
 from tallyfit.plans.prices_sql import PRICE_MOMENTS
 from tallyfit.plans.scores_sql import EXACT_AUC, EXACT_DAILY_AUC
 from tests import brute_force
@@ -193,6 +194,40 @@ def test_word_embedding_fit(spark, data_dir):
     assert found.component.apply(lambda vector: np.isfinite(vector).all() and vector.any()).all()
 
 
+def test_spam_words_lie_closer_than_words_at_large(spark, larger_sample_dir):
+    found_in, spam_in = Counter(), Counter()
+    for row in table_rows(larger_sample_dir, "forum_comments"):
+        words = set() if is_test(row["id"]) else set(brute_force.tokens(row["comment_text"]))
+        found_in.update(words)
+        spam_in.update(words if row["spam"] == 1 else ())
+    components = comments.word_embedding_fit(spark, larger_sample_dir).toArrow().to_pandas()
+    vectors = components.pivot(index="word", columns="pos", values="component")
+    spam_words = [word for word, n in found_in.items() if n >= 20 and spam_in[word] > n / 2]
+
+    def mean_cosine(rows):
+        total = (rows / np.linalg.norm(rows, axis=1, keepdims=True)).sum(axis=0)
+        return (total @ total - len(rows)) / (len(rows) * (len(rows) - 1))
+
+    assert len(spam_words) >= 10
+    assert mean_cosine(vectors.loc[spam_words].to_numpy()) > mean_cosine(vectors.to_numpy()) + 0.1
+
+
+def test_fitted_model_errors(spark, data_dir):
+    sides = {"train": [], "test": []}
+    for point in usable_points(data_dir):
+        sides["test" if is_test(point["point_id"]) else "train"].append(point)
+    (features, labels), weights = with_bias_and_label(sides["train"]), np.zeros(4)
+    for _ in range(200):
+        gradient = 2 * (features @ weights - labels) @ features
+        weights -= 0.1 * gradient / len(labels) * (np.linalg.norm(gradient) >= 1e-4)
+    expected = []
+    for split, side in sides.items():
+        features, labels = with_bias_and_label(side)
+        residuals = features @ weights - labels
+        expected.append((split, len(side), np.mean(residuals**2), np.mean(np.abs(residuals))))
+    assert_rows(fitted_model_errors_job(spark, data_dir), expected)
+
+
 def test_tfidf_width_sweep(spark, data_dir):
     metrics = classifiers.tfidf_width_sweep_job(spark, data_dir).collect()
     for width in (500, 1000, 2000):
@@ -304,6 +339,8 @@ ROWS_WITHOUT_DATA = {
     design.scaled_descent_fit: [],
     design.ridge_holdout_sweep: [],
     design.approx_error_quantiles: [],
+    fitted_model_errors_job: [],
+    comments.comment_folder_typed_load_job: [],
     comments.comment_random_split: [],
     comments.approx_vocabulary_size: [(split, 0, 0) for split in ("train", "test", "all")],
     comments.word_embedding_fit: [],
