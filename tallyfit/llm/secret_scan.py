@@ -26,7 +26,7 @@ MIN_ASSIGNED_LENGTH = 6
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX_STRING = "[0-9a-f]{24,}"
 # Below twenty characters the tests cannot tell a word from a key.
-CANDIDATE = "[A-Za-z0-9+/_-]{20,}={0,2}"
+CANDIDATE = r"[\w+/-]{20,}={0,2}"
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
@@ -92,9 +92,11 @@ def secret_spans(text: Column, thresholds: Mapping[str, float]) -> Column:
         return result["p_value"] >= F.coalesce(own, F.lit(THRESHOLDS[0]))
 
     def find(whole: Column) -> Column:
+        # Looking for a fixed string costs far less than the pattern, and rules out most texts.
+        assigning = F.when(whole.contains(":") | whole.contains("="), whole).otherwise("")
         return F.concat(
-            _matches(whole, "assign", ASSIGNMENT, has_long_value),
-            _matches(whole, "access", ACCESS_KEY),
+            _matches(assigning, "assign", ASSIGNMENT, has_long_value),
+            _matches(F.when(whole.contains("AKIA"), whole).otherwise(""), "access", ACCESS_KEY),
             _matches(whole, "hex", HEX_STRING),
             _matches(whole, "random", CANDIDATE, lambda token: let(assess(token), passes)),
         )
