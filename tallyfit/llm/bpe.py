@@ -96,7 +96,7 @@ def _overlapping_chunks(texts: DataFrame, chunk_chars: int, overlap_chars: int)
         return F.transform(cores, with_overlap)
 
     cores = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk_chars}}}+"), 0)
-    cut = texts.select("id", F.xxhash64("text").alias("text_hash"), let(cores, extended).alias("all"))
+    cut = texts.withColumns({"text_hash": F.xxhash64("text"), "all": let(cores, extended)})
     chunks = cut.select("id", "text_hash", F.posexplode_outer("all").alias("index", "text"))
     return chunks.groupBy(*chunks.columns).agg(F.count("*").alias("copies"))
 
@@ -185,7 +185,7 @@ def _decoder(content: bytes) -> Callable[[pa.Array], pa.Array]:
     def decode(rows: pa.ListArray) -> pa.Array:
         ids = rows.flatten().fill_null(unknown).to_numpy()
         parts = tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
-        joined = pc.binary_join(list_array(parts, rows.value_lengths().fill_null(0).to_numpy()), b"")
-        return pc.if_else(rows.is_valid(), joined, None)
+        by_row = list_array(parts, rows.value_lengths().fill_null(0).to_numpy())
+        return pc.if_else(rows.is_valid(), pc.binary_join(by_row, b""), None)
 
     return decode

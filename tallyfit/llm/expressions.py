@@ -70,8 +70,8 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
 
     def join_gaps(parts: Column) -> Column:
         def gap(opening: Column, i: Column) -> Column:
-            length = parts["closes"][i] - opening
-            wide = F.substring(parts["wide"], (4 * opening + 1).cast("int"), (4 * length).cast("int"))
+            length = (parts["closes"][i] - opening).cast("int")
+            wide = F.substring(parts["wide"], 4 * opening.cast("int") + 1, 4 * length)
             is_outer = (i == 0) | (i == F.size(parts["opens"]) - 1)
             marked = F.concat(F.lit(_UTF32_BYTE_ORDER_MARK), wide)
             return F.when((length > 0) | is_outer, F.decode(marked, "UTF-32"))

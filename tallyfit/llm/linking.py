@@ -39,21 +39,21 @@ def as_fraction(threshold: float) -> Fraction:
 def group_similar_sets(
     summaries: DataFrame,
     buckets_of: Callable[[DataFrame], DataFrame],
-    sets: DataFrame | Callable[[DataFrame], DataFrame],
+    sets_of: Callable[[DataFrame], DataFrame],
     threshold: Fraction,
 ) -> DataFrame:
     """``node, size, component_id, kept`` for each row of a stored table ``node, size, digest``.
 
     Two sets are linked if they share a bucket and their Jaccard similarity reaches ``threshold``.
-    ``buckets_of`` turns summaries into rows ``bucket, node, size``. ``sets`` has the columns
-    ``node, members``, or computes them for a table of nodes. Empty sets and null nodes stay alone.
+    ``buckets_of`` turns summaries into rows ``bucket, node, size``. ``sets_of`` gives the rows
+    ``node, members`` for a table of nodes. Empty sets and null nodes stay alone.
     """
     usable = summaries.where("node IS NOT NULL AND size > 0")
     copies = _with_pivot(usable.select("digest", "node"), "digest").where("node != pivot")
     copies = materialize(copies, "copies")
     distinct = usable.join(broadcast_if_small(copies), ["node", "digest"], "anti")
     buckets = materialize(_with_pivot(buckets_of(distinct), "bucket"), "buckets")
-    sets = _stored_sets(sets, buckets.select("node").distinct())
+    sets = _stored_sets(sets_of, buckets.select("node").distinct())
 
     followers = buckets.select("pivot", "node", "size").distinct()
     blocks = followers.groupBy("pivot").agg(_blocks(F.sum(_load())).alias("blocks"))
@@ -63,9 +63,8 @@ def group_similar_sets(
 
     if not dealt.isEmpty():
         groups = _settle(buckets.join(dealt, "pivot", "semi"), groups, sets, threshold)
-    component = F.coalesce("parent", "node")
-    return summaries.join(groups, "node", "left").select(
-        "node", "size", component.alias("component_id"), F.equal_null(component, "node").alias("kept")
+    return _labelled(summaries, groups).selectExpr(
+        "node", "size", "label AS component_id", "label <=> node AS kept"
     )
 
 
@@ -96,9 +95,10 @@ def _with_pivot(rows: DataFrame, key: str) -> DataFrame:
     return join_summary(rows, ends.where("pivot < last").drop("last"), [key])
 
 
-def _stored_sets(sets: DataFrame | Callable, nodes: DataFrame) -> DataFrame:
+def _stored_sets(sets_of: Callable[[DataFrame], DataFrame], nodes: DataFrame) -> DataFrame:
+    """The sets of the nodes. Only if some node has several are they shuffled to shed repeats."""
     nodes = broadcast_if_small(materialize(nodes, "candidates"))
-    stored = materialize(sets(nodes) if callable(sets) else sets.join(nodes, "node", "semi"), "sets")
+    stored = materialize(sets_of(nodes), "sets")
     return stored if stored.count() == nodes.count() else materialize(stored.distinct(), "sets")
 
 
@@ -126,7 +126,9 @@ def _pivot_tiles(followers: DataFrame, dealt: DataFrame) -> DataFrame:
     return placed.selectExpr("array(pivot, block) AS tile", "node", "node AS label")
 
 
-def _settle(buckets: DataFrame, groups: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _settle(
+    buckets: DataFrame, groups: DataFrame, sets: DataFrame, threshold: Fraction
+) -> DataFrame:
     """``groups``, merged by every link that the members of ``buckets`` have between them."""
     labelled = _labelled(buckets, groups)
     mixed = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("is_mixed"))
@@ -152,12 +154,12 @@ def _crossing_tiles(prefixes: DataFrame) -> DataFrame:
     )
     inner, outer, is_inner = F.col("inner"), F.col("outer"), F.col("label") == F.col("largest")
     block = F.when(is_inner, outer + _block_among(inner)).otherwise(_block_among(outer))
-    partners = F.sequence(F.lit(0).cast("long"), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
     return (
         join_summary(prefixes, layout.where(outer > 0), ["member"])
         .select("member", "node", "label", block.alias("own"), F.explode(partners).alias("other"))
         .where("own != other")
-        .selectExpr("array(member, least(own, other), greatest(own, other)) AS tile", "node", "label")
+        .withColumn("tile", F.expr("array(member, least(own, other), greatest(own, other))"))
     )
 
 
@@ -176,7 +178,7 @@ def _link_tiles(placed: DataFrame, sets: DataFrame, threshold: Fraction) -> Data
 
 
 def _similar_pairs(sets: pa.ListArray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Which sets share enough with all the others together, and which pairs of those are similar."""
+    """Which sets share enough with all others together, and which pairs of those are similar."""
     top, bottom = threshold.as_integer_ratio()
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     codes = sets.flatten().dictionary_encode().indices.to_numpy()

@@ -123,7 +123,7 @@ def _probability() -> Column:
 
 
 class _Raking:
-    """Fits a column ``weight`` to a table of cells, which has a column per level, and ``tokens``."""
+    """Fits a column ``weight`` to a table of cells with a column per level, and ``tokens``."""
 
     def __init__(self, targets: Mapping[str, Target], is_local: bool):
         self._targets, self.is_local = targets, is_local

@@ -250,9 +250,8 @@ class NeighbourIndex:
             return pa.concat_tables(found)
 
         def tiled(rows: DataFrame, parts: int, others: int, tile: str):
-            copies = rows.selectExpr(
-                "*", f"pmod(xxhash64(id), {parts}) AS own", f"explode(sequence(1, {others})) AS copy"
-            )
+            own, copy = f"pmod(xxhash64(id), {parts})", f"explode(sequence(1, {others}))"
+            copies = rows.selectExpr("*", f"{own} AS own", f"{copy} AS copy")
             placed = copies.selectExpr(f"{tile} AS tile", "id", "vector", "code")
             # Tiles are small for the work they cause, so Spark must not merge them by their size.
             return placed.repartition(min(4 * shards * blocks, 100_000), "tile").groupBy("tile")

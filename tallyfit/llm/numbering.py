@@ -1,13 +1,15 @@
 """Global row numbers in key order, from windows over slices of the key range."""
 
 import itertools
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType
+from pyspark.sql.types import ArrayType, DataType, LongType
 
 from tallyfit.llm.expressions import array_literal, column, unused_name
+from tallyfit.llm.joins import uniform_draw
 from tallyfit.session import shuffle_partitions
 
 MAX_SLICES = 20_000
@@ -15,25 +17,29 @@ DRAWS_PER_SLICE = 40
 
 
 def key_cuts(rows: DataFrame, key: str) -> list:
-    """Rising values of ``key`` that cut the rows into one slice for each shuffle partition.
+    """Values of ``key`` in order, nulls first, that cut the rows into a slice for each partition.
 
-    They are read off a draw of fixed size, which affects the balance of tasks and no result.
+    A key that fills several slices is listed as often. The values are read off a draw of fixed
+    size, which affects the balance of tasks and no result.
     """
     slices = min(MAX_SLICES, shuffle_partitions(rows.sparkSession))
-    keys = rows.select(column(key).alias("key")).dropna()
-    share = min(1.0, DRAWS_PER_SLICE * slices / max(1, keys.count()))
-    drawn = sorted(row.key for row in keys.sample(share, seed=0).collect())
-    return sorted({drawn[i * len(drawn) // slices] for i in range(1, slices) if drawn})
+    share = min(1.0, DRAWS_PER_SLICE * slices / max(1, rows.count()))
+    draw = (row[0] for row in rows.select(column(key)).sample(share, seed=0).collect())
+    drawn = sorted(draw, key=lambda value: (value is not None, value))
+    return [drawn[i * len(drawn) // slices] for i in range(1, slices) if drawn]
 
 
-def slice_of(key: Column, cuts: Sequence, key_type: DataType) -> Column:
-    """How many of the rising ``cuts`` a key has reached, by binary search. Null reaches none."""
-    bounds = array_literal(cuts, key_type)
+def slice_of(
+    key: Column, cuts: Sequence, key_type: DataType, passes: Callable = operator.ge
+) -> Column:
+    """How many of the ordered ``cuts`` a key ``passes``, by binary search."""
+    # Arrays of one element compare like their elements, except that null is the least of them.
+    bounds = array_literal([[cut] for cut in cuts], ArrayType(key_type))
     strides = [1 << bit for bit in range(len(cuts).bit_length(), -1, -1)]
 
     def advance(reached: Column, stride: Column) -> Column:
         further = reached + stride
-        return F.when(F.get(bounds, further - 1) <= key, further).otherwise(reached)
+        return F.when(passes(F.array(key), F.get(bounds, further - 1)), further).otherwise(reached)
 
     return F.aggregate(F.lit(strides), F.lit(0), advance)
 
@@ -41,14 +47,20 @@ def slice_of(key: Column, cuts: Sequence, key_type: DataType) -> Column:
 def with_row_numbers(rows: DataFrame, key: str, name: str) -> tuple[DataFrame, int]:
     """The rows numbered from 0 by a number or string ``key``, and how many there are.
 
-    Null keys come first. Rows with equal keys are ordered by a hash of their content. Only the size
-    of each slice is collected.
+    Null keys come first. Rows with equal keys are ordered by a hash of their content, by which a
+    hot key is also spread over its slices. Only the size of each slice is collected.
     """
-    cuts, part = key_cuts(rows, key), unused_name(rows, "slice")
-    sliced = rows.withColumn(part, slice_of(column(key), cuts, rows.schema[key].dataType))
+    cuts, key_type = key_cuts(rows, key), rows.schema[key].dataType
+    content = uniform_draw(F.struct(*map(column, rows.columns)).cast("string"), seed=0)
+    own = slice_of(column(key), cuts, key_type)
+    # Without a hot key, counting the slices reads no other column.
+    if len(set(cuts)) < len(cuts):
+        first = slice_of(column(key), cuts, key_type, operator.gt)
+        own = first + (content * (own - first + 1)).cast("int")
+    part = unused_name(rows, "slice")
+    sliced = rows.withColumn(part, own)
     sizes = dict(sliced.groupBy(part).count().collect())
     starts = [0, *itertools.accumulate(sizes.get(i, 0) for i in range(len(cuts)))]
-    content = F.xxhash64(F.struct(*map(column, rows.columns)).cast("string"))
     place = F.row_number().over(Window.partitionBy(part).orderBy(column(key), content))
     number = array_literal(starts, LongType())[F.col(part)] + place - 1
     numbered = sliced.repartitionById(len(starts), part).withColumn(name, number)

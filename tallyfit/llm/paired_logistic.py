@@ -40,7 +40,6 @@ def fit_paired_logistic(
     """The intercept and the weights, by coordinate descent in the order of the features.
 
     ``variants`` holds each row and then its counterfactuals, as ``width`` bits, the lowest first.
-    Both labels must occur.
     """
     shape = (len(variants), math.ceil(width / 8))
     packed = np.frombuffer(b"".join(variants), np.uint8).reshape(shape)
@@ -52,7 +51,7 @@ def fit_paired_logistic(
     )
 
     costs = 1 + (objective.positive_weight - 1) * labels
-    intercept = math.log((costs @ labels) / (costs @ (1 - labels)))
+    intercept = math.log((costs @ labels + 0.5) / (costs @ (1 - labels) + 0.5))
     weights, logits, gaps = np.zeros(width), np.full(len(labels), intercept), np.zeros(len(after))
     for sweep in range(MAX_SWEEPS):
         is_full, largest = sweep % 10 == 0, 0.0

@@ -85,7 +85,8 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cell of each document, its calibrated probability, and whether it is in the sample."""
     described = with_word_counts_and_topics(read_documents(spark, data_dir))
-    return mix_documents(materialize(described.select("doc_id", *MIXTURE, "n_tokens"), "mix"), MIXTURE)
+    narrow = materialize(described.select("doc_id", *MIXTURE, "n_tokens"), "descriptions")
+    return mix_documents(narrow, MIXTURE)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,9 +59,8 @@ def _encoding_of(text: Column) -> Column:
             F.lit(list(kinds)).alias("kinds"),
         )
 
-    return F.coalesce(
-        *(F.when(text.rlike(f"^{look}$"), described(name, kinds)) for name, look, kinds in ENCODINGS)
-    )
+    fits = (F.when(text.rlike(f"^{look}$"), described(n, kinds)) for n, look, kinds in ENCODINGS)
+    return F.coalesce(*fits)
 
 
 def _symbol_uniformity(text: Column, alphabet: Column, n: Column, k: Column) -> Column:

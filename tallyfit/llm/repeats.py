@@ -51,9 +51,10 @@ class RepeatRule:
         words = split_at_blanks(texts)
         origins, starts, ends, breaks = _word_places(texts)
         bare = pc.replace_substring_regex(words.vocabulary, r"[^\p{L}\p{M}\p{N}]+", "")
-        counts = (row_bytes(bare) > 0)[words.codes]
-        counted, owners = np.flatnonzero(counts), words.owners()
-        hashes, earlier = hash_strings(pc.utf8_lower(bare))[words.codes[counted]], offsets_of(counts)
+        # Words of punctuation alone belong to a unit's span, but not to its content.
+        has_content = (row_bytes(bare) > 0)[words.codes]
+        counted, earlier = np.flatnonzero(has_content), offsets_of(has_content)
+        hashes, owners = hash_strings(pc.utf8_lower(bare))[words.codes[counted]], words.owners()
 
         opens = (breaks >= BREAKS_BETWEEN_UNITS[self.unit]) | (np.diff(owners, prepend=-1) > 0)
         bounds = np.append(np.flatnonzero(opens), len(owners))
@@ -133,11 +134,11 @@ def remove_repeats(
     spans = _merged(F.collect_set(F.struct("start", "end")))
     cuts = _later_occurrences(occurrences).groupBy("id", "text_hash").agg(spans)
     owner, text_hash, found = (unused_name(documents, f"cut_{name}") for name in ("of", "in", "at"))
-    is_own = (key == F.col(owner)) & (F.hash(text) == F.col(text_hash))
+    keyed = documents.withColumns({owner: key, text_hash: F.hash(text)})
     removed = F.coalesce(F.col(found), F.array())
     cleaned = F.when(column(text_col).isNotNull(), replace_spans(text, removed, ""))
     return (
-        documents.join(cuts.toDF(owner, text_hash, found), is_own, "left")
+        join_summary(keyed, cuts.toDF(owner, text_hash, found), [owner, text_hash], "left")
         .withColumns({text_col: cleaned, "removed": removed})
         .drop(owner, text_hash, found)
     )
@@ -149,7 +150,8 @@ def _later_occurrences(occurrences: DataFrame) -> DataFrame:
     recurring = occurrences.groupBy("digest").count().where("count > 1").select("digest")
     repeats = materialize(join_summary(occurrences, recurring, ["digest"]), "repeats")
     first = F.min(F.struct("rank", "id", "text_hash", "start", "end")).alias("first")
-    ranked = join_summary(repeats, repeats.groupBy("digest", "check").agg(first), ["digest", "check"])
+    content = ["digest", "check"]
+    ranked = join_summary(repeats, repeats.groupBy(content).agg(first), content)
     return ranked.where("id != first.id OR text_hash != first.text_hash OR start >= first.end")
 
 

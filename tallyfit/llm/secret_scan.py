@@ -77,7 +77,7 @@ def calibrate_thresholds(
 
 
 def secret_spans(text: Column, thresholds: Mapping[str, float]) -> Column:
-    """An array of ``kind, start, end`` for a non-null text, by start and then in order of ``KINDS``.
+    """An array of ``kind, start, end`` for a non-null text, by start and then as in ``KINDS``.
 
     Positions count code points from 0, and the end is exclusive. The span of an assignment includes
     its key. A random token is left out if one of the patterns has found just the same span.

@@ -119,7 +119,7 @@ def similar_fingerprint_groups(
     is kept with a null ``component_id``. Other columns are ignored.
     """
     ratio = as_fraction(threshold)
-    texts = documents.select(column(id_col).cast("long").alias("node"), column(text_col).alias("text"))
+    texts = documents.select(column(id_col).cast("long"), column(text_col)).toDF("node", "text")
     sets = materialize(with_fingerprints(texts, {"members": "text"}, method).drop("text"), "spots")
     # Partitions are a little wider than they must be, so that rounding cannot separate a pair.
     partition = F.floor(F.log("size") / math.log(1.01 / threshold))
@@ -129,8 +129,11 @@ def similar_fingerprint_groups(
         buckets = F.array(*(F.xxhash64("member", partition + shift) for shift in (0, 1)))
         return prefixes.select(F.explode(buckets).alias("bucket"), "node", "size")
 
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        return sets.join(nodes, "node", "semi")
+
     summaries = sets.withColumns(
         {"size": F.size("members"), "digest": F.unhex(fingerprint_digest(F.col("members")))}
     )
-    groups = group_similar_sets(summaries, buckets_of, sets, ratio)
+    groups = group_similar_sets(summaries, buckets_of, sets_of, ratio)
     return groups.toDF(id_col, "n_signatures", "component_id", "kept")

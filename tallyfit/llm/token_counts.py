@@ -24,8 +24,8 @@ BATCH_BYTES = 64 << 10
 REMEMBERED_PIECES = 1 << 19
 LONGEST_REMEMBERED_PIECE = 32
 
-# Ways to split, the finest first: the blanks before which to cut, and a stand-in for the text before
-# a piece, for tokenizers that treat the start of a text specially.
+# Ways to split, the finest first: the blanks before which to cut, and a stand-in for the text
+# before a piece, for tokenizers that treat the start of a text specially.
 SPLIT_RULES = ((b" \n", ""), (b" \n", "a"), (b" ", "a"))
 # A rule is used only if it leaves the counts of these texts as they are.
 PROBES = (
@@ -33,7 +33,7 @@ PROBES = (
     "  déjà vu, naïve    word́ ́ 日本語 の\n文章。\n🙂 🙂 <|endoftext|> <s> a\n</s>\n",
 )
 # First UTF-8 bytes that no white space or control character has.
-_STARTS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xEF)])
+_STARTS_VISIBLE = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xEF])
 
 Measure = Callable[[list[str]], list[int]]
 
@@ -44,7 +44,8 @@ def _load_tokenizers_file(content: bytes) -> Measure:
     tokenizer = Tokenizer.from_buffer(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+    encode = tokenizer.encode_batch_fast
+    return lambda texts: list(map(len, encode(texts, add_special_tokens=False)))
 
 
 def _load_sentencepiece_file(content: bytes) -> Measure:

@@ -51,8 +51,8 @@ MIN_G_STATISTIC = 12
 class ToxicityModel:
     """The logit of a text is the intercept plus the weights of the features that it has.
 
-    A feature is a lower-case word, a stem such as ``idio*``, or ``idio*+`` for two or more different
-    words with that stem.
+    A feature is a lower-case word, a stem such as ``idio*``, or ``idio*+`` for two or more
+    different words with that stem.
     """
 
     intercept: float
@@ -96,7 +96,7 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class ToxicityTrainer:
-    """Fits a :class:`ToxicityModel` on at most ``max_rows`` labelled rows, drawn by a hash of the id.
+    """Fits a :class:`ToxicityModel` on at most ``max_rows`` labelled rows, drawn by their ids.
 
     The cluster counts every word and stem of those rows and keeps the ``max_features`` that are
     most tied to the label. Each row and each of its ``counterfactuals`` is then one bit for each
@@ -126,14 +126,15 @@ class ToxicityTrainer:
         rated = rated.where("id IS NOT NULL AND label IN (0, 1)")
         drawn = materialize(bounded_sample(rated, F.col("id"), self.max_rows), "labels")
         texts = documents.select(column(id_col).alias("id"), whole_text(text_col).alias("text"))
-        joined = texts.join(broadcast_if_small(drawn), "id")
-        examples = materialize(joined.groupBy("text").agg(F.avg("label").alias("label")), "examples")
+        by_text = texts.join(broadcast_if_small(drawn), "id").groupBy("text")
+        examples = materialize(by_text.agg(F.avg("label").alias("label")), "examples")
 
         if not len(features := self._select_features(examples)):
             return ToxicityModel(intercept=-1.0, weights={})
         schema = "text_hash bigint, label double, variants array<binary>"
-        encoded = map_slices(examples, lambda: self._encoder(features), schema).toArrow()
-        encoded = encoded.sort_by("text_hash")
+        encoded = map_slices(examples, lambda: self._encoder(features), schema)
+        # The bound holds even if one id has many texts.
+        encoded = encoded.orderBy("text_hash").limit(self.max_rows).toArrow()
         variants = encoded["variants"].combine_chunks()
         intercept, weights = fit_paired_logistic(
             variants.flatten().to_pylist(),
@@ -150,7 +151,8 @@ class ToxicityTrainer:
         total, toxic = examples.selectExpr("count(*)", "coalesce(sum(label), 0)").first()
         if not 0 < toxic < total:
             return pa.array([], pa.string())
-        counts = map_slices(examples, lambda: _count_features, "feature string, bad double, n bigint")
+        schema = "feature string, bad double, n bigint"
+        counts = map_slices(examples, lambda: _count_features, schema)
         summed = counts.groupBy("feature").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
         bad, n = F.col("bad"), F.col("n")
         fit = _log_likelihood(bad, n) + _log_likelihood(toxic - bad, total - n)
@@ -174,7 +176,7 @@ class ToxicityTrainer:
             turns = (hashes >> 32).astype(np.int64)
             swapped = swap_identities(words, self.identity_terms, turns, self.counterfactuals)
             rows = zip(packed(words), *map(packed, swapped))
-            variants = [[own, *(other for other in others if other != own)] for own, *others in rows]
+            variants = [[own, *(bits for bits in others if bits != own)] for own, *others in rows]
             return {
                 "text_hash": hashes.view(np.int64),
                 "label": batch["label"],

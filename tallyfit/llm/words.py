@@ -51,8 +51,8 @@ def plain_words(texts: pa.Array) -> Words:
     """The runs of letters and digits in non-null texts, in lower case."""
     lowered = pc.utf8_lower(pc.replace_substring_regex(texts, _OTHER_MARKS, " "))
     _, offsets, data = lowered.buffers()
-    blanked = pa.py_buffer(data.to_pybytes().translate(_BLANK_ASCII_MARKS))
-    return split_at_blanks(pa.Array.from_buffers(lowered.type, len(texts), [None, offsets, blanked]))
+    blanked = [None, offsets, pa.py_buffer(data.to_pybytes().translate(_BLANK_ASCII_MARKS))]
+    return split_at_blanks(pa.Array.from_buffers(lowered.type, len(texts), blanked))
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
@@ -71,7 +71,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 def chain_hashes(
     seeds: np.ndarray, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray, steps: range
 ) -> np.ndarray:
-    """Fold ``hashes[start + step]`` for each step into each seed, skipping those from ``stop`` on."""
+    """Fold ``hashes[start + step]`` for each step into each seed, up to before its ``stop``."""
     for step in steps if len(hashes) else ():
         places = starts + step
         seeds = np.where(places < stops, scramble(seeds) + hashes.take(places, mode="clip"), seeds)

@@ -1,6 +1,8 @@
 """Small corpora for the tests. Every text here is made up, including what looks like a secret."""
 
+import bisect
 import random
+import re
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
@@ -8,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfit.llm.spot_signatures import COMMON_WORDS
 from tallyfit.sources.tables import local_table
 from tests.comparing import physical_plan
 
@@ -88,6 +91,20 @@ def texts_of(data_dir: str) -> dict[int, str]:
     return {doc_id: text or "" for doc_id, text in zip(table["doc_id"], table["text"])}
 
 
+def spot_signatures(text: str, length: int = 3, distance: int = 1) -> set:
+    """Each anchor of a text with its chain, in plain Python."""
+    found = re.findall(r"[^\W_]+", text.lower())
+    spots = [i for i, word in enumerate(found) if word in COMMON_WORDS] or range(len(found))
+    content = [i for i, word in enumerate(found) if word not in COMMON_WORDS]
+
+    def chain(spot: int) -> tuple[str, ...]:
+        first = bisect.bisect_right(content, spot)
+        places = content[first + distance - 1 : first + distance * length : distance]
+        return found[spot], *(found[place] for place in places)
+
+    return set(map(chain, spots)) or {text}
+
+
 def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """Connected components in plain Python."""
     parents = {node: node for node in nodes}

@@ -28,7 +28,8 @@ def skewed():
     for doc_id in range(20_000):
         (source,) = draw.choices(["web", "books", None], [6, 2, 2])
         (lang,) = draw.choices(["en", "de"], [4, 1] if source == "web" else [1, 1])
-        rows.append((doc_id, source, lang, draw.choice(["news", "news", "law"]), draw.randint(0, 99)))
+        topic = draw.choice(["news", "news", "law"])
+        rows.append((doc_id, source, lang, topic, draw.randint(0, 99)))
     return rows
 
 

@@ -1,7 +1,6 @@
 """Circulant MinHash, spot signatures and the linking behind both, against all pairs."""
 
 import random
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,6 @@ from tallyfit.llm.components import connected_components
 from tallyfit.llm.minhash import CirculantMinHash, drop_near_duplicates, near_duplicate_groups
 from tallyfit.llm.queries import near_duplicates
 from tallyfit.llm.spot_signatures import (
-    COMMON_WORDS,
     SpotSigs,
     pruned_jaccard,
     similar_fingerprint_groups,
@@ -29,6 +27,7 @@ from tests.llm.corpora import (
     odd_corpus,
     prose,
     smallest_reachable,
+    spot_signatures,
     texts_of,
     words,
 )
@@ -39,17 +38,6 @@ def shingles(text, width=5):
     return {tuple(found[i : i + width]) for i in range(max(len(found) - width + 1, bool(found)))}
 
 
-def spot_signatures(text, length=3, distance=1):
-    found = re.findall(r"[^\W_]+", text.lower())
-    spots = [i for i, word in enumerate(found) if word in COMMON_WORDS] or range(len(found))
-
-    def chain(spot):
-        content = [word for word in found[spot + 1 : spot + 200] if word not in COMMON_WORDS]
-        return found[spot], *content[distance - 1 :: distance][:length]
-
-    return set(map(chain, spots)) or {text}
-
-
 def expected_groups(sets, percent=80):
     groups = groups_of_all_pairs(sets, percent)
     return [(i, len(sets[i]), group, i == group) for i, group in groups.items()]
@@ -89,7 +77,8 @@ def test_components_of_chains_and_random_graphs(spark):
 def test_signatures_estimate_the_jaccard_similarity():
     method = CirculantMinHash(shingle_words=1, bands=128, rows_per_band=8)
     texts = [" ".join(map(str, range(start, start + 3000))) for start in (0, 333, 1000, 3000)]
-    signatures = method.signatures(method.shingle_sets(pa.array(texts)), method.shifted_permutation())
+    sets = method.shingle_sets(pa.array(texts))
+    signatures = method.signatures(sets, method.shifted_permutation())
     assert np.abs((signatures == signatures[0]).mean(axis=1) - [1, 0.8, 0.5, 0]).max() < 0.05
 
 
@@ -117,7 +106,7 @@ def test_the_threshold_is_exact_and_only_ascii_is_folded(spark):
 
 def test_minhash_on_odd_rows_and_empty_tables(spark):
     documents = odd_corpus(spark)
-    expected = [(i, len(shingles(text)), 5 if i == 2**62 else i, i != 2**62) for i, text in ODD_ROWS]
+    expected = [(i, len(shingles(t)), 5 if i == 2**62 else i, i != 2**62) for i, t in ODD_ROWS]
     assert_rows(near_duplicate_groups(documents), expected)
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns and set(kept.collect()) <= set(documents.collect())
@@ -138,12 +127,14 @@ def test_likeness_is_the_jaccard_similarity_of_chains(spark, length, distance):
         small, large = sorted((spot_signatures(text, length, distance) for text in pair), key=len)
         likeness = len(small & large) / len(small | large)
         expected.append((*pair, likeness, likeness if len(small) / len(large) >= 0.7 else None))
-    assert_rows(found.select("one", "other", pruned_jaccard(a, b), pruned_jaccard(a, b, 0.7)), expected)
+    compared = found.select("one", "other", pruned_jaccard(a, b), pruned_jaccard(a, b, 0.7))
+    assert_rows(compared, expected)
 
 
 def test_a_menu_does_not_change_a_fingerprint():
     article = f"The {prose(1)} quiet final words."
-    sets = SpotSigs().signature_sets(pa.array([article, f"Home | News | Login\n{article}\nImprint"]))
+    framed = f"Home | News | Login\n{article}\nImprint"
+    sets = SpotSigs().signature_sets(pa.array([article, framed]))
     assert sets[0] == sets[1]
 
 

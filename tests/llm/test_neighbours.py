@@ -73,7 +73,8 @@ def test_the_query_finds_the_true_neighbours(spark, sample_dir):
 def test_clustered_vectors_in_many_shards_and_blocks(spark, monkeypatch, width):
     monkeypatch.setattr(neighbours, "BLOCK_NUMBERS", 100 * (width + SUBSTRINGS))
     draw = np.random.default_rng(width)
-    vectors = 2 + draw.normal(size=(30, width)).repeat(40, axis=0) + draw.normal(0, 0.5, (1200, width))
+    centres = 2 + draw.normal(size=(30, width))
+    vectors = centres.repeat(40, axis=0) + draw.normal(0, 0.5, (1200, width))
     rows = local_table(spark, SCHEMA, enumerate(vectors.tolist()))
     index, queries = NeighbourIndex.build(rows, sample_rows=300), rows.where("vec_id % 8 = 0")
     assert_near_exact(index.search(queries, 4).collect(), vectors, range(0, 1200, 8), 4)
@@ -81,7 +82,8 @@ def test_clustered_vectors_in_many_shards_and_blocks(spark, monkeypatch, width):
 
 
 def test_ties_among_copies_go_to_the_smaller_ids(spark):
-    rows = local_table(spark, SCHEMA, [(i, [0.1, 0.7, -0.3]) for i in range(900)] + [(-1, [1.0] * 3)])
+    copies = [(i, [0.1, 0.7, -0.3]) for i in range(900)]
+    rows = local_table(spark, SCHEMA, [*copies, (-1, [1.0] * 3)])
     found = NeighbourIndex.build(rows).search(rows.where("vec_id IN (-1, 1)"), 2)
     assert_rows(found.drop("score"), [(-1, 1, 0), (-1, 2, 1), (1, 1, 0), (1, 2, 2)])
 

@@ -91,7 +91,8 @@ def test_odd_rows_and_empty_tables(spark):
     changed = result.where(F.size("removed") > 0).select("doc_id", "text").collect()
     assert changed == [(2**62, "")]
     assert remove_repeats(documents.limit(0)).collect() == []
-    assert remove_repeats(corpus(spark, [(1, None), (2, "")])).where("size(removed) = 0").count() == 2
+    wordless = remove_repeats(corpus(spark, [(1, None), (2, "")]))
+    assert sorted(wordless.collect()) == [(1, None, []), (2, "", [])]
 
 
 def test_unknown_units_are_refused():

@@ -1,6 +1,7 @@
 """The Feistel shuffle into shards."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -56,6 +57,15 @@ def test_the_shuffle_depends_on_the_seed_alone(spark):
     assert np.abs(np.corrcoef(orders) - np.eye(3)).max() < 0.06
 
 
+def test_hot_keys_are_spread_over_tasks_and_stay_in_order(spark):
+    rows = spark.range(6000).selectExpr("array(null, 3001, id)[id % 3] AS doc_id", "id")
+    assigned = assign_shards(rows, 5).withColumn("task", F.spark_partition_id()).collect()
+    keys = [row.doc_id or -1 for row in sorted(assigned, key=lambda row: row.row_number)]
+    assert keys == sorted(keys) and max(Counter(row.task for row in assigned).values()) < 1400
+    with session_options(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert set(assign_shards(rows, 5).collect()) == {row[:-1] for row in assigned}
+
+
 def test_a_slot_tells_its_row(spark):
     assigned = assign_shards(spark.range(500).toDF("doc_id"), 9, seed=3)
     computed = row_number_at(F.col("shard"), F.col("slot"), 500, 9, seed=3)
@@ -66,7 +76,8 @@ def test_written_files_hold_runs_of_slots(spark, tmp_path):
     write_shards(assign_shards(spark.range(100).toDF("doc_id"), 4), str(tmp_path / "shards"))
     for shard in range(4):
         files = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
-        assert [slot for f in files for slot in pq.read_table(f)["slot"].to_pylist()] == [*range(25)]
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(25))
 
 
 def test_odd_rows_and_empty_tables(spark):

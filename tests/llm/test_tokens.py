@@ -108,7 +108,8 @@ def test_stitched_chunks_give_the_ids_of_one_pass(spark, codec, encode_whole, ch
     draw = random.Random(chunk)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randint(0, 120))) for _ in range(400)]
     texts += ["a b " * 30 + "x" * 200 + " c d" * 30, " " * 300 + "y", "'" * 99 + "ll'll'll" * 30]
-    encoded = codec.encode(corpus(spark, enumerate(texts)), chunk_chars=chunk, overlap_chars=overlap)
+    documents = corpus(spark, enumerate(texts))
+    encoded = codec.encode(documents, chunk_chars=chunk, overlap_chars=overlap)
     assert dict(encoded.collect()) == dict(enumerate(map(encode_whole, texts)))
 
 
@@ -117,7 +118,7 @@ def test_encoding_odd_rows_and_empty_tables(spark, codec, encode_whole):
     encoded = codec.encode(documents, chunk_chars=100, overlap_chars=50)
     rows = encoded.withColumn("decoded", codec.decode(F.col("token_ids"))).collect()
     assert Counter((row.doc_id, tuple(row.token_ids), row.decoded) for row in rows) == Counter(
-        (doc_id, tuple(encode_whole(text or "")), (text or "").encode()) for doc_id, text in ODD_ROWS
+        (i, tuple(encode_whole(text or "")), (text or "").encode()) for i, text in ODD_ROWS
     )
     assert codec.encode(documents.limit(0)).collect() == []
 

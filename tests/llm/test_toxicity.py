@@ -42,8 +42,8 @@ def test_held_out_documents_are_classified_well(spark, larger_sample_dir):
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
-    judged = [(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
-    predicted, actual = np.array(judged).T
+    judged = [row for row in rows if row.held_out and row.doc_id in truth]
+    predicted, actual = np.array([(row.predicted, truth[row.doc_id]) for row in judged]).T
     assert predicted @ actual >= 0.9 * max(predicted.sum(), actual.sum())
 
 
@@ -81,7 +81,8 @@ def test_a_swap_keeps_the_kind_and_everything_else():
 def test_an_insult_at_the_end_of_a_long_text_counts(spark):
     model = ToxicityModel.from_json(ToxicityModel(-4.0, {"dimw*": 8.0}).to_json())
     long = prose(1, 50_000)
-    assert np.round(scores_of(spark, model, [long, f"{long} “DIMWITS”"]), 2).tolist() == [0.02, 0.98]
+    scores = scores_of(spark, model, [long, f"{long} “DIMWITS”"])
+    assert np.round(scores, 2).tolist() == [0.02, 0.98]
 
 
 def test_training_keeps_to_its_bounds(biased):
