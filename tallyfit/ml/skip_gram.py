@@ -28,12 +28,8 @@ class SkipGramParams(SavedAsParams, HasInputCol, HasOutputCol, HasSeed, HasStepS
     vectorSize = param("vectorSize", "components per word", TypeConverters.toInt)
     windowSize = param("windowSize", "context words on each side, at most", TypeConverters.toInt)
     minCount = param("minCount", "occurrences that earn a word a vector", TypeConverters.toInt)
-    numShards = param(
-        "numShards", "tasks that train side by side; raise it with the corpus", TypeConverters.toInt
-    )
-    numPhases = param(
-        "numPhases", "times that the shards pool what they learned, at least", TypeConverters.toInt
-    )
+    numShards = param("numShards", "tasks that train side by side, at least", TypeConverters.toInt)
+    numPhases = param("numPhases", "times that shards pool vectors, at least", TypeConverters.toInt)
 
     def __init__(self):
         super().__init__()

@@ -42,7 +42,7 @@ def sparse_triples(vectors: pa.StructArray) -> tuple[np.ndarray, np.ndarray, np.
 def once_per_worker[Data, Built](
     spark: SparkSession, data: Data, build: Callable[[Data], Built]
 ) -> Callable[[], Built]:
-    """Broadcast ``data``, whose size the caller has checked. Tasks call the result for ``build(data)``.
+    """Broadcast ``data`` of a checked size. Tasks call the result to get ``build(data)``.
 
     A Python worker keeps a broadcast between tasks, and with it what the first of them built.
     """
@@ -66,7 +66,9 @@ def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
-def streamed[In, Out](inputs: Iterator[In], convert: Callable[[In], Iterable[Out]]) -> Iterator[Out]:
+def streamed[In, Out](
+    inputs: Iterator[In], convert: Callable[[In], Iterable[Out]]
+) -> Iterator[Out]:
     """Yield the results of each input of a Python worker before going on to the next input.
 
     Some kernels stop acknowledging what a worker sends while its receive buffer is full, and the

@@ -10,8 +10,8 @@ the same steps in far fewer jobs, and several fits on one table share them:
   This is Picard iteration; every pass settles at least one step, so it always ends.
 
 Where a single batch is enough work for the whole cluster and comes up only a few times, guessing
-would add reads. There, and where guesses do not settle, the rows are laid out by batch and each step
-reads its own. Training rows never leave the executors.
+would add reads. There, and where guesses do not settle, the rows are laid out by batch and each
+step reads its own. Training rows never leave the executors.
 """
 
 from tallyfit.operators.descent.solver import descend, descend_on_totals

@@ -73,7 +73,9 @@ def usable_rows(rows: DataFrame, width: int) -> DataFrame:
     return rows.where(f"{usable_vector_sql('features', width)} AND abs(label) < double('Infinity')")
 
 
-def with_defects(rows: DataFrame, vector_col: str, features: int, label_col: str | None) -> DataFrame:
+def with_defects(
+    rows: DataFrame, vector_col: str, features: int, label_col: str | None
+) -> DataFrame:
     """Add ``_vector``, ``_label`` and ``_defect``: why a row cannot be fitted, or null if it can.
 
     Without a ``label_col`` there is no ``_label``, and the vector must have one element more.

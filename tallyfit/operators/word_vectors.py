@@ -1,10 +1,10 @@
 """Learning word vectors by skip-gram, and embedding documents as the mean of theirs.
 
 Spark ML's ``Word2Vec`` gathers the vocabulary and every vector in one process and broadcasts them,
-and by default trains in one task. Here both stay tables. A hash deals the documents into phases, and
-those of a phase into shards. The shards train side by side by negative sampling (Mikolov et al.,
-2013), their moves are summed for each word, and the next phase starts from the result. The vectors
-depend on the documents and the options, and not on the cluster or on partitioning.
+and by default trains in one task. Here both stay tables. A hash deals the documents into phases,
+and those of a phase into shards. The shards train side by side by negative sampling (Mikolov et
+al., 2013), their moves are summed for each word, and the next phase starts from the result. The
+vectors depend on the documents and the options, and not on the cluster or on partitioning.
 """
 
 import functools
@@ -27,7 +27,7 @@ from tallyfit.operators.text import TOKENS, token_rows
 from tallyfit.sources.storage import scratch_folder
 from tallyfit.sources.tables import materialize, write_table
 
-# The pass gets as many more phases as it takes to keep a shard's part of one below this size.
+# A large corpus gets more shards and more phases, in proportion, so that no task holds more.
 MAX_SHARD_TOKENS = 10_000_000
 # After this many occurrences a word has made most of the move that its neighbours call for.
 SETTLING_OCCURRENCES = 100
@@ -73,17 +73,18 @@ def learn_word_vectors(tokenized: DataFrame, options: SkipGramOptions) -> DataFr
     frequent = counts.where(F.col("count") >= options.min_count).toDF(*_COUNTED.names)
     vocabulary = materialize(frequent, "vocabulary")
     tokens = vocabulary.agg(F.sum("train_count")).first()[0] or 0
-    phases = max(options.phases, math.ceil(tokens / (options.shards * MAX_SHARD_TOKENS)))
+    growth = math.sqrt(max(1, tokens / (options.shards * options.phases * MAX_SHARD_TOKENS)))
+    shards, phases = math.ceil(growth * options.shards), math.ceil(growth * options.phases)
     is_small = fits_broadcast(vocabulary, entry_bytes=8 * options.size)
     state = vocabulary.withColumn("move", F.expr(f"array_repeat(0F, {2 * options.size})"))
 
     with scratch_folder(spark, "phases") as path:
-        dealt = write_table(_deal(tokenized, phases, options), path, ["phase"])
+        dealt = write_table(_deal(tokenized, phases, shards, options.seed), path, ["phase"])
         folder = None
         for phase in range(phases):
             train = functools.partial(_shard_moves, options, (phase / phases, (phase + 1) / phases))
             moves = Dictionary(state, is_small=is_small).map_chunks(
-                dealt.where(F.col("phase") == phase), options.shards, train, _MOVED
+                dealt.where(F.col("phase") == phase), shards, train, _MOVED
             )
             outdated, folder = folder, scratch_folder(spark, "word-moves")
             state = write_table(apply_moves(state, moves, 2 * options.size), folder.path)
@@ -92,12 +93,12 @@ def learn_word_vectors(tokenized: DataFrame, options: SkipGramOptions) -> DataFr
     return _final_vectors(state, options)
 
 
-def _deal(tokenized: DataFrame, phases: int, options: SkipGramOptions) -> DataFrame:
-    draw = F.xxhash64(F.lit(options.seed).cast("long"), *map(quoted, tokenized.columns))
+def _deal(tokenized: DataFrame, phases: int, shards: int, seed: int) -> DataFrame:
+    draw = F.xxhash64(F.lit(seed).cast("long"), *map(quoted, tokenized.columns))
     return tokenized.select(TOKENS, draw.alias("draw")).selectExpr(
         "*",
         f"int(pmod(draw, {phases})) AS phase",
-        f"int(pmod(xxhash64(draw), {options.shards})) AS {CHUNK}",
+        f"int(pmod(xxhash64(draw), {shards})) AS {CHUNK}",
     )
 
 
@@ -108,7 +109,8 @@ def _shard_moves(
     # Sorting, and numbering words as they appear, leaves no trace of the order in which rows came.
     owners, entries = index.known_tokens(shard.sort_by("draw")[TOKENS])
     numbered = pa.array(entries).dictionary_encode()
-    corpus, used = numbered.indices.to_numpy().astype(np.intp), index.entries.take(numbered.dictionary)
+    corpus = numbered.indices.to_numpy().astype(np.intp)
+    used = index.entries.take(numbered.dictionary)
     start = _start_vectors(used["word"].to_pylist(), options)
     before = np.hstack([start, CONTEXT_START_FACTOR * start])
     before += used["move"].flatten().to_numpy().reshape(before.shape)

@@ -79,7 +79,8 @@ def comment_folder_typed_load_job(spark: SparkSession, data_dir: str) -> DataFra
     def cell(name: str, kind: str) -> Column:
         values = (F.col(quoted(name)) if t == kind else F.lit(None).cast(t) for t in CELL_TYPES)
         named = (value.alias(f"{t}_value") for t, value in zip(CELL_TYPES, values))
-        return F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("inferred_type"), *named)
+        heading = F.lit(name).alias("column_name"), F.lit(kind).alias("inferred_type")
+        return F.struct(*heading, *named)
 
     cells = [cell(name, kind) for name, kind in typed.dtypes if name != ID]
     return typed.select(ID, F.inline(F.array(*cells)))

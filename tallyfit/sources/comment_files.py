@@ -101,7 +101,8 @@ def read_comment_folder(
     """
     rows, cells, ragged, is_header = _read_folder(spark, path, max_fields)
     is_blank = F.btrim(ragged, F.lit("\r\n")).eqNullSafe("")
-    return rows.where(~is_blank & ~is_header).select(_typed_columns(cells, ragged.isNotNull(), ragged))
+    records = rows.where(~is_blank & ~is_header)
+    return records.select(*_typed_columns(cells, ragged.isNotNull(), ragged))
 
 
 def read_typed_folder(

@@ -24,10 +24,10 @@ def write_csv_text(rows: DataFrame, text_col: str, path: str, rows_per_file: int
     """
     commas = F.octet_length(text_col) - F.octet_length(F.replace(text_col, F.lit(",")))
     widest = Observation()
-    observed = rows.observe(widest, F.greatest(F.max(commas) + 2, F.lit(DEFAULT_MAX_FIELDS)).alias("n"))
+    observed = rows.observe(widest, F.max(commas).alias("commas"))
     folders = [name for name in rows.columns if name != text_col]
     observed.write.option("maxRecordsPerFile", rows_per_file).partitionBy(folders).text(path)
-    return widest.get["n"]
+    return max(DEFAULT_MAX_FIELDS, (widest.get["commas"] or 0) + 2)
 
 
 def write_record_files(records: DataFrame, path: str, record_col: str = "raw_record") -> int:

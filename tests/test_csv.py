@@ -135,7 +135,8 @@ def test_a_record_of_any_width_is_counted_or_quarantined(spark, tmp_path):
     for job in (tfidf_width_sweep_job, word_embedding_auc_job):
         assert {row.label_name for row in job(spark, data_dir).collect()} == {"spam"}
     assert comment_folder_typed_load_job(spark, data_dir).count() == 2
-    max_fields = write_comment_folder(read_table(spark, data_dir, "comment_files"), f"{tmp_path}/csv")
+    uploads = read_table(spark, data_dir, "comment_files")
+    max_fields = write_comment_folder(uploads, f"{tmp_path}/csv")
     judged = read_comment_folder(spark, f"{tmp_path}/csv", max_fields)
     assert {row.id: row.defect for row in judged.collect()} == {"7": "wrong_field_count", "a": None}
 
@@ -150,7 +151,8 @@ def typed_cells(data_dir):
         filled = [record[name] for record in records if record[name] and name != "comment_text"]
         kind = "string"
         if filled and all(c == c.strip() and brute_force.number(c) is not None for c in filled):
-            kind = "bigint" if all(re.fullmatch("[+-]?[0-9]{1,18}", c) for c in filled) else "double"
+            are_whole = all(re.fullmatch("[+-]?[0-9]{1,18}", c) for c in filled)
+            kind = "bigint" if are_whole else "double"
         for record in records:
             cell = record[name]
             whole = int(cell) if cell and kind == "bigint" else None

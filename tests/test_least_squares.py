@@ -1,6 +1,6 @@
 """Exact fits where a feature is large and has a small spread.
 
-Repeating every row cannot change an unpenalised optimum, so each table is also fitted 40 times over.
+Repeating every row cannot change an unpenalised optimum, so each table also comes 40 times over.
 """
 
 import numpy as np
@@ -22,7 +22,7 @@ def offset_problem(width, copies, *, paired):
     """The first feature is large. Either a constant, or a second large one, cancels its offset."""
     random = np.random.default_rng(0)
     features = random.normal(size=(ROWS, width))
-    labels = 3 * features[:, 0] + (-3 if paired else 1) * features[:, 1] + random.normal(0, 0.1, ROWS)
+    labels = features[:, :2] @ [3, -3 if paired else 1] + random.normal(0, 0.1, ROWS)
     features[:, : 1 + paired] += OFFSET
     if not paired:
         features[:, -1] = 1
@@ -56,7 +56,8 @@ def test_least_squares_and_least_deviations(spark, tmp_path, copies):
 @once_and_repeated
 def test_ridge_fits(spark, tmp_path, copies):
     features, labels = offset_problem(design.WIDTH, copies, paired=True)
-    data_dir, expected = design_dir(tmp_path, features, labels), brute_force.ridge(features, labels, 1)
+    data_dir = design_dir(tmp_path, features, labels)
+    expected = brute_force.ridge(features, labels, 1)
     assert_weights(design.exact_ridge(spark, data_dir), expected)
     assert_weights(design.fit_requests_job(spark, data_dir), expected)
 
@@ -85,14 +86,16 @@ def test_listing_prices(spark, tmp_path, copies):
     features = np.column_stack([fields[:, :3], fields[:, 3] + 10**6, np.ones(len(price), int)])
     texts = ("," * 9 + ",".join(map(str, [y, *x[:4]])) for x, y in zip(features, price))
     records = [(i, 1, None, text) for i, text in enumerate(texts)]
-    fit = prices.listing_price_regression(spark, write_tables(tmp_path, {"listing_records": records}))
+    data_dir = write_tables(tmp_path, {"listing_records": records})
+    fit = prices.listing_price_regression(spark, data_dir)
     assert [row.weight for row in fit.collect()] == pytest.approx(least_squares(features, price))
 
 
 def test_a_timestamp_is_kept_and_a_copied_feature_is_shared(spark, monkeypatch):
     monkeypatch.setattr(arrow_tasks, "MAX_FAN_IN", 2)
     features = "array(1.7e9 + id % 61, 1D, 0.3D * (id % 7), 0.3D * (id % 7)) AS features"
-    rows = spark.range(0, 1_000_000, 1, 5).selectExpr(features, "2D * (id % 61) + 3 * (id % 7) label")
+    label = "2D * (id % 61) + 3 * (id % 7) AS label"
+    rows = spark.range(0, 1_000_000, 1, 5).selectExpr(features, label)
     factor = factor_rows(rows, 4)
     assert factor.n == 1_000_000
     slope, constant, one, other = factor.solve()

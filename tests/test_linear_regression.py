@@ -196,7 +196,7 @@ def test_a_model_reports_its_errors_with_or_without_an_intercept(four_rows):
     plain = LinearModel.from_weights([1, 1], labelCol="label")
     assert (plain.mse(four_rows), plain.mae(four_rows)) == (1.5, 1.0)
     shifted = LinearModel.from_weights([1, 1], 1.0, handleInvalid="skip")
-    packed = four_rows.selectExpr("row_id % 2 AS side", "concat(features, array(label)) AS features")
+    packed = four_rows.selectExpr("row_id % 2 AS side", "features || array(label) AS features")
     assert_rows(shifted.errors(packed, ["side"]), [(0, 2, 0.5, 0.5), (1, 2, 0.5, 0.5)])
     assert shifted.mse(four_rows, "label") == 0.5 and shifted.mae(four_rows) is None
 

@@ -125,7 +125,7 @@ def test_word_vectors_do_not_depend_on_the_cluster(spark, topical, monkeypatch):
 
 def test_moves_are_combined_in_the_jvm_before_the_shuffle(spark):
     schema = "word string, train_count bigint, move array<float>"
-    state = local_table(spark, schema, [(word, 9, [1.0]) for word in ("rare", "frequent", "unseen")])
+    state = local_table(spark, schema, [(w, 9, [1.0]) for w in ("rare", "frequent", "unseen")])
     moves = local_table(spark, schema, [("rare", 1, [2.0]), ("frequent", 10**6, [2.0])] * 3)
     merged = word_vectors.apply_moves(state, moves, 1)
     assert re.search(r"Exchange hashpartitioning\(word.*\n.*partial_sum", physical_plan(merged))
@@ -137,7 +137,8 @@ def test_moves_are_combined_in_the_jvm_before_the_shuffle(spark):
 @pytest.mark.parametrize("is_small", [True, False], ids=["broadcast", "joined"])
 def test_a_large_partition_is_worked_off_in_chunks(spark, monkeypatch, is_small):
     monkeypatch.setattr(dictionary, "CHUNK_TOKENS", 100_000)
-    documents = spark.range(0, 150_000, 1, 1).selectExpr("array_repeat(md5(string(id % 2)), 25) tokens")
+    tokens = "array_repeat(md5(string(id % 2)), 25) AS tokens"
+    documents = spark.range(0, 150_000, 1, 1).selectExpr(tokens)
     words = spark.range(1).selectExpr("md5(string(id)) AS word")
 
     def echo(chunk, index):
