@@ -74,7 +74,7 @@ class ToxicityModel:
         return documents.where(self._score(text_col) < threshold)
 
     def to_json(self) -> str:
-        """The model as text that a person can review."""
+        """The model as text that a person can read."""
         return json.dumps(asdict(self), ensure_ascii=False, indent=1)
 
     @classmethod
