@@ -36,7 +36,7 @@ from tallyfit.operators.records import (
     with_number_status,
 )
 from tallyfit.operators.training_rows import usable_packed_rows, with_bias
-from tallyfit.sources.record_files import write_record_files
+from tallyfit.sources.record_files import enough_fields, write_record_files
 from tallyfit.sources.storage import scratch_folder
 from tallyfit.sources.summary_lines import parse_summary_lines
 from tallyfit.sources.tables import local_table, partition_values, read_table, write_table
@@ -58,8 +58,10 @@ def _listing_field(name: str) -> Column:
 def price_moments_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall price count, mean and variance, by way of CSV files and stored shard summaries."""
     output = scratch_folder(spark, "price-moments").path
+    records = read_table(spark, data_dir, "listing_records")
+    widest = enough_fields(records, "raw_record")
     with scratch_folder(spark, "exports") as exports:
-        widest = write_record_files(read_table(spark, data_dir, "listing_records"), exports)
+        write_record_files(records, exports)
         return summarize_csv_files(spark, exports, PRICE_FIELD, output, max_fields=widest)
 
 

@@ -16,7 +16,7 @@ from tallyfit.functions.csv import csv_contents, csv_records, first_csv_record,
 from tallyfit.functions.numbers import is_integer_text, parse_decimal
 from tallyfit.operators.labels import label_columns
 from tallyfit.operators.text import ID, TEXT
-from tallyfit.sources.record_files import DEFAULT_MAX_FIELDS, RFC_4180, write_csv_text
+from tallyfit.sources.record_files import DEFAULT_MAX_FIELDS, RFC_4180, enough_fields
 from tallyfit.sources.tables import materialize, write_with_quarantine
 
 DEFECT = "defect"
@@ -55,7 +55,8 @@ def write_comment_folder(files: DataFrame, path: str, *, packed: bool = True) ->
     files follows the amount of text and not the number of uploads, most of which are tiny.
     """
     texts = files.select("csv_text").where("csv_text <> ''")
-    return write_csv_text(texts, "csv_text", path, rows_per_file=0 if packed else 1)
+    texts.write.option("maxRecordsPerFile", 0 if packed else 1).text(path)
+    return enough_fields(texts, "csv_text")
 
 
 class _FolderRecords(NamedTuple):

@@ -1,6 +1,6 @@
 """Headerless CSV exports, whose fields are known only by position."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.session import session_options, task_slots
@@ -17,27 +17,25 @@ DEFAULT_MAX_FIELDS = 20_480
 RFC_4180 = {"multiLine": True, "lineSep": "\n", "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-def write_csv_text(rows: DataFrame, text_col: str, path: str, rows_per_file: int = 0) -> int:
-    """Write CSV text unchanged to a new ``path``, in a folder for each value of any other column.
+def enough_fields(rows: DataFrame, text_col: str) -> int:
+    """A ``max_fields`` that no record in a column of CSV text exceeds.
 
-    Returns a ``max_fields`` with which it can be read, as measured by the same pass.
+    It takes a scan of its own. Observing a write instead would leave the session unable to ship
+    fitted Spark ML models to its tasks, through a defect of Spark 4.1.
     """
     commas = F.octet_length(text_col) - F.octet_length(F.replace(text_col, F.lit(",")))
-    widest = Observation()
-    observed = rows.observe(widest, F.max(commas).alias("commas"))
-    folders = [name for name in rows.columns if name != text_col]
-    observed.write.option("maxRecordsPerFile", rows_per_file).partitionBy(folders).text(path)
-    return max(DEFAULT_MAX_FIELDS, (widest.get["commas"] or 0) + 2)
+    long_enough = rows.where(F.octet_length(text_col) > DEFAULT_MAX_FIELDS - 2)
+    return max(DEFAULT_MAX_FIELDS, (long_enough.agg(F.max(commas)).first()[0] or 0) + 2)
 
 
-def write_record_files(records: DataFrame, path: str, record_col: str = "raw_record") -> int:
-    """Write records as CSV files in a ``shard_id=`` folder each; return a ``max_fields`` for them.
+def write_record_files(records: DataFrame, path: str, record_col: str = "raw_record") -> None:
+    """Write records unchanged as CSV files to a new ``path``, in a ``shard_id=`` folder each.
 
     A small shard gets one file, and a large one is cut into many by many tasks. That matters to the
     reader, because a file with line breaks inside its fields cannot be split between tasks.
     """
     by_shard = records.select(SHARD, record_col).hint("rebalance", SHARD)
-    return write_csv_text(by_shard, record_col, path, RECORDS_PER_FILE)
+    by_shard.write.option("maxRecordsPerFile", RECORDS_PER_FILE).partitionBy(SHARD).text(path)
 
 
 def read_field(
