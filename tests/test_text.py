@@ -123,6 +123,16 @@ def test_word_vectors_do_not_depend_on_the_cluster(spark, topical, monkeypatch):
     assert alone == [(*row[:2], pytest.approx(row.embedding, abs=1e-6)) for row in spread]
 
 
+def test_eight_shards_learn_as_much_as_one(spark, larger_sample_dir):
+    # The rarer labels have too few held-out positives for their area to be known to 0.01.
+    labels = ["hostile", "crude", "mocking", "spam"]
+    rated = read_table(spark, larger_sample_dir, "forum_comments", spread=True)
+    featurizers = {str(shards): SkipGram(numShards=shards) for shards in (1, 8)}
+    metrics = evaluate_featurizers(rated.select("id", "comment_text", *labels), featurizers)
+    areas = {(row.variant, row.label_name): row.auc for row in metrics.collect()}
+    assert all(areas["8", label] > max(0.85, areas["1", label] - 0.01) for label in labels), areas
+
+
 def test_moves_are_combined_in_the_jvm_before_the_shuffle(spark):
     schema = "word string, train_count bigint, move array<float>"
     state = local_table(spark, schema, [(w, 9, [1.0]) for w in ("rare", "frequent", "unseen")])
