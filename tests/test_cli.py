@@ -38,7 +38,8 @@ def test_shard_summaries_merge_later_or_load_by_load(run, tmp_path):
     assert_rows(merged("merged"), [(2, 2.0, 1.0, 0)])
     for load_id in ("monday", "tuesday", "monday"):
         loaded = run(f"add-load --input {export} --field 0 --load-id {load_id}")
-    assert_rows(loaded("summaries/*/content").drop("shard_id"), [(1, 2, 2, 1), (2, 4, 2, 1)])
+    all_versions = loaded("summaries/*/content/*/*.parquet")
+    assert_rows(all_versions.drop("shard_id"), [(1, 2, 2, 1), (2, 4, 2, 1)])
 
 
 def test_a_resumable_fit_keeps_the_settings_that_it_started_with(run, odd_dir, tmp_path):
