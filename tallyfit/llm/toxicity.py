@@ -13,6 +13,7 @@ import json
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -132,7 +133,8 @@ class ToxicityTrainer:
         if not len(features := self._select_features(examples)):
             return ToxicityModel(intercept=-1.0, weights={})
         schema = "text_hash bigint, label double, variants array<binary>"
-        encoded = map_slices(examples, lambda: self._encoder(features), schema)
+        encode = partial(_encode_examples, features, self.identity_terms, self.counterfactuals)
+        encoded = map_slices(examples, lambda: encode, schema)
         # The bound holds even if one id has many texts.
         encoded = encoded.orderBy("text_hash").limit(self.max_rows).toArrow()
         variants = encoded["variants"].combine_chunks()
@@ -162,28 +164,31 @@ class ToxicityTrainer:
         best = telling.orderBy(g.desc(), "feature").limit(self.max_features)
         return pa.array([row.feature for row in best.collect()], pa.string())
 
-    def _encoder(self, features: pa.Array):
-        """For each example: its features as packed bits, then those of its counterfactuals."""
-
-        def packed(words: Words) -> list[bytes]:
-            rows, found = _present(words, features)
-            bits = np.zeros((len(words.sizes), math.ceil(len(features) / 8)), np.uint8)
-            np.bitwise_or.at(bits, (rows, found >> 3), (1 << (found & 7)).astype(np.uint8))
-            return [row.tobytes() for row in bits]
-
-        def encode(batch: pa.RecordBatch) -> dict:
-            words, hashes = plain_words(batch["text"]), hash_strings(batch["text"])
-            turns = (hashes >> 32).astype(np.int64)
-            swapped = swap_identities(words, self.identity_terms, turns, self.counterfactuals)
-            rows = zip(packed(words), *map(packed, swapped))
-            variants = [[own, *(bits for bits in others if bits != own)] for own, *others in rows]
-            return {
-                "text_hash": hashes.view(np.int64),
-                "label": batch["label"],
-                "variants": pa.array(variants, pa.list_(pa.binary())),
-            }
-
-        return encode
+
+def _encode_examples(
+    features: pa.Array,
+    identity_terms: Sequence[Sequence[str]],
+    counterfactuals: int,
+    batch: pa.RecordBatch,
+) -> dict:
+    """For each example: its features as packed bits, then those of its counterfactuals."""
+
+    def packed(words: Words) -> list[bytes]:
+        rows, found = _present(words, features)
+        bits = np.zeros((len(words.sizes), math.ceil(len(features) / 8)), np.uint8)
+        np.bitwise_or.at(bits, (rows, found >> 3), (1 << (found & 7)).astype(np.uint8))
+        return [row.tobytes() for row in bits]
+
+    words, hashes = plain_words(batch["text"]), hash_strings(batch["text"])
+    turns = (hashes >> 32).astype(np.int64)
+    swapped = swap_identities(words, identity_terms, turns, counterfactuals)
+    rows = zip(packed(words), *map(packed, swapped))
+    variants = [[own, *(bits for bits in others if bits != own)] for own, *others in rows]
+    return {
+        "text_hash": hashes.view(np.int64),
+        "label": batch["label"],
+        "variants": pa.array(variants, pa.list_(pa.binary())),
+    }
 
 
 def swap_identities(

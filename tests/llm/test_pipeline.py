@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallyfit.sources.storage import scratch_scope
 from tallyfit.sources.tables import local_table, materialize
 from tests.llm.corpora import odd_corpus, prose
 
@@ -52,5 +53,6 @@ def test_odd_rows_and_empty_tables(spark, sample_dir, rows, counts):
 
 
 def test_a_run_ends_in_token_ids(spark, sample_dir):
-    result = corpus_pipeline.run(spark, sample_dir)
-    assert 250 < result.where(F.size("token_ids") == F.col("n_tokens")).count() == result.count()
+    with scratch_scope():
+        rows = corpus_pipeline.run(spark, sample_dir).collect()
+    assert len(rows) > 250 and all(len(row.token_ids) == row.n_tokens for row in rows)
