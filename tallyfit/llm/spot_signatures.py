@@ -89,6 +89,12 @@ def with_fingerprints(
     )
 
 
+def length_partition(length: Column, threshold: float) -> Column:
+    """A number that differs by at most one between fingerprints as alike as ``threshold``."""
+    # Partitions are a little wider than they must be, so that rounding cannot separate a pair.
+    return F.floor(F.log(length) / math.log(1.01 / threshold))
+
+
 def pruned_jaccard(one: Column, other: Column, threshold: float = 0.0) -> Column:
     """The likeness of two fingerprints; null if their lengths alone put it below ``threshold``."""
     lengths = F.size(one), F.size(other)
@@ -121,8 +127,7 @@ def similar_fingerprint_groups(
     ratio = as_fraction(threshold)
     texts = documents.select(column(id_col).cast("long"), column(text_col)).toDF("node", "text")
     sets = materialize(with_fingerprints(texts, {"members": "text"}, method).drop("text"), "spots")
-    # Partitions are a little wider than they must be, so that rounding cannot separate a pair.
-    partition = F.floor(F.log("size") / math.log(1.01 / threshold))
+    partition = length_partition(F.col("size"), threshold)
 
     def buckets_of(distinct: DataFrame) -> DataFrame:
         prefixes = materialize(rare_prefixes(distinct, ratio), "prefixes")
