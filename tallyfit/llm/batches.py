@@ -1,22 +1,29 @@
 """Running Arrow functions over texts a few megabytes at a time, however Spark batches the rows."""
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfit.operators.arrow_tasks import bounded_ranges, streamed
 
+# Spark's default is 64 MB. A batch exists in several copies on its way to a worker, all of them
+# outside the heap, so a session that has not chosen a size is given this one.
+BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 2 << 20
 # What a row counts for besides its texts, so that a slice of empty texts is bounded too.
 ROW_BYTES = 64
 
 
-def row_bytes(values: pa.Array) -> np.ndarray:
-    """About how many bytes each value of a column takes."""
+def row_bytes(values: pa.Array | pa.RecordBatch) -> np.ndarray:
+    """About how many bytes each row of a column or a batch takes."""
+    if isinstance(values, pa.RecordBatch):
+        return sum(map(row_bytes, values.columns))
     if pa.types.is_struct(values.type):
         return sum(map(row_bytes, values.flatten()))
     if pa.types.is_list(values.type):
@@ -32,16 +39,9 @@ def arrow_function(
     """A column function. Each task calls ``prepare`` once and applies its result to every slice."""
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        convert = None
-
-        def convert_slices(values: pa.Array) -> Iterator[pa.Array]:
-            nonlocal convert
-            convert = convert or prepare()
-            for part in bounded_ranges(row_bytes(values) + ROW_BYTES, SLICE_BYTES):
-                yield convert(values[part])
-
-        yield from streamed(columns, convert_slices)
+        yield from _convert_in_slices(columns, prepare)
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(apply, result_type)
 
 
@@ -51,17 +51,27 @@ def map_slices(
     """Like :func:`arrow_function`, for a function from rows to any number of rows, by column."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        convert = None
+        yield from map(pa.record_batch, _convert_in_slices(batches, prepare))
 
-        def convert_slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            nonlocal convert
-            convert = convert or prepare()
-            for part in bounded_ranges(row_bytes(batch.to_struct_array()) + ROW_BYTES, SLICE_BYTES):
-                yield pa.record_batch(convert(batch[part]))
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
 
-        return streamed(batches, convert_slices)
 
-    return rows.mapInArrow(apply, schema)
+def _prefer_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_BYTES_OPTION, None) is None:
+        spark.conf.set(BATCH_BYTES_OPTION, BATCH_BYTES)
+
+
+def _convert_in_slices(inputs: Iterator, prepare: Callable[[], Callable]) -> Iterator:
+    prepared = functools.cache(prepare)
+
+    def convert_slices(rows: pa.Array | pa.RecordBatch) -> Iterator:
+        for part in bounded_ranges(row_bytes(rows) + ROW_BYTES, SLICE_BYTES):
+            yield prepared()(rows[part])
+
+    yield from streamed(inputs, convert_slices)
+    # A worker outlives its task, and would keep its peak while it waits for the next.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
