@@ -11,11 +11,11 @@ import functools
 import hashlib
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, StructField, StructType
 
@@ -75,6 +75,7 @@ def learn_word_vectors(tokenized: DataFrame, options: SkipGramOptions) -> DataFr
     tokens = vocabulary.agg(F.sum("train_count")).first()[0] or 0
     growth = math.sqrt(max(1, tokens / (options.shards * options.phases * MAX_SHARD_TOKENS)))
     shards, phases = math.ceil(growth * options.shards), math.ceil(growth * options.phases)
+    grown = replace(options, shards=shards, phases=phases)
     is_small = fits_broadcast(vocabulary, entry_bytes=8 * options.size)
     state = vocabulary.withColumn("move", F.expr(f"array_repeat(0F, {2 * options.size})"))
 
@@ -82,12 +83,12 @@ def learn_word_vectors(tokenized: DataFrame, options: SkipGramOptions) -> DataFr
         dealt = write_table(_deal(tokenized, phases, shards, options.seed), path, ["phase"])
         folder = None
         for phase in range(phases):
-            train = functools.partial(_shard_moves, options, (phase / phases, (phase + 1) / phases))
+            train = functools.partial(_shard_moves, grown, phase)
             moves = Dictionary(state, is_small=is_small).map_chunks(
                 dealt.where(F.col("phase") == phase), shards, train, _MOVED
             )
             outdated, folder = folder, scratch_folder(spark, "word-moves")
-            state = write_table(apply_moves(state, moves, 2 * options.size), folder.path)
+            state = write_table(add_moves(state, moves, _kept_width(grown, phase)), folder.path)
             if outdated:
                 outdated.remove()
     return _final_vectors(state, options)
@@ -102,10 +103,15 @@ def _deal(tokenized: DataFrame, phases: int, shards: int, seed: int) -> DataFram
     )
 
 
+def _kept_width(options: SkipGramOptions, phase: int) -> int:
+    """How much of a move is needed after a phase. After the last, context vectors are not."""
+    return options.size if phase == options.phases - 1 else 2 * options.size
+
+
 def _shard_moves(
-    options: SkipGramOptions, progress: tuple[float, float], shard: pa.RecordBatch, index: WordIndex
+    options: SkipGramOptions, phase: int, shard: pa.RecordBatch, index: WordIndex
 ) -> pa.RecordBatch:
-    """Train on a shard. For each of its words: how often it occurred, and how far it has moved."""
+    """Train on a shard, and return its part in the move of each of its words."""
     # Sorting, and numbering words as they appear, leaves no trace of the order in which rows came.
     owners, entries = index.known_tokens(shard.sort_by("draw")[TOKENS])
     numbered = pa.array(entries).dictionary_encode()
@@ -116,31 +122,32 @@ def _shard_moves(
     before += used["move"].flatten().to_numpy().reshape(before.shape)
     tables = [table.copy() for table in np.hsplit(before, 2)]
     if len(corpus):
+        progress = phase / options.phases, (phase + 1) / options.phases
         _train_shard(*tables, corpus, owners, progress, options)
-    moves = as_list_array(np.hstack(tables) - before)
-    return pa.record_batch([used["word"], np.bincount(corpus), moves], _MOVED.names)
+    elsewhere = used["train_count"].to_numpy() * (1 - 1 / options.shards) / options.phases
+    shares = move_shares(np.bincount(corpus), elsewhere).astype(np.float32)[:, None]
+    moves = shares * (np.hstack(tables) - before)[:, : _kept_width(options, phase)]
+    return pa.record_batch([used["word"], used["train_count"], as_list_array(moves)], _MOVED.names)
 
 
-def apply_moves(state: DataFrame, moves: DataFrame, width: int) -> DataFrame:
-    """Add the shards' moves to each word's, combining them within each task before the shuffle.
+def move_shares(here: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
+    """How much of a shard's move counts, by a word's occurrences in it and in the other shards.
 
     The moves of a rare word are separate lessons and add up. Those of a frequent word all lead to
-    the same place and must be averaged. Scaling the sum by how far one shard would have come with
-    all the occurrences, over how far the shards came in total, does both.
+    the same place and must be averaged. So each occurrence is worth what it would have been worth
+    in one shard that had them all.
     """
 
-    def settled(occurrences: Column) -> Column:
-        return -F.expm1(-occurrences / SETTLING_OCCURRENCES)
+    def worth(occurrences: np.ndarray) -> np.ndarray:
+        return -np.expm1(-occurrences / SETTLING_OCCURRENCES) / occurrences
 
-    sums = ", ".join(f"sum(move[{i}])" for i in range(width))
-    totals = moves.groupBy("word").agg(
-        (settled(F.sum("train_count")) / F.sum(settled(F.col("train_count")))).alias("scale"),
-        F.expr(f"array({sums}) AS total"),
-    )
-    moved = "zip_with(move, total, (earlier, added) -> float(earlier + scale * added))"
-    return state.join(totals, "word", "left").selectExpr(
-        "word", "train_count", f"if(total IS NULL, move, {moved}) AS move"
-    )
+    return worth(here + elsewhere) / worth(here)
+
+
+def add_moves(state: DataFrame, moves: DataFrame, width: int) -> DataFrame:
+    """Sum the first ``width`` components for each word, combining them before the shuffle."""
+    sums = ", ".join(f"float(sum(get(move, {i})))" for i in range(width))
+    return state.union(moves).groupBy(_COUNTED.names).agg(F.expr(f"array({sums}) AS move"))
 
 
 def _final_vectors(state: DataFrame, options: SkipGramOptions) -> DataFrame:

@@ -136,8 +136,10 @@ def test_eight_shards_learn_as_much_as_one(spark, larger_sample_dir):
 def test_moves_are_combined_in_the_jvm_before_the_shuffle(spark):
     schema = "word string, train_count bigint, move array<float>"
     state = local_table(spark, schema, [(w, 9, [1.0]) for w in ("rare", "frequent", "unseen")])
-    moves = local_table(spark, schema, [("rare", 1, [2.0]), ("frequent", 10**6, [2.0])] * 3)
-    merged = word_vectors.apply_moves(state, moves, 1)
+    occurrences = np.array([1, 10**6])
+    rare, frequent = 2.0 * word_vectors.move_shares(occurrences, 2 * occurrences)
+    moves = local_table(spark, schema, [("rare", 9, [rare]), ("frequent", 9, [frequent])] * 3)
+    merged = word_vectors.add_moves(state, moves, 1)
     assert re.search(r"Exchange hashpartitioning\(word.*\n.*partial_sum", physical_plan(merged))
     assert "Arrow" not in physical_plan(merged)
     expected = [("rare", 7.0), ("frequent", 3.0), ("unseen", 1.0)]
