@@ -24,12 +24,15 @@ COMMANDS = [
 ]
 
 
-@pytest.mark.parametrize("line, condition, count", COMMANDS, ids=[c[0].split()[0] for c in COMMANDS])
+@pytest.mark.parametrize(
+    "line, condition, count", COMMANDS, ids=[line.split()[0] for line, _, _ in COMMANDS]
+)
 def test_command(spark, tmp_path, line, condition, count):
     # The password is made up for the test.
     texts = [prose(1), prose(1), "password=made-up-42"]
     rows = [(i, text, 0, [1.0, float(i)]) for i, text in enumerate(texts)]
-    table, schema = f"{tmp_path}/in", "doc_id bigint, text string, toxic int, embedding array<float>"
+    table = f"{tmp_path}/in"
+    schema = "doc_id bigint, text string, toxic int, embedding array<float>"
     local_table(spark, schema, rows).selectExpr("*", "doc_id AS vec_id").write.parquet(table)
     tokenizer, ranks = map(tokenizer_path, (queries.COUNTING_TOKENIZER, queries.ENCODING_RANKS))
     options = [word.format(table=table, tokenizer=tokenizer, ranks=ranks) for word in line.split()]
