@@ -27,7 +27,7 @@ from tallyfit.sources.tables import materialize
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that is trained on the labelled documents of ``sf_dir``.
 
-    Null and empty texts stay. Repeated rows share their verdict.
+    Null and empty texts stay. Repeated rows stay or go together.
     """
     return train_toxicity_model(spark, sf_dir).drop_toxic(docs)
 
