@@ -7,7 +7,9 @@ within it. Those are ranked on their original numbers. The radius grows until a
 the worst result so far would almost surely have been inside it.
 
 The index is cut into shards by a hash of the id, so copies of one vector spread evenly. Each task
-searches one shard for one block of queries.
+searches one shard for one block of queries. Most shards of a large index hold nothing near a query,
+and alone would widen the radius until they did. So shards are searched in growing waves, and each
+wave starts from the worst result of those before it.
 """
 
 import math
@@ -16,8 +18,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyfit.llm.batches import expand_ranges, map_slices, offsets_of
 from tallyfit.llm.expressions import column
@@ -31,10 +35,15 @@ CODE_BITS = SUBSTRINGS * SUBSTRING_BITS
 ROTATION_STEPS = 30
 
 MIN_SHARDS = 8
+# Each wave multiplies the number of shards that have been searched by this.
+WAVE_GROWTH = 4
 # A shard, and a block of queries, holds about this many numbers at the most.
 BLOCK_NUMBERS = 1 << 21
 # A task works on this many pairs of query and vector at a time, or numbers of such pairs.
 STEP_CELLS = 1 << 20
+MAX_TASKS = 100_000
+
+_FOUND = StructType().add("query_id", "long").add("id", "long").add("score", "double")
 
 
 @dataclass(frozen=True)
@@ -113,12 +122,12 @@ class _Block:
 
 
 class _Best:
-    """The ``k`` nearest rows of a shard that each query has been offered."""
+    """The ``k`` nearest rows of a shard that each query has been offered, down to its floor."""
 
-    def __init__(self, queries: _Block, shard: _Block, k: int):
+    def __init__(self, queries: _Block, shard: _Block, k: int, floors: np.ndarray):
         self._queries, self._shard, self._k = queries, shard, k
         self._pairs = np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0)
-        self.worst = np.full(len(queries.ids), -np.inf)
+        self.worst = floors.copy()
 
     def offer(self, asking: np.ndarray, rows: np.ndarray) -> None:
         queries, shard = self._queries, self._shard
@@ -134,7 +143,7 @@ class _Best:
     def _merge(self, *offered: np.ndarray) -> None:
         asking, ids, scores = map(np.concatenate, zip(self._pairs, offered))
         order = np.lexsort((ids, -scores, asking))
-        places = np.arange(len(order)) - np.searchsorted(asking[order], asking[order])
+        places = _places_among_equals(asking[order])
         last, kept = order[places == self._k - 1], order[places < self._k]
         self.worst[asking[last]] = scores[last]
         self._pairs = asking[kept], ids[kept], scores[kept]
@@ -236,34 +245,72 @@ class NeighbourIndex:
         block_rows = max(1, BLOCK_NUMBERS // (len(self.coder.centre) + SUBSTRINGS))
         shards = max(MIN_SHARDS, math.ceil(self.rows.count() / block_rows))
         blocks = max(1, math.ceil(queries.count() / block_rows))
-        schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "score": pa.float64()})
-
-        def search_tile(indexed: pa.Table, asked: pa.Table) -> pa.Table:
-            found = [schema.empty_table()]
-            if len(indexed) and len(asked):
-                shard, step = _Block.of(indexed), max(1, STEP_CELLS // len(indexed))
-                search = prepare(shard)
-                for first in range(0, len(asked), step):
-                    block = _Block.of(asked[first : first + step])
-                    search(block, best := _Best(block, shard, k))
-                    found.append(best.table())
-            return pa.concat_tables(found)
-
-        def tiled(rows: DataFrame, parts: int, others: int, tile: str):
-            own, copy = f"pmod(xxhash64(id), {parts})", f"explode(sequence(1, {others}))"
-            copies = rows.selectExpr("*", f"{own} AS own", f"{copy} AS copy")
-            placed = copies.selectExpr(f"{tile} AS tile", "id", "vector", "code")
-            # Tiles are small for the work they cause, so Spark must not merge them by their size.
-            return placed.repartition(min(4 * shards * blocks, 100_000), "tile").groupBy("tile")
-
-        index_side = tiled(self.rows, shards, blocks, f"own + (copy - 1) * {shards}L")
-        query_side = tiled(queries, blocks, shards, f"own * {shards}L + (copy - 1)")
-        found = index_side.cogroup(query_side).applyInArrow(
-            search_tile, "query_id bigint, id bigint, score double"
-        )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-        ranked = found.select("query_id", rank.alias("rank"), "id", "score").where(f"rank <= {k}")
-        return ranked.toDF("query_id", "rank", self.id_col, "score")
+        index, queries = _with_part(self.rows, shards), _with_part(queries, blocks)
+
+        def search_wave(wave: range, asking: DataFrame) -> DataFrame:
+            indexed = index.where(F.col("part").between(wave[0], wave[-1]))
+            tasks = min(4 * len(wave) * blocks, MAX_TASKS)
+            index_side = _tiled(indexed, range(blocks), f"part + other * {shards}L", tasks)
+            query_side = _tiled(asking, wave, f"other + part * {shards}L", tasks)
+            return index_side.cogroup(query_side).applyInArrow(
+                lambda shard, asked: _search_tile(shard, asked, k, prepare), _FOUND
+            )
+
+        searched = MIN_SHARDS
+        found = search_wave(range(searched), queries.withColumn("floor", F.lit(-math.inf)))
+        while searched < shards:
+            best = materialize(_ranked(found, k), "nearest")
+            floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+            asking = queries.join(floors, "id", "left").fillna({"floor": -math.inf})
+            wave = range(searched, min(shards, WAVE_GROWTH * searched))
+            found, searched = best.drop("rank").union(search_wave(wave, asking)), wave.stop
+        return _ranked(found, k).toDF("query_id", "rank", self.id_col, "score")
+
+
+def _with_part(rows: DataFrame, parts: int) -> DataFrame:
+    return rows.withColumn("part", F.pmod(F.xxhash64("id"), parts))
+
+
+def _tiled(rows: DataFrame, others: range, tile: str, tasks: int) -> GroupedData:
+    """A copy of each row for each ``other`` part that it must meet, grouped by ``tile``."""
+    copies = rows.selectExpr("*", f"explode(sequence({others[0]}, {others[-1]})) AS other")
+    placed = copies.selectExpr(f"{tile} AS tile", "* EXCEPT (part, other)")
+    # Tiles are small for the work they cause, so Spark must not merge them by their size.
+    return placed.repartition(tasks, "tile").groupBy("tile")
+
+
+def _search_tile(indexed: pa.Table, asked: pa.Table, k: int, prepare: Callable) -> pa.Table:
+    found = [to_arrow_schema(_FOUND).empty_table()]
+    if len(indexed) and len(asked):
+        shard = _Block.of(contenders(indexed, k))
+        search, step = prepare(shard), max(1, STEP_CELLS // len(shard.ids))
+        for first in range(0, len(asked), step):
+            some = asked[first : first + step]
+            block = _Block.of(some)
+            search(block, best := _Best(block, shard, k, some["floor"].to_numpy()))
+            found.append(best.table())
+    return pa.concat_tables(found)
+
+
+def contenders(rows: pa.Table, k: int) -> pa.Table:
+    """The rows ``id, vector`` that can be among the ``k`` nearest of any query.
+
+    Equal vectors always tie, and the smaller ids win. Beyond the first ``k``, and one more in case
+    the query is among them, no copy can be a result, so a flood of copies costs no scoring.
+    """
+    vectors = as_matrix(rows["vector"].combine_chunks())
+    _, kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    order = np.lexsort((rows["id"].to_numpy(), kinds))
+    return rows.take(order[_places_among_equals(kinds[order]) <= k])
+
+
+def _places_among_equals(ordered: np.ndarray) -> np.ndarray:
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+    return found.select("query_id", rank.alias("rank"), "id", "score").where(f"rank <= {k}")
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,6 +14,7 @@ from tallyfit.llm.neighbours import (
     BinaryCoder,
     NeighbourIndex,
     SubstringTables,
+    contenders,
 )
 from tallyfit.llm.queries import nearest_embeddings
 from tallyfit.sources.tables import local_table
@@ -88,6 +90,24 @@ def test_ties_among_copies_go_to_the_smaller_ids(spark):
     assert_rows(found.drop("score"), [(-1, 1, 0), (-1, 2, 1), (1, 1, 0), (1, 2, 2)])
 
 
+def test_later_waves_lose_no_neighbour_and_no_tie(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MIN_SHARDS", 1)
+    monkeypatch.setattr(neighbours, "BLOCK_NUMBERS", 6 * (4 + SUBSTRINGS))
+    vectors = np.tile(np.random.default_rng(0).normal(size=(6, 4)), (10, 1))
+    rows = local_table(spark, SCHEMA, enumerate(vectors.tolist()))
+    index, expected = NeighbourIndex.build(rows), []
+    for query in (0, 31, 59):
+        order = np.argsort(-(unit(vectors) @ unit(vectors)[query]).round(9), kind="stable")
+        nearest = order[order != query][:12].tolist()
+        expected += [(query, rank, found) for rank, found in enumerate(nearest, 1)]
+    assert_rows(index.exact_search(rows.where("vec_id IN (0, 31, 59)"), 12).drop("score"), expected)
+
+
+def test_only_copies_that_can_win_a_tie_are_scored():
+    rows = pa.table({"id": [9, 3, 7, 1, 5, 8], "vector": [[1.0, 2.0]] * 5 + [[2.0, 1.0]]})
+    assert sorted(contenders(rows, 2)["id"].to_pylist()) == [1, 3, 5, 8]
+
+
 def test_odd_rows_and_empty_tables(spark):
     usable = [(1, [1e300, 0.0]), (2, [1e-300, 1e-300]), (2, [1e-300, 1e-300]), (3, [-1.0, 0.0])]
     spoiled = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf], [1.0] * 3]
