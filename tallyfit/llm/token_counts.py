@@ -1,12 +1,14 @@
 """Counting tokens with a published tokenizer. Only the counts leave the Python workers.
 
 Texts are split where no token can span the cut, so a long text never becomes one long encoding and
-a piece that recurs is encoded once. The pieces go to the tokenizer in batches of equal size in
-bytes.
+a piece that recurs is encoded once. Cuts fall before blanks, and in a long stretch without any,
+such as Chinese prose or minified JSON, before punctuation. The pieces go to the tokenizer in
+batches of equal size in bytes.
 """
 
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -21,16 +23,20 @@ from tallyfit.llm.expressions import whole_text
 from tallyfit.operators.arrow_tasks import bounded_ranges
 
 BATCH_BYTES = 64 << 10
+PART_CHARS = 16 << 10
 REMEMBERED_PIECES = 1 << 19
 LONGEST_REMEMBERED_PIECE = 32
 
 # Ways to split, the finest first: the blanks before which to cut, and a stand-in for the text
 # before a piece, for tokenizers that treat the start of a text specially.
 SPLIT_RULES = ((b" \n", ""), (b" \n", "a"), (b" ", "a"))
+# A punctuation mark straight after an ASCII letter or digit, a kana or an ideograph.
+_MARK_AFTER_WORD = re.compile('(?<=[0-9A-Za-zぁ-ゖァ-ヺ一-龥])[,.;:!?"/+=&、。，！？]')
 # A rule is used only if it leaves the counts of these texts as they are.
 PROBES = (
     "Of the one, it's 12345 in the U.S. and so on.\n\nNext:\n  x = f(y);\r\n\tend \n \nNew York ",
     "  déjà vu, naïve    word́ ́ 日本語 の\n文章。\n🙂 🙂 <|endoftext|> <s> a\n</s>\n",
+    '{"id":12,"to":"www.example.com/a.html?b=c&d"};x+1,self.name:it!これは、文章，です。本！何？',
 )
 # First UTF-8 bytes that no white space or control character has.
 _STARTS_VISIBLE = np.isin(np.arange(256), np.r_[0x21:0x7F, 0xC3:0xE1, 0xE4:0xEF])
@@ -79,12 +85,23 @@ def split_before_blanks(texts: pa.Array, blanks: bytes) -> tuple[pa.Array, np.nd
     return pieces, places[:-1] + np.arange(len(texts))
 
 
+def split_before_marks(text: str, chars: int) -> Iterator[str]:
+    """Cut a text after every ``chars`` characters, at the next mark that follows a word."""
+    start = 0
+    while mark := _MARK_AFTER_WORD.search(text, start + chars):
+        yield text[start : mark.start()]
+        start = mark.start()
+    yield text[start:]
+
+
 class TokenCounter:
     """The state of one task: a tokenizer, and the counts of a bounded number of short pieces."""
 
     def __init__(self, measure: Measure, blanks: bytes, stand_in: str):
         self._measure, self._blanks, self._stand_in = measure, blanks, stand_in
         self._known: dict[str, int] = {}
+        in_parts = [self._count_in_parts(probe, 1) for probe in PROBES]
+        self._cuts_at_marks = in_parts == measure(list(PROBES))
 
     @classmethod
     def for_tokenizer(cls, measure: Measure) -> "TokenCounter":
@@ -118,9 +135,18 @@ class TokenCounter:
     def _encode(self, pieces: pa.Array, stand_in: str) -> np.ndarray:
         strings, counts = pieces.to_numpy(zero_copy_only=False), np.empty(len(pieces), np.int64)
         for batch in bounded_ranges(row_bytes(pieces), BATCH_BYTES):
-            counts[batch] = self._measure([stand_in + piece for piece in strings[batch]])
+            texts = [stand_in + piece for piece in strings[batch]]
+            if len(texts) == 1 and self._cuts_at_marks:
+                counts[batch] = self._count_in_parts(texts[0], PART_CHARS)
+            else:
+                counts[batch] = self._measure(texts)
         return counts - self._measure([stand_in])[0]
 
+    def _count_in_parts(self, text: str, chars: int) -> int:
+        parts = split_before_marks(text, chars)
+        first, surplus = self._measure([next(parts), self._stand_in])
+        return first + sum(self._measure([self._stand_in + part])[0] - surplus for part in parts)
+
 
 def with_token_counts(
     documents: DataFrame, tokenizer_file: str | Path, text_col: str = "text"

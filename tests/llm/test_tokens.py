@@ -67,6 +67,32 @@ def test_splitting_never_changes_a_count(name):
     assert max(map(len, longest)) < 500
 
 
+@pytest.mark.parametrize("name", [COUNTING_TOKENIZER, "word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_texts_without_blanks_are_cut_at_marks(name, monkeypatch):
+    path, count_whole = tokenizer_path(name), whole_text_counter(name)
+    measure, seen = LOADERS[path.suffix](path.read_bytes()), []
+    counter = TokenCounter.for_tokenizer(lambda texts: seen.extend(texts) or measure(texts))
+    long = ["これは日本語の文章です。" * 8000, "data " + '{"key":12,"on":true},' * 5000]
+    assert counter(pa.array(long)).to_pylist() == list(map(count_whole, long))
+    assert max(map(len, seen)) < 20_000
+
+    monkeypatch.setattr("tallyfit.llm.token_counts.BATCH_BYTES", 1)
+    monkeypatch.setattr("tallyfit.llm.token_counts.PART_CHARS", 1)
+    fragments = st.sampled_from((*FRAGMENTS, *',.;:?"/+=&、。，！？', "Z", "の", "ア", "7", "com"))
+
+    @settings(max_examples=500, deadline=None, database=None)
+    @given(st.lists(fragments, max_size=40).map("".join))
+    def agrees(text):
+        assert counter(pa.array([text])).to_pylist() == [count_whole(text)]
+
+    agrees()
+
+
+def test_a_tokenizer_that_merges_across_marks_gets_long_stretches_whole():
+    counter = TokenCounter.for_tokenizer(lambda texts: [len(text.split()) for text in texts])
+    assert counter(pa.array(["ab," * 50_000])).to_pylist() == [1]
+
+
 def test_a_tokenizer_that_merges_across_blanks_gets_whole_texts():
     counter = TokenCounter.for_tokenizer(lambda texts: [len(text) // 7 for text in texts])
     assert counter(pa.array(["ab " * 70])).to_pylist() == [30]
