@@ -34,14 +34,19 @@ def _as_position(value: Column) -> Column:
     return value.cast("double") + 0.0
 
 
-def balanced_cuts(rows: DataFrame, position: Column, slices: int | None = None) -> list[float]:
+def balanced_cuts(
+    rows: DataFrame, position: Column, slices: int | None = None, max_rows: int | None = None
+) -> list[float]:
     """Values of a non-null number ``position`` that cut the rows into slices of about equal size.
 
     As in Spark's own range partitioning they are read off a draw of fixed size. A quantile sketch
     this fine would instead send megabytes from every input partition to one task.
+
+    ``max_rows``, such as the size of a table before a filter, spares the scan that counts the rows.
+    A looser bound gives a smaller draw, but no slice beyond about ``max_rows / slices``.
     """
     slices = slices or slice_count(rows.sparkSession)
-    share = min(1.0, DRAWS_PER_SLICE * slices / max(1, rows.count()))
+    share = min(1.0, DRAWS_PER_SLICE * slices / max(1, max_rows or rows.count()))
     draw = rows.select(_as_position(position)).sample(share, seed=0).toArrow()
     values = np.sort(draw.column(0).to_numpy())
     places = np.arange(1, slices) * len(values) // slices

@@ -37,7 +37,8 @@ def _sliced_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``positives`` and ``negatives`` per key and distinct score, sliced from the highest down."""
     usable, position = usable_scores(rows), F.expr("-score")
     counts = usable.groupBy(*keys, "score").agg(*_class_counts())
-    return with_slice(counts, position, balanced_cuts(usable, position))
+    # Counting the unfiltered rows reads no column.
+    return with_slice(counts, position, balanced_cuts(usable, position, max_rows=rows.count()))
 
 
 def exact_auc(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -61,6 +61,12 @@ def test_slices_are_balanced_however_the_values_crowd(spark):
     assert max(size for _, size in sliced.groupBy(SLICE).count().collect()) < 2 * 60_000 / 30
 
 
+def test_a_loose_bound_on_the_rows_leaves_no_slice_too_large(spark):
+    rows = spark.range(60_000).where("id % 20 = 0")
+    sliced = with_slice(rows, F.col("id"), balanced_cuts(rows, F.col("id"), 30, max_rows=60_000))
+    assert max(size for _, size in sliced.groupBy(SLICE).count().collect()) < 60_000 / 30
+
+
 def test_ranks_are_exact_for_keys_beyond_double_precision(spark):
     keys = sorted([-(2**63), 2**63 - 1, *(2**62 + 37 * i for i in range(500)), *range(-9, 9)])
     ranking = Ranking(local_table(spark, "key bigint", zip(keys)).repartition(5), ["key"])
