@@ -48,8 +48,8 @@ def load_typed_comments(
 def _load_comments(
     spark: SparkSession, input_folder: str, output_folder: str, max_fields: int
 ) -> DataFrame:
-    # A task reads whole files. Evening them out now spares every training iteration a straggler.
-    records = read_comment_folder(spark, input_folder, max_fields).hint("rebalance")
+    # A task reads whole CSV files, but their Parquet copy splits evenly without a shuffle.
+    records = read_comment_folder(spark, input_folder, max_fields)
     return store_comments(records, f"{output_folder}/comments")
 
 
