@@ -43,6 +43,8 @@ NEGATIVES = 5
 RUN_LENGTH = 32
 NOISE_PER_RUN = 32
 RUNS_PER_UPDATE = 16
+# Moves are summed this many components at a time. Spark compiles no aggregate of hundreds of sums.
+COMPONENTS_PER_SUM = 20
 
 _COUNTED = StructType().add("word", "string").add("train_count", "long")
 # A word's move is how far its vector, and then its context vector, has come.
@@ -146,8 +148,17 @@ def move_shares(here: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
 
 def add_moves(state: DataFrame, moves: DataFrame, width: int) -> DataFrame:
     """Sum the first ``width`` components for each word, combining them before the shuffle."""
-    sums = ", ".join(f"float(sum(get(move, {i})))" for i in range(width))
-    return state.union(moves).groupBy(_COUNTED.names).agg(F.expr(f"array({sums}) AS move"))
+    offsets = f"explode(sequence(0, {width - 1}, {COMPONENTS_PER_SUM})) AS offset"
+    sums = ", ".join(f"float(sum(get(move, offset + {i})))" for i in range(COMPONENTS_PER_SUM))
+    joined = "flatten(sort_array(collect_list(struct(offset, part))).part)"
+    return (
+        state.union(moves)
+        .selectExpr("*", offsets)
+        .groupBy(*_COUNTED.names, "offset")
+        .agg(F.expr(f"array({sums}) AS part"))
+        .groupBy(_COUNTED.names)
+        .agg(F.expr(f"slice({joined}, 1, {width}) AS move"))
+    )
 
 
 def _final_vectors(state: DataFrame, options: SkipGramOptions) -> DataFrame:

@@ -146,6 +146,15 @@ def test_moves_are_combined_in_the_jvm_before_the_shuffle(spark):
     assert_rows(merged.selectExpr("word", "move[0]"), expected, tolerance=0.05)
 
 
+def test_a_move_of_several_blocks_keeps_its_order_and_its_width(spark):
+    schema = "word string, train_count bigint, move array<float>"
+    width = 2 * word_vectors.COMPONENTS_PER_SUM + 3
+    state = local_table(spark, schema, [("word", 9, np.arange(2.0 * width))])
+    moves = local_table(spark, schema, [("word", 9, np.arange(1.0 * width))] * 2)
+    (merged,) = word_vectors.add_moves(state, moves, width).collect()
+    assert merged.move == [3 * i for i in range(width)]
+
+
 @pytest.mark.parametrize("is_small", [True, False], ids=["broadcast", "joined"])
 def test_a_large_partition_is_worked_off_in_chunks(spark, monkeypatch, is_small):
     monkeypatch.setattr(dictionary, "CHUNK_TOKENS", 100_000)
