@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyfit.llm.bpe import ByteBpe
 from tallyfit.llm.minhash import CirculantMinHash, drop_near_duplicates
-from tallyfit.llm.mixing import mix_documents, with_word_counts_and_topics
+from tallyfit.llm.mixing import drawn_rows, mix_documents, with_word_counts_and_topics
 from tallyfit.llm.neighbours import NeighbourIndex
 from tallyfit.llm.repeats import BREAKS_BETWEEN_UNITS, RepeatRule, remove_repeats
 from tallyfit.llm.secret_scan import redact_secrets
@@ -51,8 +51,10 @@ def _remove_repeats(rows: DataFrame, args: Namespace) -> None:
 def _mix(rows: DataFrame, args: Namespace) -> None:
     """Sample documents to target shares of their n_tokens."""
     described = with_word_counts_and_topics(rows) if args.describe else rows
-    mixed = mix_documents(described, args.targets, args.token_share, args.seed)
-    mixed.where("sampled").drop("sampled").write.parquet(args.output)
+    mixed = mix_documents(
+        described, args.targets, args.token_share, args.seed, max_copies=args.max_copies
+    )
+    drawn_rows(mixed).write.parquet(args.output)
 
 
 def _count_tokens(rows: DataFrame, args: Namespace) -> None:
@@ -100,6 +102,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     example = '{"source": 0.5, "lang": {"en": 3, "de": 1}}'
     mix("--targets", type=json.loads, required=True, help=f"exponents or weights, as in {example}")
     mix("--token-share", type=float, default=0.5)
+    mix("--max-copies", type=int, default=1, help="how often a scarce document may be repeated")
     mix("--describe", action="store_true", help="first derive n_tokens and topic from the texts")
     for option in (shard, mix):
         option("--seed", type=int, default=0)

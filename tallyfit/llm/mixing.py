@@ -6,9 +6,10 @@ adjusted in turn until the sampled tokens meet every target. All of it is DataFr
 documents are only aggregated and then given the probability of their cell.
 """
 
+import warnings
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -30,10 +31,16 @@ MAX_LOCAL_CELLS = 100_000
 SWEEPS_PER_LOCAL_JOB = 8
 # A level with fewer tokens than its target is kept whole; its factor would grow without end.
 MAX_WEIGHT = 1e12
+# A value whose expected tokens are further than this share from its target is reported.
+ACCEPTED_MISS = 0.01
 
 Target = Mapping[str | None, float] | float
 
 
+class MissedTarget(UserWarning):
+    """A value is too scarce for its target, targets contradict each other, or sweeps ran out."""
+
+
 def with_word_counts_and_topics(
     documents: DataFrame,
     keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS,
@@ -71,45 +78,61 @@ def mix_documents(
     id_col: str = "doc_id",
     tolerance: float = 1e-4,
     max_sweeps: int = 64,
+    max_copies: int = 1,
 ) -> DataFrame:
-    """Add ``probability`` and ``sampled``, so that the sample has ``token_share`` of all tokens.
+    """Draw a sample with ``token_share`` of all tokens: add ``probability, sampled, rate, copies``.
 
     ``targets`` gives for each column either a weight for each value, where values left out weigh 0,
-    or an exponent for the values' present sizes: 1 keeps their shares and 0 makes them equal. No
-    document is taken twice, so a value that is too small for its target is kept whole and the
-    sample falls short. Raking ends when no probability moves by ``tolerance`` of itself.
+    or an exponent for the values' present sizes: 1 keeps their shares and 0 makes them equal.
+    A row is in the sample ``copies`` times: ``rate`` times on average, and ``max_copies`` at most.
+    Raking ends when no rate moves by ``tolerance`` of itself. If a target is then not met, as when
+    all copies of a value are too few for it, a :class:`MissedTarget` warning names the worst case.
 
     Null is a value like any other. A null or negative count of tokens counts as 0, and the row
     still gets the probability of its cell. The draw is a hash of the id, so rows with equal or null
-    ids share one. Other columns are carried along, except that the two new ones replace their
+    ids share one. Other columns are carried along, except that the four new ones replace their
     namesakes. An empty table gives an empty result.
     """
-    if not targets or not 0 < token_share <= 1:
-        raise ValueError("give at least one target, and a token_share above 0 and at most 1")
+    if not targets or max_copies < 1:
+        raise ValueError("give at least one target, and allow at least one copy")
+    if not 0 < token_share <= max_copies:
+        raise ValueError("token_share must be above 0 and at most max_copies")
     levels = {unused_name(documents, f"level_{i}"): _level(name) for i, name in enumerate(targets)}
     tokens = F.greatest(column(tokens_col).cast("double"), F.lit(0.0))
     keyed = documents.withColumns(levels)
     cells = materialize(keyed.groupBy(*levels).agg(F.sum(tokens).alias("tokens")), "cells")
-    raking = _Raking(dict(zip(levels, targets.values())), cells.count() <= MAX_LOCAL_CELLS)
+    is_local = cells.count() <= MAX_LOCAL_CELLS
+    raking = _Raking(dict(zip(levels, targets.values())), max_copies, is_local)
     cells = raking.fit(cells, token_share, tolerance, max_sweeps)
+    if miss := raking.worst_miss(cells):
+        value = f"{list(targets)[miss.dimension]} {miss.level.removeprefix('=')}"
+        warnings.warn(f"{value} gets {miss.reached:.1%} of its target", MissedTarget, stacklevel=2)
 
-    chance = unused_name(keyed, "cell_probability")
-    chances = cells.select(*levels, _probability().alias(chance))
-    is_drawn = uniform_draw(column(id_col), seed) < F.col(chance)
+    own = unused_name(keyed, "cell_rate")
+    rates, rate = cells.select(*levels, raking.rate.alias(own)), F.col(own)
+    copies = F.ceil(rate - uniform_draw(column(id_col), seed)).cast("int")
     return (
-        keyed.join(F.broadcast(chances) if raking.is_local else chances, list(levels))
-        .withColumns({"probability": F.col(chance), "sampled": is_drawn})
-        .drop(chance, *levels)
+        keyed.join(F.broadcast(rates) if is_local else rates, list(levels))
+        .withColumns({"probability": F.least(rate, F.lit(1.0)), "sampled": copies > 0})
+        .withColumns({"rate": rate, "copies": copies})
+        .drop(own, *levels)
     )
 
 
+def drawn_rows(mixed: DataFrame) -> DataFrame:
+    """The sample itself: each row of :func:`mix_documents` as often as it was drawn."""
+    turn = unused_name(mixed, "turn")
+    repeated = mixed.withColumn(turn, F.explode(F.array_repeat(F.lit(0), "copies")))
+    return repeated.drop(turn, "sampled", "copies")
+
+
 def mixture_report(mixed: DataFrame, dimension: str, tokens_col: str = "n_tokens") -> DataFrame:
     """For each value of a column: the tokens ``available``, ``expected`` and actually ``drawn``."""
     tokens = F.greatest(column(tokens_col), F.lit(0))
     return mixed.groupBy(column(dimension)).agg(
         F.sum(tokens).alias("available"),
-        F.sum(tokens * F.col("probability")).alias("expected"),
-        F.sum(F.when(F.col("sampled"), tokens).otherwise(0)).alias("drawn"),
+        F.sum(tokens * F.col("rate")).alias("expected"),
+        F.sum(tokens * F.col("copies")).alias("drawn"),
     )
 
 
@@ -118,15 +141,12 @@ def _level(name: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), column(name).cast("string")), F.lit("null"))
 
 
-def _probability() -> Column:
-    return F.least("weight", F.lit(1.0))
-
-
 class _Raking:
     """Fits a column ``weight`` to a table of cells with a column per level, and ``tokens``."""
 
-    def __init__(self, targets: Mapping[str, Target], is_local: bool):
+    def __init__(self, targets: Mapping[str, Target], max_copies: int, is_local: bool):
         self._targets, self.is_local = targets, is_local
+        self.rate = F.least("weight", F.lit(float(max_copies)))
 
     def fit(self, cells: DataFrame, share: float, tolerance: float, max_sweeps: int) -> DataFrame:
         cells = self._with_goals(cells, share).withColumn("weight", F.lit(float(share)))
@@ -134,17 +154,27 @@ class _Raking:
         for done in range(0, max_sweeps, sweeps_per_job):
             cells = cells.coalesce(1) if self.is_local else cells
             for _ in range(min(sweeps_per_job, max_sweeps - done)):
-                cells = self._sweep(cells.withColumn("before", _probability()))
+                cells = self._sweep(cells.withColumn("before", self.rate))
             cells = materialize(cells, "cells")
-            change = F.abs(_probability() - F.col("before"))
+            change = F.abs(self.rate - F.col("before"))
             if cells.where(change > tolerance * F.col("before")).isEmpty():
                 break
         return cells
 
+    def worst_miss(self, fitted: DataFrame) -> Row | None:
+        """The ``dimension`` and ``level`` furthest off its goal, and the share it ``reached``."""
+        goals = [F.expr(f"struct({name} AS level, goal_{name} AS goal)") for name in self._targets]
+        expected = (F.col("tokens") * self.rate).alias("expected")
+        each = fitted.select(expected, F.posexplode(F.array(*goals)).alias("dimension", "own"))
+        reached = F.try_divide(F.sum("expected"), F.max("own.goal")).alias("reached")
+        margins = each.groupBy("dimension", "own.level").agg(reached)
+        miss = F.abs(F.col("reached") - 1)
+        return margins.where(miss > ACCEPTED_MISS).orderBy(-miss, "dimension", "level").first()
+
     def _sweep(self, cells: DataFrame) -> DataFrame:
         for level in self._targets:
             factor = f"coalesce(try_divide(goal_{level}, margin), sign(goal_{level}))"
-            cells = self._with_margin(cells, level, F.col("tokens") * _probability())
+            cells = self._with_margin(cells, level, F.col("tokens") * self.rate)
             cells = cells.withColumn("weight", F.expr(f"least(weight * {factor}, {MAX_WEIGHT}D)"))
         return cells
 

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfit.llm import mixing
-from tallyfit.llm.mixing import mix_documents, mixture_report, with_word_counts_and_topics
+from tallyfit.llm.mixing import (
+    MissedTarget,
+    drawn_rows,
+    mix_documents,
+    mixture_report,
+    with_word_counts_and_topics,
+)
 from tallyfit.llm.queries import MIXTURE, source_mixture
 from tallyfit.sources.tables import local_table
 from tests.comparing import assert_rows
@@ -66,12 +72,33 @@ def test_many_cells_are_raked_alike_by_joins(spark, skewed, monkeypatch):
 def test_a_scarce_value_is_kept_whole_and_an_unlisted_one_is_left_out(spark):
     sources = ["big"] * 90 + ["small"] * 5 + ["other"] * 5
     rows = local_table(spark, SCHEMA, [(i, name, "en", "", 10) for i, name in enumerate(sources)])
-    mixed = mix_documents(rows, {"source": {"big": 1, "small": 1, "absent": 1}}, 0.36)
+    with pytest.warns(MissedTarget, match="source small gets 27.8%"):
+        mixed = mix_documents(rows, {"source": {"big": 1, "small": 1, "absent": 1}}, 0.36)
     expected = [("big", 0.2), ("small", 1.0), ("other", 0.0)]
     assert_rows(mixed.select("source", "probability").distinct(), expected)
     assert mixed.where("source != 'big' AND sampled != (source = 'small')").isEmpty()
 
 
+def test_copies_bring_a_scarce_value_up_to_its_target(spark, recwarn):
+    sources = ["big"] * 1800 + ["small"] * 200
+    rows = local_table(spark, SCHEMA, [(i, name, "en", "", 10) for i, name in enumerate(sources)])
+    mixed = mix_documents(rows, {"source": 0.0, "lang": 1.0}, 0.5, max_copies=3)
+    assert MissedTarget not in [warning.category for warning in recwarn]
+    assert_rows(mixed.select("source", "rate").distinct(), [("big", 5 / 18), ("small", 2.5)])
+    copies = [("big", 0), ("big", 1), ("small", 2), ("small", 3)]
+    assert_rows(mixed.select("source", "copies").distinct(), copies)
+    assert_native(sample := drawn_rows(mixed))
+    drawn = dict(sample.groupBy("source").sum("n_tokens").collect())
+    assert drawn == dict(mixture_report(mixed, "source").select("source", "drawn").collect())
+    assert drawn == pytest.approx({"big": 5000, "small": 5000}, rel=0.1)
+
+
+def test_targets_that_contradict_each_other_are_reported(spark):
+    rows = local_table(spark, SCHEMA, [(1, "web", "en", "", 10), (2, None, "de", "", 10)])
+    with pytest.warns(MissedTarget, match="source null gets 300.0%"):
+        mix_documents(rows, {"source": {"web": 3, None: 1}, "lang": {"en": 1, "de": 3}}, 0.1)
+
+
 def test_the_query_flattens_all_three_dimensions(spark, sample_dir):
     mixed = source_mixture(spark, sample_dir)
     assert_rows(mixed.select("doc_id"), zip(texts_of(sample_dir)))
