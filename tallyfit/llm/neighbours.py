@@ -12,13 +12,14 @@ and alone would widen the radius until they did. So shards are searched in growi
 wave starts from the worst result of those before it.
 """
 
+import json
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -27,6 +28,7 @@ from tallyfit.llm.batches import expand_ranges, map_slices, offsets_of
 from tallyfit.llm.expressions import column
 from tallyfit.llm.joins import bounded_sample
 from tallyfit.operators.arrow_tasks import as_list_array, as_matrix
+from tallyfit.sources.storage import read_text, write_text
 from tallyfit.sources.tables import materialize
 
 SUBSTRINGS = 12
@@ -42,6 +44,8 @@ BLOCK_NUMBERS = 1 << 21
 # A task works on this many pairs of query and vector at a time, or numbers of such pairs.
 STEP_CELLS = 1 << 20
 MAX_TASKS = 100_000
+# Parquet readers pass over a file with such a name.
+CODER_FILE = "_coder.json"
 
 _FOUND = StructType().add("query_id", "long").add("id", "long").add("score", "double")
 
@@ -189,6 +193,20 @@ class NeighbourIndex:
         coder = BinaryCoder.fit(sample, seed)
         return cls(_encoded(usable, coder), coder, id_col, vector_col)
 
+    def save(self, path: str) -> None:
+        """Write the rows as a new table, then the coder. It is an error if ``path`` exists."""
+        self.rows.write.parquet(path)
+        coder = {"centre": self.coder.centre.tolist(), "rotation": self.coder.rotation.tolist()}
+        settings = json.dumps({**coder, "columns": [self.id_col, self.vector_col]})
+        write_text(self.rows.sparkSession, f"{path}/{CODER_FILE}", settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NeighbourIndex":
+        """The index that :meth:`save` wrote, to be searched without encoding its rows again."""
+        settings = json.loads(read_text(spark, f"{path}/{CODER_FILE}"))
+        coder = BinaryCoder(np.array(settings["centre"]), np.array(settings["rotation"]))
+        return cls(spark.read.parquet(path), coder, *settings["columns"])
+
     def search(self, queries: DataFrame, k: int, margin: float = 2.0) -> DataFrame:
         """``query_id``, ``rank`` from 1, the neighbour's id and the exact cosine as ``score``.
 

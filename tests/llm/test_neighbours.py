@@ -118,3 +118,13 @@ def test_odd_rows_and_empty_tables(spark):
     assert_rows(index.search(rows, 5), [*expected, (3, 1, 2, -half), (3, 2, 1, -1.0)])
     assert index.search(rows.limit(0), 5).collect() == []
     assert NeighbourIndex.build(rows.limit(0)).search(rows, 5).collect() == []
+
+
+@pytest.mark.parametrize("count", [60, 0])
+def test_a_saved_index_answers_as_before(spark, tmp_path, count):
+    vectors = np.random.default_rng(0).normal(size=(count, 8)).tolist()
+    rows = local_table(spark, "item bigint, place array<double>", enumerate(vectors))
+    index, path = NeighbourIndex.build(rows, "item", "place"), f"{tmp_path}/index"
+    index.save(path)
+    found = sorted(NeighbourIndex.load(spark, path).search(rows, 3).collect())
+    assert len(found) == 3 * count and found == sorted(index.search(rows, 3).collect())
