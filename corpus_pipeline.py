@@ -1,6 +1,6 @@
 """From raw documents to token ids: filter, deduplicate, redact, mix and encode.
 
-    python corpus_pipeline.py DATA_DIR OUTPUT
+    python corpus_pipeline.py DATA_DIR OUTPUT [--stages FOLDER]
 
 ``DATA_DIR`` holds the Parquet tables ``documents`` and ``labels``. Each stage takes
 ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
@@ -19,9 +19,10 @@ from tallyfit.llm.minhash import drop_near_duplicates
 from tallyfit.llm.mixing import mix_documents, with_word_counts_and_topics
 from tallyfit.llm.queries import MIXTURE, encode_and_verify, train_toxicity_model
 from tallyfit.llm.secret_scan import redact_secrets
+from tallyfit.llm.stages import StageResult, files_digest, run_stages
 from tallyfit.session import build_session
-from tallyfit.sources.storage import scratch_scope
-from tallyfit.sources.tables import materialize
+from tallyfit.sources.storage import exists, scratch_scope
+from tallyfit.sources.tables import materialize, table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,14 +85,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, folder: str) -> list[StageResult]:
+    """Like :func:`run`, but keep the stages in ``folder`` and skip those that are already there."""
+    origin = files_digest(spark, [table_path(sf_dir, name) for name in ("documents", "labels")])
+    return run_stages(STAGES, read_documents(spark, sf_dir), sf_dir, folder, origin)
+
+
 def main() -> None:
     """Run the pipeline and write its result as a new Parquet table."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="folder with the tables documents and labels")
     parser.add_argument("output", help="table to write, which must not exist yet")
+    parser.add_argument("--stages", help="folder that keeps each stage, for a rerun to carry on")
     args = parser.parse_args()
+    spark = build_session()
+    if exists(spark, args.output):
+        parser.error(f"{args.output} exists already")
     with scratch_scope():
-        run(build_session(), args.data_dir).write.parquet(args.output)
+        if args.stages:
+            results = run_resumably(spark, args.data_dir, args.stages)
+            for result in results:
+                print(f"{result.name}: {result.rows} rows{' (reused)' if result.is_reused else ''}")
+            encoded = spark.read.parquet(results[-1].path)
+        else:
+            encoded = run(spark, args.data_dir)
+        encoded.write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -52,7 +52,12 @@ def test_odd_rows_and_empty_tables(spark, sample_dir, rows, counts):
     assert sizes[:3] == counts and sizes[2] >= sizes[3] == sizes[4]
 
 
-def test_a_run_ends_in_token_ids(spark, sample_dir):
+def test_a_run_ends_in_token_ids_and_a_resumable_one_in_the_same(spark, sample_dir, tmp_path):
     with scratch_scope():
         rows = corpus_pipeline.run(spark, sample_dir).collect()
     assert len(rows) > 250 and all(len(row.token_ids) == row.n_tokens for row in rows)
+    for is_rerun in (False, True):
+        with scratch_scope():
+            results = corpus_pipeline.run_resumably(spark, sample_dir, str(tmp_path))
+        assert [result.is_reused for result in results] == [is_rerun] * 5
+        assert sorted(spark.read.parquet(results[-1].path).collect()) == sorted(rows)
