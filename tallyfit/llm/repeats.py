@@ -23,34 +23,54 @@ from tallyfit.sources.tables import materialize
 
 # How many line breaks between two words end a unit.
 BREAKS_BETWEEN_UNITS = {"line": 1, "paragraph": 2}
-_OCCURRENCES = "id bigint, text_hash int, rank double, start int, end int, digest bigint, check int"
+# Each further word is taken to make a unit this many times less likely to recur by chance.
+RARITY_PER_WORD = 5
+_SYLLABLE_SIGNS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Hangul}]"
+_OCCURRENCES = (
+    "id bigint, text_hash int, rank double, start int, end int, digest bigint, check int, "
+    "chance double"
+)
 
 
 @dataclass(frozen=True)
 class RepeatRule:
     """What counts as a repeat. Case, punctuation and the kind and amount of blanks are ignored.
 
-    A unit of fewer than ``min_words`` words is never removed, as it may recur by chance. Of any
-    repeated passage of ``passage_words`` words or more, wherever it starts, all but a fringe goes:
-    at either end, fewer words than a third of that number may stay. A passage of under two thirds
-    of that number stays. With ``None``, only whole units go.
+    A repeated unit goes if it has ``min_words`` words or ``min_chars`` letters and digits, where a
+    Chinese, Japanese or Korean character counts as three. A shorter one may recur by chance, so it
+    goes if it is in ``min_documents`` documents and in a share of all those with words:
+    ``chance_share`` for one word, and a fifth as much for each further word. A unit of punctuation
+    alone has no content to repeat.
+
+    Of any repeated passage of ``passage_words`` words or more, wherever it starts, all but a fringe
+    goes: at either end, fewer words than a third of that number may stay. A passage of under two
+    thirds of that number stays. With ``None``, only whole units go.
     """
 
     unit: str = "line"
     min_words: int = 5
     passage_words: int | None = 50
+    min_chars: int = 20
+    min_documents: int = 5
+    chance_share: float = 0.01
 
     def __post_init__(self):
         if self.unit not in BREAKS_BETWEEN_UNITS:
             raise ValueError(f"unit must be one of {', '.join(BREAKS_BETWEEN_UNITS)}")
         if self.min_words < 1 or (self.passage_words is not None and self.passage_words < 3):
             raise ValueError("min_words must be at least 1, and passage_words at least 3")
+        if not 0 < self.chance_share <= 1:
+            raise ValueError("chance_share must be above 0 and at most 1")
 
     def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """For each unit and run of non-null texts: its text; its offsets and 96-bit digest."""
+        """For each unit and run of non-null texts: its text; its offsets and 96-bit digest.
+
+        ``chance`` is the share of documents that may hold it by chance, or 0 if it is long.
+        """
         words = split_at_blanks(texts)
         origins, starts, ends, breaks = _word_places(texts)
         bare = pc.replace_substring_regex(words.vocabulary, r"[^\p{L}\p{M}\p{N}]+", "")
+        widths = pc.utf8_length(pc.replace_substring_regex(bare, _SYLLABLE_SIGNS, "...")).to_numpy()
         # Words of punctuation alone belong to a unit's span, but not to its content.
         has_content = (row_bytes(bare) > 0)[words.codes]
         counted, earlier = np.flatnonzero(has_content), offsets_of(has_content)
@@ -58,8 +78,10 @@ class RepeatRule:
 
         opens = (breaks >= BREAKS_BETWEEN_UNITS[self.unit]) | (np.diff(owners, prepend=-1) > 0)
         bounds = np.append(np.flatnonzero(opens), len(owners))
-        is_long = np.diff(earlier[bounds]) >= self.min_words
-        firsts, lasts = bounds[:-1][is_long], bounds[1:][is_long] - 1
+        counts, chars = np.diff(earlier[bounds]), np.diff(offsets_of(widths[words.codes])[bounds])
+        is_short, is_unit = (counts < self.min_words) & (chars < self.min_chars), counts > 0
+        chances = (is_short * self.chance_share * RARITY_PER_WORD ** (1.0 - counts))[is_unit]
+        firsts, lasts = bounds[:-1][is_unit], bounds[1:][is_unit] - 1
         if self.passage_words:
             sizes = np.diff(earlier[offsets_of(words.sizes)])
             runs, length = _winnowed_runs(hashes, sizes, self.passage_words)
@@ -74,6 +96,7 @@ class RepeatRule:
             "end": (ends[lasts] - origins[rows]).astype(np.int32),
             "digest": digests[:, 0].copy(),
             "check": digests[:, 1].astype(np.int32),
+            "chance": np.pad(chances, (0, len(rows) - len(chances))),
         }
 
 
@@ -132,7 +155,10 @@ def remove_repeats(
     texts = documents.select(key, F.hash(text), rank, text).toDF("id", "text_hash", "rank", "text")
     occurrences = materialize(map_slices(texts, lambda: locate, _OCCURRENCES), "units")
     spans = _merged(F.collect_set(F.struct("start", "end")))
-    cuts = _later_occurrences(occurrences).groupBy("id", "text_hash").agg(spans)
+    repeats = _recurring(occurrences)
+    total = occurrences.select("id", "text_hash").distinct().count()
+    later = _later_occurrences(_beyond_chance(repeats, rule.min_documents, total))
+    cuts = later.groupBy("id", "text_hash").agg(spans)
     owner, text_hash, found = (unused_name(documents, f"cut_{name}") for name in ("of", "in", "at"))
     keyed = documents.withColumns({owner: key, text_hash: F.hash(text)})
     removed = F.coalesce(F.col(found), F.array())
@@ -144,11 +170,27 @@ def remove_repeats(
     )
 
 
-def _later_occurrences(occurrences: DataFrame) -> DataFrame:
-    """All but the first occurrence of each digest, and but those that overlap the first."""
+def _recurring(occurrences: DataFrame) -> DataFrame:
+    """The occurrences that share their digest with another."""
     # Most digests occur once. A narrow count sets those aside before the wide rows are ranked.
     recurring = occurrences.groupBy("digest").count().where("count > 1").select("digest")
-    repeats = materialize(join_summary(occurrences, recurring, ["digest"]), "repeats")
+    return materialize(join_summary(occurrences, recurring, ["digest"]), "repeats")
+
+
+def _beyond_chance(repeats: DataFrame, min_documents: int, total: int) -> DataFrame:
+    """The long repeats, and the short ones that enough of the ``total`` documents hold."""
+    short, holders = repeats.where("chance > 0"), F.col("holders")
+    common = (
+        short.groupBy("digest", "check", "chance")
+        .agg(F.count_distinct("id", "text_hash").alias("holders"))
+        .where((holders >= min_documents) & (holders >= F.col("chance") * total))
+        .select("digest", "check")
+    )
+    return repeats.where("chance = 0").unionByName(join_summary(short, common, common.columns))
+
+
+def _later_occurrences(repeats: DataFrame) -> DataFrame:
+    """All but the first occurrence of each digest, and but those that overlap the first."""
     first = F.min(F.struct("rank", "id", "text_hash", "start", "end")).alias("first")
     content = ["digest", "check"]
     ranked = join_summary(repeats, repeats.groupBy(content).agg(first), content)

@@ -1,6 +1,7 @@
 """Removing repeated lines, paragraphs and passages."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,11 +18,19 @@ def normalised(text):
 
 def later_lines(texts):
     """For each text in the order of its id: the spans of the lines that came before."""
+    units = [set(map(normalised, text.split("\n"))) - {()} for text in texts.values()]
+    holders, total = Counter(unit for own in units for unit in own), sum(map(bool, units))
+
+    def is_beyond_chance(content):
+        if len(content) >= 5 or len("".join(content)) >= 20:
+            return True
+        return holders[content] >= max(5, total / 100 / 5 ** (len(content) - 1))
+
     seen, spans = set(), {}
     for doc_id, text in sorted(texts.items()):
         spans[doc_id] = []
         for line in re.finditer(r"\S(?:[^\n]*\S)?", text):
-            if len(content := normalised(line[0])) >= 5 and content in seen:
+            if (content := normalised(line[0])) in seen and is_beyond_chance(content):
                 spans[doc_id].append(line.span())
             seen.add(content)
     return spans
@@ -71,6 +80,25 @@ def test_a_passage_within_a_line_is_caught_and_a_short_quote_is_not(spark):
         assert 34 <= len(texts[row.doc_id][start:end].split()) <= 56
 
 
+def test_a_short_line_goes_if_too_many_documents_hold_it_for_chance(spark):
+    # The footers are made up for the test.
+    footers = ["All rights reserved."] * 6 + ["Login"] * 10 + ["Yes"] * 9 + ["* * *"] * 20
+    footers += ["Thank you"] * 4 + [""] * 951
+    rows = [(i, f"{prose(i, 12)}\n{footer}") for i, footer in enumerate(footers)]
+    result = remove_repeats(corpus(spark, rows + [rows[48]] * 5)).where(F.size("removed") > 0)
+    expected = [(i, f"{prose(i, 12)}\n") for i in (*range(1, 6), *range(7, 16))]
+    assert sorted(result.select("doc_id", "text").collect()) == expected
+
+
+def test_a_line_of_few_words_but_many_characters_goes_at_its_second_copy(spark):
+    # The lines are made up for the test.
+    lines = ["この文章は試験のために作られました。", "Allgemeine Geschäftsbedingungen", "目次"]
+    texts = [f"{prose(i, 12)}\n{line}" for i, line in enumerate(lines * 2)]
+    rows = sorted(remove_repeats(corpus(spark, enumerate(texts))).collect())
+    cleaned = [f"{prose(i, 12)}\n" for i in (3, 4)]
+    assert [row.text for row in rows] == [*texts[:3], *cleaned, texts[5]]
+
+
 def test_ranks_paragraphs_and_normalisation(spark):
     texts = ["🙂 One two,\nthree four five!\n\nOwn words", "ONE two three\r\nfour  five", "One two,"]
     rows = corpus(spark, enumerate(texts)).withColumn("place", -F.col("doc_id"))
