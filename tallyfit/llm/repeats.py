@@ -3,6 +3,10 @@
 The units are lines or paragraphs. A passage that is pasted into the middle of a line repeats no
 such unit, so runs of words are hashed as well. Which runs is decided by their content alone
 (winnowing; Schleimer, Wilkerson and Aiken, 2003), so every copy of a passage yields the same ones.
+
+A matched run is then extended over its context, the words on either side. A context that came before
+goes whole. Where the contexts of a run differ, a run is hashed at every word of them, which finds
+the word at which each stops agreeing with any earlier one.
 """
 
 from dataclasses import dataclass
@@ -17,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tallyfit.llm.batches import expand_ranges, map_slices, offsets_of, row_bytes
 from tallyfit.llm.expressions import column, let, replace_spans, unused_name, whole_text
-from tallyfit.llm.joins import join_summary
+from tallyfit.llm.joins import broadcast_if_small, join_summary
 from tallyfit.llm.words import hash_strings, scramble, split_at_blanks
+from tallyfit.session import session_options
 from tallyfit.sources.tables import materialize
 
 # How many line breaks between two words end a unit.
@@ -26,10 +31,11 @@ BREAKS_BETWEEN_UNITS = {"line": 1, "paragraph": 2}
 # Each further word is taken to make a unit this many times less likely to recur by chance.
 RARITY_PER_WORD = 5
 _SYLLABLE_SIGNS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Hangul}]"
-_OCCURRENCES = (
-    "id bigint, text_hash int, rank double, start int, end int, digest bigint, check int, "
-    "chance double"
-)
+# Each step ends in a stored table, so Spark need not keep the shuffle files that led to it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_DOCUMENT = ["id", "text_hash"]
+_SPANS = "id bigint, text_hash int, rank double, start int, end int, digest bigint, check int"
+_OCCURRENCES = f"{_SPANS}, chance double, context bigint, before int, after int"
 
 
 @dataclass(frozen=True)
@@ -42,9 +48,9 @@ class RepeatRule:
     ``chance_share`` for one word, and a fifth as much for each further word. A unit of punctuation
     alone has no content to repeat.
 
-    Of any repeated passage of ``passage_words`` words or more, wherever it starts, all but a fringe
-    goes: at either end, fewer words than a third of that number may stay. A passage of under two
-    thirds of that number stays. With ``None``, only whole units go.
+    A repeated passage of ``passage_words`` words or more goes from its first word to its last,
+    wherever it starts. One of under two thirds of that number stays, and one in between goes if it
+    holds a hashed run. With ``None``, only whole units go.
     """
 
     unit: str = "line"
@@ -62,41 +68,78 @@ class RepeatRule:
         if not 0 < self.chance_share <= 1:
             raise ValueError("chance_share must be above 0 and at most 1")
 
-    def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    @property
+    def reach(self) -> int:
+        """By how many words a passage may go beyond the run that it holds."""
+        return (self.passage_words or 0) // 3
+
+    def occurrences(self, texts: pa.Array) -> tuple[np.ndarray, dict]:
         """For each unit and run of non-null texts: its text; its offsets and 96-bit digest.
 
-        ``chance`` is the share of documents that may hold it by chance, or 0 if it is long.
+        ``chance`` is the share of documents that may hold it by chance, or 0 if it is long. A run
+        also has the digest of its ``context``, which adds ``before`` and ``after`` code points.
         """
-        words = split_at_blanks(texts)
-        origins, starts, ends, breaks = _word_places(texts)
-        bare = pc.replace_substring_regex(words.vocabulary, r"[^\p{L}\p{M}\p{N}]+", "")
-        widths = pc.utf8_length(pc.replace_substring_regex(bare, _SYLLABLE_SIGNS, "...")).to_numpy()
-        # Words of punctuation alone belong to a unit's span, but not to its content.
-        has_content = (row_bytes(bare) > 0)[words.codes]
-        counted, earlier = np.flatnonzero(has_content), offsets_of(has_content)
-        hashes, owners = hash_strings(pc.utf8_lower(bare))[words.codes[counted]], words.owners()
-
-        opens = (breaks >= BREAKS_BETWEEN_UNITS[self.unit]) | (np.diff(owners, prepend=-1) > 0)
-        bounds = np.append(np.flatnonzero(opens), len(owners))
-        counts, chars = np.diff(earlier[bounds]), np.diff(offsets_of(widths[words.codes])[bounds])
+        words = _PlacedWords(texts)
+        opens = words.breaks >= BREAKS_BETWEEN_UNITS[self.unit]
+        opens |= np.diff(words.owners, prepend=-1) > 0
+        bounds = np.append(np.flatnonzero(opens), len(opens))
+        counts, chars = np.diff(words.earlier[bounds]), np.diff(offsets_of(words.widths)[bounds])
         is_short, is_unit = (counts < self.min_words) & (chars < self.min_chars), counts > 0
         chances = (is_short * self.chance_share * RARITY_PER_WORD ** (1.0 - counts))[is_unit]
-        firsts, lasts = bounds[:-1][is_unit], bounds[1:][is_unit] - 1
+
+        runs, length = np.zeros(0, np.int64), 0
         if self.passage_words:
-            sizes = np.diff(earlier[offsets_of(words.sizes)])
-            runs, length = _winnowed_runs(hashes, sizes, self.passage_words)
-            firsts = np.concatenate((firsts, counted[runs]))
-            lasts = np.concatenate((lasts, counted[runs + length - 1]))
+            runs, length = _winnowed_runs(words.hashes, np.diff(words.edges), self.passage_words)
+        firsts = np.concatenate((words.counted[runs], bounds[:-1][is_unit]))
+        lasts = np.concatenate((words.counted[runs + length - 1], bounds[1:][is_unit] - 1))
+        rows, found = words.spans(firsts, lasts)
+
+        lows = np.maximum(runs - self.reach, words.edges[rows[: len(runs)]])
+        highs = np.minimum(runs + length + self.reach, words.edges[rows[: len(runs)] + 1])
+        _, wide = words.spans(words.counted[lows], words.counted[highs - 1])
+        padding, lacks_context = (0, len(chances)), np.arange(len(rows)) >= len(runs)
+        return rows, found | {
+            "chance": np.pad(chances, (len(runs), 0)),
+            "context": pa.array(np.pad(wide["digest"], padding), mask=lacks_context),
+            "before": np.pad(found["start"][: len(runs)] - wide["start"], padding),
+            "after": np.pad(wide["end"] - found["end"][: len(runs)], padding),
+        }
+
+    def all_runs(self, texts: pa.Array) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """For the run at each word of non-null texts: its text; its offsets and 96-bit digest."""
+        words, length = _PlacedWords(texts), self.passage_words - self.reach
+        runs = expand_ranges(words.edges[:-1], np.maximum(np.diff(words.edges) - length + 1, 0))
+        return words.spans(words.counted[runs], words.counted[runs + length - 1])
+
 
-        content, ranges = hashes.data, zip(earlier[firsts].tolist(), earlier[lasts + 1].tolist())
+class _PlacedWords:
+    """The words of non-null texts, with their places and their normalised content.
+
+    Words of punctuation alone belong to a span, but not to its content. ``counted`` lists the other
+    words, ``hashes`` their content; ``earlier`` and ``edges`` count them up to a word and a text.
+    """
+
+    def __init__(self, texts: pa.Array):
+        words = split_at_blanks(texts)
+        self.origins, self.starts, self.ends, self.breaks = _word_places(texts)
+        bare = pc.replace_substring_regex(words.vocabulary, r"[^\p{L}\p{M}\p{N}]+", "")
+        widths = pc.utf8_length(pc.replace_substring_regex(bare, _SYLLABLE_SIGNS, "...")).to_numpy()
+        self.owners, self.widths = words.owners(), widths[words.codes]
+        self.counted, self.earlier = np.flatnonzero(self.widths), offsets_of(self.widths > 0)
+        self.hashes = hash_strings(pc.utf8_lower(bare))[words.codes[self.counted]]
+        self.edges = self.earlier[offsets_of(words.sizes)]
+
+    def spans(self, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, dict]:
+        """From each first word to its last: the text; the offsets and the 96-bit digest."""
+        ranges = zip(self.earlier[firsts].tolist(), self.earlier[lasts + 1].tolist())
+        content = self.hashes.data
         joined = b"".join([xxhash.xxh3_128_digest(content[low:high]) for low, high in ranges])
-        digests, rows = np.frombuffer(joined, np.int64).reshape(-1, 2), owners[firsts]
+        digests, rows = np.frombuffer(joined, np.int64).reshape(-1, 2), self.owners[firsts]
         return rows, {
-            "start": (starts[firsts] - origins[rows]).astype(np.int32),
-            "end": (ends[lasts] - origins[rows]).astype(np.int32),
+            "start": (self.starts[firsts] - self.origins[rows]).astype(np.int32),
+            "end": (self.ends[lasts] - self.origins[rows]).astype(np.int32),
             "digest": digests[:, 0].copy(),
             "check": digests[:, 1].astype(np.int32),
-            "chance": np.pad(chances, (0, len(rows) - len(chances))),
         }
 
 
@@ -155,10 +198,14 @@ def remove_repeats(
     texts = documents.select(key, F.hash(text), rank, text).toDF("id", "text_hash", "rank", "text")
     occurrences = materialize(map_slices(texts, lambda: locate, _OCCURRENCES), "units")
     spans = _merged(F.collect_set(F.struct("start", "end")))
-    repeats = _recurring(occurrences)
-    total = occurrences.select("id", "text_hash").distinct().count()
-    later = _later_occurrences(_beyond_chance(repeats, rule.min_documents, total))
-    cuts = later.groupBy("id", "text_hash").agg(spans)
+    with session_options(documents.sparkSession, _RELEASE_SHUFFLES):
+        repeats = _recurring(occurrences)
+        total = occurrences.select(_DOCUMENT).distinct().count()
+        later = _later_occurrences(_beyond_chance(repeats, rule.min_documents, total))
+        if rule.passage_words:
+            runs = repeats.where("context IS NOT NULL")
+            later = materialize(later, "later").unionByName(_extensions(runs, texts, rule))
+        cuts = materialize(later.groupBy(_DOCUMENT).agg(spans), "cuts")
     owner, text_hash, found = (unused_name(documents, f"cut_{name}") for name in ("of", "in", "at"))
     keyed = documents.withColumns({owner: key, text_hash: F.hash(text)})
     removed = F.coalesce(F.col(found), F.array())
@@ -189,12 +236,45 @@ def _beyond_chance(repeats: DataFrame, min_documents: int, total: int) -> DataFr
     return repeats.where("chance = 0").unionByName(join_summary(short, common, common.columns))
 
 
-def _later_occurrences(repeats: DataFrame) -> DataFrame:
-    """All but the first occurrence of each digest, and but those that overlap the first."""
+def _with_is_later(repeats: DataFrame) -> DataFrame:
+    """Mark all but the first occurrence of each digest, and but those that overlap the first."""
     first = F.min(F.struct("rank", "id", "text_hash", "start", "end")).alias("first")
     content = ["digest", "check"]
     ranked = join_summary(repeats, repeats.groupBy(content).agg(first), content)
-    return ranked.where("id != first.id OR text_hash != first.text_hash OR start >= first.end")
+    is_later = F.expr("id != first.id OR text_hash != first.text_hash OR start >= first.end")
+    return ranked.withColumn("is_later", is_later).drop("first")
+
+
+def _later_occurrences(repeats: DataFrame) -> DataFrame:
+    """The document and the offsets of each occurrence that goes."""
+    return _with_is_later(repeats).where("is_later").select(*_DOCUMENT, "start", "end")
+
+
+def _extensions(runs: DataFrame, texts: DataFrame, rule: RepeatRule) -> DataFrame:
+    """The spans around recurring runs that agree, word for word, with an earlier occurrence."""
+    wide = "start - before AS start", "end + after AS end", "digest", "context AS check"
+    contexts = _with_is_later(runs.selectExpr(*_DOCUMENT, "rank", *wide)).drop("rank", "check")
+    contexts = materialize(contexts, "contexts")
+    # The first of equal contexts stands for them all, so mere copies are not read again.
+    distinct = contexts.where("NOT is_later")
+    diverging = distinct.groupBy("digest").count().where("count > 1").select("digest")
+    spans = _merged(F.collect_set(F.struct("start", "end"))).alias("spans")
+    stretches = join_summary(distinct, diverging, ["digest"]).groupBy(_DOCUMENT).agg(spans)
+    stretches = materialize(stretches, "stretches")
+
+    def locate(batch: pa.RecordBatch) -> dict:
+        owners = np.repeat(np.arange(len(batch)), batch["spans"].value_lengths().to_numpy())
+        starts, ends = (edge.to_numpy() for edge in batch["spans"].flatten().flatten())
+        whole = batch["text"].to_pylist()
+        pieces = [whole[owner][start:end] for owner, start, end in zip(owners, starts, ends)]
+        rows, found = rule.all_runs(pa.array(pieces, pa.string()))
+        found |= {edge: found[edge] + starts[rows] for edge in ("start", "end")}
+        return {name: batch[name].take(owners[rows]) for name in (*_DOCUMENT, "rank")} | found
+
+    wanted = texts.join(broadcast_if_small(stretches.select(_DOCUMENT)), _DOCUMENT, "semi")
+    located = map_slices(wanted.join(stretches, _DOCUMENT), lambda: locate, _SPANS)
+    agreeing = _later_occurrences(_recurring(materialize(located, "runs")))
+    return contexts.where("is_later").select(agreeing.columns).unionByName(agreeing)
 
 
 def _merged(spans: Column) -> Column:

@@ -77,7 +77,20 @@ def test_a_passage_within_a_line_is_caught_and_a_short_quote_is_not(spark):
     assert [row.doc_id for row in rows if row.removed] == list(range(1, 50))
     for row in rows[1:50]:
         ((start, end),) = row.removed
-        assert 34 <= len(texts[row.doc_id][start:end].split()) <= 56
+        assert passage in texts[row.doc_id][start:end]
+        assert 52 <= len(texts[row.doc_id][start:end].split()) <= 56
+
+
+def test_a_passage_goes_from_its_first_word_to_its_last(spark):
+    passages = [prose(length, length) for length in (50, 51, 65, 300) for _ in range(3)]
+    texts = [f"🙂 {prose(-i - 999, i)} a{i} {passage} z{i}" for i, passage in enumerate(passages)]
+    expected = [text.replace(passages[i], "") if i % 3 else text for i, text in enumerate(texts)]
+    # The last text shares more with the one before it than with the first occurrence.
+    core = prose(7, 60)
+    texts += [f"p {core} p", f"q one two {core} three q", f"r ONE, two {core} three r"]
+    expected += [texts[-3], "q one two  three q", "r  r"]
+    rows = sorted(remove_repeats(corpus(spark, enumerate(texts))).collect())
+    assert [row.text for row in rows] == expected
 
 
 def test_a_short_line_goes_if_too_many_documents_hold_it_for_chance(spark):
