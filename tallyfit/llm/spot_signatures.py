@@ -2,7 +2,7 @@
 
 Common words fill running prose and are rare in menus, adverts and tables. A signature is such an
 anchor with a short chain of the content words after it, so a fingerprint, the set of a text's
-signatures, describes its prose and ignores the frame around it.
+signatures, describes its prose and ignores a small frame around it.
 """
 
 import math
@@ -35,23 +35,32 @@ COMMON_WORDS = frozenset(
 class SpotSigs:
     """A chain takes every ``spot_distance``-th content word after an anchor, up to its length.
 
-    Words are runs of letters and digits in lower case. In a text without anchors every word acts as
-    one, and a text without words has its own hash as its only signature. No fingerprint is empty.
+    Words are runs of letters and digits in lower case. Every word acts as an anchor in a text
+    without any, and in a stretch without any that is longer than a chain reaches and has
+    ``stretch_words`` words or ``stretch_share`` of its text's. So a short menu is ignored, but a
+    long list is not. A text without words has its own hash as its only signature. No fingerprint is
+    empty.
     """
 
     anchors: frozenset[str] = COMMON_WORDS
     chain_length: int = 3
     spot_distance: int = 1
+    stretch_words: int = 40
+    stretch_share: float = 0.25
 
     def signature_sets(self, texts: pa.Array) -> pa.ListArray:
         """The signatures of each non-null text, as sorted 64-bit hashes."""
         words = plain_words(texts)
         hashes, owners, is_common = words.hashes(), words.owners(), words.are_among(self.anchors)
         anchor_counts = np.bincount(owners[is_common], minlength=len(texts))
-        spots = np.flatnonzero(is_common | (anchor_counts == 0)[owners])
+        reach = self.chain_length * self.spot_distance
+        stretches = np.cumsum(is_common | (np.diff(owners, prepend=-1) > 0))
+        lengths = np.bincount(stretches, ~is_common)[stretches]
+        enough = np.minimum(self.stretch_words, self.stretch_share * words.sizes)[owners]
+        is_long = (lengths > reach) & (lengths >= enough)
+        spots = np.flatnonzero(is_common | is_long | (anchor_counts == 0)[owners])
         next_content = np.cumsum(~is_common)[spots]
         content_ends = offsets_of(words.sizes - anchor_counts)[1:][owners[spots]]
-        reach = self.chain_length * self.spot_distance
         steps = range(self.spot_distance - 1, reach, self.spot_distance)
         chains = chain_hashes(hashes[spots], hashes[~is_common], next_content, content_ends, steps)
 

@@ -94,7 +94,11 @@ def texts_of(data_dir: str) -> dict[int, str]:
 def spot_signatures(text: str, length: int = 3, distance: int = 1) -> set:
     """Each anchor of a text with its chain, in plain Python."""
     found = re.findall(r"[^\W_]+", text.lower())
-    spots = [i for i, word in enumerate(found) if word in COMMON_WORDS] or range(len(found))
+    anchors = [i for i, word in enumerate(found) if word in COMMON_WORDS]
+    spots, enough = list(anchors), max(length * distance + 1, min(40, len(found) / 4))
+    for before, after in zip([-1, *anchors], [*anchors, len(found)]):
+        if not anchors or after - before - 1 >= enough:
+            spots += range(before + 1, after)
     content = [i for i, word in enumerate(found) if word not in COMMON_WORDS]
 
     def chain(spot: int) -> tuple[str, ...]:

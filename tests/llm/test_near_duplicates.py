@@ -138,6 +138,14 @@ def test_a_menu_does_not_change_a_fingerprint():
     assert sets[0] == sets[1]
 
 
+@pytest.mark.parametrize("items, others", [(160, 1), (40, 500), (10, 15)])
+def test_a_long_stretch_without_anchors_keeps_its_signatures_beside_prose(items, others):
+    listing = " ".join(f"item{i}" for i in range(items))
+    texts = [listing, f"{listing} the end {prose(1, others)}", f"{prose(1, others)} the {listing}"]
+    alone, leading, trailing = map(set, SpotSigs().signature_sets(pa.array(texts)).to_pylist())
+    assert len(alone & leading) == items - 3 and alone < trailing
+
+
 @pytest.mark.parametrize("percent", [80, 50])
 def test_length_partitions_lose_no_link(spark, percent):
     texts = crowded_corpus() | {i: prose(7, 20 + 11 * i) for i in range(-30, 30, 7)}
