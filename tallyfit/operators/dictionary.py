@@ -6,8 +6,11 @@ bounded chunk at a time, however large its partition is.
 """
 
 import functools
+import itertools
 import math
+import tempfile
 from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,9 @@ MAX_CHUNK_TASKS = 100_000
 # Every Python worker holds its own copy of a broadcast dictionary, and this much to find each word.
 MAX_BROADCAST_BYTES = 128 << 20
 INDEX_BYTES_PER_WORD = 120
+# A kernel that streams a chunk is handed this many tokens, or this many entries, at a time.
+PART_TOKENS = 100_000
+PART_ENTRIES = 2000
 
 
 class WordIndex:
@@ -43,8 +49,39 @@ class WordIndex:
         entries, lengths = rows[encoded.indices.to_numpy()], token_counts(tokens)
         return np.repeat(np.arange(len(tokens)), lengths)[entries >= 0], entries[entries >= 0]
 
+    def scan(self) -> Iterator[tuple[slice, pa.RecordBatch]]:
+        """All entries in order, ``PART_ENTRIES`` at a time, each part with its range of rows."""
+        done = 0
+        for batch in self._batches():
+            for first in range(0, len(batch), PART_ENTRIES):
+                part = batch.slice(first, PART_ENTRIES)
+                yield slice(done, done + len(part)), part
+                done += len(part)
+
+    def _batches(self) -> Iterator[pa.RecordBatch]:
+        yield self.entries
+
+
+class _SpooledIndex(WordIndex):
+    """An index that holds only the words. Whole entries wait in ``spool`` to be scanned."""
+
+    def __init__(self, entries: Iterator[pa.RecordBatch], schema: pa.Schema, spool: BinaryIO):
+        words = []
+        with pa.ipc.new_stream(spool, schema) as writer:
+            for batch in entries:
+                writer.write_batch(batch.select(schema.names).cast(schema))
+                # A copy, since the column itself would keep its whole batch in memory.
+                words.append(pa.array(batch["word"].to_pylist(), pa.large_string()))
+        super().__init__(pa.table({"word": pa.chunked_array(words, pa.large_string())}))
+        self._spool = spool
+
+    def _batches(self) -> Iterator[pa.RecordBatch]:
+        self._spool.seek(0)
+        yield from pa.ipc.open_stream(self._spool)
+
 
 Kernel = Callable[[pa.RecordBatch, WordIndex], pa.RecordBatch]
+StreamKernel = Callable[[Iterator[pa.ListArray], WordIndex], Iterator[pa.RecordBatch]]
 
 
 class Dictionary:
@@ -72,7 +109,7 @@ class Dictionary:
             tokens = stored.agg(F.sum(F.array_size(TOKENS) + 1)).first()[0]
             chunks = math.ceil((tokens or 1) / CHUNK_TOKENS)
             chunked = stored.withColumn(CHUNK, F.pmod(F.xxhash64(CHUNK), chunks).cast("int"))
-            return self.map_chunks(chunked, chunks, kernel, schema)
+            return self._map_chunks(chunked, chunks, kernel, schema)
         index = self._shared_index
 
         def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -81,7 +118,41 @@ class Dictionary:
 
         return documents.mapInArrow(lambda batches: streamed(batches, run), schema)
 
-    def map_chunks(
+    def stream_chunks(
+        self,
+        documents: DataFrame,
+        chunks: int,
+        order: str,
+        kernel: StreamKernel,
+        schema: StructType,
+    ) -> DataFrame:
+        """Call ``kernel(parts, index)`` once for each ``CHUNK``, an int below ``chunks``.
+
+        The parts are the tokens of the chunk's documents, sorted by the column ``order``. Spark
+        sorts them, so a chunk need not fit into a worker. The kernel reads entries by ``scan``.
+        """
+        output, entry_schema = to_arrow_schema(schema), to_arrow_schema(self._entries.schema)
+        shared = self._shared_index if self._is_small else None
+        rows = documents.select(CHUNK, order, TOKENS).where(F.col(TOKENS).isNotNull())
+        if not shared:
+            entries = self._entries_for(documents).withColumnRenamed("_for", CHUNK)
+            rows = rows.unionByName(entries, allowMissingColumns=True)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, chunk in itertools.groupby(_sections(batches), lambda b: b[CHUNK][0].as_py()):
+                with tempfile.TemporaryFile() as spool:
+                    index = shared() if shared else WordIndex(entry_schema.empty_table())
+                    for is_text, parts in itertools.groupby(chunk, lambda b: b[TOKENS][0].is_valid):
+                        if is_text:
+                            yield from (r.cast(output) for r in kernel(_token_parts(parts), index))
+                        else:
+                            index = _SpooledIndex(parts, entry_schema, spool)
+
+        dealt = rows.repartitionById(min(chunks, MAX_CHUNK_TASKS), CHUNK)
+        entries_first = dealt.sortWithinPartitions(CHUNK, F.col(TOKENS).isNotNull(), order)
+        return entries_first.mapInArrow(run, schema)
+
+    def _map_chunks(
         self, documents: DataFrame, chunks: int, kernel: Kernel, schema: StructType
     ) -> DataFrame:
         """Call the kernel once on the documents of each ``CHUNK``, an int below ``chunks``."""
@@ -91,14 +162,30 @@ class Dictionary:
         def run(chunk: pa.Table, index: WordIndex) -> pa.Table:
             return pa.Table.from_batches([kernel(as_batch(chunk), index).cast(output)])
 
-        if self._is_small:
-            shared = self._shared_index
-            return grouped.applyInArrow(lambda chunk: run(chunk, shared()), schema)
-        words = documents.select(F.col(CHUNK).alias("_for"), F.explode(TOKENS).alias("word"))
-        entries = words.distinct().join(self._entries.hint("merge"), "word")
+        entries = self._entries_for(documents)
         paired = grouped.cogroup(entries.repartitionById(tasks, "_for").groupBy("_for"))
         return paired.applyInArrow(lambda chunk, own: run(chunk, WordIndex(own)), schema)
 
+    def _entries_for(self, documents: DataFrame) -> DataFrame:
+        """Each entry once ``_for`` every chunk that uses its word."""
+        words = documents.select(F.col(CHUNK).alias("_for"), F.explode(TOKENS).alias("word"))
+        return words.distinct().join(self._entries.hint("merge"), "word")
+
+
+def _sections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each piece is of one chunk, and holds either entries or documents."""
+    for batch in filter(len, batches):
+        is_text = batch[TOKENS].is_valid().to_numpy(zero_copy_only=False)
+        cuts = 1 + np.flatnonzero(np.diff(batch[CHUNK].to_numpy()) | np.diff(is_text))
+        for start, stop in itertools.pairwise([0, *cuts, len(batch)]):
+            yield batch[start:stop]
+
+
+def _token_parts(documents: Iterator[pa.RecordBatch]) -> Iterator[pa.ListArray]:
+    for batch in documents:
+        for part in bounded_ranges(token_counts(batch[TOKENS]), PART_TOKENS):
+            yield batch[TOKENS][part]
+
 
 def fits_broadcast(entries: DataFrame, entry_bytes: int) -> bool:
     """Whether a dictionary of these words is small enough for every worker to hold."""

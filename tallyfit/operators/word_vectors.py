@@ -10,7 +10,8 @@ vectors depend on the documents and the options, and not on the cluster or on pa
 import functools
 import hashlib
 import math
-from collections.abc import Sequence
+from array import array
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -78,7 +79,8 @@ def learn_word_vectors(tokenized: DataFrame, options: SkipGramOptions) -> DataFr
     growth = math.sqrt(max(1, tokens / (options.shards * options.phases * MAX_SHARD_TOKENS)))
     shards, phases = math.ceil(growth * options.shards), math.ceil(growth * options.phases)
     grown = replace(options, shards=shards, phases=phases)
-    is_small = fits_broadcast(vocabulary, entry_bytes=8 * options.size)
+    # Beside a word's broadcast move, a worker holds the two vectors that it trains.
+    is_small = fits_broadcast(vocabulary, entry_bytes=16 * options.size)
     state = vocabulary.withColumn("move", F.expr(f"array_repeat(0F, {2 * options.size})"))
 
     with scratch_folder(spark, "phases") as path:
@@ -86,8 +88,8 @@ def learn_word_vectors(tokenized: DataFrame, options: SkipGramOptions) -> DataFr
         folder = None
         for phase in range(phases):
             train = functools.partial(_shard_moves, grown, phase)
-            moves = Dictionary(state, is_small=is_small).map_chunks(
-                dealt.where(F.col("phase") == phase), shards, train, _MOVED
+            moves = Dictionary(state, is_small=is_small).stream_chunks(
+                dealt.where(F.col("phase") == phase), shards, "draw", train, _MOVED
             )
             outdated, folder = folder, scratch_folder(spark, "word-moves")
             state = write_table(add_moves(state, moves, _kept_width(grown, phase)), folder.path)
@@ -111,25 +113,57 @@ def _kept_width(options: SkipGramOptions, phase: int) -> int:
 
 
 def _shard_moves(
-    options: SkipGramOptions, phase: int, shard: pa.RecordBatch, index: WordIndex
-) -> pa.RecordBatch:
-    """Train on a shard, and return its part in the move of each of its words."""
-    # Sorting, and numbering words as they appear, leaves no trace of the order in which rows came.
-    owners, entries = index.known_tokens(shard.sort_by("draw")[TOKENS])
-    numbered = pa.array(entries).dictionary_encode()
-    corpus = numbered.indices.to_numpy().astype(np.intp)
-    used = index.entries.take(numbered.dictionary)
-    start = _start_vectors(used["word"].to_pylist(), options)
-    before = np.hstack([start, CONTEXT_START_FACTOR * start])
-    before += used["move"].flatten().to_numpy().reshape(before.shape)
-    tables = [table.copy() for table in np.hsplit(before, 2)]
-    if len(corpus):
-        progress = phase / options.phases, (phase + 1) / options.phases
-        _train_shard(*tables, corpus, owners, progress, options)
-    elsewhere = used["train_count"].to_numpy() * (1 - 1 / options.shards) / options.phases
-    shares = move_shares(np.bincount(corpus), elsewhere).astype(np.float32)[:, None]
-    moves = shares * (np.hstack(tables) - before)[:, : _kept_width(options, phase)]
-    return pa.record_batch([used["word"], used["train_count"], as_list_array(moves)], _MOVED.names)
+    options: SkipGramOptions, phase: int, shard: Iterator[pa.ListArray], index: WordIndex
+) -> Iterator[pa.RecordBatch]:
+    """Train on a shard, and yield its part in the move of each of its words.
+
+    Only a number for each token and two vectors for each word are held. The rest passes in parts.
+    """
+    corpus, ends, numbers = _number_words(shard, index)
+    if not len(corpus):
+        return
+    counts = np.zeros(numbers.max() + 1, np.int64)
+    np.add.at(counts, corpus, 1)
+
+    def starting_points() -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        for part, entries in index.scan():
+            is_used = numbers[part] >= 0
+            if used := entries.filter(is_used):
+                start = _start_vectors(used["word"].to_pylist(), options)
+                before = np.hstack([start, CONTEXT_START_FACTOR * start]) + as_matrix(used["move"])
+                yield used, numbers[part][is_used], before
+
+    vectors, contexts = np.empty((2, len(counts), options.size), np.float32)
+    for _, rows, before in starting_points():
+        vectors[rows], contexts[rows] = np.hsplit(before, 2)
+    progress = phase / options.phases, (phase + 1) / options.phases
+    _train_shard(vectors, contexts, corpus, ends, counts, progress, options)
+    for used, rows, before in starting_points():
+        elsewhere = used["train_count"].to_numpy() * (1 - 1 / options.shards) / options.phases
+        shares = move_shares(counts[rows], elsewhere).astype(np.float32)[:, None]
+        after = np.hstack([vectors[rows], contexts[rows]])
+        moves = as_list_array(shares * (after - before)[:, : _kept_width(options, phase)])
+        yield pa.record_batch([used["word"], used["train_count"], moves], _MOVED.names)
+
+
+def _number_words(
+    shard: Iterator[pa.ListArray], index: WordIndex
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The known tokens as numbers, where each document ends among them, and each entry's number.
+
+    Numbering words as they appear leaves no trace of the order of the entries. Unused ones get -1.
+    """
+    corpus, ends = array("i"), array("q")
+    numbers, used = np.full(len(index.entries), -1, np.intc), 0
+    for tokens in shard:
+        owners, entries = index.known_tokens(tokens)
+        fresh = pa.array(entries[numbers[entries] < 0]).unique().to_numpy()
+        numbers[fresh] = used + np.arange(len(fresh))
+        used += len(fresh)
+        lengths = np.bincount(owners)
+        ends.frombytes((len(corpus) + np.cumsum(lengths[lengths > 0], dtype=np.int64)).tobytes())
+        corpus.frombytes(numbers[entries].tobytes())
+    return np.asarray(corpus), np.asarray(ends), numbers
 
 
 def move_shares(here: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
@@ -195,16 +229,18 @@ def _train_shard(
     vectors: np.ndarray,
     contexts: np.ndarray,
     corpus: np.ndarray,
-    owners: np.ndarray,
+    ends: np.ndarray,
+    counts: np.ndarray,
     progress: tuple[float, float],
     options: SkipGramOptions,
 ) -> None:
-    """Go through ``corpus``, rows of the two tables in text order; ``owners`` are their documents.
+    """Go through ``corpus``, rows of the two tables in text order; documents stop at ``ends``.
 
-    ``progress`` is the share of the whole pass that is done before this shard, and after it.
+    ``counts`` says how often each row occurs. ``progress`` is the share of the whole pass that is
+    done before this shard, and after it.
     """
     random, window = np.random.default_rng([options.seed % 2**32, len(corpus)]), options.window
-    noise_shares = np.cumsum(np.bincount(corpus) ** 0.75)
+    noise_shares = np.cumsum(counts**0.75)
     noise_shares /= noise_shares[-1]
     run_starts = random.permutation(np.arange(0, len(corpus), RUN_LENGTH))
     surroundings, run = np.arange(-window, RUN_LENGTH + window), slice(window, -window)
@@ -215,7 +251,7 @@ def _train_shard(
         wanted = run_starts[first : first + RUNS_PER_UPDATE, None] + surroundings
         places = wanted.clip(0, len(corpus) - 1)
         in_corpus = places == wanted
-        document = np.where(in_corpus, owners[places], -1)
+        document = np.where(in_corpus, np.searchsorted(ends, places, side="right"), -1)
         centres = corpus[places[:, run]]
         noise = np.searchsorted(noise_shares, random.random((len(places), NOISE_PER_RUN)))
         targets = np.hstack([corpus[places], noise])

@@ -2,6 +2,7 @@
 
 import math
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from tallyfit.ml.multilabel import MultiLabelLogistic
 from tallyfit.ml.skip_gram import SkipGram, WordVectorModel
 from tallyfit.ml.text_classifiers import evaluate_featurizers, tfidf_featurizer, train_classifiers
 from tallyfit.operators import dictionary, word_vectors
+from tallyfit.operators.arrow_tasks import as_list_array
 from tallyfit.operators.labels import label_columns, rating_rows
 from tallyfit.operators.splits import with_exact_split
 from tallyfit.operators.text import bucket_rows, tokenize, with_term_counts
@@ -115,6 +117,43 @@ def test_a_vocabulary_too_large_to_broadcast_trains_the_same_vectors(topical, mo
     assert joined == [(*row[:2], pytest.approx(row.embedding, abs=1e-6)) for row in broadcast]
 
 
+def test_a_shard_is_trained_in_little_more_memory_than_its_vectors():
+    options, words = word_vectors.SkipGramOptions(), pa.array(map(str, range(100_000)))
+    moves = as_list_array(np.zeros((len(words), 2 * options.size), np.float32))
+    entries = pa.table({"word": words, "train_count": np.full(len(words), 5), "move": moves})
+    index, documents = dictionary.WordIndex(entries), np.arange(0, len(words) + 1, 50)
+    shard = iter([pa.ListArray.from_arrays(documents, words)] * 2)
+    tracemalloc.start()
+    try:
+        moved = sum(map(len, word_vectors._shard_moves(options, 0, shard, index)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert moved == len(words) and peak < 1.3 * moves.nbytes
+
+
+@pytest.mark.parametrize("is_small", [True, False], ids=["broadcast", "joined"])
+def test_a_large_chunk_is_streamed_in_order_and_in_parts(spark, monkeypatch, is_small):
+    monkeypatch.setattr(dictionary, "MAX_CHUNK_TASKS", 2)
+    tokens = "if(id < 3, NULL, array_repeat(string(id), 25)) AS tokens"
+    chunk = f"int(id % 3) AS {dictionary.CHUNK}"
+    documents = spark.range(36_003).selectExpr(tokens, chunk, "-id AS place")
+    words = spark.range(40_000).where("id % 3 < 2").selectExpr("string(id) AS word", "id")
+
+    def summarize(parts, index):
+        ids = np.array([i for _, entries in index.scan() for i in entries["id"].to_pylist()], int)
+        found = [(len(part.flatten()), ids[index.known_tokens(part)[1]]) for part in parts]
+        sizes, known = zip(*found)
+        columns = [[np.concatenate(known)[::25]], [sum(sizes)], [max(sizes)]]
+        yield pa.record_batch(columns, ["ids", "total", "held"])
+
+    schema = StructType.fromDDL("ids array<bigint>, total bigint, held bigint")
+    known = dictionary.Dictionary(words, is_small=is_small)
+    rows = sorted(known.stream_chunks(documents, 3, "place", summarize, schema).collect())
+    assert [row.ids for row in rows] == [[], [*range(36_000, 2, -3)], [*range(36_001, 2, -3)]]
+    assert all(row.total == 300_000 and row.held <= dictionary.PART_TOKENS for row in rows)
+
+
 def test_word_vectors_do_not_depend_on_the_cluster(spark, topical, monkeypatch):
     spread = sorted(SkipGram(vectorSize=4).fit(topical.repartition(8)).vectors.collect())
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
