@@ -98,7 +98,9 @@ class Dictionary:
 
     @functools.cached_property
     def _shared_index(self) -> Callable[[], WordIndex]:
-        return once_per_worker(self._entries.sparkSession, self._entries.toArrow(), WordIndex)
+        # Sent in one piece, the table is indexed as it is. Each worker would copy it otherwise.
+        entries = self._entries.toArrow().combine_chunks()
+        return once_per_worker(self._entries.sparkSession, entries, WordIndex)
 
     def map_documents(self, documents: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
         """Call ``kernel(documents, index)`` on all documents, about ``CHUNK_TOKENS`` at a time."""
@@ -199,5 +201,6 @@ def token_counts(tokens: pa.ListArray) -> np.ndarray:
 
 
 def as_batch(table: pa.Table) -> pa.RecordBatch:
-    """A table as one contiguous batch, even if it is empty."""
-    return pa.record_batch([column.combine_chunks() for column in table], table.column_names)
+    """A table as one contiguous batch, even if it is empty. Whole columns are not copied."""
+    columns = [c.chunk(0) if c.num_chunks == 1 else c.combine_chunks() for c in table]
+    return pa.record_batch(columns, table.column_names)

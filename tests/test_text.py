@@ -212,6 +212,18 @@ def test_a_large_partition_is_worked_off_in_chunks(spark, monkeypatch, is_small)
     assert (rows, known) == (150_000, 75_000 * 25) and held < 110_000
 
 
+def test_a_broadcast_dictionary_is_indexed_without_a_copy(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(dictionary, "once_per_worker", lambda _, *shared: sent.extend(shared))
+    columns = "string(id) AS word", "array_repeat(float(id), 100) AS embedding"
+    vectors = spark.range(0, 1000, 1, 4).selectExpr(*columns)
+    WordVectorModel(vectors).transform(tokenized(spark, ["1 2"]))
+    table, build = sent
+    indexed = build(table).entries["embedding"].flatten().to_numpy()
+    assert len(indexed) == 100_000
+    assert np.shares_memory(indexed, table["embedding"].chunk(0).flatten().to_numpy())
+
+
 def test_a_saved_word_vector_model_averages_over_all_tokens(spark, tmp_path):
     vectors = local_table(spark, SCHEMAS["word_vectors"], [("a", [4, 0]), ("b", [0, 8])])
     WordVectorModel(vectors, vectorSize=2).save(f"{tmp_path}/model")
