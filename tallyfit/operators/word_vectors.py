@@ -306,12 +306,11 @@ def embed_documents(
         owners, entries = index.known_tokens(documents[TOKENS])
         table = index.entries["embedding"].flatten().to_numpy().reshape(-1, size)
         numbered = pa.array(entries).dictionary_encode()
-        components = np.ascontiguousarray(table[numbered.dictionary.to_numpy()].T, float)
-        words = numbered.indices.to_numpy().astype(np.intp)
+        used, words = numbered.dictionary.to_numpy(), numbered.indices.to_numpy().astype(np.intp)
         covered, starts = np.unique(owners, return_index=True)
         sums = np.zeros((documents.num_rows, size))
-        for i, component in enumerate(components):
-            sums[covered, i] = np.add.reduceat(component[words], starts)
+        for i in range(size):
+            sums[covered, i] = np.add.reduceat(table[used, i].astype(float)[words], starts)
         means = as_list_array(sums / np.maximum(token_counts(documents[TOKENS]), 1)[:, None])
         return pa.record_batch([*(documents[name] for name in keep), means], [*keep, output_col])
 

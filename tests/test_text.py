@@ -3,6 +3,7 @@
 import math
 import re
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,15 @@ def tokenized(spark, texts):
     return tokenize(local_table(spark, "id int, comment_text string", enumerate(texts)))
 
 
+def with_peak_bytes(action):
+    """The result of an action, and the most that Python and NumPy allocated during it."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.fixture(scope="module")
 def topical(spark):
     """Documents that each draw their words from a single topic."""
@@ -123,12 +133,9 @@ def test_a_shard_is_trained_in_little_more_memory_than_its_vectors():
     entries = pa.table({"word": words, "train_count": np.full(len(words), 5), "move": moves})
     index, documents = dictionary.WordIndex(entries), np.arange(0, len(words) + 1, 50)
     shard = iter([pa.ListArray.from_arrays(documents, words)] * 2)
-    tracemalloc.start()
-    try:
-        moved = sum(map(len, word_vectors._shard_moves(options, 0, shard, index)))
-        _, peak = tracemalloc.get_traced_memory()
-    finally:
-        tracemalloc.stop()
+    moved, peak = with_peak_bytes(
+        lambda: sum(map(len, word_vectors._shard_moves(options, 0, shard, index)))
+    )
     assert moved == len(words) and peak < 1.3 * moves.nbytes
 
 
@@ -224,6 +231,16 @@ def test_a_broadcast_dictionary_is_indexed_without_a_copy(spark, monkeypatch):
     assert np.shares_memory(indexed, table["embedding"].chunk(0).flatten().to_numpy())
 
 
+def test_documents_are_embedded_without_copying_their_words_vectors(spark):
+    words, table = pa.array(map(str, range(50_000))), np.ones((50_000, 100), np.float32)
+    index = dictionary.WordIndex(pa.table({"word": words, "embedding": as_list_array(table)}))
+    batch = pa.record_batch({"tokens": pa.ListArray.from_arrays([0, len(words)], words)})
+    in_process = SimpleNamespace(map_documents=lambda rows, kernel, schema: kernel)
+    embed = word_vectors.embed_documents(tokenized(spark, []), in_process, 100, [], "mean")
+    embedded, peak = with_peak_bytes(lambda: embed(batch, index))
+    assert embedded["mean"].to_pylist() == [[1.0] * 100] and peak < table.nbytes / 2
+
+
 def test_a_saved_word_vector_model_averages_over_all_tokens(spark, tmp_path):
     vectors = local_table(spark, SCHEMAS["word_vectors"], [("a", [4, 0]), ("b", [0, 8])])
     WordVectorModel(vectors, vectorSize=2).save(f"{tmp_path}/model")
