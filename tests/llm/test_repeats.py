@@ -6,8 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfit.llm import repeats
 from tallyfit.llm.queries import texts_without_repeats
 from tallyfit.llm.repeats import RepeatRule, remove_repeats
+from tallyfit.sources.tables import materialize
+from tests.comparing import physical_plan
 from tests.llm.corpora import assert_carried, corpus, odd_corpus, prose, texts_of
 
 
@@ -46,6 +49,20 @@ def kept_parts(text, spans):
     return [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The purpose, the plan and the rows of each table that removing repeats stores."""
+    steps = []
+
+    def record(rows, purpose):
+        table = materialize(rows, purpose)
+        steps.append((purpose, physical_plan(rows), table))
+        return table
+
+    monkeypatch.setattr(repeats, "materialize", record)
+    return steps
+
+
 def test_lines_agree_with_a_single_pass(spark, sample_dir):
     texts = texts_of(sample_dir)
     rows = remove_repeats(corpus(spark, texts.items()), RepeatRule(passage_words=None)).collect()
@@ -136,6 +153,44 @@ def test_odd_rows_and_empty_tables(spark):
     assert sorted(wordless.collect()) == [(1, None, []), (2, "", [])]
 
 
+def test_each_pass_shuffles_and_sorts_its_occurrences_once(spark, stored):
+    remove_repeats(corpus(spark, [(i, f"{prose(i, 9)} {prose(99)}") for i in range(3)]))
+    plans = "".join(plan for purpose, plan, _ in stored if purpose not in ("frequent", "common"))
+    assert plans.count("Exchange hashpartitioning(digest") == 2
+    assert plans.count("Sort [digest") == 2
+    assert "RoundRobinPartitioning" not in plans
+
+
+def test_only_a_very_common_line_is_broadcast(spark, stored):
+    rows = [(i, f"{prose(i // 2, 8)}\n{prose(9999, 8)}") for i in range(5000)]
+    result = remove_repeats(corpus(spark, rows), RepeatRule(passage_words=None)).collect()
+    assert {row.doc_id: list(map(tuple, row.removed)) for row in result} == later_lines(dict(rows))
+    assert [table.count() for purpose, _, table in stored if purpose == "common"] == [1]
+
+
+@pytest.mark.parametrize(("crowd", "most"), [(4096, 99), (3, 99), (0, 99), (0, 2)])
+def test_odd_rows_are_cut_alike_whichever_keys_are_common(spark, monkeypatch, stored, crowd, most):
+    monkeypatch.setattr(repeats, "CROWD_ROWS", crowd)
+    monkeypatch.setattr(repeats, "MAX_COMMON_KEYS", most)
+    core, line, own = prose(7, 60), prose(8, 9), prose(9, 60)
+    cases = [
+        (1, None, None),
+        (2, "", ""),
+        (3, " ?! ", " ?! "),
+        *[(4, f"p {core} p", f"p {core} p")] * 2,
+        (5, f"q one two {core} three q", "q one two  three q"),
+        (5, f"{line}\n{line}", f"{line}\n"),
+        *[(6, f"r one two {core} three r", "r  r")] * 2,
+        *[(7, own, own)] * 2,
+        (None, f"p {core} p", ""),
+        (None, None, None),
+    ]
+    result = remove_repeats(corpus(spark, [(doc_id, text) for doc_id, text, _ in cases]))
+    found = Counter((row.doc_id, row.text) for row in result.collect())
+    assert found == Counter((doc_id, cleaned) for doc_id, _, cleaned in cases)
+    assert all(table.count() <= most for purpose, _, table in stored if purpose == "common")
+
+
 def test_unknown_units_are_refused():
     with pytest.raises(ValueError, match="unit"):
         RepeatRule("sentence")
